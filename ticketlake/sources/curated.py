@@ -19,6 +19,12 @@ class TicketTable(Table):
 TICKETS = TicketTable("tickets", CURATED, partition="market")
 
 
+def read_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """The curated tickets at ``path``, whether or not they are partitioned by market."""
+    Store(spark, f"{path}/..").require_whole()
+    return TICKETS.read_from(spark, path)
+
+
 def read_market(store: Store, market: str) -> DataFrame:
     """One market's tickets. No data file of another market is opened."""
     return store.read(TICKETS).where(F.col("market") == market)

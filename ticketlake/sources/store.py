@@ -72,12 +72,16 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
-        if self.folder.exists(_PENDING):
-            raise UnfinishedChange(f"rerun the job that was changing {self.folder.location}")
+        self.require_whole()
         if not self.has(table):
             return literal_table(self.spark, [], table.schema)
         return table.read_from(self.spark, self.path(table))
 
+    def require_whole(self) -> None:
+        """Fail if a swap is under way or was cut short."""
+        if self.folder.exists(_PENDING):
+            raise UnfinishedChange(f"rerun the job that was changing {self.folder.location}")
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table by ``rows``, which must not be read from it."""
         self._overwrite(table, rows, "static")
