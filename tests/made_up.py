@@ -7,8 +7,11 @@ One ticket, one customer and one vehicle each hold about a third of the rows.
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
-from tests.support import NOW
+from tests.support import NOW, write_lines
 from ticketlake.operators.sla import STANDARD_TARGET_HOURS
 from ticketlake.schema import FINISHED_STATUSES, TIMESTAMP_FIELDS, WORKING_STATUSES
 
@@ -62,6 +65,12 @@ def tangled_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def write_landing_folder(folder: Path) -> None:
+    """Lay out the dataset's landed lines as files."""
+    for name, lines in groupby(tangled_tables()["landing_lines"], itemgetter("file_name")):
+        write_lines(folder / name, (line["raw_line"] for line in lines))
+
+
 def _label(chance, name):
     return chance.choice(_STRAY[name] if chance.random() < 0.12 else _ALLOWED[name])
 

@@ -145,7 +145,7 @@ def assert_matches_sql(result, folder, sql):
 def executed_plan(result) -> str:
     """The physical plan after the query has run, as adaptive execution left it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -57,6 +57,7 @@ def test_on_sample_data(spark, sample_data, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_tangled_data(spark, tangled_data, name):
+    assert run_sql(tangled_data, equivalent_sql(name))[1], "the data must give the query some work"
     check(spark, name, tangled_data)
 
 
