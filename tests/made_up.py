@@ -33,6 +33,7 @@ _STRAY = {
     "model_series": [None, "Elviqué"],
     "model_year": [0, -1, 9999],
 }
+_DEALERS = [None, "", "DLR-DE-009", *(f"DLR-DE-00{n}" for n in range(1, 7))]
 _NUDGES = [0, 0, 0, 0, 1, -1, 500_000, 17_000_000, 17_999_999, 18_000_000, -18_000_000]
 _SPANS_IN_HOURS = [0, 0.5, 1, 4, 8, 24, 48, 72, 120, 168, 720, -1.5]
 _TIMESTAMP_FORMS = [
@@ -49,14 +50,18 @@ def tangled_tables(seed: int = 7) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     tickets = [_ticket(chance) for _ in range(900)]
     tickets += chance.choices(tickets, k=100)
-    raw = [_raw(chance, t) for t in tickets if t["market"] in ("KR", "de") or chance.random() < 0.02]
+    exported = (t for t in tickets if t["market"] in ("KR", "de") or chance.random() < 0.02)
+    raw = [_raw(chance, ticket) for ticket in exported]
     raw = [row for row in raw if row["market"] != "DE"]
     return {
         "tickets": tickets,
         "tickets_raw": raw + raw[:10],
         "landing_lines": _landed_lines(chance, tickets),
         "ticket_updates": _deliveries(chance, tickets),
-        "sla_targets": [{"severity": s, "target_hours": h} for s, h in STANDARD_TARGET_HOURS.items()],
+        "sla_targets": [
+            {"severity": severity, "target_hours": hours}
+            for severity, hours in STANDARD_TARGET_HOURS.items()
+        ],
         "field_values": [
             {"field_name": name, "field_value": str(value), "expected_share": share}
             for name, values in _ALLOWED.items()
@@ -94,7 +99,7 @@ def _ticket(chance):
         "created_at": None if chance.random() < 0.04 else created,
         "updated_at": chance.choice([None, created, created, resolved, _later(chance, created)]),
         "resolved_at": resolved,
-        "dealer_id": chance.choice([None, "", "DLR-DE-009", *(f"DLR-DE-00{n}" for n in range(1, 7))]),
+        "dealer_id": chance.choice(_DEALERS),
         "customer_id": _key(chance, "CUST-0000", 300),
         "vin_last6": _key(chance, "", 250),
         "sla_breached": chance.choice([None, True, True, False, False, False]),
@@ -134,7 +139,8 @@ def _deliveries(chance, tickets):
 
 def _landed_lines(chance, tickets):
     changes = [{"model_year": "2024"}, {"model_year": 2024.5}, {"model_year": 2**31}]
-    changes += [{"vin_last6": 12340}, {"sla_breached": "Y"}, {"Market": "FR"}, {"extra": {"a": [1]}}]
+    changes += [{"vin_last6": 12340}, {"sla_breached": "Y"}]
+    changes += [{"Market": "FR"}, {"extra": {"a": [1]}}]
 
     def text(may_be_broken):
         row = _raw(chance, chance.choice(tickets))
@@ -144,10 +150,11 @@ def _landed_lines(chance, tickets):
             row |= chance.choice(changes)
             del row[chance.choice(["status", "market"])]
         whole = json.dumps(row)
-        return chance.choice([whole] * 20 + ["", " \t", "null", whole[:40], f"[{whole}]", whole + "x"])
+        broken = ["", " \t", "null", whole[:40], f"[{whole}]", whole + "x"]
+        return chance.choice([whole] * 20 + broken)
 
     names = ["a.jsonl", "b+c 1%.jsonl", "d.jsonl", "e.JSONL", "f.jsonl.tmp", "sub/g.jsonl"]
-    return [
+    lines = [
         {
             "file_name": name,
             "line_no": line_no,
@@ -157,3 +164,5 @@ def _landed_lines(chance, tickets):
         for number, name in enumerate(names)
         for line_no in range(1, 81)
     ]
+    again = {"file_name": "again.jsonl", "landed_at": NOW}
+    return lines + [line | again for line in lines if line["file_name"] == "d.jsonl"]

@@ -4,6 +4,7 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -145,29 +146,17 @@ def assert_matches_sql(result, folder, sql):
 def executed_plan(result) -> str:
     """The physical plan after the query has run, as adaptive execution left it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager
 def stopping_at_move(monkeypatch, number):
     """Stop whatever runs in the block just before its ``number``-th rename, counting from 1."""
-    move, moves = Folder.move, []
+    move, moves = Folder.move, count(1)
 
     def counted_move(folder, source, target):
-        moves.append(target)
-        if len(moves) == number:
+        if next(moves) == number:
             raise Stopped
         move(folder, source, target)
 

@@ -2,11 +2,12 @@
 
 import json
 import uuid
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import data_files, rows
+from tests.support import data_files, local, rows
 from ticketlake import session
 from ticketlake.cli import main
 
@@ -28,24 +29,31 @@ def data(sample_data):
 def test_from_export_to_dashboard(spark, run, data, tmp_path):
     landing, lake = ["--landing", tmp_path / "raw"], ["--store", tmp_path / "lake"]
     database = ["--database", f"test_{uuid.uuid4().hex}"]
-    exported = json.loads(run("export", "--table", data / "tickets.parquet", *landing, "--batch-size", 300))
+    source = ["--table", data / "tickets.parquet"]
+    exported = json.loads(run("export", *source, *landing, "--batch-size", 300))
     loaded = json.loads(run("curate", *landing, *lake, "--strict", "--retention-days", 30))
     assert loaded["files_read"] == exported["files"] == 4
-    assert sum(loaded["rows_per_market"].values()) == exported["tickets"]
+    assert loaded["rows_loaded"] == sum(loaded["rows_per_market"].values()) == exported["tickets"]
     assert json.loads(run("run", *landing, *lake, *database, "--now", "2026-04-01")) == loaded
     assert "enriched" in run("register", *landing, *lake, *database)
+    count = "SELECT count(*) AS n FROM tickets_enriched"
+    assert f"|{exported['tickets']}|" in run("sql", count, *landing, *lake, *database)
     assert "true" in run("curate-whole-files", *landing, *lake)
 
     table = ["--table", tmp_path / "lake/tickets"]
     run("dashboard", *table, "--store", tmp_path / "board", "--now", "2026-04-01T02:00:00+02:00")
     assert spark.read.parquet(str(tmp_path / "board/snapshot")).count() == exported["tickets"]
-    run("validate", *table, *lake, "--field-values", data / "field_values.parquet")
+    allowed = ["--field-values", data / "field_values.parquet"]
+    run("validate", *table, *lake, *allowed, "--repair-labels")
     assert data_files(tmp_path / "lake/published")
+    copied = json.loads(run("import-table", *table, "--store", tmp_path / "copy"))
+    assert copied["rows_per_market"] == loaded["rows_per_market"]
 
 
 def test_keeping_the_table_up_to_date(spark, run, data, tmp_path):
     lake, feed = ["--store", tmp_path / "lake"], ["--feed", data / "ticket_updates.parquet"]
-    assert json.loads(run("replace-markets", "--raw", data / "tickets_raw.parquet", *lake))["rows_per_market"]
+    raw = ["--raw", data / "tickets_raw.parquet"]
+    assert json.loads(run("replace-markets", *raw, *lake))["rows_per_market"]
     assert json.loads(run("upsert", *feed, *lake))["inserted"] > 0
     run("deduplicate", *lake)
     assert set(json.loads(run("compact", *lake))["files_after"].values()) == {1}
@@ -53,15 +61,19 @@ def test_keeping_the_table_up_to_date(spark, run, data, tmp_path):
     run("ingest", "--landing", tmp_path / "nothing yet", *lake)
     run("follow", "open-backlog", *feed, *lake)
     run("follow", "sla-alerts", *feed, *lake)
-    assert all(data_files(tmp_path / "lake" / name) for name in ("daily_kpis", "open_backlog", "sla_alerts"))
+    run("status-history", *feed, *lake)
+    for table in ("daily_kpis", "open_backlog", "sla_alerts", "status_history"):
+        assert data_files(tmp_path / "lake" / table)
+    assert "due_at" in run("live-table", "sla-alerts", *lake)
 
 
 def test_training_scoring_and_querying(spark, run, data, tmp_path):
     common = ["urgency", "--table", data / "tickets.parquet", "--store", tmp_path / "models"]
     run("train", *common, "--cutoff", "2026-03-01")
     assert "urgent_probability" in run("score", *common)
-    run("query", "kpi_daily_volume", "--data", data, "--now", "2026-04-29", "--output", tmp_path / "out")
-    assert str(min(rows(spark.read.parquet(str(tmp_path / "out")), "ticket_date"))[0]) == "2026-03-30"
+    output = str(tmp_path / "out")
+    run("query", "kpi_daily_volume", "--data", data, "--now", "2026-04-29", "--output", output)
+    assert min(rows(spark.read.parquet(output), "ticket_date")) == (date(2026, 3, 30),)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -69,6 +81,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get(session.CHECKPOINT_SETTING) in written
 
 
+def test_a_run_removes_its_own_intermediate_results_and_no_others(spark):
+    (earlier,) = session.materialise(spark.range(0, 1, 1, 1)).inputFiles()
+    with session.tidy_run(spark):
+        (own,) = session.materialise(spark.range(0, 1, 1, 1)).inputFiles()
+        assert local(own).exists()
+    assert local(earlier).exists() and not local(own).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

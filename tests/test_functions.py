@@ -44,6 +44,7 @@ def test_timestamp_text_is_read_strictly(spark):
     }
     unreadable = ["", "n/a", "2026-01-03", "2026-01-03T10:00", "03.01.2026 10:00"]
     unreadable += ["2026-02-30T10:00:00", "2026-01-03T24:00:00", "2026-01-03T10:00:60"]
+    unreadable += ["2026-02-30T10:00:00+00:00", "2026-01-03+00:00"]
     unreadable += ["2026-01-03T10:00:00+0200", "2026-01-03T10:00:00+25:00", "0000-01-03T10:00:00"]
     unreadable += [" 2026-01-03T10:00:00", "2026-01-03T10:00:00\n", "2026-01-03T10:00:00 UTC"]
     texts = spark.range(1).select(F.explode(F.lit([*readings, *unreadable])).alias("text"))
@@ -66,7 +67,8 @@ def test_a_zoned_reporting_time_is_converted():
 
 
 @pytest.mark.parametrize(
-    "dividend, divisor, tenths", [(1, 4, 0.3), (-1, 4, -0.3), (29, 20, 1.5), (1, 30, 0.0), (0, 0, None)]
+    "dividend, divisor, tenths",
+    [(1, 4, 0.3), (-1, 4, -0.3), (29, 20, 1.5), (1, 30, 0.0), (0, 0, None)],
 )
 def test_exact_halves_go_away_from_zero(spark, dividend, divisor, tenths):
     assert value(spark, numbers.ratio_to_tenths(F.lit(dividend), F.lit(divisor))) == tenths

@@ -4,6 +4,7 @@ import json
 import uuid
 from datetime import timedelta
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -86,8 +87,8 @@ def test_a_load_accounts_for_every_line_and_can_be_repeated(store, tangled_folde
         report = curate(store, tangled_folder)
         assert_matches_sql(store.read(TICKETS), tangled_data, LOADED_SQL)
         assert_matches_sql(store.read(load.REJECTED_LINES), tangled_data, REJECTED_LINES_SQL)
-    assert report.files_read == 3
-    assert report.rows_loaded + sum(report.skipped.values()) == 3 * 80
+    assert report.files_read == 4
+    assert report.rows_loaded + sum(report.skipped.values()) == 4 * 80
     assert report.rows_per_market == dict(rows(store.read(TICKETS).groupBy("market").count()))
 
 
@@ -133,16 +134,21 @@ def test_the_gate_writes_nothing_of_a_refused_file(spark, store, tangled_folder,
     verdicts = load.curate_whole_files(landing.read_lines(spark, tangled_folder), store)
     assert_matches_sql(verdicts, tangled_data, STRICT_LOAD_GATE_SQL)
     assert_matches_sql(store.read(TICKETS), tangled_data, f"{LOADED_SQL} AND file_name = 'a.jsonl'")
-    assert sorted(rows(store.read(load.REFUSED_FILES), "file_name")) == [("b+c 1%.jsonl",), ("d.jsonl",)]
+    refused = rows(store.read(load.REFUSED_FILES), "file_name")
+    assert sorted(refused) == [("again.jsonl",), ("b+c 1%.jsonl",), ("d.jsonl",)]
 
 
 def test_a_delivery_replaces_its_markets_and_quarantines_the_rest(spark, store):
     store.overwrite(TICKETS, frame(spark, [ticket(market=m) for m in ("KR", "kr", "DE")]))
     untouched = data_files(f"{store.path(TICKETS)}/market=DE")
-    delivered = [raw_ticket(ticket_id="t2", market="KR"), raw_ticket(model_year=None), raw_ticket(market="")]
+    delivered = [
+        raw_ticket(ticket_id="t2", market="KR"),
+        raw_ticket(model_year=None),
+        raw_ticket(market=""),
+    ]
     for _ in range(2):
         report = load.replace_markets(frame(spark, delivered, schema.RAW), store)
-    assert report == load.LoadReport(0, {"KR": 1}, {"bad_model_year": 1, "no_market": 1})
+    assert report == load.LoadReport(0, 1, {"KR": 1}, {"bad_model_year": 1, "no_market": 1})
     assert store.read(load.REJECTED_ROWS).count() == 2
     load.replace_markets(frame(spark, [], schema.RAW), store)
     found = sorted(rows(store.read(TICKETS), "market", "ticket_id"))
@@ -150,6 +156,19 @@ def test_a_delivery_replaces_its_markets_and_quarantines_the_rest(spark, store):
     assert data_files(f"{store.path(TICKETS)}/market=DE") == untouched
 
 
+@pytest.mark.parametrize("kind", ["datetime64[ns, UTC]", "datetime64[us, UTC]", "datetime64[us]"])
+def test_a_table_written_by_pandas_can_be_imported(spark, store, tmp_path, kind):
+    tickets = [ticket(market="01", created_at="2026-03-08 02:30:00.000001"), ticket(market="02")]
+    foreign = pd.DataFrame(tickets).astype(dict.fromkeys(schema.TIMESTAMP_FIELDS, str))
+    foreign = foreign.replace("None", None).astype(dict.fromkeys(schema.TIMESTAMP_FIELDS, kind))
+    foreign.to_parquet(tmp_path / "foreign", partition_cols=["market"])
+    store.overwrite(TICKETS, frame(spark, [ticket(market="01", ticket_id="replaced"), ticket()]))
+
+    report = load.import_table(str(tmp_path / "foreign"), store)
+    assert report.rows_per_market == {"01": 1, "02": 1}
+    assert_same_rows(rows(store.read(TICKETS)), rows(frame(spark, [*tickets, ticket()])))
+
+
 def test_reading_one_market_opens_no_other(spark, store):
     store.overwrite(TICKETS, frame(spark, [ticket(market=m) for m in ("DE", "de")]))
     for path in data_files(f"{store.path(TICKETS)}/market=de"):
@@ -179,13 +198,16 @@ def test_registering_again_finds_new_markets_and_changes_no_data(spark, store, t
     write_lines(raw / "a.jsonl", [line()])
     files = data_files(store.path(TICKETS))
     catalog.register(raw, store.path(TICKETS))
-    assert rows(catalog.market_counts()) == [("enriched", "01", 2), ("enriched", "DE", 1), ("raw", "DE", 1)]
+    counts = rows(catalog.market_counts())
+    assert counts == [("enriched", "01", 2), ("enriched", "DE", 1), ("raw", "DE", 1)]
     assert data_files(store.path(TICKETS)) == files
     with pytest.raises(ValueError, match="already registered"):
         catalog.register(tmp_path / "elsewhere", store.path(TICKETS))
 
 
-def test_the_flow_resumes_without_loading_again(store, tangled_folder, tangled_data, catalog, monkeypatch):
+def test_the_flow_resumes_without_loading_again(
+    store, tangled_folder, tangled_data, catalog, monkeypatch
+):
     with pytest.raises(Stopped), stopping_at_move(monkeypatch, 7):
         flow.landing_to_dashboard(tangled_folder, store, catalog, NOW)
     loaded = data_files(store.path(TICKETS))
@@ -199,7 +221,8 @@ def test_the_flow_resumes_without_loading_again(store, tangled_folder, tangled_d
 
     write_lines(tangled_folder / "later.jsonl", [line()])
     flow.landing_to_dashboard(tangled_folder, store, catalog, NOW)
-    assert sum(n for n, in rows(flow.service_summary(catalog.enriched()), "tickets")) == report.rows_loaded + 1
+    counts = rows(flow.service_summary(catalog.enriched()), "tickets")
+    assert sum(tickets for (tickets,) in counts) == report.rows_loaded + 1
 
 
 def test_the_flow_stops_if_the_view_disagrees_with_the_load(spark, store, folder, catalog):

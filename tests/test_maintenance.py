@@ -1,7 +1,7 @@
 """Jobs that change stored tables: what they report, what they leave alone, and stops midway."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -39,9 +39,10 @@ def feed(spark, *deliveries):
 def fragment(store, market, files, rows_each=3):
     """Leave a market in many small files, as daily loads do."""
     stored = schema.ticket_columns(*schema.CURATED_FIELDS[:-1])
+    folder = local(store.path(TICKETS)) / f"market={market}"
     for number in range(files):
         tickets = [ticket(ticket_id=f"{number}-{n // 2}") for n in range(rows_each)]
-        write_table(local(store.path(TICKETS)) / f"market={market}/{number}.parquet", tickets, stored)
+        write_table(folder / f"{number}.parquet", tickets, stored)
 
 
 def test_upsert_moves_tickets_between_markets_and_reports(spark, store):
@@ -64,13 +65,30 @@ def test_upsert_moves_tickets_between_markets_and_reports(spark, store):
     expected = [("moves", "DE"), ("new", "DE"), ("newer here", "US"), (None, "IT")]
     assert_same_rows(rows(store.read(TICKETS), "ticket_id", "market"), expected)
     assert data_files(f"{store.path(TICKETS)}/market=US") == untouched
-    assert rows(store.read(maintenance.REJECTED_DELIVERIES), "delivery_id", "reason") == [(4, "no_market")]
+    set_aside = store.read(maintenance.REJECTED_DELIVERIES)
+    assert rows(set_aside, "delivery_id", "reason") == [(4, "no_market")]
 
     files = data_files(store.path(TICKETS))
     assert maintenance.upsert(changes, store) == maintenance.UpsertReport(0, 0, 3, 1)
     assert data_files(store.path(TICKETS)) == files
 
 
+def test_upsert_rewrites_only_the_files_that_hold_a_replaced_ticket(spark, store):
+    fragment(store, "DE", files=3)
+    before = data_files(store.path(TICKETS))
+    newer, same_age = delivery(1, ticket_id="1-0", updated_at=NOW), delivery(2, ticket_id="2-0")
+    changes = feed(spark, newer, same_age)
+    assert maintenance.upsert(changes, store) == maintenance.UpsertReport(0, 1, 1, 0)
+    untouched = before.items() & data_files(store.path(TICKETS)).items()
+    assert {path.name for path, _ in untouched} == {"0.parquet", "2.parquet"}
+    assert store.read(TICKETS).count() == 8
+
+
+def test_upsert_can_start_a_table(spark, store):
+    assert maintenance.upsert(feed(spark, delivery(1)), store).inserted == 1
+    assert rows(store.read(TICKETS)) == rows(frame(spark, [ticket()]))
+
+
 @pytest.mark.parametrize("move", [1, 4, 9])
 def test_upsert_ends_the_same_after_a_stop(store, data, monkeypatch, move):
     store.overwrite(TICKETS, data.tickets)
@@ -113,7 +131,11 @@ def test_compaction_replaces_nothing_if_rows_went_missing(store, monkeypatch):
     fragment(store, "DE", 3)
     files = data_files(store.path(TICKETS))
     write = type(TICKETS).writer
-    monkeypatch.setattr(type(TICKETS), "writer", lambda t, rows, *more: write(t, rows.limit(2), *more))
+
+    def lossy_writer(table, tickets, *options):
+        return write(table, tickets.limit(2), *options)
+
+    monkeypatch.setattr(type(TICKETS), "writer", lossy_writer)
     with pytest.raises(maintenance.RowCountMismatch):
         maintenance.compact(store)
     assert data_files(store.path(TICKETS)) == files
@@ -147,7 +169,9 @@ def test_the_daily_mart_rewrites_only_the_days_that_change(spark, store):
         delivery(2, ticket_id="moves", created_at="2026-03-02 10:00:00"),
     ]
     later = [
-        delivery(3, ticket_id="stays", created_at="2026-03-01 10:00:00", updated_at=NOW, severity="P1"),
+        delivery(
+            3, ticket_id="stays", created_at="2026-03-01 10:00:00", updated_at=NOW, severity="P1"
+        ),
         delivery(4, ticket_id="moves", created_at=None, updated_at=NOW, status="Closed"),
         delivery(5, NOW, ticket_id="stays", updated_at="2026-03-01 10:00:00", market="outdated"),
     ]
@@ -156,7 +180,7 @@ def test_the_daily_mart_rewrites_only_the_days_that_change(spark, store):
     for _ in range(2):
         daily_mart.refresh(feed(spark, *later), store)
     found = rows(store.read(daily_mart.DAILY_KPIS))
-    assert_same_rows(found, [(NOW.date() - timedelta(days=31), "DE", 1, 1, 0), (None, "DE", 1, 0, 0)])
+    assert_same_rows(found, [(date(2026, 3, 1), "DE", 1, 1, 0), (None, "DE", 1, 0, 0)])
     assert data_files(f"{store.path(daily_mart.DAILY_KPIS)}/ticket_date=2026-03-01") == untouched
 
 

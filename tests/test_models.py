@@ -27,7 +27,8 @@ def large(spark, sample_data):
 
 @pytest.fixture(params=["tangled", "sample"])
 def data(request, spark, tangled_data, sample_data):
-    return Dataset(spark, tangled_data if request.param == "tangled" else str(sample_data / "sf0.01"))
+    folders = {"tangled": tangled_data, "sample": str(sample_data / "sf0.01")}
+    return Dataset(spark, folders[request.param])
 
 
 def log_loss(labels, probabilities):
@@ -91,11 +92,13 @@ def test_a_stored_model_scores_unseen_values_and_ignores_later_rows(spark, store
     stored = Scorecard.load(store, "risk")
     assert stored == model
     later = [ticket(dealer_id="a", created_at=CUTOFF, sla_breached=True)] * 500
-    assert predictors.train_breach_risk(frame(spark, past + later), CUTOFF).weights == pytest.approx(model.weights)
+    retrained = predictors.train_breach_risk(frame(spark, past + later), CUTOFF)
+    assert retrained.weights == pytest.approx(model.weights)
 
     new = [ticket(ticket_id=name, dealer_id=name) for name in ("slow", "a", "unseen")]
     new.append(dict.fromkeys(schema.CURATED_FIELDS) | {"ticket_id": "blank"})
-    risk = dict(rows(predictors.breach_risk(stored, frame(spark, new)), "ticket_id", "breach_probability"))
+    scored = predictors.breach_risk(stored, frame(spark, new))
+    risk = dict(rows(scored, "ticket_id", "breach_probability"))
     assert 0 < risk["a"] < 0.2 and 0.75 < risk["slow"] < 1
     assert risk["a"] < risk["unseen"] < risk["slow"]
     assert 0 < risk["blank"] < 0.2, "a missing dealer is a value of its own, and a safe one here"
@@ -105,12 +108,13 @@ def test_a_stored_model_scores_unseen_values_and_ignores_later_rows(spark, store
 
 @pytest.mark.parametrize("count", [0, 3, 60])
 def test_little_or_one_sided_history_still_gives_usable_scores(spark, count):
-    past = frame(spark, [ticket(created_at="2026-02-01 00:00:00", resolved_at="2026-02-01 05:00:00")] * count)
-    new = frame(spark, [ticket()])
-    ((risk,),) = rows(predictors.breach_risk(predictors.train_breach_risk(past, CUTOFF), new), "breach_probability")
-    model = predictors.train_resolution_time(past, CUTOFF)
-    assert 0 < risk <= 0.5
-    assert rows(predictors.resolution_time(model, new), "predicted_hours") == [(pytest.approx(5 if count else 1),)]
+    took_five_hours = ticket(created_at="2026-02-01 00:00:00", resolved_at="2026-02-01 05:00:00")
+    past, new = frame(spark, [took_five_hours] * count), frame(spark, [ticket()])
+    risk = predictors.breach_risk(predictors.train_breach_risk(past, CUTOFF), new)
+    ((probability,),) = rows(risk, "breach_probability")
+    assert 0 < probability <= 0.5
+    hours = predictors.resolution_time(predictors.train_resolution_time(past, CUTOFF), new)
+    assert rows(hours, "predicted_hours") == [(pytest.approx(5 if count else 1),)]
 
 
 def test_explanations_name_the_planted_cause_for_open_tickets_only(spark):
@@ -122,8 +126,10 @@ def test_explanations_name_the_planted_cause_for_open_tickets_only(spark):
         ticket(ticket_id="closed since", dealer_id="slow"),
         ticket(ticket_id="closed since", dealer_id="slow", status="Closed", updated_at=NOW),
     ]
-    reasons = records(predictors.breach_explanations(model, frame(spark, tickets)).orderBy("reason_no"))
-    assert [(r["ticket_id"], r["reason_no"]) for r in reasons] == [("risky", n + 1) for n in range(len(reasons))]
+    explained = predictors.breach_explanations(model, frame(spark, tickets))
+    reasons = records(explained.orderBy("reason_no"))
+    assert {reason["ticket_id"] for reason in reasons} == {"risky"}
+    assert [reason["reason_no"] for reason in reasons] == list(range(1, len(reasons) + 1))
     assert (reasons[0]["attribute"], reasons[0]["value"]) == ("dealer_id", "slow")
     factors = [reason["odds_factor"] for reason in reasons]
     assert factors == sorted(factors, reverse=True) and factors[0] > 5 and factors[-1] > 1
@@ -162,7 +168,8 @@ def ridge_factors(tickets):
     ]
     y = np.log([(t["resolved_at"] - t["created_at"]) / timedelta(hours=1) for t in taken])
     y -= y.mean()
-    levels = {level: n for n, level in enumerate({(name, t[name]) for t in taken for name in names})}
+    seen = {(name, t[name]) for t in taken for name in names}
+    levels = {level: n for n, level in enumerate(seen)}
     used = np.array([[levels[name, t[name]] for name in names] for t in taken])
     normal = np.eye(len(levels))
     np.add.at(normal, (used[:, :, None], used[:, None, :]), 1)
@@ -193,23 +200,43 @@ def test_adjusted_speed_with_very_few_and_very_many_dealers(spark, dealers):
         )
         for number in range(2 * dealers)
     ]
-    found = dict(rows(adjustment.dealer_adjusted_speed(frame(spark, tickets)), "dealer_id", "adjusted_factor"))
+    factors = adjustment.dealer_adjusted_speed(frame(spark, tickets))
+    found = dict(rows(factors, "dealer_id", "adjusted_factor"))
     assert found == pytest.approx({row[0]: row[3] for row in ridge_factors(tickets)}, rel=1e-6)
 
 
+def test_adjusted_speed_stays_exact_with_many_one_off_categories(spark):
+    chance = random.Random(2)
+    tickets = []
+    for number in range(300):
+        made_up = ticket(
+            dealer_id=chance.choice("abc"),
+            category=f"pasted text {number}" if number % 2 else "Brakes",
+            created_at=NOW,
+            resolved_at=NOW + timedelta(hours=chance.uniform(1, 50)),
+        )
+        tickets += [made_up] * chance.randrange(1, 4)
+    found = rows(adjustment.dealer_adjusted_speed(frame(spark, tickets)))
+    assert_same_rows(found, ridge_factors(tickets))
+
+
 def test_raking_cells_equals_raking_rows(data):
     shares = {(name, value): share for name, value, share in rows(data.field_values) if share}
     fields = ("severity", "category", "channel")
     tickets = data.tickets.toArrow().to_pandas().dropna(subset="sla_breached")
     for name in fields:
         tickets[f"{name}_share"] = [shares.get((name, value)) for value in tickets[name]]
+    planned = tickets.dropna(subset=[f"{name}_share" for name in fields])
     expected = []
-    for market, group in tickets.dropna(subset=[f"{name}_share" for name in fields]).groupby("market"):
+    for market, group in planned.groupby("market"):
         weight, breached = group.model_year * 0 + 1.0, group.sla_breached.astype(bool)
         for name in fields * 20:
-            weight *= group[f"{name}_share"] * weight.sum() / weight.groupby(group[name]).transform("sum")
-        expected.append((market, len(group), breached.mean(), weight[breached].sum() / weight.sum()))
-    assert_same_rows(rows(adjustment.mix_adjusted_breach_rate(data.tickets, data.field_values)), expected)
+            present_share = weight.groupby(group[name]).transform("sum") / weight.sum()
+            weight *= group[f"{name}_share"] / present_share
+        adjusted = weight[breached].sum() / weight.sum()
+        expected.append((market, len(group), breached.mean(), adjusted))
+    found = rows(adjustment.mix_adjusted_breach_rate(data.tickets, data.field_values))
+    assert_same_rows(found, expected)
 
 
 def k_means_error(points, chance):
@@ -243,13 +270,15 @@ def test_segments_are_a_settled_k_means_solution(data, monkeypatch, seed_profile
     assert (distances.argmin(axis=1) + 1 == found.segment).all()
     if seed_profiles > len(points):
         chance = np.random.default_rng(5)
-        assert distances.min(axis=1).sum() <= 1.05 * min(k_means_error(points, chance) for _ in range(100))
+        best = min(k_means_error(points, chance) for _ in range(100))
+        assert distances.min(axis=1).sum() <= 1.05 * best
 
 
 def test_the_forecast_beats_the_flat_mean(spark, large):
     result = modelling.volume_forecast(spark, large.folder).toArrow().to_pandas()
     assert len(result) == 10 * 14
-    assert (result.forecast - result.actual).abs().sum() < 0.6 * (result.baseline - result.actual).abs().sum()
+    errors = result[["forecast", "baseline"]].sub(result.actual, axis="index").abs().sum()
+    assert errors["forecast"] < 0.6 * errors["baseline"]
 
 
 def test_the_forecast_repeats_a_steady_week_and_never_looks_ahead(spark):
@@ -259,11 +288,12 @@ def test_the_forecast_repeats_a_steady_week_and_never_looks_ahead(spark):
     tickets += [ticket(created_at=start, market=market) for market in ("DE", "new", "unlisted")] * 9
     markets = literal_table(spark, [("DE",), ("new",), ("idle",)], "market string")
     expected = [
-        (market, day.date(), 9 * (day == start and market != "idle"), 3.0 * busy, 1.0 * day.weekday() * busy)
-        for market, busy in {"DE": 1, "new": 0, "idle": 0}.items()
+        (market, day.date(), on_first_day * (day == start), 3 * busy, day.weekday() * busy)
+        for market, busy, on_first_day in [("DE", 1.0, 9), ("new", 0.0, 9), ("idle", 0.0, 0)]
         for day in (start + timedelta(days=n) for n in range(14))
     ]
-    assert_same_rows(rows(trends.volume_forecast(frame(spark, tickets), markets, start.date())), expected)
+    forecast = trends.volume_forecast(frame(spark, tickets), markets, start.date())
+    assert_same_rows(rows(forecast), expected)
 
 
 def test_distinct_estimates_are_within_five_percent(spark, tangled_data, large):
@@ -274,7 +304,8 @@ def test_distinct_estimates_are_within_five_percent(spark, tangled_data, large):
     """
     for folder in (tangled_data, large.folder):
         exact = {row[:2]: row[2:] for row in run_sql(folder, exact_sql)[1]}
-        found = {row[:2]: row[2:] for row in rows(customers.distinct_reach(Dataset(spark, folder).tickets))}
+        estimates = customers.distinct_reach(Dataset(spark, folder).tickets)
+        found = {row[:2]: row[2:] for row in rows(estimates)}
         assert found.keys() == exact.keys()
         for group, (tickets, *distinct) in exact.items():
             assert found[group][0] == tickets

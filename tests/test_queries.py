@@ -1,10 +1,15 @@
 """Every named query that has SQL gives the rows that DuckDB gives for it."""
 
+import re
+from operator import itemgetter
+from pathlib import Path
+
 import pytest
 
-from tests.support import assert_matches_sql, rows, run_sql, settings
+from tests.support import assert_matches_sql, rows, run_sql
 from ticketlake.operators.skew import BROADCAST_KEYS_SETTING, HOT_KEY_SETTING
 from ticketlake.queries.registry import QUERIES, equivalent_sql
+from ticketlake.session import configured
 
 WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not equivalent_sql(name)]
@@ -21,6 +26,9 @@ ADAPTING = [
     "customer_episodes",
     "upsert_tickets",
     "incremental_daily_mart",
+    "curated_staleness",
+    "customer_vehicle_groups",
+    "repaired_tickets",
 ]
 AS_IF_HUGE = {
     HOT_KEY_SETTING: "12",
@@ -73,13 +81,18 @@ def test_models_give_nothing_for_empty_tables(spark, empty_data, name):
 
 @pytest.mark.parametrize("name", ADAPTING)
 def test_with_hot_keys_and_no_broadcasts(spark, tangled_data, name):
-    with settings(spark, AS_IF_HUGE):
+    with configured(spark, AS_IF_HUGE):
         check(spark, name, tangled_data)
 
 
 @pytest.mark.parametrize("name", ORDERED)
 def test_order(spark, tangled_data, name):
     names, expected = run_sql(tangled_data, equivalent_sql(name))
-    places = [names.index(column) for column in ORDERED[name]]
+    sort_key = itemgetter(*map(names.index, ORDERED[name]))
     found = rows(QUERIES[name](spark, tangled_data))
-    assert [[row[p] for p in places] for row in found] == [[row[p] for p in places] for row in expected]
+    assert list(map(sort_key, found)) == list(map(sort_key, expected))
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)

@@ -1,4 +1,4 @@
-"""The routes for hot keys give the same rows as the plain ones, and the plans are the cheap ones."""
+"""The routes for hot keys give the same rows as the plain ones, and the plans are cheap."""
 
 import random
 import re
@@ -6,11 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, frame, rows, settings, ticket
+from tests.support import assert_same_rows, executed_plan, frame, rows, ticket
 from ticketlake.operators import dealers, skew
 from ticketlake.operators.components import connected_components
 from ticketlake.operators.timeline import SlicedTimeline, Timeline
 from ticketlake.queries.registry import QUERIES
+from ticketlake.session import configured
 from ticketlake.sources.literal import literal_table
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -38,17 +39,18 @@ def plan(spark, sample_data):
 )
 def test_sliced_timelines_equal_plain_windows(spark, lopsided, function, descending):
     def result(kind):
-        timeline = kind(("key",), ("place",), descending)
-        return rows(getattr(timeline, function)(lopsided, "result", F.col("value")), "place", "result")
+        add_column = getattr(kind(("key",), ("place",), descending), function)
+        return rows(add_column(lopsided, "result", F.col("value")), "place", "result")
 
-    with settings(spark, KEEP_PARTITIONS):
+    with configured(spark, KEEP_PARTITIONS):
         assert_same_rows(result(SlicedTimeline), result(Timeline))
 
 
 def test_only_keys_above_the_threshold_are_hot(spark, lopsided):
     assert skew.hot_rows(lopsided, ["key"]) is None
-    with settings(spark, {skew.HOT_KEY_SETTING: "100"}):
-        assert rows(lopsided.where(skew.hot_rows(lopsided, ["key"])).select("key").distinct()) == [("hot",)]
+    with configured(spark, {skew.HOT_KEY_SETTING: "100"}):
+        is_hot = skew.hot_rows(lopsided, ["key"])
+    assert set(rows(lopsided.where(is_hot), "key")) == {("hot",)}
 
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_pair(lopsided):
@@ -62,7 +64,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_pair(lopsided):
 def test_narrowing_broadcasts_only_up_to_the_limit(spark, lopsided):
     wanted = literal_table(spark, [("1",), ("2",)], "key string")
     assert set(rows(skew.narrowed(lopsided, wanted, "key"), "key")) == {("1",), ("2",)}
-    with settings(spark, {skew.BROADCAST_KEYS_SETTING: "1"}):
+    with configured(spark, {skew.BROADCAST_KEYS_SETTING: "1"}):
         assert skew.narrowed(lopsided, wanted, "key") is lopsided
 
 
@@ -74,11 +76,12 @@ def test_many_copies_of_one_arrival_are_split_across_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, splitting):
+    with configured(spark, splitting):
         assert "skew=true" in executed_plan(dealers.queue_at_arrival(arrivals))
 
 
-def test_components_of_a_chain_a_star_and_random_links(spark):
+@pytest.mark.parametrize("finish_below", [0, 100, 1000])
+def test_components_of_a_chain_a_star_and_random_links(spark, finish_below):
     chance = random.Random(1)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     edges += [("hub", f"spoke{n}") for n in range(300)] + [("alone", "alone")]
@@ -88,7 +91,8 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
         merged = groups[a] | groups[b]
         groups |= dict.fromkeys(merged, merged)
 
-    labels = dict(rows(connected_components(literal_table(spark, edges, "a string, b string"))))
+    graph = literal_table(spark, edges, "a string, b string")
+    labels = dict(rows(connected_components(graph, finish_below)))
     assert labels.keys() == groups.keys()
     for node, group in groups.items():
         assert {other for other in labels if labels[other] == labels[node]} == group
@@ -111,7 +115,7 @@ def test_kpis_read_only_their_columns(plan, name, columns):
 
 
 def test_filters_reach_the_scan(spark, plan):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(created_at,2026-03-02T00:00)" in plan("kpi_daily_volume")
         assert "EqualTo(severity,P1)" in plan("kpi_open_p1_list")
         assert "IsNotNull(resolved_at)" in plan("kpi_resolution_by_severity")
@@ -133,6 +137,11 @@ def test_totals_reuse_the_counts_instead_of_scanning_again(plan):
     assert plan("kpi_breach_by_severity").count("FileScan") == 1
 
 
+def test_the_cube_sorts_six_times_but_shuffles_by_customer_once(plan):
+    assert len(re.findall(r"Sort \[customer_id", cube := plan("dashboard_cube"))) == 6
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, \d+\)", cube)) == 1
+
+
 def test_a_line_is_parsed_once(plan):
     assert plan("curate_load_report").count("from_json") == 1
 

@@ -74,7 +74,7 @@ def test_counts_that_cancel_out_leave_their_partition_untouched(store):
 
 
 def test_a_per_ticket_table_keeps_its_rows_when_it_is_folded(store):
-    table = PerTicketTable("scores", columns(ticket_id=TEXT, score=LONG))
+    table = PerTicketTable("scores", columns(ticket_id=TEXT, score=LONG), fold_every=3)
 
     def sync(*scores):
         with store.change() as change:
@@ -83,9 +83,8 @@ def test_a_per_ticket_table_keeps_its_rows_when_it_is_folded(store):
     sync(("a", 1), ("b", 1), ("c", 1), ("never listed", 0))
     sync(("a", 2), ("b", None))
     assert sorted(rows(table.read(store))) == [("a", 2), ("c", 1)]
-    while store.progress()["revision"] < 49:
-        with store.change():
-            pass
+    with store.change() as change:
+        change.progress["another job"] = "has no bearing on when this table is folded"
     sync(("b", 3), ("c", 0))
     assert sorted(rows(table.read(store))) == [("a", 2), ("b", 3)]
     assert store.spark.read.parquet(store.folder.path("scores")).count() == 2

@@ -57,7 +57,9 @@ JOBS = {
         },
     ),
     "sliding breaches": (
-        lambda feed, store: activity.keep_sliding_breaches(feed, standard_targets(store.spark), store),
+        lambda feed, store: activity.keep_sliding_breaches(
+            feed, standard_targets(store.spark), store
+        ),
         {live.STREAM_SLIDING_BREACH_RATE_SQL: activity.sliding_breach_rates},
     ),
     "alerts": (
@@ -146,3 +148,21 @@ def test_a_running_stream_raises_an_alert_while_the_feed_is_silent(spark, store,
         for query in spark.streams.active:
             query.stop()
     assert found == [("t1",)]
+
+    arrive(folder, "late", [delivery(2, status="Closed", created_at=created, updated_at=created)])
+    alerts.keep_alerts(feed, targets, store)
+    assert rows(alerts.ALERTS.read(store)) == [], "a single run takes over from a continuous one"
+
+
+def test_new_contacts_are_paired_without_opening_distant_weeks(spark, store, folder):
+    def contact(number, created_at):
+        arrive(folder, number, [delivery(number, ticket_id=f"t{number}", created_at=created_at)])
+
+    contact(1, "2026-01-05 00:00:00")
+    contact(2, "2026-03-08 23:00:00")
+    contacts.keep_repeat_contacts(read_feed(spark, folder), store)
+    (distant,) = data_files(f"{store.path(contacts.CONTACTS)}/week=2026-01-05")
+    distant.write_bytes(b"deliberately corrupted for the test")
+    contact(3, "2026-03-15 23:00:00")
+    contacts.keep_repeat_contacts(read_feed(spark, folder), store)
+    assert rows(store.read(contacts.PAIRS), "earlier_ticket_id", "gap_hours") == [("t2", 168)]

@@ -14,10 +14,11 @@ from ticketlake import schema
 from ticketlake.functions.clock import utc
 from ticketlake.models import predictors
 from ticketlake.models.scorecard import Scorecard
+from ticketlake.operators import labels
 from ticketlake.operators.sla import standard_targets
 from ticketlake.plans import daily_mart, dashboard, export, flow, load, maintenance, publish
 from ticketlake.queries.registry import QUERIES
-from ticketlake.session import build_session
+from ticketlake.session import build_session, tidy_run
 from ticketlake.sources import landing
 from ticketlake.sources.catalog import TicketCatalog
 from ticketlake.sources.curated import TICKETS, read_tickets
@@ -45,6 +46,16 @@ _FEED_JOBS_WITH_TARGETS = {
     "sliding-breaches": activity.keep_sliding_breaches,
     "sla-alerts": alerts.keep_alerts,
 }
+_LIVE_TABLES = {
+    "versions": lambda store: store.read(current.VERSIONS),
+    "current": current.CURRENT.read,
+    "open-backlog": lambda store: store.read(current.OPEN_COUNTS),
+    "action-list": current.action_list,
+    "hourly-activity": lambda store: store.read(activity.HOURLY_ACTIVITY),
+    "repeat-contacts": lambda store: store.read(contacts.PAIRS),
+    "sliding-breaches": activity.sliding_breach_rates,
+    "sla-alerts": alerts.ALERTS.read,
+}
 
 
 def _moment(text: str) -> datetime:
@@ -73,8 +84,10 @@ _ARGUMENTS = {
     "--retention-days": dict(type=int, help="leave out files that landed this long ago"),
     "--target-mb": dict(type=int, default=128, help="file size to aim for"),
     "--strict": dict(action="store_true", help="fail, writing nothing, if a line is unreadable"),
+    "--repair-labels": dict(action="store_true", help="first put misspelt labels right"),
+    "statement": dict(help="a query on tickets_raw, tickets or tickets_enriched"),
     "model": dict(choices=_MODELS),
-    "job": dict(choices=[*_FEED_JOBS, *_FEED_JOBS_WITH_TARGETS]),
+    "job": dict(choices=_LIVE_TABLES),
     "name": dict(choices=QUERIES, metavar="NAME", help="one of: %(choices)s"),
 }
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], object], Sequence[str]]] = {}
@@ -90,7 +103,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    report = args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with tidy_run(spark):
+        report = args.run(spark, args)
     if report is not None:
         print(json.dumps(asdict(report), ensure_ascii=False))
 
@@ -131,12 +146,22 @@ def _replace_markets(spark: SparkSession, args: Args) -> load.LoadReport:
     return load.replace_markets(_read(spark, args.raw, schema.RAW), Store(spark, args.store))
 
 
+@_command("import-table", "--table", "--store")
+def _import_table(spark: SparkSession, args: Args) -> load.LoadReport:
+    """Take over a curated table that another tool has written."""
+    return load.import_table(args.table, Store(spark, args.store))
+
+
 @_command("register", "--landing", "--store", "--database", "--now")
 def _register(spark: SparkSession, args: Args) -> None:
     """Register the raw table, the curated table and the enriched view."""
-    catalog = TicketCatalog(spark, args.database)
-    catalog.register(args.landing, Store(spark, args.store).path(TICKETS), args.now)
-    catalog.market_counts().show(100, truncate=False)
+    _registered(spark, args).market_counts().show(100, truncate=False)
+
+
+@_command("sql", "statement", "--landing", "--store", "--database", "--now", "--output")
+def _sql(spark: SparkSession, args: Args) -> None:
+    """Register the tables and the view, and run a SQL query on them."""
+    _deliver(_registered(spark, args).sql(args.statement), args.output)
 
 
 @_command("dashboard", "--table", "--store", "--now")
@@ -172,11 +197,21 @@ def _compact(spark: SparkSession, args: Args) -> maintenance.CompactionReport:
     return maintenance.compact(Store(spark, args.store), args.target_mb * 1024 * 1024)
 
 
-@_command("validate", "--table", "--field-values", "--store")
+@_command("validate", "--table", "--field-values", "--store", "--repair-labels")
 def _validate(spark: SparkSession, args: Args) -> None:
     """Split tickets into a published table and a quarantine."""
     allowed = _read(spark, args.field_values, schema.FIELD_VALUE)
-    publish.publish_validated(read_tickets(spark, args.table), allowed, Store(spark, args.store))
+    tickets = read_tickets(spark, args.table)
+    if args.repair_labels:
+        tickets = labels.repair(tickets, allowed)
+    publish.publish_validated(tickets, allowed, Store(spark, args.store))
+
+
+@_command("status-history", "--feed", "--store")
+def _status_history(spark: SparkSession, args: Args) -> None:
+    """Rebuild each ticket's periods of status, severity and dealer."""
+    feed = _read(spark, args.feed, schema.DELIVERY)
+    publish.publish_status_history(feed, Store(spark, args.store))
 
 
 @_command("daily-mart", "--feed", "--store")
@@ -203,6 +238,12 @@ def _follow(spark: SparkSession, args: Args) -> None:
     _FEED_JOBS_WITH_TARGETS[args.job](feed, targets, store, every=args.every)
 
 
+@_command("live-table", "job", "--store", "--output")
+def _live_table(spark: SparkSession, args: Args) -> None:
+    """Read the table that a job of the follow command keeps."""
+    _deliver(_LIVE_TABLES[args.job](Store(spark, args.store)), args.output)
+
+
 @_command("train", "model", "--table", "--store", "--cutoff")
 def _train(spark: SparkSession, args: Args) -> None:
     """Train a model and store it."""
@@ -227,6 +268,13 @@ def _query(spark: SparkSession, args: Args) -> None:
     _deliver(query(spark, args.data, **timing), args.output)
 
 
+def _registered(spark: SparkSession, args: Args) -> TicketCatalog:
+    store, catalog = Store(spark, args.store), TicketCatalog(spark, args.database)
+    store.require_whole()
+    catalog.register(args.landing, store.path(TICKETS), args.now, store.folder.path("database"))
+    return catalog
+
+
 def _read(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     return spark.read.schema(columns).parquet(path)
 

@@ -11,6 +11,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 # yyyy-MM-dd, T or a space, HH:mm:ss, then an optional fraction and an optional zone.
 _TIMESTAMP_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
+_UTC_OFFSET = "+00:00"
 
 
 def utc(moment: datetime | None = None) -> datetime:
@@ -24,9 +25,14 @@ def instant(moment: datetime | None = None) -> Column:
     return F.lit(utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """Microseconds since 1970 as a timestamp."""
+    return instant(datetime(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * micros
+
+
 def as_utc(zoned: Column) -> Column:
     """A zoned timestamp, such as a file's modification time, as a zone-less UTC one."""
-    return instant(datetime(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(zoned)
+    return from_epoch_micros(F.unix_micros(zoned))
 
 
 def _complete_units(start: Column | str, end: Column | str, unit: timedelta) -> Column:
@@ -76,7 +82,7 @@ def utc_date(name: str) -> Column:
 
 
 def week_start(name: str) -> Column:
-    """The date of the Monday on or before a timestamp column."""
+    """The date of the Monday on or before a date or timestamp column."""
     return F.trunc(utc_date(name), "week")
 
 
@@ -94,17 +100,21 @@ def parse_timestamp(text: Column) -> Column:
     """Read ISO-8601 text as UTC; other forms and impossible dates become null.
 
     Spark's own cast also accepts bare dates, padding and zone names, so the form is checked
-    first. The cast ignores the offset, which is subtracted afterwards.
+    first. The cast checks an offset but ignores it, so it is subtracted afterwards. That is
+    costly, and is spared for the usual offset of zero.
     """
     zone = F.substring(text, -6, 6)
     has_offset = F.substring(zone, 1, 1).isin("+", "-")
     sign = F.when(zone.startswith("-"), -1).otherwise(1)
     minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
     offset = F.make_dt_interval(mins=F.when(has_offset, sign * minutes).otherwise(0))
-    return F.when(text.rlike(_TIMESTAMP_TEXT), text.try_cast("timestamp_ntz") - offset)
+    unshifted = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
+    shifted = text.try_cast("timestamp_ntz") - offset
+    moment = F.when(text.endswith(_UTC_OFFSET), unshifted).otherwise(shifted)
+    return F.when(text.rlike(_TIMESTAMP_TEXT), moment)
 
 
 def format_timestamp(moment: Column) -> Column:
     """Write a timestamp as ``2026-01-03T10:00:00+00:00``, cutting off fractions of a second."""
     to_the_second = F.substring_index(moment.cast("string"), ".", 1)
-    return F.concat(F.replace(to_the_second, F.lit(" "), F.lit("T")), F.lit("+00:00"))
+    return F.concat(F.replace(to_the_second, F.lit(" "), F.lit("T")), F.lit(_UTC_OFFSET))

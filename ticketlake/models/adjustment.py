@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
@@ -24,13 +25,12 @@ def dealer_adjusted_speed(tickets: DataFrame) -> DataFrame:
     """Each dealer's resolution time as a factor of the usual one; above 1 is slower.
 
     The adjusted factor is the dealer's effect in a ridge regression of the log hours on dealer,
-    severity and category. The regression runs on one weighted row per combination. The penalty
-    enters as one more row per effect that observes it to be zero, which keeps it exact under
-    either of Spark's solvers.
+    severity and category. The regression runs on one weighted row per combination.
     """
+    took_time = F.col("resolved_at") > F.col("created_at")
     log_hours = F.log(hours_between("created_at", "resolved_at"))
     cells = materialise(
-        tickets.where(lifecycle.all_set(*_SPEED_FACTORS) & (F.col("resolved_at") > F.col("created_at")))
+        tickets.where(lifecycle.all_set(*_SPEED_FACTORS) & took_time)
         .groupBy(*_SPEED_FACTORS)
         .agg(F.count("*").alias("rows"), F.sum(log_hours).alias("log_hours"))
     )
@@ -40,25 +40,16 @@ def dealer_adjusted_speed(tickets: DataFrame) -> DataFrame:
         columns = "dealer_id string, resolved long, raw_factor double, adjusted_factor double"
         return literal_table(tickets.sparkSession, [], columns)
 
-    observed = cells.select(
-        F.array(*(term(name, F.col(name)) for name in _SPEED_FACTORS)).alias("terms"),
-        "rows",
-        (F.col("log_hours") / F.col("rows") - mean).alias("label"),
+    model = _fit_effects(cells.withColumn("label", F.col("log_hours") / F.col("rows") - mean))
+    dealers = model.transform(
+        cells.groupBy("dealer_id")
+        .agg(F.sum("rows").alias("resolved"), F.exp(mean_log_hours - mean).alias("raw_factor"))
+        .withColumn("terms", F.array(term("dealer_id", F.col("dealer_id"))))
     )
-    effects = observed.select(F.explode("terms").alias("term")).distinct()
-    penalties = effects.select(F.array("term"), F.lit(1), F.lit(0.0))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_NO_LIMIT).fit(observed)
-    regression = LinearRegression(weightCol="rows", fitIntercept=False, tol=1e-15, maxIter=2_000)
-    model = regression.fit(encoder.transform(observed.union(penalties)))
-
-    dealers = cells.groupBy("dealer_id").agg(
-        F.sum("rows").alias("resolved"), F.exp(mean_log_hours - mean).alias("raw_factor")
-    )
-    alone = dealers.withColumn("terms", F.array(term("dealer_id", F.col("dealer_id"))))
-    dealers = model.transform(encoder.transform(alone))
-    usual = overall(dealers, F.sum(F.col("prediction") * F.col("resolved")) / F.sum("resolved"))
+    effect = F.col("prediction")
+    usual = overall(dealers, F.sum(effect * F.col("resolved")) / F.sum("resolved"))
     return dealers.select(
-        "dealer_id", "resolved", "raw_factor", F.exp(F.col("prediction") - usual).alias("adjusted_factor")
+        "dealer_id", "resolved", "raw_factor", F.exp(effect - usual).alias("adjusted_factor")
     )
 
 
@@ -101,3 +92,30 @@ def mix_adjusted_breach_rate(
 
     columns = "market string, tickets long, raw_rate double, adjusted_rate double"
     return cells.groupBy("market").applyInPandas(rake, columns)
+
+
+def _fit_effects(cells: DataFrame) -> PipelineModel:
+    """A model that predicts the sum of the effects of a row's ``terms``.
+
+    Free text makes for any number of categories that occur in one cell only. The effect of such
+    a category can be solved for in advance: it leaves a cell of n rows the weight n / (n + 1).
+    So these categories need no place in the model, and the other effects are still exact.
+
+    The penalty enters as one more row per effect that observes it to be zero, which means the
+    same to either of Spark's solvers.
+    """
+    rows = F.col("rows")
+    recurs = F.count("*").over(Window.partitionBy("category")) > 1
+    dealer, severity, category = (term(name, F.col(name)) for name in _SPEED_FACTORS)
+    observed = materialise(
+        cells.select(
+            F.array_compact(F.array(dealer, severity, F.when(recurs, category))).alias("terms"),
+            F.when(recurs, rows).otherwise(rows / (rows + 1)).alias("weight"),
+            "label",
+        )
+    )
+    effects = observed.select(F.explode("terms").alias("term")).distinct()
+    penalties = effects.select(F.array("term"), F.lit(1.0), F.lit(0.0))
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_NO_LIMIT)
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=2_000)
+    return Pipeline(stages=[encoder, regression]).fit(observed.union(penalties))

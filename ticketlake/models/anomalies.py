@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.clock import hours_between
+from ticketlake.operators import skew
 from ticketlake.operators.grouping import one_row_each
 from ticketlake.session import materialise
 
+# Categories that are rarer than this, such as pasted text, are counted as one.
+_ONE_TICKET_IN = 50_000
+
 
 def unusual_tickets(tickets: DataFrame) -> DataFrame:
     """Every ticket with its ``surprise`` in bits and the trait that adds most to it.
@@ -16,7 +20,7 @@ def unusual_tickets(tickets: DataFrame) -> DataFrame:
     common values, such as the dealer, weigh no more than others. The counts come from one scan
     and are kept under eight-byte hashes, so that Spark can broadcast them at a checked size.
     """
-    traits = _traits()
+    traits = _traits(_category_or_rare(tickets))
     keys = {name: F.xxhash64(F.lit(name), *map(_hashed, pair)) for name, pair in traits.items()}
     cases = [
         {"key": keys[name], "context": F.xxhash64(F.lit(name), _hashed(context))}
@@ -51,9 +55,15 @@ def unusual_tickets(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _traits() -> dict[str, tuple[Column, Column]]:
+def _category_or_rare(tickets: DataFrame) -> Column:
+    """The category with free text left out, which would make the counts grow with the table."""
+    common, _ = skew.heavy_slots(tickets, ["category"], _ONE_TICKET_IN)
+    return F.when(skew.slot(["category"]).isin(common), F.col("category")).otherwise("(rare)")
+
+
+def _traits(category: Column) -> dict[str, tuple[Column, Column]]:
     """Each trait as its context and its value."""
-    market, series, category = F.col("market"), F.col("model_series"), F.col("category")
+    market, series = F.col("market"), F.col("model_series")
     hours = hours_between("created_at", "resolved_at")
     doublings = F.when(hours < 0, -1).otherwise(F.floor(F.log2(hours + 1)))
     created_on = F.col("created_at").cast("date")

@@ -40,8 +40,9 @@ class Scorecard:
     def save(self, store: Store, name: str) -> None:
         """Store the model as a table of terms and weights, replacing an earlier one in one step."""
         rows = [(_INTERCEPT, self.intercept), *self.weights.items()]
+        weights = literal_table(store.spark, rows, _WEIGHTS).coalesce(1)
         with store.change() as change:
-            change.replace(Table(name, _WEIGHTS), literal_table(store.spark, rows, _WEIGHTS).coalesce(1))
+            change.replace(Table(name, _WEIGHTS), weights)
 
     @classmethod
     def load(cls, store: Store, name: str) -> "Scorecard":
@@ -52,7 +53,10 @@ class Scorecard:
         return cls(weights.pop(_INTERCEPT), weights)
 
     def apply(self, rows: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
-        """Add ``score`` and ``parts``, the list of each attribute's value and weight."""
+        """Add ``score`` and ``parts``, the list of each attribute's value and weight.
+
+        The weights are broadcast, as there are never more than ``MAX_TERMS``.
+        """
         weights = literal_table(rows.sparkSession, self.weights.items(), _WEIGHTS)
         scored, parts = rows, []
         for name, value in attributes.items():
@@ -82,12 +86,13 @@ def fit(
     that follow read an amount of data that stops growing with the table.
     """
     values = [value.alias(name) for name, value in attributes.items()]
+    terms = F.array(*(term(name, F.col(name)) for name in attributes))
     cells = (
         rows.select(*values, label.cast("double").alias("label"))
         .where(F.col("label").isNotNull())
         .groupBy(*attributes)
         .agg(F.count("*").alias("rows"), F.avg("label").alias("label"))
-        .select(F.array(*(term(name, F.col(name)) for name in attributes)).alias("terms"), "rows", "label")
+        .select(terms.alias("terms"), "rows", "label")
         .persist()
     )
     try:

@@ -60,7 +60,9 @@ def _best_start(profiles: DataFrame, segments: int) -> np.ndarray:
     return min((_lloyd(points, weights, start) for start in starts), key=lambda run: run[0])[1]
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The squared error and the centres that k-means reaches; infinite if a segment empties."""
     for _ in range(_MAX_PASSES):
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)

@@ -1,30 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.grouping import one_row_each
 from ticketlake.session import materialise
 
+# What one task can hold in memory with ease, and joins faster than a further pass would.
+EDGES_FOR_ONE_TASK = 100_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish_below: int = EDGES_FOR_ONE_TASK) -> DataFrame:
     """For every ``node`` of the edges ``(a, b)``, a node that stands for its ``component``.
 
     In each pass every node merges into the neighbour that comes first in a fresh pseudo-random
     order. The graph shrinks by a constant factor per pass whatever its shape, so even a long
     chain takes logarithmically many. Neighbours are only ever aggregated, never listed, and each
-    pass is written to the shared folder.
+    pass is written to the shared folder. The passes end once at most ``finish_below`` edges are
+    left, and one task joins those.
     """
     a, b = F.col("a"), F.col("b")
     graph = materialise(edges.where(a != b).select("a", "b").distinct())
     merges = []
-    while not graph.isEmpty():
+    while graph.count() > finish_below:
         merges.append(materialise(_first_neighbours(graph, seed=len(merges))))
         merged = _relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]).where(a != b)
         graph = materialise(
             merged.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
         )
-    components = graph.toDF("node", "component")
+    components = materialise(_join_remainder(graph))
     for merge in reversed(merges):
         components = _relabel(merge, "component", components)
     return components
@@ -40,6 +47,28 @@ def _first_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _join_remainder(graph: DataFrame) -> DataFrame:
+    """Label the nodes of a small graph with the least node of their component."""
+
+    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for ends in zip(batch["a"], batch["b"]):
+                least, other = sorted(map(root, ends))
+                parent[other] = least
+        if parent:
+            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
+
+    return graph.coalesce(1).mapInPandas(union_find, graph.toDF("node", "component").schema)
+
+
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     labelled = rows.join(labels.toDF(name, "_label"), name, "left")
     return labelled.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)

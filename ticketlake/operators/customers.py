@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
@@ -10,7 +10,7 @@ from ticketlake.functions.clock import week_start, whole_seconds
 from ticketlake.functions.numbers import count_where
 from ticketlake.operators import skew
 from ticketlake.operators.components import connected_components
-from ticketlake.operators.grouping import one_row_each
+from ticketlake.operators.grouping import one_row_each, with_group_totals
 from ticketlake.operators.timeline import Timeline, per_key
 from ticketlake.session import materialise
 
@@ -78,13 +78,7 @@ def distinct_reach(tickets: DataFrame) -> DataFrame:
     One scan builds a HyperLogLog sketch per market and week; the totals merge those sketches.
     """
     counted = {"customers": "customer_id", "vehicles": "vin_last6"}
-    # Sketches skip empty text, so they are given the hash of each value.
-    sketches = [
-        F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_PRECISION).alias(
-            kind
-        )
-        for kind, name in counted.items()
-    ]
+    sketches = [_sketch(name).alias(kind) for kind, name in counted.items()]
     return (
         tickets.where(F.col("created_at").isNotNull())
         .groupBy("market", week_start("created_at").alias("week_start"))
@@ -120,31 +114,25 @@ def vehicle_groups(tickets: DataFrame) -> DataFrame:
     Every vehicle is first assigned to its least customer, who is then linked to its other
     customers. That leaves a much smaller graph of only the customers who share.
     """
-    links = materialise(
-        tickets.where(F.col("customer_id").isNotNull()).select("customer_id", "vin_last6").distinct()
-    )
-    keepers = materialise(
-        links.where(F.col("vin_last6").isNotNull())
-        .groupBy("vin_last6")
-        .agg(F.min("customer_id").alias("keeper"))
-    )
-    kept = links.join(keepers, "vin_last6", "left")
-    is_keeper = F.col("customer_id") == F.col("keeper")
-    sharing = kept.select(F.col("customer_id").alias("a"), F.col("keeper").alias("b"))
-    components = connected_components(sharing).withColumnRenamed("node", "customer_id")
+    customer, keeper = F.col("customer_id"), F.col("keeper")
+    links = tickets.where(customer.isNotNull()).select(customer, "vin_last6").distinct()
+    kept = with_group_totals(materialise(links), "vin_last6", F.min(customer).alias("keeper"))
+    components = connected_components(kept.select(customer.alias("a"), keeper.alias("b")))
     members = materialise(
-        kept.groupBy("customer_id")
-        .agg(count_where(is_keeper).alias("vehicles"))
-        .join(components, "customer_id", "left")
-        .withColumn("component", F.coalesce("component", "customer_id"))
-    )
-    groups = materialise(
-        members.groupBy("component").agg(
-            F.min("customer_id").alias("group_id"),
-            F.count("*").alias("group_customers"),
-            F.sum("vehicles").alias("group_vehicles"),
-        )
-    )
-    return members.join(groups, "component").select(
-        "customer_id", "group_id", "group_customers", "group_vehicles"
+        kept.groupBy(customer)
+        .agg(count_where(customer == keeper).alias("vehicles"))
+        .join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .withColumn("component", F.coalesce("component", customer))
     )
+    return with_group_totals(
+        members,
+        "component",
+        F.min(customer).alias("group_id"),
+        F.count("*").alias("group_customers"),
+        F.sum("vehicles").alias("group_vehicles"),
+    ).drop("component", "vehicles")
+
+
+def _sketch(name: str) -> Column:
+    # Sketches skip empty text, so they are given the hash of each value.
+    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_PRECISION)

@@ -19,6 +19,7 @@ def scorecard(tickets: DataFrame, min_tickets: int = MIN_TICKETS_TO_COMPARE) ->
     market = Window.partitionBy("market")
     is_ranked = (F.col("tickets") >= min_tickets) & F.col("dealer_id").isNotNull()
     breach_rate = F.col("breached") / F.col("tickets")
+    market_rate = F.sum("breached").over(market) / F.sum("tickets").over(market)
     rank = F.rank().over(Window.partitionBy("market", is_ranked).orderBy(breach_rate.desc()))
     return (
         tickets.groupBy("market", "dealer_id")
@@ -34,9 +35,7 @@ def scorecard(tickets: DataFrame, min_tickets: int = MIN_TICKETS_TO_COMPARE) ->
             "tickets",
             "open_tickets",
             breach_rate.alias("breach_rate"),
-            (F.sum("breached").over(market) / F.sum("tickets").over(market)).alias(
-                "market_breach_rate"
-            ),
+            market_rate.alias("market_breach_rate"),
             "avg_res_hrs",
             F.when(is_ranked, rank).alias("breach_rank"),
         )
@@ -52,41 +51,32 @@ def queue_at_arrival(tickets: DataFrame) -> DataFrame:
     side by side, starting from the queue that the hours before left behind.
     """
     arrivals = tickets.where(lifecycle.all_set("dealer_id", "created_at"))
-    resolved = F.col("resolved_at")
-    joins_queue = (resolved.isNull() | (resolved > F.col("created_at"))).cast("int")
-    steps = arrivals.select(
-        "dealer_id",
-        one_row_each(
-            [
-                {"moment": F.col("created_at"), "joined": joins_queue, "change": joins_queue},
-                {"moment": resolved, "joined": F.lit(0), "change": -joins_queue},
-            ]
-        ),
-    ).where(F.col("moment").isNotNull())
+    created, resolved = F.col("created_at"), F.col("resolved_at")
+    joins_queue = (resolved.isNull() | (resolved > created)).cast("int")
+    arrival = {"moment": created, "joined": joins_queue, "change": joins_queue}
+    resolution = {"moment": resolved, "joined": F.lit(None).cast("int"), "change": -joins_queue}
+    steps = arrivals.select("dealer_id", one_row_each([arrival, resolution]))
+    steps = steps.where(F.col("moment").isNotNull())
 
-    slice_ = ["dealer_id", "hour"]
-    instants = (
-        steps.groupBy("dealer_id", "moment")
-        .agg(F.sum("joined").alias("joined"), F.sum("change").alias("change"))
-        .withColumn("hour", hour_start("moment"))
-    )
+    # Times lead all keys: Spark sorts by a key's first bytes, which dealer ids have in common.
+    dealer_hour = ["hour", "dealer_id"]
     net = F.sum("change")
+    up_to_hour = net.over(Window.partitionBy("dealer_id").orderBy("hour"))
     hours = (
-        steps.groupBy("dealer_id", hour_start("moment").alias("hour"))
+        steps.groupBy(hour_start("moment").alias("hour"), "dealer_id")
         .agg(net.alias("change"))
-        .select(
-            *slice_,
-            (net.over(Window.partitionBy("dealer_id").orderBy("hour")) - F.col("change")).alias(
-                "carried"
-            ),
-        )
+        .select(*dealer_hour, (up_to_hour - F.col("change")).alias("carried"))
     )
-    within_hour = net.over(Window.partitionBy(*slice_).orderBy("moment"))
-    queues = instants.join(hours, slice_).select(
-        "dealer_id",
-        F.col("moment").alias("created_at"),
-        (F.col("carried") + within_hour - F.col("joined")).alias("queue_length"),
+    within_hour = net.over(Window.partitionBy(*dealer_hour).orderBy("moment"))
+    queues = (
+        steps.groupBy("moment", "dealer_id")
+        .agg(F.sum("joined").alias("joined"), net.alias("change"))
+        .withColumn("hour", hour_start("moment"))
+        .join(hours, dealer_hour)
+        .withColumn("queue_length", F.col("carried") + within_hour - F.col("joined"))
+        .where(F.col("joined").isNotNull())
+        .select(F.col("moment").alias("created_at"), "dealer_id", "queue_length")
     )
-    return arrivals.join(queues, ["dealer_id", "created_at"]).select(
+    return arrivals.join(queues, ["created_at", "dealer_id"]).select(
         "ticket_id", "dealer_id", "created_at", "queue_length"
     )

@@ -5,18 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.session import materialise
 
-def greatest_row(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], least: bool = False
-) -> DataFrame:
+
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row with the greatest ``order``; ties go by the remaining columns.
 
     This is an aggregation, not a window: each task passes on one row per key, so a key with
     many rows costs no more than any other.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    pick = F.min if least else F.max
-    best = rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_best"))
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_best"))
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 
@@ -25,6 +24,15 @@ def overall(rows: DataFrame, total: Column) -> Column:
     return rows.agg(total).scalar()
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates over all rows of the same ``key``; they are null where the key is.
+
+    A window would do this in one task per key. Totals that have been written out come back by a
+    plain join instead, which Spark broadcasts if they are small and splits if a key is hot.
+    """
+    return rows.join(materialise(rows.groupBy(key).agg(*totals)), key, "left")
+
+
 def one_row_each(cases: Sequence[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per case, with the case's columns."""
     structs = [F.struct(*(value.alias(name) for name, value in case.items())) for case in cases]

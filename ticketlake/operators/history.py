@@ -20,7 +20,7 @@ from ticketlake.functions.numbers import count_where, sum_where
 from ticketlake.operators.sla import with_target
 from ticketlake.operators.timeline import Timeline, per_key
 from ticketlake.operators.versions import VERSION_ORDER, distinct_versions
-from ticketlake.schema import FINISHED_STATUSES, IN_PROGRESS, WAITING
+from ticketlake.schema import FINISHED_STATUSES, IN_PROGRESS, SEVERITIES, WAITING
 
 
 def status_history(deliveries: DataFrame) -> DataFrame:
@@ -66,40 +66,66 @@ def time_in_status(deliveries: DataFrame, now: datetime | None = None) -> DataFr
     )
 
 
-def status_transitions(deliveries: DataFrame) -> DataFrame:
-    """How often tickets move from one status to another, and how long they stayed before."""
+def transitions(deliveries: DataFrame, field: str) -> DataFrame:
+    """How often tickets move from one value of ``field`` to another, and after how many hours.
+
+    ``share`` is a move's part of all that leave the same value. Null is not a value.
+    """
+    source, target = f"from_{field}", f"to_{field}"
 
     def moves(versions: DataFrame, timeline: Timeline) -> DataFrame:
-        stays = _changes(versions.where(F.col("status").isNotNull()), timeline, ["status"])
-        return timeline.following(stays, "next", F.struct("status", "updated_at"))
+        stays = _changes(versions.where(F.col(field).isNotNull()), timeline, [field])
+        return timeline.following(stays, "next", F.struct(field, "updated_at"))
 
-    leaving = F.sum("transitions").over(Window.partitionBy("from_status"))
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy(source))
     return (
-        _per_ticket(deliveries, ["status"], moves)
+        _per_ticket(deliveries, [field], moves)
         .where(F.col("next").isNotNull())
-        .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
+        .groupBy(F.col(field).alias(source), F.col("next")[field].alias(target))
         .agg(
             F.count("*").alias("transitions"),
             F.avg(hours_between("updated_at", "next.updated_at")).alias("avg_hours"),
         )
-        .select(
-            "from_status",
-            "to_status",
-            "transitions",
-            (F.col("transitions") / leaving).alias("share"),
-            "avg_hours",
+        .select(source, target, "transitions", share.alias("share"), "avg_hours")
+    )
+
+
+def escalations(deliveries: DataFrame) -> DataFrame:
+    """By the category and severity that tickets came in with, how many were later rated otherwise.
+
+    Many escalations point to issues that are taken too lightly at first. Only the known
+    severities count, and a ticket can have been both escalated and downgraded.
+    """
+    first = F.min(F.struct(*VERSION_ORDER, "category", "severity"))
+    rated_at = [F.min(F.when(F.col("severity") == s, F.col("updated_at"))) for s in SEVERITIES]
+    rank = F.array_position(F.lit(list(SEVERITIES)), F.col("severity")).cast("int")
+    escalated_at = F.array_min(F.slice("rated_at", 1, rank - 1))
+    downgraded_at = F.array_min(F.slice("rated_at", rank + 1, len(SEVERITIES)))
+    return (
+        deliveries.where(F.col("severity").isin(*SEVERITIES))
+        .groupBy("ticket_id")
+        .agg(first.alias("first"), F.array(*rated_at).alias("rated_at"))
+        .select("first.*", "rated_at")
+        .groupBy("category", "severity")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count(escalated_at).alias("escalated"),
+            F.count(downgraded_at).alias("downgraded"),
+            (F.count(escalated_at) / F.count("*")).alias("escalation_rate"),
+            F.avg(hours_between("updated_at", escalated_at)).alias("avg_hours_to_escalation"),
         )
     )
 
 
 def reopen_rates(deliveries: DataFrame) -> DataFrame:
     """Per dealer, the share of the tickets it finished that were taken up again later."""
-    versions = distinct_versions(deliveries.select("ticket_id", *VERSION_ORDER, "status", "dealer_id"))
+    fields = deliveries.select("ticket_id", *VERSION_ORDER, "status", "dealer_id")
     finish = F.min(F.when(lifecycle.is_finished(), F.struct("updated_at", "dealer_id")))
     last_work = F.max(F.when(lifecycle.is_working(), F.col("updated_at")))
     finished, reopened = F.count("*"), count_where(F.col("last_work") > F.col("finish.updated_at"))
     return (
-        versions.groupBy("ticket_id")
+        distinct_versions(fields)
+        .groupBy("ticket_id")
         .agg(finish.alias("finish"), last_work.alias("last_work"))
         .where(F.col("finish").isNotNull())
         .groupBy(F.col("finish.dealer_id").alias("dealer_id"))
@@ -115,10 +141,11 @@ def first_response_times(deliveries: DataFrame) -> DataFrame:
     """Time until a ticket is first worked on, by the channel and severity it came in with."""
     first = F.min(F.struct(*VERSION_ORDER, "created_at", "channel", "severity"))
     is_response = F.col("status").isin(IN_PROGRESS, WAITING, *FINISHED_STATUSES)
+    response = F.min(F.when(is_response, F.col("updated_at")))
     wait = hours_between("created_at", "response")
     return (
         deliveries.groupBy("ticket_id")
-        .agg(first.alias("first"), F.min(F.when(is_response, F.col("updated_at"))).alias("response"))
+        .agg(first.alias("first"), response.alias("response"))
         .select("first.*", "response")
         .where(F.col("created_at").isNotNull())
         .withColumn("hours", F.when(wait < 0, 0.0).otherwise(wait))
@@ -143,9 +170,8 @@ def sla_net_of_waiting(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
             F.greatest("updated_at", "last.created_at"), F.least("until", "last.resolved_at")
         )
         counts = (F.col("status") == WAITING) & F.col("until").isNotNull() & (inside > 0)
-        return spans.groupBy("ticket_id", *(F.col("last")[name].alias(name) for name in outcome)).agg(
-            sum_where(counts, inside).alias("waiting")
-        )
+        final = [F.col("last")[name].alias(name) for name in outcome]
+        return spans.groupBy("ticket_id", *final).agg(sum_where(counts, inside).alias("waiting"))
 
     resolved = _per_ticket(deliveries, ["status", *outcome], waiting_time).where(
         F.col("resolved_at") >= F.col("created_at")

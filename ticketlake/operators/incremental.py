@@ -1,4 +1,4 @@
-"""Stored tables that follow a feed at a cost that depends on the changes, not on the table."""
+"""Stored tables that follow a feed by writing what has changed, not all of their rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,18 +12,17 @@ from ticketlake.operators.skew import narrowed
 from ticketlake.schema import BOOLEAN, LONG, columns
 from ticketlake.sources.store import Change, Store, Table, in_partitions
 
-_FOLD_EVERY = 50
-
 
 @dataclass(frozen=True)
 class PerTicketTable:
     """One row per ``ticket_id``. Changes are appended, and readers take each ticket's newest.
 
-    Every fiftieth change of the store rewrites the table without its outdated rows.
+    One write in ``fold_every`` rewrites the table without its outdated rows.
     """
 
     name: str
     schema: StructType
+    fold_every: int = 50
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
         """The present rows, or only those of the tickets in ``among``."""
@@ -52,7 +51,9 @@ class PerTicketTable:
     def _append(self, change: Change, rows: DataFrame) -> None:
         log = self._log
         entries = rows.withColumn("revision", F.lit(change.revision).cast("long"))
-        if change.revision % _FOLD_EVERY:
+        counter = f"writes-{self.name}"
+        change.progress[counter] = change.progress.get(counter, 0) + 1
+        if change.progress[counter] % self.fold_every:
             change.append(log, entries)
         else:
             everything = change.store.read(log).unionByName(entries.select(*log.schema.names))

@@ -1,22 +1,19 @@
 """Checks that tell how far the ticket data can be trusted."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from ticketlake.functions import lifecycle
-from ticketlake.functions.clock import instant, micros_between, parse_timestamp
+from ticketlake.functions.clock import hours_between, instant, parse_timestamp
 from ticketlake.functions.numbers import count_where, sum_where
 from ticketlake.operators.grouping import one_row_each, overall
-from ticketlake.schema import (
-    CURATED_FIELDS,
-    ENUMERATED_FIELDS,
-    MIX_FIELDS,
-    TIMESTAMP_FIELDS,
-)
+from ticketlake.operators.skew import narrowed
+from ticketlake.operators.versions import VERSION_ORDER, current_versions
+from ticketlake.schema import CURATED_FIELDS, ENUMERATED_FIELDS, MIX_FIELDS, TIMESTAMP_FIELDS
 from ticketlake.session import materialise
 from ticketlake.sources.curated import from_raw
 from ticketlake.sources.literal import literal_table
@@ -33,21 +30,27 @@ ID_FORMATS = {
 _FIELD_VALUE = ["field_name", "field_value"]
 
 
+def value_counts(tickets: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of every ``field_name`` and ``field_value``, from one scan."""
+    as_text = tickets.select(*(F.col(name).cast("string") for name in fields))
+    values = as_text.unpivot([], list(fields), *_FIELD_VALUE)
+    return values.groupBy(*_FIELD_VALUE).agg(F.count("*").alias("row_count"))
+
+
 def domain_violations(tickets: DataFrame, field_values: DataFrame) -> DataFrame:
     """Values of the enumerated fields that are not allowed, null included, and their rows."""
-    counts = _value_counts(tickets, ENUMERATED_FIELDS).withColumnRenamed("count", "row_count")
-    return counts.join(field_values, _FIELD_VALUE, "left_anti")
+    return value_counts(tickets, ENUMERATED_FIELDS).join(field_values, _FIELD_VALUE, "left_anti")
 
 
 def mix_drift(tickets: DataFrame, field_values: DataFrame) -> DataFrame:
     """The observed share of every value of the planned fields against its expected share."""
     planned = field_values.where(F.col("field_name").isin(*MIX_FIELDS))
     return (
-        _value_counts(tickets, MIX_FIELDS)
+        value_counts(tickets, MIX_FIELDS)
         .join(planned, _FIELD_VALUE, "full")
         .select(
             *_FIELD_VALUE,
-            F.coalesce("count", F.lit(0)).alias("observed"),
+            F.coalesce("row_count", F.lit(0)).alias("observed"),
             F.try_divide("observed", overall(tickets, F.count("*"))).alias("observed_share"),
             F.coalesce("expected_share", F.lit(0.0)).alias("expected_share"),
         )
@@ -163,62 +166,78 @@ def reconcile(raw: DataFrame, tickets: DataFrame) -> DataFrame:
     )
     return (
         variants.groupBy("ticket_id")
-        .agg(raw_rows.alias("raw_rows"), curated_rows.alias("curated_rows"), verdict.alias("verdict"))
+        .agg(
+            raw_rows.alias("raw_rows"),
+            curated_rows.alias("curated_rows"),
+            verdict.alias("verdict"),
+        )
         .where(F.col("verdict").isNotNull())
     )
 
 
-def column_profile(tickets: DataFrame) -> DataFrame:
-    """Per column: nulls, exact distinct values, the most frequent value, and text lengths."""
-    frequencies = (
-        tickets.select(one_row_each([_profile_cell(field) for field in tickets.schema]))
-        .groupBy("column_name", "text", "number")
-        .count()
-    )
-    text, count = F.col("text"), F.col("count")
-    is_null = text.isNull() & F.col("number").isNull()
-    # Values of equal frequency are folded first, which leaves few rows to search for the top one.
-    by_frequency = frequencies.groupBy("column_name", is_null.alias("is_null"), "count").agg(
-        F.count("*").alias("values"),
-        F.min(text).alias("text"),
-        F.min(F.length(text)).alias("shortest"),
-        F.max(F.length(text)).alias("longest"),
+def staleness(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per market, the feed's tickets that the curated table lacks or has in an older version."""
+    stored = (
+        narrowed(tickets, deliveries, "ticket_id")
+        .groupBy("ticket_id")
+        .agg(F.count("*").alias("stored_rows"), F.max("updated_at").alias("stored_at"))
     )
-    names = [(name,) for name in tickets.columns]
-    is_set = ~F.col("is_null")
+    is_missing = F.col("stored_rows").isNull()
+    hours_behind = hours_between("stored_at", "updated_at")
+    is_outdated = ~is_missing & (hours_behind.isNull() | (hours_behind > 0))
     return (
-        literal_table(tickets.sparkSession, names, "column_name string")
-        .unionByName(by_frequency, allowMissingColumns=True)
-        .groupBy("column_name")
+        current_versions(deliveries.select("ticket_id", *VERSION_ORDER, "market"))
+        .join(stored, "ticket_id", "left")
+        .groupBy("market")
         .agg(
-            sum_where(~is_set, count).alias("null_count"),
-            sum_where(is_set, "values").alias("distinct_count"),
-            F.coalesce(F.max(F.when(is_set, count)), F.lit(0)).alias("top_count"),
-            F.max_by(text, F.when(is_set, count)).alias("top_value"),
-            F.min("shortest").alias("min_length"),
-            F.max("longest").alias("max_length"),
+            F.count("*").alias("feed_tickets"),
+            count_where(is_missing).alias("missing"),
+            count_where(is_outdated).alias("outdated"),
+            F.avg(F.when(is_outdated, hours_behind)).alias("avg_hours_behind"),
         )
     )
 
 
-def _profile_cell(field: StructField) -> dict[str, Column]:
-    """A value as text or as a number; turning timestamps into text would be much slower."""
-    value = F.col(field.name)
-    text, number = F.lit(None).cast("string"), F.lit(None).cast("long")
-    if isinstance(field.dataType, StringType):
-        text = value
-    elif isinstance(field.dataType, TimestampNTZType):
-        number = micros_between(instant(datetime(1970, 1, 1)), value)
-    else:
-        number = value.cast("long")
-    return {"column_name": F.lit(field.name), "text": text, "number": number}
+def column_profile(tickets: DataFrame) -> DataFrame:
+    """Per column: nulls, exact distinct values, the most frequent value, and text lengths.
+
+    Columns of one type are counted together, so each is read once and none is converted to text.
+    """
+    of_type = defaultdict(list)
+    for name, kind in tickets.dtypes:
+        of_type[kind].append(name)
+    even_if_empty = [(name,) for name in tickets.columns]
+    counted = literal_table(tickets.sparkSession, even_if_empty, "column_name string")
+    for kind, names in of_type.items():
+        values = tickets.unpivot([], names, "column_name", "value")
+        counted = counted.unionByName(
+            _by_frequency(values, is_text=kind == "string"), allowMissingColumns=True
+        )
+    is_set, count = F.col("is_set"), F.col("count")
+    return counted.groupBy("column_name").agg(
+        sum_where(~is_set, count).alias("null_count"),
+        sum_where(is_set, "values").alias("distinct_count"),
+        F.coalesce(F.max(F.when(is_set, count)), F.lit(0)).alias("top_count"),
+        F.max_by("text", F.when(is_set, count)).alias("top_value"),
+        F.min("shortest").alias("min_length"),
+        F.max("longest").alias("max_length"),
+    )
 
 
-def _value_counts(tickets: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = [
-        {"field_name": F.lit(name), "field_value": F.col(name).cast("string")} for name in fields
-    ]
-    return tickets.select(one_row_each(values)).groupBy(*_FIELD_VALUE).count()
+def _by_frequency(values: DataFrame, is_text: bool) -> DataFrame:
+    """Fold a column's values of equal frequency, which leaves few rows to search for the top."""
+    text = F.col("value") if is_text else F.lit(None).cast("string")
+    return (
+        values.groupBy("column_name", "value")
+        .count()
+        .groupBy("column_name", F.col("value").isNotNull().alias("is_set"), "count")
+        .agg(
+            F.count("*").alias("values"),
+            F.min(text).alias("text"),
+            F.min(F.length(text)).alias("shortest"),
+            F.max(F.length(text)).alias("longest"),
+        )
+    )
 
 
 def _before_creation(name: str) -> Column:

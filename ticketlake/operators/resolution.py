@@ -69,7 +69,7 @@ def daily_summaries(tickets: DataFrame) -> DataFrame:
 def trailing_percentiles(
     summaries: DataFrame, first_day: date, last_day: date, days: int = 28
 ) -> DataFrame:
-    """For each report date, the median and 95th percentile over the last ``days`` daily summaries."""
+    """Per report date, the median and 95th percentile over the last ``days`` daily summaries."""
     resolved = F.col("resolved_date")
     report_dates = F.sequence(
         F.greatest(resolved, F.lit(first_day)),

@@ -1,9 +1,9 @@
 """Ticket measures cut by many combinations of attributes at once."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
@@ -17,12 +17,12 @@ HOTSPOT_ATTRIBUTES = ("dealer_id", "category", "channel", "model_series")
 def dashboard_cube(tickets: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
     """The dashboard's measures for every combination of values of every subset of ``filters``.
 
-    Exact distinct customers would normally shuffle the table once per subset. Here it is reduced
-    to one row per customer and cell and brought together by customer. The subsets are then
-    spelled out and their customers told apart inside each task, and only totals are shuffled.
+    A cube with an exact distinct count copies each row once per subset. Here a customer is
+    instead credited to just one of their cells in each group. That makes the customer counts add
+    up like the other measures, so the cube is taken over the few cells rather than the tickets.
     """
     sums = ["tickets", "breached", "hours", "timed"]
-    cells = (
+    customer_cells = (
         tickets.withColumn("hours", lifecycle.resolution_hours())
         .groupBy("customer_id", *filters)
         .agg(
@@ -31,28 +31,39 @@ def dashboard_cube(tickets: DataFrame, filters: Sequence[str] = DASHBOARD_FILTER
             F.sum("hours").alias("hours"),
             F.count("hours").alias("timed"),
         )
-        .repartition("customer_id")
     )
-    subsets = [
-        {"grouped_by": F.lit(",".join(subset) or "all"), **_only(subset, filters)}
+    firsts = _first_cell_in_group(filters)
+    cells = (
+        customer_cells.withColumns({f"first by {name}": flag for name, flag in firsts.items()})
+        .groupBy(*filters)
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(count_where(f"first by {name}").alias(f"customers by {name}") for name in firsts),
+        )
+    )
+    groups = [
+        {
+            "grouped_by": F.lit(_subset_name(subset)),
+            **_only(subset, filters),
+            "customers": F.col(f"customers by {_subset_name(subset)}"),
+        }
         for subset in _subsets(filters, range(len(filters) + 1))
     ]
     return (
-        cells.select("customer_id", *sums, one_row_each(subsets))
-        .groupBy("customer_id", "grouped_by", *filters)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        cells.select(*sums, one_row_each(groups))
         .groupBy("grouped_by", *filters)
         .agg(
-            F.sum("tickets").alias("tickets"),
-            F.sum("breached").alias("breached"),
-            F.count("customer_id").alias("customers"),
+            *(F.sum(name).alias(name) for name in ("tickets", "breached", "customers")),
             F.try_divide(F.sum("hours"), F.sum("timed")).alias("avg_res_hrs"),
         )
     )
 
 
 def breach_hotspots(
-    tickets: DataFrame, attributes: Sequence[str] = HOTSPOT_ATTRIBUTES, depth: int = 3, top: int = 50
+    tickets: DataFrame,
+    attributes: Sequence[str] = HOTSPOT_ATTRIBUTES,
+    depth: int = 3,
+    top: int = 50,
 ) -> DataFrame:
     """The slices with the most breaches beyond what their mix of severities would explain.
 
@@ -85,6 +96,33 @@ def breach_hotspots(
     )
 
 
+def _first_cell_in_group(filters: Sequence[str]) -> dict[str, Column]:
+    """Per subset of ``filters``, whether a cell is its customer's first with those values.
+
+    Sorting a customer's cells answers this for every leading part of the sort order at once, by
+    a look at the cell before. Six orders cover the sixteen subsets of four filters.
+    """
+
+    def leading(order: Sequence[str]) -> list[tuple[str, ...]]:
+        sizes = range(len(order) + 1)
+        return [tuple(name for name in filters if name in order[:size]) for size in sizes]
+
+    firsts = {}
+    while len(firsts) < 2 ** len(filters):
+        order = max(permutations(filters), key=lambda order: len(leading(order) - firsts.keys()))
+        window = Window.partitionBy("customer_id").orderBy(*order)
+        for subset in leading(order):
+            differs = F.row_number().over(window) == 1
+            for name in subset:
+                differs |= ~F.col(name).eqNullSafe(F.lag(name).over(window))
+            firsts.setdefault(subset, differs & F.col("customer_id").isNotNull())
+    return {_subset_name(subset): flag for subset, flag in firsts.items()}
+
+
+def _subset_name(subset: Sequence[str]) -> str:
+    return ",".join(subset) or "all"
+
+
 def _subsets(names: Sequence[str], sizes: range) -> list[tuple[str, ...]]:
     return [subset for size in sizes for subset in combinations(names, size)]
 

@@ -34,7 +34,10 @@ def status_snapshots(
 
 
 def backlog_projection(
-    deliveries: DataFrame, now: datetime | None = None, lookback_days: int = 30, days_ahead: int = 14
+    deliveries: DataFrame,
+    now: datetime | None = None,
+    lookback_days: int = 30,
+    days_ahead: int = 14,
 ) -> DataFrame:
     """How today's tickets will spread over the states if they keep moving at recent daily rates.
 
@@ -47,9 +50,8 @@ def backlog_projection(
         .otherwise("Other")
     )
     first = utc(now) - timedelta(days=lookback_days)
-    spans = _spans(
-        deliveries.withColumn("state", state), ["state"], first, lookback_days + 1, timedelta(days=1)
-    )
+    states = deliveries.withColumn("state", state)
+    spans = _spans(states, ["state"], first, lookback_days + 1, timedelta(days=1))
     tallies = spans.groupBy("state", "next.state").agg(
         F.count("*"), F.sum(F.col("until") - F.col("since"))
     )

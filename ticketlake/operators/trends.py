@@ -1,6 +1,6 @@
-"""Daily ticket volume: trends, spikes and a forecast.
+"""Change over time: trends, spikes and a forecast of volume, and what moved the breach rate.
 
-Each starts by counting tickets per day, so its windows hold one row per calendar day at most.
+Each starts by counting tickets per day or period, so its windows hold one row per day at most.
 """
 
 from datetime import date, datetime, time, timedelta
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
 from ticketlake.functions.clock import day_number, instant, utc_date
+from ticketlake.functions.numbers import count_where
+from ticketlake.operators.grouping import overall
+from ticketlake.session import materialise
 
 _WEEK = 7
 
@@ -36,7 +39,7 @@ def defect_spikes(
     min_score: float = 3.0,
     min_ratio: float = 1.5,
 ) -> DataFrame:
-    """Days on which a model series has far more tickets of one category than on that weekday before.
+    """Days on which a model series has far more tickets of a category than usual for the weekday.
 
     The score is the excess over the baseline in standard deviations of a Poisson count.
     """
@@ -100,9 +103,50 @@ def volume_forecast(
     )
 
 
+def breach_rate_change(tickets: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Why the breach rate of a period differs from that of the equally long period before.
+
+    Each market and severity has a ``rate_effect`` for breaching more or less often, and a
+    ``mix_effect`` for making up more or less of the tickets. All effects together are exactly the
+    change in the overall rate (Kitagawa, 1955). They are null if either period has no tickets.
+    """
+    length = last_day - first_day + timedelta(days=1)
+    is_recent = utc_date("created_at") >= first_day
+    periods = {"before": ~is_recent, "recent": is_recent}
+    cells = materialise(
+        tickets.where(_created_on(first_day - length, last_day))
+        .groupBy("market", "severity")
+        .agg(
+            *(count_where(inside).alias(f"tickets_{name}") for name, inside in periods.items()),
+            *(
+                count_where(inside & F.col("sla_breached")).alias(f"breached_{name}")
+                for name, inside in periods.items()
+            ),
+        )
+    )
+
+    def total(name: str) -> Column:
+        return overall(cells, F.sum(name))
+
+    share = {p: F.try_divide(f"tickets_{p}", total(f"tickets_{p}")) for p in periods}
+    rate = {p: F.try_divide(f"breached_{p}", f"tickets_{p}") for p in periods}
+    usual = sum(F.try_divide(total(f"breached_{p}"), total(f"tickets_{p}")) for p in periods) / 2
+    # A group that occurs in one period only has changed the mix, not its rate.
+    before, recent = F.coalesce(*rate.values()), F.coalesce(*reversed(rate.values()))
+    return cells.select(
+        "market",
+        "severity",
+        *(f"tickets_{p}" for p in periods),
+        *(rate[p].alias(f"rate_{p}") for p in periods),
+        ((recent - before) * (share["before"] + share["recent"]) / 2).alias("rate_effect"),
+        ((share["recent"] - share["before"]) * ((before + recent) / 2 - usual)).alias("mix_effect"),
+    )
+
+
 def _created_on(first_day: date, last_day: date) -> Column:
     """A filter on the bare timestamp, which Parquet scans can apply themselves."""
-    start, end = (datetime.combine(day, time()) for day in (first_day, last_day + timedelta(days=1)))
+    start = datetime.combine(first_day, time())
+    end = datetime.combine(last_day + timedelta(days=1), time())
     return (F.col("created_at") >= instant(start)) & (F.col("created_at") < instant(end))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
-from ticketlake.functions.clock import instant, utc
+from ticketlake.functions.clock import instant, utc, week_start
 from ticketlake.functions.numbers import count_where
 from ticketlake.operators.grouping import one_row_each, overall
 from ticketlake.operators.timeline import Timeline, per_key
@@ -58,6 +58,48 @@ def repeat_repairs(
     )
 
 
+def return_cohorts(tickets: DataFrame) -> DataFrame:
+    """Of the vehicles first seen in each week, the share that has a ticket so many weeks later.
+
+    A vehicle is reduced to one row per week first, so no window is longer than the calendar.
+    """
+    cohort = F.min("week").over(Window.partitionBy("vin_last6"))
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    cohort_size = F.max("vehicles").over(Window.partitionBy("cohort_week"))
+    return (
+        tickets.where(lifecycle.all_set("vin_last6", "created_at"))
+        .select("vin_last6", week_start("created_at").alias("week"))
+        .distinct()
+        .withColumn("cohort_week", cohort)
+        .groupBy("cohort_week", weeks_later)
+        .agg(F.count("*").alias("vehicles"))
+        .withColumn("cohort_share", F.col("vehicles") / cohort_size)
+    )
+
+
+def identity_conflicts(tickets: DataFrame) -> DataFrame:
+    """The vehicle ids that occur with several models, and the model that most tickets name.
+
+    Six characters of a VIN are not unique. These ids are either shared by different vehicles or
+    were entered wrongly, and they blur every analysis that follows a vehicle.
+    """
+    usual = F.max(F.struct("count", "model_series", "model_year"))
+    return (
+        tickets.where(lifecycle.all_set("vin_last6", "model_series"))
+        .groupBy("vin_last6", "model_series", "model_year")
+        .count()
+        .groupBy("vin_last6")
+        .agg(
+            F.count("*").alias("models"),
+            F.sum("count").alias("tickets"),
+            usual["model_series"].alias("usual_series"),
+            usual["model_year"].alias("usual_year"),
+            (usual["count"] / F.sum("count")).alias("usual_share"),
+        )
+        .where(F.col("models") > 1)
+    )
+
+
 def issue_lift(tickets: DataFrame) -> DataFrame:
     """Each category's share of a model's tickets, and how many times its usual share that is."""
     described = tickets.where(lifecycle.all_set("model_series", "category"))

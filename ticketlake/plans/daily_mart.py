@@ -19,7 +19,8 @@ _COUNTS = columns(ticket_date=DATE, market=TEXT, tickets=LONG, open_tickets=LONG
 
 DAILY_KPIS = Table("daily_kpis", _COUNTS, partition="ticket_date")
 _COUNTED = PerTicketTable(
-    "counted_versions", columns(*ticket_columns("ticket_id", "updated_at", delivery_id=LONG), *_COUNTS)
+    "counted_versions",
+    columns(*ticket_columns("ticket_id", "updated_at", delivery_id=LONG), *_COUNTS),
 )
 
 
@@ -52,8 +53,8 @@ def refresh(deliveries: DataFrame, store: Store, received_before: datetime | Non
         )
         added = {name: F.col(name) for name in DAILY_KPIS.schema.names}
         taken_back = {name: -was[name] if name in _MEASURES else was[name] for name in added}
-        deltas = changed.select(one_row_each([added, taken_back])).where(F.col("tickets").isNotNull())
-        add_counts(change, DAILY_KPIS, deltas, _MEASURES)
+        deltas = changed.select(one_row_each([added, taken_back]))
+        add_counts(change, DAILY_KPIS, deltas.where(F.col("tickets").isNotNull()), _MEASURES)
         _COUNTED.put(change, changed)
         change.progress["feed_read_until"] = last_received.isoformat()
 

@@ -4,33 +4,32 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.clock import utc
+from ticketlake.functions.clock import utc, utc_date, week_start
 from ticketlake.functions.numbers import count_where
 from ticketlake.operators import kpi
-from ticketlake.schema import CURATED, LONG, columns
-from ticketlake.session import run_together
-from ticketlake.sources.literal import literal_table
+from ticketlake.schema import CURATED, DATE, DOUBLE, LONG, TEXT, columns, ticket_columns
+from ticketlake.session import materialise, run_together
 from ticketlake.sources.store import Change, Store, Table
 
 SNAPSHOT = Table(
     "snapshot", columns(*CURATED, hours_since_created=LONG, resolution_hours=LONG, days_open=LONG)
 )
 
-# For each visual: the columns of its dataset that give the label, the sublabel and the figure.
-_FIGURES = {
-    "daily": ("ticket_date", None, "ticket_count"),
-    "severity": ("severity", None, "cnt"),
-    "breach_rate": (None, None, "breach_pct"),
-    "avg_resolution": (None, None, "avg_resolution_hours"),
-    "market": ("market", None, "tickets"),
-    "top_categories": ("category", None, "cnt"),
-    "weekly": ("week_start", "status", "cnt"),
-    "p1_open": (None, None, "tickets"),
-    "resolution_by_severity": ("severity", None, "avg_resolution_hours"),
-    "heatmap": ("market", "severity", "cnt"),
+# The dataset of each visual: its labels and then its figure, or for the action list its rows.
+VISUALS = {
+    "daily": columns(ticket_date=DATE, tickets=LONG),
+    "severity": columns(severity=TEXT, tickets=LONG),
+    "breach_rate": columns(breach_pct=DOUBLE),
+    "avg_resolution": columns(avg_resolution_hours=DOUBLE),
+    "market": columns(market=TEXT, tickets=LONG),
+    "top_categories": columns(category=TEXT, tickets=LONG),
+    "weekly": columns(week_start=DATE, status=TEXT, tickets=LONG),
+    "p1_open": ticket_columns(*kpi.ACTION_LIST_FIELDS, days_open=LONG),
+    "resolution_by_severity": columns(severity=TEXT, avg_resolution_hours=DOUBLE),
+    "heatmap": columns(market=TEXT, severity=TEXT, tickets=LONG),
 }
 
 
@@ -47,22 +46,34 @@ def refresh(tickets: DataFrame, store: Store, now: datetime | None = None) -> No
 
 
 def visuals(enriched: DataFrame, now: datetime | None = None) -> dict[str, DataFrame]:
-    """The dataset behind each of the ten visuals. Rounding is left to the display."""
-    mean_hours = F.avg("resolution_hours").alias("avg_resolution_hours")
-    breach_pct = F.try_divide(count_where("sla_breached") * 100, F.count("*")).alias("breach_pct")
-    resolved = enriched.where(F.col("resolution_hours").isNotNull())
-    weekly = kpi.weekly_status(enriched)
+    """The dataset behind each of the ten visuals. Rounding is left to the display.
+
+    Eight of them are sums over one small tally, and so share a single scan of the tickets.
+    """
+    day = utc_date("created_at").alias("ticket_date")
+    tally = materialise(
+        enriched.groupBy(day, "market", "severity", "status").agg(
+            F.count("*").alias("tickets"),
+            count_where("sla_breached").alias("breached"),
+            F.count("resolution_hours").alias("resolved"),
+            F.sum("resolution_hours").alias("hours"),
+        )
+    )
+    tickets = F.sum("tickets").alias("tickets")
+    breach_pct = F.try_divide(F.sum("breached") * 100, F.sum("tickets")).alias("breach_pct")
+    mean_hours = F.try_divide(F.sum("hours"), F.sum("resolved")).alias("avg_resolution_hours")
+    week = week_start("ticket_date").alias("week_start")
     return {
-        "daily": kpi.volume_by_date(enriched),
-        "severity": kpi.severity_share(enriched),
-        "breach_rate": enriched.agg(breach_pct),
-        "avg_resolution": enriched.agg(mean_hours),
-        "market": kpi.market_volume(enriched),
-        "top_categories": kpi.top_categories(enriched),
-        "weekly": weekly.withColumn("week_start", F.col("week_start").cast("date")),
+        "daily": tally.groupBy("ticket_date").agg(tickets),
+        "severity": tally.groupBy("severity").agg(tickets),
+        "breach_rate": tally.agg(breach_pct),
+        "avg_resolution": tally.agg(mean_hours),
+        "market": tally.groupBy("market").agg(tickets),
+        "top_categories": kpi.top_categories(enriched).withColumnRenamed("cnt", "tickets"),
+        "weekly": tally.groupBy(week, "status").agg(tickets),
         "p1_open": kpi.open_critical_list(enriched, now),
-        "resolution_by_severity": resolved.groupBy("severity").agg(mean_hours),
-        "heatmap": kpi.market_severity(enriched),
+        "resolution_by_severity": tally.where("resolved > 0").groupBy("severity").agg(mean_hours),
+        "heatmap": tally.groupBy("market", "severity").agg(tickets),
     }
 
 
@@ -85,26 +96,26 @@ def kpi_datasets(tickets: DataFrame, now: datetime | None = None) -> dict[str, D
 
 def replace_all(change: Change, datasets: Mapping[str, DataFrame]) -> None:
     """Stage the datasets side by side, each as the table of its name."""
-    writes = (partial(change.replace, Table(name, rows.schema), rows) for name, rows in datasets.items())
+    writes = [
+        partial(change.replace, Table(name, rows.schema), rows) for name, rows in datasets.items()
+    ]
     run_together(change.store.spark, writes)
 
 
 def figures(store: Store) -> DataFrame:
     """Every number on the dashboard as ``visual, label, sublabel, figure``, as stored."""
-
-    def text(name: str | None) -> Column:
-        return (F.col(name) if name else F.lit(None)).cast("string")
-
-    shapes = visuals(literal_table(store.spark, [], SNAPSHOT.schema))
-    stored = {name: store.read(Table(name, rows.schema)) for name, rows in shapes.items()}
-    stored["p1_open"] = stored["p1_open"].agg(F.count("*").alias("tickets"))
-    parts = (
-        stored[visual].select(
-            F.lit(visual).alias("visual"),
-            text(label).alias("label"),
-            text(sublabel).alias("sublabel"),
-            F.col(figure).cast("double").alias("figure"),
-        )
-        for visual, (label, sublabel, figure) in _FIGURES.items()
+    return reduce(DataFrame.union, (_figures_of(store, visual) for visual in VISUALS))
+
+
+def _figures_of(store: Store, visual: str) -> DataFrame:
+    dataset = store.read(Table(visual, VISUALS[visual]))
+    if visual == "p1_open":
+        dataset = dataset.groupBy().count()
+    *labels, figure = dataset.columns
+    label, sublabel, *_ = [*map(F.col, labels), F.lit(None), F.lit(None)]
+    return dataset.select(
+        F.lit(visual).alias("visual"),
+        label.cast("string").alias("label"),
+        sublabel.cast("string").alias("sublabel"),
+        F.col(figure).cast("double").alias("figure"),
     )
-    return reduce(DataFrame.union, parts)

@@ -1,7 +1,6 @@
 """Export tickets to a landing folder as batched JSON-Lines files."""
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from ticketlake.functions.clock import utc
 from ticketlake.operators import kpi
 from ticketlake.schema import RAW
 from ticketlake.sources.curated import to_raw
-from ticketlake.sources.files import Folder
+from ticketlake.sources.files import Folder, for_each_file
 from ticketlake.sources.landing import FILE_ENDING
 
 BATCH_SIZE = 1000
@@ -57,8 +56,7 @@ def write_raw(raw: DataFrame, location: str, batch_size: int = BATCH_SIZE) -> tu
         )
         written = [f"{parts}/{entry.name}" for entry in folder.entries(parts) if entry.size]
         names = (f"{prefix}_{number:06d}{FILE_ENDING}" for number in range(len(written)))
-        with ThreadPoolExecutor(max_workers=16) as pool:
-            list(pool.map(folder.move, written, names))
+        for_each_file(folder.move, written, names)
     return len(written), f"{prefix}_*{FILE_ENDING}"
 
 

@@ -11,22 +11,33 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import landing_audit
 from ticketlake.schema import BOOLEAN, INT, LONG, RAW, TEXT, columns
+from ticketlake.session import configured
 from ticketlake.sources import landing
-from ticketlake.sources.curated import TICKETS, from_raw, refusal
+from ticketlake.sources.curated import TICKETS, conform, from_raw, refusal
 from ticketlake.sources.store import Store, Table
 
 REJECTED_LINES = Table(
-    "rejected_lines",
-    columns(file_name=TEXT, line_no=INT, reason=TEXT, raw_line=TEXT),
+    "rejected_lines", columns(file_name=TEXT, line_no=INT, reason=TEXT, raw_line=TEXT)
 )
 REJECTED_ROWS = Table("rejected_rows", columns(*RAW, reason=TEXT))
 FILE_VERDICTS = Table(
     "file_verdicts",
-    columns(file_name=TEXT, line_count=LONG, bad_lines=LONG, first_bad_line=INT, admitted=BOOLEAN, rows_written=LONG),
-)
-REFUSED_FILES = Table(
-    "refused_files", columns(file_name=TEXT, bad_lines=LONG, first_bad_line=INT)
+    columns(
+        file_name=TEXT,
+        line_count=LONG,
+        bad_lines=LONG,
+        first_bad_line=INT,
+        admitted=BOOLEAN,
+        rows_written=LONG,
+    ),
 )
+REFUSED_FILES = Table("refused_files", columns(file_name=TEXT, bad_lines=LONG, first_bad_line=INT))
+
+# Spark refuses nanosecond timestamps, and would read a market "01" as the number 1.
+_FOREIGN_PARQUET = {
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
 
 
 class UnreadableInput(ValueError):
@@ -38,14 +49,10 @@ class LoadReport:
     """What became of a load's input. ``skipped`` counts lines or rows by reason."""
 
     files_read: int = 0
+    rows_loaded: int = 0
     rows_per_market: dict[str, int] = field(default_factory=dict)
     skipped: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def rows_loaded(self) -> int:
-        """The rows written to the curated table."""
-        return sum(self.rows_per_market.values())
-
 
 def curate(lines: DataFrame, store: Store, strict: bool = False) -> LoadReport:
     """Load landed lines, as ``landing.read_lines`` gives them. Without lines, nothing is written.
@@ -55,7 +62,7 @@ def curate(lines: DataFrame, store: Store, strict: bool = False) -> LoadReport:
     """
     with landing.parsed_once(lines) as parsed:
         report = _summarise(landing_audit.load_report(parsed))
-        unreadable = sum(report.skipped.get(r, 0) for r in (landing.MALFORMED, landing.BAD_MODEL_YEAR))
+        unreadable = sum(report.skipped.get(outcome, 0) for outcome in landing.UNREADABLE)
         if strict and unreadable:
             raise UnreadableInput(f"{unreadable} lines cannot be read; nothing was written")
         if report.files_read:
@@ -71,7 +78,8 @@ def curate_whole_files(lines: DataFrame, store: Store) -> DataFrame:
         verdicts = store.read(FILE_VERDICTS)
         refused = verdicts.where(~F.col("admitted"))
         store.overwrite(REFUSED_FILES, refused)
-        store.overwrite_partitions(TICKETS, loadable(parsed.join(refused, "file_name", "left_anti")))
+        admitted_lines = parsed.join(refused, "file_name", "left_anti")
+        store.overwrite_partitions(TICKETS, loadable(admitted_lines))
     return verdicts
 
 
@@ -82,10 +90,16 @@ def replace_markets(raw: DataFrame, store: Store) -> LoadReport:
     store.overwrite(REJECTED_ROWS, checked.where(~accepted))
     store.overwrite_partitions(TICKETS, from_raw(checked.where(accepted)))
     counts = checked.groupBy("reason", F.when(accepted, F.col("market"))).count().collect()
-    return LoadReport(
-        rows_per_market={market: rows for reason, market, rows in counts if not reason},
-        skipped={reason: rows for reason, _, rows in counts if reason},
-    )
+    loaded = {market: rows for reason, market, rows in counts if not reason}
+    return _report(loaded, skipped={reason: rows for reason, _, rows in counts if reason})
+
+
+def import_table(path: str, store: Store) -> LoadReport:
+    """Copy in the markets of a curated table that another tool, such as pandas, has written."""
+    with configured(store.spark, _FOREIGN_PARQUET), store.change() as change:
+        change.replace_partitions(TICKETS, conform(store.spark.read.parquet(path)))
+        counts = change.staged(TICKETS).groupBy("market").count().collect()
+    return _report(dict(counts), skipped={})
 
 
 def quarantine(parsed: DataFrame, store: Store) -> DataFrame:
@@ -108,4 +122,8 @@ def _summarise(outcomes: DataFrame) -> LoadReport:
             rows_per_market[market] = lines
         else:
             skipped[outcome] = lines
-    return LoadReport(files_read, rows_per_market, skipped)
+    return _report(rows_per_market, skipped, files_read)
+
+
+def _report(loaded: dict[str, int], skipped: dict[str, int], files_read: int = 0) -> LoadReport:
+    return LoadReport(files_read, sum(loaded.values()), dict(sorted(loaded.items())), skipped)

@@ -1,6 +1,7 @@
 """Jobs that rewrite the curated table in place. A stop at any point loses and doubles no row."""
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,13 +13,11 @@ from ticketlake.operators.versions import current_versions, latest_tickets
 from ticketlake.schema import CURATED_FIELDS, DELIVERY, TEXT, columns
 from ticketlake.session import materialise
 from ticketlake.sources.curated import TICKETS, refusal
-from ticketlake.sources.store import Store, Table, in_partitions
+from ticketlake.sources.store import Store, Table, file_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-REJECTED_DELIVERIES = Table(
-    "rejected_deliveries", columns(*DELIVERY, reason=TEXT)
-)
+REJECTED_DELIVERIES = Table("rejected_deliveries", columns(*DELIVERY, reason=TEXT))
 
 
 class RowCountMismatch(RuntimeError):
@@ -53,26 +52,26 @@ def upsert(deliveries: DataFrame, store: Store) -> UpsertReport:
     """Merge a change feed into the curated table, never going back in time.
 
     A ticket's newest delivery replaces all of its stored rows, in whichever market, unless one of
-    those is at least as recent. Only markets that gain or lose a row are rewritten.
+    those is at least as recent. Two columns of the table are searched for the delivered tickets,
+    and only the files that lose a row are read in full and rewritten.
     """
     with store.change() as change:
-        stored = store.read(TICKETS)
+        store.folder.create(TICKETS.name)
         checked = deliveries.withColumn("reason", refusal())
         change.replace(REJECTED_DELIVERIES, checked.where(F.col("reason").isNotNull()))
         set_aside = change.staged(REJECTED_DELIVERIES).count()
 
-        decided = materialise(_decide(deliveries.where(refusal().isNull()), stored))
-        applied = decided.where(F.col("action") != "left_alone")
-        touched = F.array_append(F.coalesce("stored_markets", F.array()), F.col("market"))
-        markets = [row[0] for row in applied.select(F.explode(touched)).distinct().collect()]
-        if markets:
-            kept = stored.where(in_partitions(TICKETS, markets)).join(applied, "ticket_id", "left_anti")
-            merged = kept.unionByName(applied.select(*CURATED_FIELDS))
-            change.replace_partitions(TICKETS, merged, covering=markets)
-        actions = dict(decided.groupBy("action").count().collect())
-    return UpsertReport(
-        *(actions.get(action, 0) for action in ("inserted", "replaced", "left_alone")), set_aside
-    )
+        accepted, stored = deliveries.where(refusal().isNull()), store.read(TICKETS)
+        places = materialise(_places(stored, accepted))
+        decided = materialise(_decide(accepted, places))
+        actions = Counter(dict(decided.groupBy("action").count().collect()))
+        if actions["inserted"] or actions["replaced"]:
+            applied = decided.where(F.col("action") != "left_alone").drop("action")
+            outdated = places.join(applied, "ticket_id", "left_semi").select("file").distinct()
+            files = [row.file for row in outdated.collect()]
+            kept = stored.where(file_path().isin(files)).join(applied, "ticket_id", "left_anti")
+            change.replace_files(TICKETS, kept.unionByName(applied), files)
+    return UpsertReport(actions["inserted"], actions["replaced"], actions["left_alone"], set_aside)
 
 
 def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
@@ -108,28 +107,36 @@ def check_row_counts(expected: dict[str, int], found: dict[str, int]) -> None:
         raise RowCountMismatch(f"expected and found rows differ: {wrong}")
 
 
-def _decide(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivered ticket's newest version, with what to do and where it is stored now."""
-    held = (
-        narrowed(stored, deliveries, "ticket_id")
-        .groupBy("ticket_id")
-        .agg(F.max("updated_at").alias("stored_at"), F.collect_set("market").alias("stored_markets"))
+def _places(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The files that hold rows of each delivered ticket, with the ticket's last update there."""
+    rows = stored.select("ticket_id", "updated_at", file_path().alias("file"))
+    return (
+        narrowed(rows, deliveries, "ticket_id")
+        .groupBy("ticket_id", "file")
+        .agg(F.max("updated_at").alias("stored_at"))
+    )
+
+
+def _decide(deliveries: DataFrame, places: DataFrame) -> DataFrame:
+    """Each delivered ticket's newest version, and what to do with it."""
+    held = places.groupBy("ticket_id").agg(
+        F.max("stored_at").alias("stored_at"), F.count("*").alias("files")
     )
     action = (
-        F.when(F.col("stored_markets").isNull(), "inserted")
+        F.when(F.col("files").isNull(), "inserted")
         .when(F.col("stored_at") >= F.col("updated_at"), "left_alone")
         .otherwise("replaced")
     )
     return (
         current_versions(deliveries)
         .join(held, "ticket_id", "left")
-        .select(*CURATED_FIELDS, "stored_markets", action.alias("action"))
+        .select(*CURATED_FIELDS, action.alias("action"))
     )
 
 
 def _layout(tickets: DataFrame) -> dict[str, Row]:
     """Files, bytes and rows per market. No column is read."""
-    per_file = tickets.groupBy("market", "_metadata.file_path", "_metadata.file_size").count()
+    per_file = tickets.groupBy("market", file_path(), "_metadata.file_size").count()
     per_market = per_file.groupBy("market").agg(
         F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
     )

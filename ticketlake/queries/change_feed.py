@@ -19,6 +19,7 @@ from ticketlake.queries.common import (
     sql_micros,
     sql_rounded,
 )
+from ticketlake.schema import SEVERITIES
 from ticketlake.sources.dataset import Dataset
 
 _SNAPSHOT_WEEKS = 13
@@ -38,6 +39,23 @@ def _sql_state_at(moments: str) -> str:
     )"""
 
 
+def _sql_transitions(field: str) -> str:
+    return f"""
+    WITH stays AS (
+        SELECT * FROM {_VERSIONS} WHERE {field} IS NOT NULL
+        QUALIFY {field} IS DISTINCT FROM lag({field}) {_IN_ORDER}
+    ), moves AS (
+        SELECT {field} AS from_{field}, lead({field}) {_IN_ORDER} AS to_{field},
+               {sql_hours("updated_at", f"lead(updated_at) {_IN_ORDER}")} AS hours
+        FROM stays
+    )
+    SELECT from_{field}, to_{field}, count(*) AS transitions,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_{field}) AS share,
+           avg(hours) AS avg_hours
+    FROM moves WHERE to_{field} IS NOT NULL GROUP BY 1, 2
+    """
+
+
 def incremental_daily_mart(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
 ) -> DataFrame:
@@ -104,21 +122,40 @@ WHERE {IS_WORKING} GROUP BY severity, status
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which status follows which, how often, and after how long."""
-    return history.status_transitions(Dataset(spark, data_dir).ticket_updates)
+    return history.transitions(Dataset(spark, data_dir).ticket_updates, "status")
 
 
-STATUS_TRANSITIONS_SQL = f"""
-WITH stays AS (
-    SELECT * FROM {_VERSIONS} WHERE status IS NOT NULL
-    QUALIFY status IS DISTINCT FROM lag(status) {_IN_ORDER}
-), moves AS (
-    SELECT status AS from_status, lead(status) {_IN_ORDER} AS to_status,
-           {sql_hours("updated_at", f"lead(updated_at) {_IN_ORDER}")} AS hours
-    FROM stays
+STATUS_TRANSITIONS_SQL = _sql_transitions("status")
+
+
+def dealer_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dealers pass tickets on to which, and how long they held them first."""
+    return history.transitions(Dataset(spark, data_dir).ticket_updates, "dealer_id")
+
+
+DEALER_HANDOFFS_SQL = _sql_transitions("dealer_id")
+
+
+def severity_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of tickets turn out to be more or less urgent than they were first rated."""
+    return history.escalations(Dataset(spark, data_dir).ticket_updates)
+
+
+SEVERITY_ESCALATIONS_SQL = f"""
+WITH rated AS (SELECT * FROM ticket_updates WHERE severity IN {SEVERITIES}),
+firsts AS (
+    SELECT *, (
+        SELECT min(r.updated_at) FROM rated r
+        WHERE r.ticket_id = f.ticket_id AND r.severity < f.severity
+    ) AS escalated_at,
+    EXISTS (FROM rated r WHERE r.ticket_id = f.ticket_id AND r.severity > f.severity) AS went_down
+    FROM rated f
+    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY updated_at, delivery_id) = 1
 )
-SELECT from_status, to_status, count(*) AS transitions,
-       count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share, avg(hours) AS avg_hours
-FROM moves WHERE to_status IS NOT NULL GROUP BY 1, 2
+SELECT category, severity, count(*) AS tickets, count(escalated_at) AS escalated,
+       count(*) FILTER (went_down) AS downgraded, escalated / count(*) AS escalation_rate,
+       avg({sql_hours("updated_at", "escalated_at")}) AS avg_hours_to_escalation
+FROM firsts GROUP BY category, severity
 """
 
 
@@ -131,7 +168,8 @@ REOPEN_RATES_SQL = f"""
 WITH versions AS {_VERSIONS}, finishes AS (
     SELECT *, EXISTS (
         SELECT 1 FROM versions later
-        WHERE later.ticket_id = v.ticket_id AND later.updated_at > v.updated_at AND later.{IS_WORKING}
+        WHERE later.ticket_id = v.ticket_id AND later.updated_at > v.updated_at
+          AND later.{IS_WORKING}
     ) AS came_back
     FROM versions v WHERE {IS_FINISHED} QUALIFY row_number() {_IN_ORDER} = 1
 )
@@ -197,9 +235,10 @@ SELECT received_at::DATE AS received_date, market, count(*) AS deliveries,
        count(*) FILTER (copy_no > 1) AS resent, max(lag) AS max_lag_seconds
 FROM (
     SELECT *, {sql_micros("updated_at", "received_at")} // 1000000 AS lag,
-           max(updated_at) OVER (PARTITION BY ticket_id ORDER BY received_at, delivery_id) AS newest,
-           rank() OVER (PARTITION BY ticket_id, updated_at ORDER BY received_at, delivery_id) AS copy_no
+           max(updated_at) OVER same_ticket AS newest, rank() OVER same_version AS copy_no
     FROM ticket_updates
+    WINDOW same_ticket AS (PARTITION BY ticket_id ORDER BY received_at, delivery_id),
+           same_version AS (PARTITION BY ticket_id, updated_at ORDER BY received_at, delivery_id)
 ) GROUP BY 1, 2
 """
 
@@ -215,7 +254,8 @@ BACKLOG_PROJECTION_SQL = f"""
 WITH RECURSIVE states AS (SELECT unnest({list(snapshots.STATES)}) AS state),
 daily AS (
     SELECT ticket_id, moment,
-           CASE WHEN {IS_WORKING} THEN status WHEN {IS_FINISHED} THEN 'Done' ELSE 'Other' END AS state
+           CASE WHEN {IS_WORKING} THEN status WHEN {IS_FINISHED} THEN 'Done'
+                ELSE 'Other' END AS state
     FROM {_sql_state_at(f"generate_series({NOW} - INTERVAL 30 DAY, {NOW}, INTERVAL 1 DAY)")}
 ), moves AS (
     SELECT a.state AS source, b.state AS target, count(*) AS n
@@ -223,7 +263,8 @@ daily AS (
     GROUP BY ALL
 ), rates AS (
     SELECT s.state AS source, t.state AS target,
-           coalesce(coalesce(n, 0) / sum(n) OVER (PARTITION BY s.state), (s.state = t.state)::INT) AS p
+           coalesce(coalesce(n, 0) / sum(n) OVER (PARTITION BY s.state),
+                    (s.state = t.state)::INT) AS p
     FROM states s CROSS JOIN states t LEFT JOIN moves ON source = s.state AND target = t.state
 ), projection AS (
     SELECT 0 AS days_ahead, state AS ticket_state, count(ticket_id)::DOUBLE AS expected_tickets

@@ -76,13 +76,12 @@ TYPED_FROM_RAW = ", ".join(
     for name in CURATED_FIELDS
 )
 
-CURRENT_VERSIONS = """(
-    SELECT * FROM ticket_updates
-    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY updated_at DESC, delivery_id DESC) = 1
-)"""
+NEWEST_FIRST = "PARTITION BY ticket_id ORDER BY updated_at DESC, delivery_id DESC"
+CURRENT_VERSIONS = f"(SELECT * FROM ticket_updates QUALIFY row_number() OVER ({NEWEST_FIRST}) = 1)"
 
 TICKET_FILE_LINES = """(
-    SELECT *, if(json_valid(raw_line), if(json_type(raw_line) = 'OBJECT', raw_line, NULL), NULL) AS doc
+    SELECT *,
+           if(json_valid(raw_line), if(json_type(raw_line) = 'OBJECT', raw_line, NULL), NULL) AS doc
     FROM landing_lines WHERE ends_with(file_name, '.jsonl') AND NOT contains(file_name, '/')
 )"""
 

@@ -1,22 +1,33 @@
 """Checking the curated tickets, and putting them right."""
 
 from datetime import datetime
+from string import ascii_letters, digits
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import quality, sampling
+from ticketlake.operators import labels, quality, sampling
 from ticketlake.plans import maintenance, publish
 from ticketlake.queries.common import (
     CURATED_COLUMNS,
+    CURRENT_VERSIONS,
     IS_FINISHED,
     IS_WORKING,
+    NEWEST_FIRST,
     NOW,
     REPORTING_TIME,
     TYPED_FROM_RAW,
     new_store,
+    sql_hours,
     sql_timestamp,
 )
-from ticketlake.schema import CURATED, CURATED_FIELDS, ENUMERATED_FIELDS, MIX_FIELDS, TIMESTAMP_FIELDS
+from ticketlake.schema import (
+    CURATED,
+    CURATED_FIELDS,
+    ENUMERATED_FIELDS,
+    LABEL_FIELDS,
+    MIX_FIELDS,
+    TIMESTAMP_FIELDS,
+)
 from ticketlake.sources.curated import TICKETS
 from ticketlake.sources.dataset import Dataset
 
@@ -28,6 +39,13 @@ def _sql_values(fields: tuple[str, ...]) -> str:
     )
 
 
+def _sql_spelling(text: str) -> str:
+    plain = ascii_letters + digits
+    full_width = "".join(chr(ord(character) + ord("Ａ") - ord("A")) for character in plain)
+    evenly_spaced = rf"trim(regexp_replace({text}, '[\s\pZ]+', ' ', 'g'))"
+    return f"lower(nfc_normalize(translate({evenly_spaced}, '{full_width}', '{plain}')))"
+
+
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the tickets that the lists of allowed values do not have."""
     data = Dataset(spark, data_dir)
@@ -41,6 +59,37 @@ GROUP BY ALL
 """
 
 
+def label_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are only misspelt, and the allowed value that each stands for."""
+    data = Dataset(spark, data_dir)
+    return labels.repairs(data.tickets, data.field_values)
+
+
+LABEL_REPAIRS_SQL = f"""
+SELECT field_name, seen.field_value, min(allowed.field_value) AS repaired_value, row_count
+FROM (SELECT *, count(*) AS row_count FROM ({_sql_values(LABEL_FIELDS)}) GROUP BY ALL) seen
+JOIN field_values allowed USING (field_name)
+WHERE {_sql_spelling("seen.field_value")} = {_sql_spelling("allowed.field_value")}
+GROUP BY 1, 2, 4 HAVING count(*) = 1 AND seen.field_value <> repaired_value
+"""
+
+
+def repaired_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticket with its misspelt labels put right."""
+    data = Dataset(spark, data_dir)
+    return labels.repair(data.tickets, data.field_values)
+
+
+_REPAIRED_LABELS = ", ".join(
+    f"coalesce((SELECT repaired_value FROM repairs "
+    f"WHERE field_name = '{name}' AND field_value = {name}), {name}) AS {name}"
+    for name in LABEL_FIELDS
+)
+REPAIRED_TICKETS_SQL = f"""
+WITH repairs AS ({LABEL_REPAIRS_SQL}) SELECT * REPLACE ({_REPAIRED_LABELS}) FROM tickets
+"""
+
+
 def id_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers that are missing or do not have their prescribed form."""
     return quality.id_format_violations(Dataset(spark, data_dir).tickets)
@@ -121,7 +170,8 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{field.name}' AS column_name,
            coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_count,
-           count(value) AS distinct_count, coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count,
+           count(value) AS distinct_count,
+           coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count,
            first(text ORDER BY n DESC, text) FILTER (text IS NOT NULL) AS top_value,
            min(length(text))::INT AS min_length, max(length(text))::INT AS max_length
     FROM (
@@ -154,6 +204,25 @@ WHERE ticket_id IS NOT NULL AND verdict IS NOT NULL
 """
 
 
+def curated_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the curated table has fallen behind the change feed in each market."""
+    data = Dataset(spark, data_dir)
+    return quality.staleness(data.tickets, data.ticket_updates)
+
+
+CURATED_STALENESS_SQL = f"""
+SELECT market, count(*) AS feed_tickets, count(*) FILTER (NOT is_stored) AS missing,
+       count(*) FILTER (is_stored AND coalesce(stored_at < updated_at, true)) AS outdated,
+       avg({sql_hours("stored_at", "updated_at")}) FILTER (stored_at < updated_at)
+           AS avg_hours_behind
+FROM (
+    SELECT *, EXISTS (FROM tickets WHERE ticket_id = feed.ticket_id) AS is_stored,
+           (SELECT max(t.updated_at) FROM tickets t WHERE t.ticket_id = feed.ticket_id) AS stored_at
+    FROM {CURRENT_VERSIONS} feed
+) GROUP BY market
+"""
+
+
 def validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean tickets, quarantine the rest, and return where each row went."""
     data, store = Dataset(spark, data_dir), new_store(spark, "validated")
@@ -204,7 +273,7 @@ def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_TICKETS_SQL = f"""
 WITH candidates AS (
     SELECT {CURATED_COLUMNS} FROM ticket_updates WHERE model_year IS NOT NULL AND market <> ''
-    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY updated_at DESC, delivery_id DESC) = 1
+    QUALIFY row_number() OVER ({NEWEST_FIRST}) = 1
 ), applied AS (
     SELECT * FROM candidates c WHERE NOT EXISTS (
         SELECT 1 FROM tickets t WHERE t.ticket_id = c.ticket_id AND t.updated_at >= c.updated_at

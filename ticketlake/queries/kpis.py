@@ -21,7 +21,9 @@ from ticketlake.queries.common import (
 from ticketlake.sources.dataset import Dataset
 
 
-def tickets_enriched(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def tickets_enriched(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """Every ticket with its age and resolution time."""
     return kpi.enrich(Dataset(spark, data_dir).tickets, now)
 
@@ -33,7 +35,9 @@ FROM tickets
 """
 
 
-def kpi_daily_volume(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def kpi_daily_volume(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """Tickets created on each of the last 30 days."""
     return kpi.daily_volume(Dataset(spark, data_dir).tickets, now)
 
@@ -112,7 +116,8 @@ def kpi_open_age_buckets(
 
 
 KPI_OPEN_AGE_BUCKETS_SQL = f"""
-SELECT ['0-1 day', '2-3 days', '4-7 days', '7+ days'][bucket] AS age_bucket, count(*) AS open_tickets
+SELECT ['0-1 day', '2-3 days', '4-7 days', '7+ days'][bucket] AS age_bucket,
+       count(*) AS open_tickets
 FROM (
     SELECT coalesce(1 + (age > 1)::INT + (age > 3)::INT + (age > 7)::INT, 4) AS bucket
     FROM (SELECT {DAYS_OPEN} AS age FROM tickets WHERE {IS_OPEN})
@@ -141,7 +146,9 @@ FROM tickets GROUP BY ALL ORDER BY 1 NULLS LAST, 2 NULLS LAST
 """
 
 
-def kpi_open_p1_list(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def kpi_open_p1_list(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """The critical tickets that still need action, the oldest first."""
     return kpi.open_critical_list(Dataset(spark, data_dir).tickets, now)
 
@@ -178,7 +185,9 @@ FROM tickets GROUP BY market ORDER BY market
 """
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """Refresh the dashboard's stored datasets and return every figure in them."""
     store = new_store(spark, "dashboard")
     dashboard.refresh(Dataset(spark, data_dir).tickets, store, now)

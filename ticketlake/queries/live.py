@@ -98,14 +98,17 @@ SELECT period_start, severity, count(*) AS resolved,
        count(*) FILTER ({RESOLUTION_CENTIHOURS} > target_hours * 100) AS breached,
        breached / resolved AS breach_rate
 FROM (
-    SELECT *, time_bucket(INTERVAL 6 HOUR, resolved_at) - to_hours(unnest([0, 6, 12, 18])) AS period_start
+    SELECT *, time_bucket(INTERVAL 6 HOUR, resolved_at) - to_hours(unnest([0, 6, 12, 18]))
+                  AS period_start
     FROM (SELECT DISTINCT ticket_id, created_at, resolved_at, severity FROM ticket_updates)
     JOIN sla_targets USING (severity) WHERE created_at IS NOT NULL AND resolved_at IS NOT NULL
 ) GROUP BY 1, 2
 """
 
 
-def stream_sla_alerts(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def stream_sla_alerts(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """The alerts that stand for deadlines missed before ``now``."""
     store, targets = new_store(spark, "alerts"), Dataset(spark, data_dir).sla_targets
     alerts.keep_alerts(_feed(spark, data_dir), targets, store, now)

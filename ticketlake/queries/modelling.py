@@ -16,9 +16,13 @@ from ticketlake.sources.dataset import Dataset
 _FORECAST_DAYS = 14
 
 
-def breach_risk_model(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def breach_risk_model(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """Train and store a breach model on earlier tickets, and score those of the latest month."""
-    return _train_and_score(spark, data_dir, now, predictors.train_breach_risk, predictors.breach_risk)
+    return _train_and_score(
+        spark, data_dir, now, predictors.train_breach_risk, predictors.breach_risk
+    )
 
 
 def resolution_time_model(
@@ -51,7 +55,9 @@ def unusual_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_tickets(Dataset(spark, data_dir).tickets)
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """Each market's last two weeks as forecast from the time before, next to what happened."""
     data = Dataset(spark, data_dir)
     listed = data.field_values.where(F.col("field_name") == "market")
@@ -91,6 +97,7 @@ def _train_and_score(
     score: Callable[[Scorecard, DataFrame], DataFrame],
 ) -> DataFrame:
     tickets, cutoff = Dataset(spark, data_dir).tickets, _latest_month(now)
-    model = train(tickets, cutoff)
-    model.save(new_store(spark, "models"), score.__name__)
-    return score(model, tickets.where(F.col("created_at") >= instant(cutoff)))
+    store = new_store(spark, "models")
+    train(tickets, cutoff).save(store, score.__name__)
+    recent = tickets.where(F.col("created_at") >= instant(cutoff))
+    return score(Scorecard.load(store, score.__name__), recent)

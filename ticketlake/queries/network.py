@@ -51,7 +51,8 @@ DEALER_SCORECARD_SQL = f"""
 WITH per_dealer AS (
     SELECT market, dealer_id, count(*) AS tickets, count(*) FILTER ({IS_OPEN}) AS open_tickets,
            {BREACHED} / count(*) AS breach_rate,
-           (SELECT {BREACHED} / count(*) FROM tickets WHERE market = t.market) AS market_breach_rate,
+           (SELECT {BREACHED} / count(*) FROM tickets WHERE market = t.market)
+               AS market_breach_rate,
            avg({RESOLUTION_HOURS}) AS avg_res_hrs
     FROM tickets t WHERE dealer_id IS NOT NULL GROUP BY market, dealer_id
 )
@@ -102,6 +103,41 @@ FROM (
 """
 
 
+def vehicle_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's newly seen vehicles come back in the weeks after."""
+    return vehicles.return_cohorts(Dataset(spark, data_dir).tickets)
+
+
+VEHICLE_RETURN_COHORTS_SQL = """
+WITH visits AS (
+    SELECT vin_last6, date_trunc('week', created_at)::DATE AS week,
+           date_trunc('week', min(created_at) OVER (PARTITION BY vin_last6))::DATE AS cohort_week
+    FROM tickets WHERE vin_last6 IS NOT NULL AND created_at IS NOT NULL
+), cohorts AS (SELECT cohort_week, count(DISTINCT vin_last6) AS size FROM visits GROUP BY 1)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later,
+       count(DISTINCT vin_last6) AS vehicles, vehicles / any_value(size) AS cohort_share
+FROM visits JOIN cohorts USING (cohort_week) GROUP BY 1, 2
+"""
+
+
+def vehicle_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle ids under which more than one model has been reported."""
+    return vehicles.identity_conflicts(Dataset(spark, data_dir).tickets)
+
+
+VEHICLE_IDENTITY_CONFLICTS_SQL = """
+SELECT vin_last6, count(*) OVER vehicle AS models, (sum(n) OVER vehicle)::BIGINT AS tickets,
+       model_series AS usual_series, model_year AS usual_year,
+       n / sum(n) OVER vehicle AS usual_share
+FROM (
+    SELECT vin_last6, model_series, model_year, count(*) AS n FROM tickets
+    WHERE vin_last6 IS NOT NULL AND model_series IS NOT NULL GROUP BY ALL
+)
+WINDOW vehicle AS (PARTITION BY vin_last6)
+QUALIFY models > 1 AND rank() OVER (vehicle ORDER BY n DESC, model_series DESC, model_year DESC) = 1
+"""
+
+
 def defect_spikes(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The days on which one kind of issue jumped for one model series."""
     first_day, last_day = last_days(now, PERIOD_DAYS - 7 * _SPIKE_BASELINE_WEEKS)
@@ -111,7 +147,8 @@ def defect_spikes(spark: SparkSession, data_dir: str, now: datetime = REPORTING_
 
 DEFECT_SPIKES_SQL = """
 WITH volumes AS (
-    SELECT model_series, category, created_at::DATE AS ticket_date, count(DISTINCT ticket_id) AS tickets
+    SELECT model_series, category, created_at::DATE AS ticket_date,
+           count(DISTINCT ticket_id) AS tickets
     FROM tickets WHERE model_series IS NOT NULL AND category IS NOT NULL GROUP BY ALL
 ), compared AS (
     SELECT *, (
@@ -197,7 +234,8 @@ WITH gaps AS (
                            + INTERVAL 72 HOUR AS after_gap
     FROM tickets WHERE customer_id IS NOT NULL AND created_at IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY customer_id ORDER BY created_at) AS episode
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY customer_id ORDER BY created_at)
+                  AS episode
     FROM gaps
 )
 SELECT customer_id, min(created_at) AS started_at, max(created_at) AS ended_at,
@@ -219,7 +257,8 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPROX_HEAVY_CUSTOMERS_SQL = """
 SELECT customer_id, count(*) AS estimated_tickets, sum(count(*)) OVER ()::BIGINT AS total_tickets
-FROM tickets WHERE customer_id IS NOT NULL GROUP BY 1 QUALIFY estimated_tickets * 500 >= total_tickets
+FROM tickets WHERE customer_id IS NOT NULL GROUP BY 1
+QUALIFY estimated_tickets * 500 >= total_tickets
 """
 
 

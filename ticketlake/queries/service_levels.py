@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import resolution, sla, slices
+from ticketlake.operators import resolution, sla, slices, trends
 from ticketlake.plans import publish
 from ticketlake.queries.common import (
     BREACHED,
@@ -30,7 +30,9 @@ CASE WHEN target_hours IS NULL OR created_at IS NULL THEN NULL
 """
 
 
-def sla_breach_flag(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def sla_breach_flag(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """Whether each ticket is in breach by the SLA rule, whatever its stored flag says."""
     data = Dataset(spark, data_dir)
     return sla.breach_flags(data.tickets, data.sla_targets, now)
@@ -60,7 +62,9 @@ GROUP BY market, severity
 """
 
 
-def sla_at_risk_queue(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def sla_at_risk_queue(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
     """The ten tickets that each dealer should finish next to avoid a breach."""
     data = Dataset(spark, data_dir)
     return sla.at_risk_queue(data.tickets, data.sla_targets, now)
@@ -133,6 +137,39 @@ ORDER BY round(excess, 6) DESC, 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST, 4 NULL
 """
 
 
+def breach_rate_change(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """What each market and severity adds to the change in the breach rate over four weeks."""
+    tickets = Dataset(spark, data_dir).tickets
+    return trends.breach_rate_change(tickets, *last_days(now, _TRAILING_DAYS))
+
+
+BREACH_RATE_CHANGE_SQL = f"""
+WITH taken AS (
+    SELECT market, severity, created_at >= {NOW} - INTERVAL 28 DAY AS recent,
+           coalesce(sla_breached, false)::INT AS breach
+    FROM tickets WHERE created_at >= {NOW} - INTERVAL 56 DAY AND created_at < {NOW}
+), cells AS (
+    SELECT market, severity,
+           count(*) FILTER (NOT recent) AS tickets_before,
+           count(*) FILTER (recent) AS tickets_recent,
+           avg(breach) FILTER (NOT recent) AS rate_before,
+           avg(breach) FILTER (recent) AS rate_recent
+    FROM taken GROUP BY market, severity
+), shares AS (
+    SELECT *, tickets_before / nullif(sum(tickets_before) OVER (), 0) AS share_before,
+           tickets_recent / nullif(sum(tickets_recent) OVER (), 0) AS share_recent
+    FROM cells
+), usual AS (SELECT avg(rate) FROM (SELECT avg(breach) AS rate FROM taken GROUP BY recent))
+SELECT * EXCLUDE (share_before, share_recent),
+       coalesce(rate_recent - rate_before, 0) * (share_before + share_recent) / 2 AS rate_effect,
+       (share_recent - share_before) * (list_avg([rate_before, rate_recent]) - (FROM usual))
+           AS mix_effect
+FROM shares
+"""
+
+
 def resolution_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time to resolve, per market and severity."""
     return resolution.exact_percentiles(Dataset(spark, data_dir).tickets)
@@ -158,7 +195,8 @@ def resolution_survival(
 
 RESOLUTION_SURVIVAL_SQL = f"""
 WITH spans AS (
-    SELECT severity, {sql_whole_hours("created_at", f"coalesce(resolved_at, {NOW})")} AS duration_hours,
+    SELECT severity,
+           {sql_whole_hours("created_at", f"coalesce(resolved_at, {NOW})")} AS duration_hours,
            count(*) AS ended, count(resolved_at) AS resolved
     FROM tickets WHERE coalesce(resolved_at, {NOW}) >= created_at GROUP BY ALL
 ), steps AS (

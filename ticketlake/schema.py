@@ -70,6 +70,7 @@ WAITING = "Waiting on Customer"
 WORKING_STATUSES = (OPEN, IN_PROGRESS, WAITING)
 FINISHED_STATUSES = ("Resolved", "Closed")
 
-# Fields that have a planned mix, and all fields that have a list of allowed values.
+# Fields that have a planned mix, text fields with a list of allowed values, and all with a list.
 MIX_FIELDS = ("severity", "status", "category", "channel", "market")
-ENUMERATED_FIELDS = (*MIX_FIELDS, "model_series", "model_year")
+LABEL_FIELDS = (*MIX_FIELDS, "model_series")
+ENUMERATED_FIELDS = (*LABEL_FIELDS, "model_year")

@@ -2,22 +2,30 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.sources.files import Folder
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.ticketlake.runFolder"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site costs several round trips to the JVM per column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more than the default hundred generated classes, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -29,6 +37,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives any one of them.
 
@@ -45,9 +69,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new folder for its intermediate results, and remove that at the end.
+
+    DataFrames built in the block must be written or collected in it.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    with shared.scratch("run") as name, configured(spark, {_RUN_FOLDER_SETTING: shared.path(name)}):
+        yield
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:

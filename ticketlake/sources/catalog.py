@@ -93,6 +93,15 @@ class TicketCatalog:
         """The rows of the enriched view."""
         return self.spark.table(self.enriched_view)
 
+    def sql(self, statement: str) -> DataFrame:
+        """The result of a query that names the tables and the view without their database."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def market_counts(self) -> DataFrame:
         """The check after a load: rows per market in the raw table and in the view."""
         raw = self.spark.table(self.raw_table).select(F.lit("raw").alias("source_name"), "market")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.clock import format_timestamp, parse_timestamp
+from ticketlake.functions.clock import as_utc, format_timestamp, from_epoch_micros, parse_timestamp
+from ticketlake.functions.numbers import quotient
 from ticketlake.schema import CURATED, CURATED_FIELDS, TICKET_FIELDS, TIMESTAMP_FIELDS
 from ticketlake.sources.store import Store, Table
 
@@ -42,6 +43,20 @@ def to_raw(tickets: DataFrame) -> DataFrame:
     return raw.select(*TICKET_FIELDS)
 
 
+def conform(tickets: DataFrame) -> DataFrame:
+    """Tickets in the curated types; their timestamps may be zoned, or nanoseconds since 1970."""
+    kinds = dict(tickets.dtypes)
+
+    def column(name: str) -> Column:
+        if kinds[name] == "timestamp":
+            return as_utc(F.col(name))
+        if kinds[name] == "bigint" and name in TIMESTAMP_FIELDS:
+            return from_epoch_micros(quotient(F.col(name), F.lit(1000)))
+        return F.col(name).cast(CURATED[name].dataType)
+
+    return tickets.select(*(column(name).alias(name) for name in CURATED_FIELDS))
+
+
 def refusal() -> Column:
     """Why the curated table cannot take a ticket; null if it can."""
     return F.when(F.col("model_year").isNull(), "bad_model_year").when(

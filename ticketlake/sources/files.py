@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -91,3 +92,9 @@ class Folder:
 
     def _at(self, name: str):
         return self._new_path(self.path(name))
+
+
+def for_each_file(operation: Callable[..., None], *names: Iterable[str]) -> None:
+    """Call ``operation`` for each of the names, several at a time, as storage is slow to answer."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(operation, *names))

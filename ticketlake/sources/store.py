@@ -5,7 +5,7 @@ A job that rewrites what it reads cannot: a stop would destroy its own input. Su
 its output next to the tables, notes which folders are to be swapped, and only then swaps them.
 The next job finishes a swap that was cut short. A store takes one writer at a time.
 
-Swapped-out folders are kept under ``_changes``, for the storage's expiry rule to remove.
+Nothing that a change replaces is deleted: the former files stay under ``_changes``.
 """
 
 import uuid
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.sources.files import Folder
+from ticketlake.sources.files import Folder, for_each_file
 from ticketlake.sources.literal import literal_table
 
 _PENDING = "_pending.json"
@@ -114,12 +114,13 @@ class Store:
             if folder.exists(name):
                 folder.move(name, f"{work}/retired/{name}")
 
-        for name in swap["retire"]:
-            retire(name)
-        for name in swap["publish"]:
+        def publish(name: str) -> None:
             if folder.exists(f"{work}/staged/{name}"):
                 retire(name)
                 folder.move(f"{work}/staged/{name}", name)
+
+        for_each_file(retire, swap["retire"])
+        for_each_file(publish, swap["publish"])
         folder.move(_PENDING, f"{work}/done.json")
 
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
@@ -173,6 +174,12 @@ class Change:
             else:
                 self._publish.append(f"{table.name}/{entry.name}")
 
+    def replace_files(self, table: Table, rows: DataFrame, files: Iterable[str]) -> None:
+        """Add ``rows`` to the table in place of ``files``, given as ``file_path()`` gives them."""
+        self.append(table, rows)
+        depth = 3 if table.partition else 2
+        self._retire += ["/".join(unquote(path).split("/")[-depth:]) for path in files]
+
     def staged(self, table: Table) -> DataFrame:
         """The rows just written for ``table``; readable until the change is committed."""
         return table.read_from(self.store.spark, self._folder.path(self._staging(table.name)))
@@ -194,6 +201,11 @@ class Change:
         return staged
 
 
+def file_path() -> Column:
+    """The file that a stored row lies in. A filter on it keeps a scan from opening the others."""
+    return F.col("_metadata.file_path")
+
+
 def in_partitions(table: Table, values: Iterable) -> Column:
     """A filter that prunes a scan of ``table`` to the partitions ``values``, null included."""
     values = list(values)

@@ -93,4 +93,5 @@ def keep_sliding_breaches(
 
 def sliding_breach_rates(store: Store) -> DataFrame:
     """The stored counts per period and severity, with their breach rate."""
-    return store.read(_PERIOD_COUNTS).withColumn("breach_rate", F.col("breached") / F.col("resolved"))
+    breach_rate = F.col("breached") / F.col("resolved")
+    return store.read(_PERIOD_COUNTS).withColumn("breach_rate", breach_rate)

@@ -10,12 +10,13 @@ from ticketlake.functions.clock import instant
 from ticketlake.operators.incremental import PerTicketTable
 from ticketlake.operators.sla import with_target
 from ticketlake.operators.versions import VERSION_ORDER
-from ticketlake.schema import TEXT, TIMESTAMP, columns
-from ticketlake.sources.literal import literal_table
+from ticketlake.schema import TIMESTAMP, ticket_columns
 from ticketlake.sources.store import Change, Store
 from ticketlake.streaming.runner import follow, settled
 
-_DEADLINE = columns(ticket_id=TEXT, severity=TEXT, dealer_id=TEXT, due_at=TIMESTAMP, finished_at=TIMESTAMP)
+_DEADLINE = ticket_columns(
+    "ticket_id", "severity", "dealer_id", due_at=TIMESTAMP, finished_at=TIMESTAMP
+)
 ALERTS = PerTicketTable("sla_alerts", _DEADLINE)
 _UPCOMING = PerTicketTable("upcoming_deadlines", _DEADLINE)
 
@@ -33,41 +34,31 @@ def keep_alerts(
     own, which every batch checks against the clock, so an alert needs no further delivery. The
     clock is ``now``, or the current time at each batch if that is not given.
     """
+
+    def check_deadlines(batch: DataFrame, change: Change) -> None:
+        has_passed = F.col("due_at") < instant(now)
+        unmet = F.col("finished_at").isNull() | (F.col("finished_at") > F.col("due_at"))
+        timed = with_target(batch, targets).withColumn("due_at", lifecycle.due_at())
+        with settled(timed.select(*_DEADLINE.names), store) as changed:
+            fallen_due = _UPCOMING.read(store).where(has_passed)
+            deadlines = changed.unionByName(fallen_due.join(changed, "ticket_id", "left_anti"))
+            ALERTS.sync(change, deadlines, unmet & has_passed)
+            _UPCOMING.sync(change, deadlines, unmet & ~has_passed)
+
     first = F.min(F.struct(*VERSION_ORDER, "severity", "dealer_id", "created_at"))
     finished_at = F.min(F.when(lifecycle.is_finished(), F.col("updated_at")))
     tickets = (
-        (_with_heartbeat(feed) if every else feed)
+        _with_heartbeat(feed)
         .groupBy("ticket_id")
         .agg(first.alias("first"), finished_at.alias("finished_at"))
         .select("ticket_id", "first.*", "finished_at")
     )
-    batches_checked = 0
-
-    def check_batch(batch: DataFrame, change: Change) -> None:
-        nonlocal batches_checked
-        deadlines = with_target(batch, targets).withColumn("due_at", lifecycle.due_at())
-        _check_deadlines(deadlines.select(*_DEADLINE.names), change, now)
-        batches_checked += 1
-
-    follow(tickets, store, "sla_alerts", check_batch, every)
-    if not batches_checked:
-        with store.change() as change:
-            _check_deadlines(literal_table(store.spark, [], _DEADLINE), change, now)
-
-
-def _check_deadlines(changed: DataFrame, change: Change, now: datetime | None) -> None:
-    store = change.store
-    has_passed = F.col("due_at") < instant(now)
-    unmet = F.col("finished_at").isNull() | (F.col("finished_at") > F.col("due_at"))
-    with settled(changed, store) as changed:
-        fallen_due = _UPCOMING.read(store).where(has_passed).join(changed, "ticket_id", "left_anti")
-        deadlines = changed.unionByName(fallen_due)
-        ALERTS.sync(change, deadlines, unmet & has_passed)
-        _UPCOMING.sync(change, deadlines, unmet & ~has_passed)
+    follow(tickets, store, "sla_alerts", check_deadlines, every)
 
 
 def _with_heartbeat(feed: DataFrame) -> DataFrame:
     """The same rows, from a stream that starts a batch at every trigger even when none arrive."""
-    ticks = feed.sparkSession.readStream.format("rate").load()
+    clock = feed.sparkSession.readStream.format("rate-micro-batch")
+    ticks = clock.load(rowsPerBatch=1, numPartitions=1)
     no_rows = ticks.where(F.col("value") < 0).select()
     return feed.unionByName(no_rows, allowMissingColumns=True)

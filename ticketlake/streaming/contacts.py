@@ -1,25 +1,31 @@
 """Repeat contacts: tickets for a vehicle that already had one in the days before."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
-from ticketlake.functions.clock import hours_between, instant, micros_between
+from ticketlake.functions.clock import hours_between, instant, micros_between, week_start
 from ticketlake.functions.numbers import quotient
 from ticketlake.operators.skew import narrowed, salted_join
-from ticketlake.schema import DOUBLE, TEXT, TIMESTAMP, columns, ticket_columns
-from ticketlake.sources.store import Change, Store, Table
+from ticketlake.schema import DATE, DOUBLE, TEXT, TIMESTAMP, columns, ticket_columns
+from ticketlake.sources.store import Change, Store, Table, in_partitions
 from ticketlake.streaming.runner import first_seen, follow, settled
 
 PAIRS = Table(
     "repeat_contacts",
-    columns(vin_last6=TEXT, earlier_ticket_id=TEXT, earlier_created_at=TIMESTAMP, later_ticket_id=TEXT, later_created_at=TIMESTAMP, gap_hours=DOUBLE),
-)
-_CONTACTS = Table(
-    "contacts", ticket_columns("vin_last6", "ticket_id", "created_at")
+    columns(
+        vin_last6=TEXT,
+        earlier_ticket_id=TEXT,
+        earlier_created_at=TIMESTAMP,
+        later_ticket_id=TEXT,
+        later_created_at=TIMESTAMP,
+        gap_hours=DOUBLE,
+    ),
 )
+_CONTACT_FIELDS = ("vin_last6", "ticket_id", "created_at")
+CONTACTS = Table("contacts", ticket_columns(*_CONTACT_FIELDS, week=DATE), partition="week")
 
 
 def keep_repeat_contacts(
@@ -31,20 +37,21 @@ def keep_repeat_contacts(
     """Append each pair of a vehicle's tickets that were created at most ``within`` apart.
 
     A pair is written by the batch that brings the second of its two tickets, whichever that is.
+    Earlier tickets are stored by week, and a batch reads only the weeks within its reach.
     """
 
     def pair_up(batch: DataFrame, change: Change) -> None:
         with settled(batch, store) as new:
             pairs = close_pairs(new, new, within)
-            if store.has(_CONTACTS):
-                known = narrowed(store.read(_CONTACTS), new, "vin_last6")
+            if store.has(CONTACTS):
+                nearby = in_partitions(CONTACTS, _weeks_within_reach(new, within))
+                known = narrowed(store.read(CONTACTS).where(nearby), new, "vin_last6")
                 pairs = pairs.union(close_pairs(known, new, within, either_order=True))
             change.append(PAIRS, pairs)
-            change.append(_CONTACTS, new)
+            change.append(CONTACTS, new.withColumn("week", week_start("created_at")))
 
-    fields = _CONTACTS.schema.names
-    contacts = first_seen(feed.where(lifecycle.all_set(*fields)).select(*fields))
-    follow(contacts, store, "repeat_contacts", pair_up, every)
+    contacts = feed.where(lifecycle.all_set(*_CONTACT_FIELDS)).select(*_CONTACT_FIELDS)
+    follow(first_seen(contacts), store, "repeat_contacts", pair_up, every)
 
 
 def close_pairs(
@@ -78,3 +85,10 @@ def close_pairs(
         later.created_at.alias("later_created_at"),
         hours_between(earlier.created_at, later.created_at).alias("gap_hours"),
     )
+
+
+def _weeks_within_reach(contacts: DataFrame, within: timedelta) -> list[date]:
+    created, reach = F.col("created_at"), F.lit(within)
+    spans = contacts.select((created - reach).alias("since"), (created + reach).alias("until"))
+    weeks = F.sequence(week_start("since"), week_start("until"), F.expr("INTERVAL 7 DAYS"))
+    return [week for (week,) in spans.select(F.explode(weeks)).distinct().collect()]

@@ -9,7 +9,7 @@ from ticketlake.functions import lifecycle
 from ticketlake.operators.incremental import PerTicketTable, add_counts
 from ticketlake.operators.kpi import ACTION_LIST_FIELDS
 from ticketlake.operators.versions import VERSION_ORDER, current_versions
-from ticketlake.schema import DELIVERY, LONG, TEXT, TICKET, columns, ticket_columns
+from ticketlake.schema import DELIVERY, LONG, TICKET, columns, ticket_columns
 from ticketlake.sources.store import Change, Store, Table
 from ticketlake.streaming.runner import first_seen, follow, settled
 
@@ -17,16 +17,9 @@ _BACKLOG_GROUP = ["market", "severity", "status"]
 
 VERSIONS = Table("ticket_versions", TICKET)
 CURRENT = PerTicketTable("current_tickets", columns(DELIVERY["delivery_id"], *TICKET))
-OPEN_COUNTS = Table(
-    "open_backlog",
-    columns(market=TEXT, severity=TEXT, status=TEXT, open_tickets=LONG),
-)
-_OPEN_TICKETS = PerTicketTable(
-    "open_tickets", ticket_columns("ticket_id", *_BACKLOG_GROUP)
-)
-_ACTION_LIST = PerTicketTable(
-    "p1_action_list", ticket_columns(*ACTION_LIST_FIELDS, "resolved_at")
-)
+OPEN_COUNTS = Table("open_backlog", ticket_columns(*_BACKLOG_GROUP, open_tickets=LONG))
+_OPEN_TICKETS = PerTicketTable("open_tickets", ticket_columns("ticket_id", *_BACKLOG_GROUP))
+_ACTION_LIST = PerTicketTable("p1_action_list", ticket_columns(*ACTION_LIST_FIELDS, "resolved_at"))
 
 
 def keep_versions(feed: DataFrame, store: Store, every: timedelta | None = None) -> None:

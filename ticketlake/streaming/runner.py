@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketlake.schema import DELIVERY
+from ticketlake.session import configured
 from ticketlake.sources.files import Folder
 from ticketlake.sources.store import Change, Store
 
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -77,10 +79,14 @@ def running(
     writer: DataStreamWriter, store: Store, job: str, every: timedelta | None
 ) -> Iterator[StreamingQuery]:
     """Run a stream alongside the block and wait for its end; stop it if the block fails."""
-    pace = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", store.folder.path(checkpoint_name(job)))
-    with _defaults(store.spark, _STATE_SETTINGS):
-        query = writer.trigger(**pace).start()
+    if every:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    # The session's own choices come first. A stream copies the settings as it starts.
+    state = {name: store.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    with configured(store.spark, state):
+        query = writer.start(checkpointLocation=store.folder.path(checkpoint_name(job)))
     try:
         yield query
         query.awaitTermination()
@@ -103,16 +109,3 @@ def settled(batch: DataFrame, store: Store) -> Iterator[DataFrame]:
 def checkpoint_name(job: str) -> str:
     """Where in its store a job keeps its offsets and state."""
     return f"_checkpoints/{job}"
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
