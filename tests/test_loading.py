@@ -225,9 +225,18 @@ def test_the_flow_resumes_without_loading_again(
     assert sum(tickets for (tickets,) in counts) == report.rows_loaded + 1
 
 
-def test_the_flow_stops_if_the_view_disagrees_with_the_load(spark, store, folder, catalog):
+def test_the_flow_stops_if_the_view_disagrees_with_the_load(store, folder, catalog, monkeypatch):
     write_lines(folder / "a.jsonl", [line()])
-    flow.landing_to_dashboard(folder, store, catalog, NOW)
-    store.overwrite_partitions(TICKETS, frame(spark, [ticket()] * 2))
+    # A catalog that fails to discover the market folders shows an empty view.
+    monkeypatch.setattr(TicketCatalog, "refresh", lambda catalog: None)
     with pytest.raises(RowCountMismatch):
         flow.landing_to_dashboard(folder, store, catalog, NOW)
+    assert not store.folder.exists("kpi_market_volume")
+
+
+def test_the_flow_loads_again_if_the_table_has_changed(spark, store, folder, catalog):
+    write_lines(folder / "a.jsonl", [line()])
+    flow.landing_to_dashboard(folder, store, catalog, NOW)
+    store.overwrite_partitions(TICKETS, frame(spark, [ticket()] * 2))
+    flow.landing_to_dashboard(folder, store, catalog, NOW)
+    assert catalog.enriched().count() == 1

@@ -117,6 +117,14 @@ def test_compaction_keeps_every_row_through_a_stop(store, monkeypatch, move):
     assert data_files(f"{store.path(TICKETS)}/market=US") == untouched
 
 
+def test_each_market_is_compacted_by_a_task_of_its_own(store):
+    for market in ("DE", "FR", "US"):
+        fragment(store, market, files=2)
+    maintenance.compact(store)
+    task_numbers = {path.name.split("-")[1] for path in data_files(store.path(TICKETS))}
+    assert len(task_numbers) == 3
+
+
 def test_compaction_goes_by_the_size_of_the_merged_files(store):
     fragment(store, "DE", 40, rows_each=200)
     target = 30_000

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -14,6 +15,8 @@ from ticketlake.models import adjustment, anomalies, predictors, segments
 from ticketlake.models.scorecard import Scorecard
 from ticketlake.operators import customers, trends
 from ticketlake.queries import modelling
+from ticketlake.queries.common import IS_OPEN
+from ticketlake.queries.data_quality import DEDUPLICATE_TICKETS_SQL
 from ticketlake.sources.dataset import Dataset
 from ticketlake.sources.literal import literal_table
 
@@ -152,9 +155,59 @@ def test_planted_oddities_are_the_most_unusual_tickets(spark):
     }
 
 
-def test_every_ticket_gets_a_finite_surprise(data):
-    scores = rows(anomalies.unusual_tickets(data.tickets), "surprise")
-    assert len(scores) == data.tickets.count() and all(math.isfinite(score) for score, in scores)
+def traits_of(row):
+    """The pairs of context and value by which a ticket is judged."""
+    created, resolved = row["created_at"], row["resolved_at"]
+    market, series, category = row["market"], row["model_series"], row["category"]
+    doublings = None
+    if created and resolved:
+        hours = (resolved - created) / timedelta(hours=1)
+        doublings = -1 if hours < 0 else int(hours + 1).bit_length() - 1
+    return [
+        (market, created and created.hour),
+        (market, created and created.date()),
+        (market, row["dealer_id"]),
+        (market, series),
+        (series, row["model_year"]),
+        (series, category),
+        (category, row["severity"]),
+        (category, row["channel"]),
+        (row["severity"], doublings),
+    ]
+
+
+def test_surprise_equals_a_count_by_hand(data):
+    tickets = records(data.tickets)
+    expected = np.zeros(len(tickets))
+    for pairs in zip(*map(traits_of, tickets)):
+        counts, by_context = Counter(pairs), defaultdict(list)
+        for pair in pairs:
+            by_context[pair[0]].append(math.log2(counts[pair]))
+        usual = {context: np.mean(logs) for context, logs in by_context.items()}
+        expected += [usual[pair[0]] - math.log2(counts[pair]) for pair in pairs]
+    found = rows(anomalies.unusual_tickets(data.tickets), "ticket_id", "surprise")
+    assert_same_rows(found, [(t["ticket_id"], bits) for t, bits in zip(tickets, expected.tolist())])
+
+
+def test_explanations_are_the_largest_weights_looked_up_by_hand(spark, tangled_data):
+    weights = {"severity=P1": 0.9, "severity": 0.4, "category=": 0.7, "category=Brakes": -0.3}
+    weights |= {"channel=Hotline": 0.2, "market=DE": 0.35, "hour=0": 0.15, "model_year=2024": 0.05}
+    model = Scorecard(-0.62, weights)
+    names, latest = run_sql(tangled_data, f"FROM ({DEDUPLICATE_TICKETS_SQL}) WHERE {IS_OPEN}")
+    expected = []
+    for row in (dict(zip(names, values)) for values in latest):
+        row["hour"] = row["created_at"] and row["created_at"].hour
+        terms = {name: name if value is None else f"{name}={value}" for name, value in row.items()}
+        parts = sorted((weights[term], name) for name, term in terms.items() if term in weights)
+        risk = 1 / (1 + math.exp(-model.intercept - sum(weight for weight, _ in parts)))
+        expected += [
+            (row["ticket_id"], risk, number, name, math.exp(weight))
+            for number, (weight, name) in zip((1, 2, 3), reversed(parts))
+            if risk >= 0.5 and weight > 0
+        ]
+    found = predictors.breach_explanations(model, Dataset(spark, tangled_data).tickets)
+    assert len(expected) > 20
+    assert_same_rows(rows(found.drop("created_at", "dealer_id", "value")), expected)
 
 
 def ridge_factors(tickets):

@@ -1,6 +1,7 @@
-"""Every named query that has SQL gives the rows that DuckDB gives for it."""
+"""Every named query has its documented columns, and the rows that DuckDB gives for its SQL."""
 
 import re
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
@@ -9,11 +10,14 @@ import pytest
 from tests.support import assert_matches_sql, rows, run_sql
 from ticketlake.operators.skew import BROADCAST_KEYS_SETTING, HOT_KEY_SETTING
 from ticketlake.queries.registry import QUERIES, equivalent_sql
-from ticketlake.session import configured
+from ticketlake.session import configured, run_together
 
 WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not equivalent_sql(name)]
 
+LISTING = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", LISTING, re.MULTILINE))
+
 # The queries that take another route when a key is hot or too much is to be broadcast.
 ADAPTING = [
     "ticket_status_history",
@@ -54,29 +58,30 @@ ORDERED = {
 }
 
 
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, equivalent_sql(name))
+def run(spark, name, folder):
+    result = QUERIES[name](spark, str(folder))
+    assert ", ".join(map(" ".join, result.dtypes)) == DOCUMENTED_COLUMNS[name]
+    return result
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_data, name):
-    check(spark, name, sample_data / "sf0.01")
+def check(spark, name, folder):
+    assert_matches_sql(run(spark, name, folder), folder, equivalent_sql(name))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_tangled_data(spark, tangled_data, name):
-    assert run_sql(tangled_data, equivalent_sql(name))[1], "the data must give the query some work"
-    check(spark, name, tangled_data)
+def test_the_documentation_lists_every_query():
+    assert list(DOCUMENTED_COLUMNS) == list(QUERIES)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_on_sample_tangled_and_empty_data(spark, sample_data, tangled_data, empty_data, name):
+    assert run_sql(tangled_data, equivalent_sql(name))[1], "the data must give the query some work"
+    folders = [sample_data / "sf0.01", tangled_data, empty_data]
+    run_together(spark, *(partial(check, spark, name, folder) for folder in folders))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_models_give_nothing_for_empty_tables(spark, empty_data, name):
-    assert rows(QUERIES[name](spark, empty_data)) == []
+    assert rows(run(spark, name, empty_data)) == []
 
 
 @pytest.mark.parametrize("name", ADAPTING)
@@ -89,10 +94,5 @@ def test_with_hot_keys_and_no_broadcasts(spark, tangled_data, name):
 def test_order(spark, tangled_data, name):
     names, expected = run_sql(tangled_data, equivalent_sql(name))
     sort_key = itemgetter(*map(names.index, ORDERED[name]))
-    found = rows(QUERIES[name](spark, tangled_data))
+    found = rows(run(spark, name, tangled_data))
     assert list(map(sort_key, found)) == list(map(sort_key, expected))
-
-
-def test_the_documentation_lists_every_query():
-    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)

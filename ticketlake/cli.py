@@ -21,7 +21,7 @@ from ticketlake.queries.registry import QUERIES
 from ticketlake.session import build_session, tidy_run
 from ticketlake.sources import landing
 from ticketlake.sources.catalog import TicketCatalog
-from ticketlake.sources.curated import TICKETS, read_tickets
+from ticketlake.sources.curated import TICKETS, has_market_folders, read_tickets
 from ticketlake.sources.store import Store
 from ticketlake.streaming import activity, alerts, contacts, current
 from ticketlake.streaming.ingest import ingest_landing
@@ -204,7 +204,8 @@ def _validate(spark: SparkSession, args: Args) -> None:
     tickets = read_tickets(spark, args.table)
     if args.repair_labels:
         tickets = labels.repair(tickets, allowed)
-    publish.publish_validated(tickets, allowed, Store(spark, args.store))
+    rebalance = not has_market_folders(spark, args.table)
+    publish.publish_validated(tickets, allowed, Store(spark, args.store), rebalance)
 
 
 @_command("status-history", "--feed", "--store")

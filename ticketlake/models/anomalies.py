@@ -20,7 +20,8 @@ def unusual_tickets(tickets: DataFrame) -> DataFrame:
     common values, such as the dealer, weigh no more than others. The counts come from one scan
     and are kept under eight-byte hashes, so that Spark can broadcast them at a checked size.
     """
-    traits = _traits(_category_or_rare(tickets))
+    tickets = tickets.withColumn("issue", _category_or_rare(tickets))
+    traits = _traits()
     keys = {name: F.xxhash64(F.lit(name), *map(_hashed, pair)) for name, pair in traits.items()}
     cases = [
         {"key": keys[name], "context": F.xxhash64(F.lit(name), _hashed(context))}
@@ -61,9 +62,9 @@ def _category_or_rare(tickets: DataFrame) -> Column:
     return F.when(skew.slot(["category"]).isin(common), F.col("category")).otherwise("(rare)")
 
 
-def _traits(category: Column) -> dict[str, tuple[Column, Column]]:
+def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait as its context and its value."""
-    market, series = F.col("market"), F.col("model_series")
+    market, series, category = F.col("market"), F.col("model_series"), F.col("issue")
     hours = hours_between("created_at", "resolved_at")
     doublings = F.when(hours < 0, -1).otherwise(F.floor(F.log2(hours + 1)))
     created_on = F.col("created_at").cast("date")

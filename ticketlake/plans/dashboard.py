@@ -99,7 +99,7 @@ def replace_all(change: Change, datasets: Mapping[str, DataFrame]) -> None:
     writes = [
         partial(change.replace, Table(name, rows.schema), rows) for name, rows in datasets.items()
     ]
-    run_together(change.store.spark, writes)
+    run_together(change.store.spark, *writes)
 
 
 def figures(store: Store) -> DataFrame:

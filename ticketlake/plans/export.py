@@ -13,6 +13,7 @@ from ticketlake.sources.files import Folder, for_each_file
 from ticketlake.sources.landing import FILE_ENDING
 
 BATCH_SIZE = 1000
+_FILES_WORTH_A_TASK = 10
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,11 @@ class ExportReport:
 
 def export_tickets(tickets: DataFrame, location: str, batch_size: int = BATCH_SIZE) -> ExportReport:
     """Write typed tickets in the raw format, ``batch_size`` per file, next to any earlier files."""
-    files, pattern = write_raw(to_raw(tickets), location, batch_size)
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
     *severities, everything = kpi.breach_by_severity(tickets).collect()
+    spread = _for_idle_cores(tickets, everything.total // batch_size)
+    files, pattern = write_raw(to_raw(spread), location, batch_size)
     return ExportReport(
         tickets=everything.total,
         files=files,
@@ -45,8 +49,6 @@ def write_raw(raw: DataFrame, location: str, batch_size: int = BATCH_SIZE) -> tu
     Executors write into a hidden subfolder. Only complete files are then renamed into the
     landing folder, so a load that runs meanwhile never sees half a file.
     """
-    if batch_size < 1:
-        raise ValueError("batch_size must be at least 1")
     folder = Folder(raw.sparkSession, location)
     prefix = f"tickets_{utc():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
     with folder.scratch("export") as scratch:
@@ -63,3 +65,9 @@ def write_raw(raw: DataFrame, location: str, batch_size: int = BATCH_SIZE) -> tu
 def read_export(spark: SparkSession, location: str, file_pattern: str) -> DataFrame:
     """The raw tickets that one export wrote."""
     return spark.read.schema(RAW).json(location, pathGlobFilter=file_pattern, mode="FAILFAST")
+
+
+def _for_idle_cores(tickets: DataFrame, files: int) -> DataFrame:
+    """Deal out a table that has too few splits for the cores at hand; leave a large one alone."""
+    tasks = min(tickets.sparkSession.sparkContext.defaultParallelism, files // _FILES_WORTH_A_TASK)
+    return tickets.repartition(tasks) if tasks > 2 * tickets.rdd.getNumPartitions() else tickets

@@ -12,7 +12,7 @@ from ticketlake.plans import dashboard, load
 from ticketlake.plans.maintenance import check_row_counts
 from ticketlake.sources import landing
 from ticketlake.sources.catalog import TicketCatalog
-from ticketlake.sources.curated import TICKETS
+from ticketlake.sources.curated import TICKETS, rows_per_market
 from ticketlake.sources.store import Store
 
 
@@ -21,14 +21,14 @@ def landing_to_dashboard(
 ) -> load.LoadReport:
     """Run every step, or pick up after a stop.
 
-    The load is the costly step. Once it has finished it is noted in the store, and it is not
-    repeated until the landed files change. The KPI datasets are replaced only if the view shows
-    exactly the rows that were loaded.
+    The load is the costly step. It is skipped if the landed files are those of the last load and
+    the table still has the rows that it wrote. The KPI datasets are replaced only if the view
+    shows exactly the rows that were loaded.
     """
     report = _load_unless_done(landing_folder, store)
     catalog.register(landing_folder, store.path(TICKETS), now, store.folder.path("database"))
     enriched = catalog.enriched()
-    check_row_counts(report.rows_per_market, dict(enriched.groupBy("market").count().collect()))
+    check_row_counts(report.rows_per_market, rows_per_market(enriched))
     with store.change() as change:
         dashboard.replace_all(change, dashboard.kpi_datasets(enriched, now))
     return report
@@ -48,7 +48,9 @@ def _load_unless_done(landing_folder: str, store: Store) -> load.LoadReport:
     files = landing.fingerprint(store.spark, landing_folder)
     last = store.progress().get("load")
     if last and last["files"] == files:
-        return load.LoadReport(**last["report"])
+        report = load.LoadReport(**last["report"])
+        if report.rows_per_market.items() <= rows_per_market(store.read(TICKETS)).items():
+            return report
     report = load.curate(landing.read_lines(store.spark, landing_folder), store)
     with store.change() as change:
         change.progress["load"] = {"files": files, "report": asdict(report)}

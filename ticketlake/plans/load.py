@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import landing_audit
 from ticketlake.schema import BOOLEAN, INT, LONG, RAW, TEXT, columns
-from ticketlake.session import configured
+from ticketlake.session import configured, run_together
 from ticketlake.sources import landing
-from ticketlake.sources.curated import TICKETS, conform, from_raw, refusal
+from ticketlake.sources.curated import TICKETS, conform, from_raw, refusal, rows_per_market
 from ticketlake.sources.store import Store, Table
 
 REJECTED_LINES = Table(
@@ -66,8 +66,11 @@ def curate(lines: DataFrame, store: Store, strict: bool = False) -> LoadReport:
         if strict and unreadable:
             raise UnreadableInput(f"{unreadable} lines cannot be read; nothing was written")
         if report.files_read:
-            quarantine(parsed, store)
-            store.overwrite_partitions(TICKETS, loadable(parsed))
+            run_together(
+                store.spark,
+                lambda: quarantine(parsed, store),
+                lambda: store.overwrite_partitions(TICKETS, loadable(parsed)),
+            )
     return report
 
 
@@ -87,9 +90,12 @@ def replace_markets(raw: DataFrame, store: Store) -> LoadReport:
     """Load a raw export that is already a table, replacing the markets that it delivers."""
     checked = raw.withColumn("reason", refusal())
     accepted = F.col("reason").isNull()
-    store.overwrite(REJECTED_ROWS, checked.where(~accepted))
-    store.overwrite_partitions(TICKETS, from_raw(checked.where(accepted)))
-    counts = checked.groupBy("reason", F.when(accepted, F.col("market"))).count().collect()
+    counts, *_ = run_together(
+        store.spark,
+        checked.groupBy("reason", F.when(accepted, F.col("market"))).count().collect,
+        lambda: store.overwrite(REJECTED_ROWS, checked.where(~accepted)),
+        lambda: store.overwrite_partitions(TICKETS, from_raw(checked.where(accepted))),
+    )
     loaded = {market: rows for reason, market, rows in counts if not reason}
     return _report(loaded, skipped={reason: rows for reason, _, rows in counts if reason})
 
@@ -98,8 +104,8 @@ def import_table(path: str, store: Store) -> LoadReport:
     """Copy in the markets of a curated table that another tool, such as pandas, has written."""
     with configured(store.spark, _FOREIGN_PARQUET), store.change() as change:
         change.replace_partitions(TICKETS, conform(store.spark.read.parquet(path)))
-        counts = change.staged(TICKETS).groupBy("market").count().collect()
-    return _report(dict(counts), skipped={})
+        loaded = rows_per_market(change.staged(TICKETS))
+    return _report(loaded, skipped={})
 
 
 def quarantine(parsed: DataFrame, store: Store) -> DataFrame:
@@ -114,15 +120,15 @@ def loadable(parsed: DataFrame) -> DataFrame:
 
 
 def _summarise(outcomes: DataFrame) -> LoadReport:
-    files_read, rows_per_market, skipped = 0, {}, {}
+    files_read, loaded, skipped = 0, {}, {}
     for outcome, market, lines, files in outcomes.collect():
         if outcome == landing_audit.ALL_LINES:
             files_read = files
         elif outcome == landing.WRITTEN:
-            rows_per_market[market] = lines
+            loaded[market] = lines
         else:
             skipped[outcome] = lines
-    return _report(rows_per_market, skipped, files_read)
+    return _report(loaded, skipped, files_read)
 
 
 def _report(loaded: dict[str, int], skipped: dict[str, int], files_read: int = 0) -> LoadReport:

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from ticketlake.operators.skew import narrowed
 from ticketlake.operators.versions import current_versions, latest_tickets
 from ticketlake.schema import CURATED_FIELDS, DELIVERY, TEXT, columns
-from ticketlake.session import materialise
+from ticketlake.session import configured, materialise
 from ticketlake.sources.curated import TICKETS, refusal
 from ticketlake.sources.store import Store, Table, file_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Left to itself, Spark runs a union of one-task parts as a single task.
+_KEEP_TASKS_APART = {"spark.sql.unionOutputPartitioning": "false"}
+
 REJECTED_DELIVERIES = Table("rejected_deliveries", columns(*DELIVERY, reason=TEXT))
 
 
@@ -80,24 +83,22 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> CompactionRe
     Files are merged without a shuffle, and swapped in only once their rows have been counted.
     Merged files compress better than their parts, so a market may need a second pass.
     """
+
+    def too_many(layout: Row) -> bool:
+        return layout.files > math.ceil(2 * layout.bytes / target_bytes)
+
     store.finish_change()
-    before = layout = _layout(store.read(TICKETS)) if store.has(TICKETS) else {}
-    while crowded := {
-        market: files
-        for market, files in layout.items()
-        if files.files > math.ceil(2 * files.bytes / target_bytes)
-    }:
-        stored = store.read(TICKETS)
-        merged = (
-            stored.where(F.col("market") == market).coalesce(math.ceil(files.bytes / target_bytes))
-            for market, files in crowded.items()
-        )
-        with store.change() as change:
-            change.replace_partitions(TICKETS, reduce(DataFrame.union, merged), rebalance=False)
-            rewritten = _layout(change.staged(TICKETS))
-            check_row_counts(_measure(crowded, "rows"), _measure(rewritten, "rows"))
-        layout = layout | rewritten
-    return CompactionReport(_measure(before, "files"), _measure(layout, "files"))
+    before = after = _layout(store.read(TICKETS)) if store.has(TICKETS) else {}
+    crowded = {market: layout for market, layout in before.items() if too_many(layout)}
+    while crowded:
+        merged = _merge_files(store, crowded, target_bytes)
+        after = after | merged
+        crowded = {
+            market: layout
+            for market, layout in merged.items()
+            if too_many(layout) and layout.files < crowded[market].files
+        }
+    return CompactionReport(_measure(before, "files"), _measure(after, "files"))
 
 
 def check_row_counts(expected: dict[str, int], found: dict[str, int]) -> None:
@@ -134,6 +135,20 @@ def _decide(deliveries: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def _merge_files(store: Store, markets: dict[str, Row], target_bytes: int) -> dict[str, Row]:
+    """Rewrite ``markets`` with one task per new file, and return their new layout."""
+    stored = store.read(TICKETS)
+    parts = (
+        stored.where(F.col("market") == market).coalesce(math.ceil(layout.bytes / target_bytes))
+        for market, layout in markets.items()
+    )
+    with configured(store.spark, _KEEP_TASKS_APART), store.change() as change:
+        change.replace_partitions(TICKETS, reduce(DataFrame.union, parts), rebalance=False)
+        merged = _layout(change.staged(TICKETS))
+        check_row_counts(_measure(markets, "rows"), _measure(merged, "rows"))
+    return merged
+
+
 def _layout(tickets: DataFrame) -> dict[str, Row]:
     """Files, bytes and rows per market. No column is read."""
     per_file = tickets.groupBy("market", file_path(), "_metadata.file_size").count()

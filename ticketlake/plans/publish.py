@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import history, quality, resolution
 from ticketlake.schema import CURATED, TEXT, columns
+from ticketlake.session import run_together
 from ticketlake.sources.curated import TicketTable
 from ticketlake.sources.store import Store, Table
 
@@ -12,13 +13,21 @@ PUBLISHED = TicketTable("published", CURATED, partition="market")
 QUARANTINED = Table("quarantined", columns(*CURATED, reasons=TEXT))
 
 
-def publish_validated(tickets: DataFrame, field_values: DataFrame, store: Store) -> None:
-    """Split tickets into a clean table and a quarantine, replacing both in one step."""
+def publish_validated(
+    tickets: DataFrame, field_values: DataFrame, store: Store, rebalance: bool = True
+) -> None:
+    """Split tickets into a clean table and a quarantine, replacing both in one step.
+
+    Tickets that are read from market folders need no ``rebalance``, and are then never shuffled.
+    """
     checked = quality.with_failed_checks(tickets, field_values)
     passed = F.col("reasons").isNull()
     with store.change() as change:
-        change.replace(PUBLISHED, checked.where(passed))
-        change.replace(QUARANTINED, checked.where(~passed))
+        run_together(
+            store.spark,
+            lambda: change.replace(PUBLISHED, checked.where(passed), rebalance),
+            lambda: change.replace(QUARANTINED, checked.where(~passed)),
+        )
 
 
 def validation_results(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.clock import as_utc, format_timestamp, from_epoch_micros, parse_timestamp
 from ticketlake.functions.numbers import quotient
 from ticketlake.schema import CURATED, CURATED_FIELDS, TICKET_FIELDS, TIMESTAMP_FIELDS
+from ticketlake.sources.files import Folder
 from ticketlake.sources.store import Store, Table
 
 
@@ -26,11 +27,22 @@ def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     return TICKETS.read_from(spark, path)
 
 
+def has_market_folders(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` is partitioned by market."""
+    first = next(Folder(spark, path).entries(), None)
+    return first is not None and first.name.startswith("market=")
+
+
 def read_market(store: Store, market: str) -> DataFrame:
     """One market's tickets. No data file of another market is opened."""
     return store.read(TICKETS).where(F.col("market") == market)
 
 
+def rows_per_market(tickets: DataFrame) -> dict[str, int]:
+    """The number of rows in each market. Of a partitioned table, no column is read for this."""
+    return dict(tickets.groupBy("market").count().collect())
+
+
 def from_raw(raw: DataFrame) -> DataFrame:
     """Raw tickets in the curated form. A timestamp that cannot be read becomes null."""
     typed = raw.withColumns({name: parse_timestamp(F.col(name)) for name in TIMESTAMP_FIELDS})

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -61,6 +62,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._swapping = Lock()
 
     def path(self, table: Table) -> str:
         """The table's folder."""
@@ -104,11 +106,12 @@ class Store:
 
     def finish_change(self) -> None:
         """Carry out the noted swap, if there is one, skipping the moves already made."""
-        folder = self.folder
-        if not folder.exists(_PENDING):
-            return
-        swap = folder.read_json(_PENDING)
-        work = swap["work"]
+        with self._swapping:
+            if self.folder.exists(_PENDING):
+                self._swap(self.folder.read_json(_PENDING))
+
+    def _swap(self, swap: dict) -> None:
+        folder, work = self.folder, swap["work"]
 
         def retire(name: str) -> None:
             if folder.exists(name):
@@ -145,9 +148,9 @@ class Change:
         self._publish: list[str] = []
         self._retire: list[str] = []
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the whole table."""
-        self._stage(table, table.writer(rows))
+        self._stage(table, table.writer(rows, rebalance))
         self._publish.append(table.name)
 
     def replace_partitions(

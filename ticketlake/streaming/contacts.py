@@ -1,15 +1,17 @@
 """Repeat contacts: tickets for a vehicle that already had one in the days before."""
 
+import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ticketlake.functions import lifecycle
-from ticketlake.functions.clock import hours_between, instant, micros_between, week_start
+from ticketlake.functions.clock import hour_start, hours_between, instant, week_start, whole_hours
 from ticketlake.functions.numbers import quotient
 from ticketlake.operators.skew import narrowed, salted_join
-from ticketlake.schema import DATE, DOUBLE, TEXT, TIMESTAMP, columns, ticket_columns
+from ticketlake.schema import DATE, DOUBLE, TEXT, TIMESTAMP, columns
 from ticketlake.sources.store import Change, Store, Table, in_partitions
 from ticketlake.streaming.runner import first_seen, follow, settled
 
@@ -24,8 +26,14 @@ PAIRS = Table(
         gap_hours=DOUBLE,
     ),
 )
-_CONTACT_FIELDS = ("vin_last6", "ticket_id", "created_at")
-CONTACTS = Table("contacts", ticket_columns(*_CONTACT_FIELDS, week=DATE), partition="week")
+
+# A ticket normally has one creation time. An id that a source reuses can have any number, which
+# are kept together by the hour so that they are not all compared with each other.
+CONTACTS = Table(
+    "contacts",
+    columns(vin_last6=TEXT, ticket_id=TEXT, hour=TIMESTAMP, times=ArrayType(TIMESTAMP), week=DATE),
+    partition="week",
+)
 
 
 def keep_repeat_contacts(
@@ -41,54 +49,56 @@ def keep_repeat_contacts(
     """
 
     def pair_up(batch: DataFrame, change: Change) -> None:
-        with settled(batch, store) as new:
-            pairs = close_pairs(new, new, within)
+        by_hour = batch.groupBy("vin_last6", "ticket_id", hour_start("created_at").alias("hour"))
+        with settled(by_hour.agg(F.collect_list("created_at").alias("times")), store) as new:
+            pairs = _close_pairs(new, new, within)
             if store.has(CONTACTS):
                 nearby = in_partitions(CONTACTS, _weeks_within_reach(new, within))
                 known = narrowed(store.read(CONTACTS).where(nearby), new, "vin_last6")
-                pairs = pairs.union(close_pairs(known, new, within, either_order=True))
+                pairs = pairs.union(_close_pairs(known, new, within))
+                pairs = pairs.union(_close_pairs(new, known, within))
             change.append(PAIRS, pairs)
-            change.append(CONTACTS, new.withColumn("week", week_start("created_at")))
+            change.append(CONTACTS, new.withColumn("week", week_start("hour")))
 
-    contacts = feed.where(lifecycle.all_set(*_CONTACT_FIELDS)).select(*_CONTACT_FIELDS)
-    follow(first_seen(contacts), store, "repeat_contacts", pair_up, every)
+    fields = ["vin_last6", "ticket_id", "created_at"]
+    contacts = first_seen(feed.where(lifecycle.all_set(*fields)).select(*fields))
+    follow(contacts, store, "repeat_contacts", pair_up, every)
 
 
-def close_pairs(
-    contacts: DataFrame, others: DataFrame, within: timedelta, either_order: bool = False
-) -> DataFrame:
-    """The pairs of one vehicle in which the one of ``others`` comes up to ``within`` later.
+def _close_pairs(earlier: DataFrame, later: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs of one vehicle in which a contact of ``later`` follows one of ``earlier`` closely.
 
-    With ``either_order`` it may also come earlier. Only neighbouring stretches of time are
-    compared, so the work follows the number of pairs found, and busy vehicles are salted.
+    Only neighbouring stretches of time are compared, and busy vehicles are salted.
     """
-    since_start = micros_between(instant(datetime.min), "created_at")
-    stretch = quotient(since_start, F.lit(within // timedelta(microseconds=1)))
-    contact = F.struct("created_at", "ticket_id")
-    reach = F.sequence(stretch - 1, stretch + 1 if either_order else stretch)
+    stretch_hours = math.ceil(within / timedelta(hours=1))
+    stretch = quotient(whole_hours(instant(datetime.min), "hour"), F.lit(stretch_hours))
+    with_previous = F.explode(F.array(stretch - 1, stretch))
+    contact = F.struct("ticket_id", "times")
     candidates = salted_join(
-        contacts.select("vin_last6", stretch.alias("stretch"), contact.alias("one")),
-        others.select("vin_last6", F.explode(reach).alias("stretch"), contact.alias("other")),
+        earlier.select("vin_last6", stretch.alias("stretch"), contact.alias("earlier")),
+        later.select("vin_last6", with_previous.alias("stretch"), contact.alias("later")),
         ["vin_last6", "stretch"],
-        spread_by="one",
+        spread_by="earlier.ticket_id",
     )
-    one, other = F.col("one"), F.col("other")
-    earlier, later = (F.least(one, other), F.greatest(one, other)) if either_order else (one, other)
-    gap = later.created_at - earlier.created_at
-    return candidates.where(
-        (one.ticket_id != other.ticket_id) & (gap > F.lit(timedelta(0))) & (gap <= F.lit(within))
-    ).select(
-        "vin_last6",
-        earlier.ticket_id.alias("earlier_ticket_id"),
-        earlier.created_at.alias("earlier_created_at"),
-        later.ticket_id.alias("later_ticket_id"),
-        later.created_at.alias("later_created_at"),
-        hours_between(earlier.created_at, later.created_at).alias("gap_hours"),
+    gap = F.col("later_created_at") - F.col("earlier_created_at")
+    return (
+        candidates.where(F.col("earlier.ticket_id") != F.col("later.ticket_id"))
+        .withColumn("earlier_created_at", F.explode("earlier.times"))
+        .withColumn("later_created_at", F.explode("later.times"))
+        .where((gap > F.lit(timedelta(0))) & (gap <= F.lit(within)))
+        .select(
+            "vin_last6",
+            F.col("earlier.ticket_id").alias("earlier_ticket_id"),
+            "earlier_created_at",
+            F.col("later.ticket_id").alias("later_ticket_id"),
+            "later_created_at",
+            hours_between("earlier_created_at", "later_created_at").alias("gap_hours"),
+        )
     )
 
 
 def _weeks_within_reach(contacts: DataFrame, within: timedelta) -> list[date]:
-    created, reach = F.col("created_at"), F.lit(within)
-    spans = contacts.select((created - reach).alias("since"), (created + reach).alias("until"))
+    since, until = F.array_min("times") - F.lit(within), F.array_max("times") + F.lit(within)
+    spans = contacts.select(since.alias("since"), until.alias("until"))
     weeks = F.sequence(week_start("since"), week_start("until"), F.expr("INTERVAL 7 DAYS"))
     return [week for (week,) in spans.select(F.explode(weeks)).distinct().collect()]

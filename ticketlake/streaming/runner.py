@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -85,7 +87,7 @@ def running(
         writer = writer.trigger(availableNow=True)
     # The session's own choices come first. A stream copies the settings as it starts.
     state = {name: store.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    with configured(store.spark, state):
+    with _STARTING, configured(store.spark, state):
         query = writer.start(checkpointLocation=store.folder.path(checkpoint_name(job)))
     try:
         yield query
