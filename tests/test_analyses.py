@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import delivery, frame, rows, ticket
 from ticketlake import schema
-from ticketlake.operators import history, labels, trends
+from ticketlake.operators import business_hours, history, labels, sla, trends
 from ticketlake.sources.literal import literal_table
 
 
@@ -56,3 +56,18 @@ def test_an_escalation_is_timed_from_the_first_rating_to_the_first_higher_one(sp
     ]
     found = history.escalations(frame(spark, [*feed, delivery(1, ticket_id="t2")], schema.DELIVERY))
     assert rows(found) == [("Brakes", "P3", 2, 1, 1, 0.5, 2.5)]
+
+
+@pytest.mark.parametrize(
+    "market, created_at, resolved_at, hours",
+    [
+        ("DE", "2026-03-27 16:00", "2026-03-30 07:30", 2.5),  # The weekend that summer time starts.
+        ("DE", "2026-03-21 10:00", "2026-03-22 15:00", 0),
+        ("JP", "2026-03-01 22:00", "2026-03-09 00:00", 51),  # Sunday in UTC is Monday in Tokyo.
+    ],
+)
+def test_business_hours_are_local(spark, market, created_at, resolved_at, hours):
+    tickets = frame(spark, [ticket(market=market, created_at=created_at, resolved_at=resolved_at)])
+    targets, zones = sla.standard_targets(spark), business_hours.standard_zones(spark)
+    found = business_hours.breaches(tickets, targets, zones)
+    assert rows(found, "avg_business_hours") == [(hours,)]

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import data_files, local, rows
+from tests.support import data_files, local, rows, write_lines
 from ticketlake import session
 from ticketlake.cli import main
 
@@ -76,6 +76,13 @@ def test_training_scoring_and_querying(spark, run, data, tmp_path):
     assert min(rows(spark.read.parquet(output), "ticket_date")) == (date(2026, 3, 30),)
 
 
+def test_a_refused_load_fails_the_command_with_its_reason(run, tmp_path, capsys):
+    write_lines(tmp_path / "raw/a.jsonl", ["deliberately broken for the test"])
+    with pytest.raises(SystemExit, match="1"):
+        run("curate", "--landing", tmp_path / "raw", "--store", tmp_path / "lake", "--strict")
+    assert "nothing was written" in capsys.readouterr().err
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (written,) = session.materialise(spark.range(0, 1, 1, 1)).inputFiles()
     assert spark.conf.get(session.CHECKPOINT_SETTING) in written

@@ -29,8 +29,8 @@ from ticketlake.functions.clock import utc
 from ticketlake.operators import kpi
 from ticketlake.plans import dashboard, export, flow, load
 from ticketlake.plans.maintenance import RowCountMismatch
-from ticketlake.queries.common import PARSED_LINES, TYPED_FROM_RAW
 from ticketlake.queries.loading import REJECTED_LINES_SQL, STRICT_LOAD_GATE_SQL
+from ticketlake.queries.sql_parts import PARSED_LINES, TYPED_FROM_RAW
 from ticketlake.sources import landing
 from ticketlake.sources.catalog import TicketCatalog
 from ticketlake.sources.curated import TICKETS, read_market

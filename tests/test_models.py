@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import NOW, assert_same_rows, frame, records, rows, run_sql, ticket
 from ticketlake import schema
-from ticketlake.models import adjustment, anomalies, predictors, segments
+from ticketlake.models import adjustment, anomalies, predictors, scorecard, segments
 from ticketlake.models.scorecard import Scorecard
 from ticketlake.operators import customers, trends
 from ticketlake.queries import modelling
-from ticketlake.queries.common import IS_OPEN
 from ticketlake.queries.data_quality import DEDUPLICATE_TICKETS_SQL
+from ticketlake.queries.sql_parts import IS_OPEN
 from ticketlake.sources.dataset import Dataset
 from ticketlake.sources.literal import literal_table
 
@@ -109,6 +109,18 @@ def test_a_stored_model_scores_unseen_values_and_ignores_later_rows(spark, store
         Scorecard.load(store, "never trained")
 
 
+@pytest.mark.parametrize("logistic", [True, False])
+def test_the_solver_for_many_terms_finds_the_same_weights(spark, monkeypatch, logistic):
+    def weights():
+        attributes = {name: F.col(name) for name in ("dealer_id", "channel")}
+        tickets = frame(spark, planted_tickets())
+        return scorecard.fit(tickets, attributes, F.col("sla_breached"), logistic).weights
+
+    by_newton = weights()
+    monkeypatch.setattr(scorecard, "_TERMS_FOR_NEWTON", 0)
+    assert weights() == pytest.approx(by_newton, abs=1e-3)
+
+
 @pytest.mark.parametrize("count", [0, 3, 60])
 def test_little_or_one_sided_history_still_gives_usable_scores(spark, count):
     took_five_hours = ticket(created_at="2026-02-01 00:00:00", resolved_at="2026-02-01 05:00:00")

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
@@ -22,7 +23,7 @@ from ticketlake.session import build_session, tidy_run
 from ticketlake.sources import landing
 from ticketlake.sources.catalog import TicketCatalog
 from ticketlake.sources.curated import TICKETS, has_market_folders, read_tickets
-from ticketlake.sources.store import Store
+from ticketlake.sources.store import Store, UnfinishedChange
 from ticketlake.streaming import activity, alerts, contacts, current
 from ticketlake.streaming.ingest import ingest_landing
 from ticketlake.streaming.runner import read_feed
@@ -103,9 +104,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ticketlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with tidy_run(spark):
-        report = args.run(spark, args)
+    try:
+        with tidy_run(spark):
+            report = args.run(spark, args)
+    except (load.UnreadableInput, maintenance.RowCountMismatch, UnfinishedChange) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
     if report is not None:
         print(json.dumps(asdict(report), ensure_ascii=False))
 

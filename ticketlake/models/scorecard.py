@@ -8,17 +8,25 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.operators.grouping import one_row_each
 from ticketlake.schema import DOUBLE, TEXT, columns
 from ticketlake.sources.literal import literal_table
 from ticketlake.sources.store import Store, Table
 
-MAX_TERMS = 2_000
+# A value gets a weight if it has this many rows, and this part of all rows. An attribute thus has
+# at most ONE_ROW_IN weights, however large the table is and whatever free text it holds.
 MIN_ROWS_PER_TERM = 20
+ONE_ROW_IN = 50_000
+
+# Newton's method needs few passes, but each task holds a matrix of all terms by all terms.
+_TERMS_FOR_NEWTON = 2_000
 
 # Each weight is pulled toward zero as if this many rows had shown no effect.
 _PRIOR_ROWS = 40
@@ -46,7 +54,7 @@ class Scorecard:
 
     @classmethod
     def load(cls, store: Store, name: str) -> "Scorecard":
-        """Read a stored model, which has at most ``MAX_TERMS`` weights."""
+        """Read a stored model."""
         weights = dict(store.read(Table(name, _WEIGHTS)).collect())
         if _INTERCEPT not in weights:
             raise FileNotFoundError(f"no model {name!r} in {store.folder.location}")
@@ -55,7 +63,7 @@ class Scorecard:
     def apply(self, rows: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
         """Add ``score`` and ``parts``, the list of each attribute's value and weight.
 
-        The weights are broadcast, as there are never more than ``MAX_TERMS``.
+        The weights are broadcast, as ``ONE_ROW_IN`` bounds their number.
         """
         weights = literal_table(rows.sparkSession, self.weights.items(), _WEIGHTS)
         scored, parts = rows, []
@@ -80,10 +88,10 @@ def term(name: str, value: Column) -> Column:
 def fit(
     rows: DataFrame, attributes: Mapping[str, Column], label: Column, logistic: bool
 ) -> Scorecard:
-    """Fit a ridge regression of ``label``: on the log odds if ``logistic``, else on its value.
+    """Fit a regression of ``label``: on the log odds if ``logistic``, else on its value.
 
-    Rows with equal attributes are folded into one weighted cell first, so the few Newton passes
-    that follow read an amount of data that stops growing with the table.
+    Rows with equal attributes are folded into one weighted cell first, so the passes that follow
+    read an amount of data that stops growing with the table.
     """
     values = [value.alias(name) for name, value in attributes.items()]
     terms = F.array(*(term(name, F.col(name)) for name in attributes))
@@ -96,35 +104,51 @@ def fit(
         .persist()
     )
     try:
-        total, label_sum = cells.agg(F.sum("rows"), F.sum(F.col("rows") * F.col("label"))).first()
-        total, label_sum = total or 0, label_sum or 0.0
-        frequencies = _frequent_terms(cells)
-        if logistic and (not frequencies or label_sum in (0, total)):
-            return Scorecard(math.log((label_sum + 0.5) / (total - label_sum + 0.5)), {})
-        if not frequencies:
-            return Scorecard(label_sum / max(total, 1), {})
-        encoder = CountVectorizerModel.from_vocabulary(list(frequencies), "terms", "features")
-        model = _regression(logistic, _PRIOR_ROWS / total).fit(encoder.transform(cells))
+        return _fit_cells(cells, logistic)
     finally:
         cells.unpersist()
+
+
+def _fit_cells(cells: DataFrame, logistic: bool) -> Scorecard:
+    total, label_sum = cells.agg(F.sum("rows"), F.sum(F.col("rows") * F.col("label"))).first()
+    total, label_sum = total or 0, label_sum or 0.0
+    frequencies = _frequent_terms(cells, max(MIN_ROWS_PER_TERM, total / ONE_ROW_IN))
+    if logistic and (not frequencies or label_sum in (0, total)):
+        return Scorecard(math.log((label_sum + 0.5) / (total - label_sum + 0.5)), {})
+    if not frequencies:
+        return Scorecard(label_sum / max(total, 1), {})
+
+    # The prior is given as rows, because each of Spark's solvers scales a penalty its own way.
+    prior = [([name], _PRIOR_ROWS, label_sum / total) for name in frequencies]
+    observed = cells.union(literal_table(cells.sparkSession, prior, cells.schema))
+    encoder = CountVectorizerModel.from_vocabulary(list(frequencies), "terms", "features")
+    regress = _logistic_regression if logistic else _linear_regression
+    model = regress(encoder.transform(observed), newton=len(frequencies) <= _TERMS_FOR_NEWTON)
     weights = dict(zip(frequencies, model.coefficients.toArray().tolist()))
     return _centred(model.intercept, weights, frequencies, total)
 
 
-def _frequent_terms(cells: DataFrame) -> dict[str, int]:
-    counts = cells.select(F.explode("terms").alias("term"), "rows").groupBy("term").sum("rows")
-    frequent = counts.toDF("term", "rows").where(F.col("rows") >= MIN_ROWS_PER_TERM)
-    return dict(frequent.orderBy(F.desc("rows"), "term").limit(MAX_TERMS).collect())
+def _frequent_terms(cells: DataFrame, min_rows: float) -> dict[str, int]:
+    terms = cells.select(F.explode("terms").alias("term"), "rows")
+    counts = terms.groupBy("term").agg(F.sum("rows").alias("rows"))
+    return dict(sorted(counts.where(F.col("rows") >= min_rows).collect()))
 
 
-def _regression(logistic: bool, penalty: float) -> GeneralizedLinearRegression | LinearRegression:
-    if logistic:
-        return GeneralizedLinearRegression(
-            family="binomial", weightCol="rows", regParam=penalty, tol=1e-2, maxIter=10
-        )
-    return LinearRegression(
-        weightCol="rows", regParam=penalty, solver="normal", standardization=False
-    )
+def _linear_regression(cells: DataFrame, newton: bool) -> Model:
+    return LinearRegression(weightCol="rows", solver="normal" if newton else "l-bfgs").fit(cells)
+
+
+def _logistic_regression(cells: DataFrame, newton: bool) -> Model:
+    if newton:
+        return GeneralizedLinearRegression(family="binomial", weightCol="rows", tol=1e-2).fit(cells)
+    # This solver takes outcomes rather than rates, so each cell is split in two.
+    rows, rate = F.col("rows"), F.col("label")
+    outcomes = [
+        {"label": F.lit(1.0), "rows": rows * rate},
+        {"label": F.lit(0.0), "rows": rows * (1 - rate)},
+    ]
+    split = cells.select("features", one_row_each(outcomes)).where(rows > 0)
+    return LogisticRegression(weightCol="rows").fit(split)
 
 
 def _centred(

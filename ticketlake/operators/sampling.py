@@ -1,4 +1,4 @@
-"""Review samples that can be reproduced from the ticket ids alone."""
+"""Audit samples that can be reproduced from the ticket ids alone."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

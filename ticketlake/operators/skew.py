@@ -4,11 +4,14 @@ Keys are counted by hash slot rather than one by one. Each task then sends at mo
 slot, whatever the number of keys, and a slot's count is an upper bound for every key in it.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 HOT_KEY_SETTING = "spark.ticketlake.hotKeyRows"
 BROADCAST_KEYS_SETTING = "spark.ticketlake.broadcastKeys"
 
@@ -47,7 +50,10 @@ def hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     floor = _setting(rows, HOT_KEY_SETTING, _HOT_KEY_ROWS)
     slots, _ = heavy_slots(rows, keys, _SLOTS // _TIMES_AVERAGE, floor)
-    return slot(keys).isin(slots) if slots else None
+    if not slots:
+        return None
+    log.info("splitting the hot values of %s, found in %d hash slots", ", ".join(keys), len(slots))
+    return slot(keys).isin(slots)
 
 
 def salted_join(

@@ -1,5 +1,6 @@
 """The whole flow: landed files, curated table, catalog, check, KPI datasets."""
 
+import logging
 from dataclasses import asdict
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from ticketlake.sources.catalog import TicketCatalog
 from ticketlake.sources.curated import TICKETS, rows_per_market
 from ticketlake.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def landing_to_dashboard(
     landing_folder: str, store: Store, catalog: TicketCatalog, now: datetime | None = None
@@ -50,6 +53,7 @@ def _load_unless_done(landing_folder: str, store: Store) -> load.LoadReport:
     if last and last["files"] == files:
         report = load.LoadReport(**last["report"])
         if report.rows_per_market.items() <= rows_per_market(store.read(TICKETS)).items():
+            log.info("the files in %s are already loaded", landing_folder)
             return report
     report = load.curate(landing.read_lines(store.spark, landing_folder), store)
     with store.change() as change:

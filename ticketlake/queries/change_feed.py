@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import history, snapshots
 from ticketlake.plans import daily_mart, publish
-from ticketlake.queries.common import (
+from ticketlake.queries.common import REPORTING_TIME, new_store
+from ticketlake.queries.sql_parts import (
     BREACHED,
     CURRENT_VERSIONS,
     IS_FINISHED,
     IS_OPEN,
     IS_WORKING,
     NOW,
-    REPORTING_TIME,
-    new_store,
     sql_hours,
     sql_micros,
     sql_rounded,

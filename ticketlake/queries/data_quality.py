@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import labels, quality, sampling
 from ticketlake.plans import maintenance, publish
-from ticketlake.queries.common import (
+from ticketlake.queries.common import REPORTING_TIME, new_store
+from ticketlake.queries.sql_parts import (
     CURATED_COLUMNS,
     CURRENT_VERSIONS,
     IS_FINISHED,
     IS_WORKING,
     NEWEST_FIRST,
     NOW,
-    REPORTING_TIME,
     TYPED_FROM_RAW,
-    new_store,
     sql_hours,
     sql_timestamp,
 )

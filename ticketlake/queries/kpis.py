@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import kpi, slices
 from ticketlake.plans import dashboard
-from ticketlake.queries.common import (
+from ticketlake.queries.common import REPORTING_TIME, new_store
+from ticketlake.queries.sql_parts import (
     BREACHED,
     DAYS_OPEN,
     IS_OPEN,
     NOW,
-    REPORTING_TIME,
     RESOLUTION_HOURS,
-    new_store,
     sql_percentage,
     sql_rounded,
     sql_whole_hours,

@@ -5,16 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators.kpi import ACTION_LIST_FIELDS
-from ticketlake.queries.common import (
+from ticketlake.queries.common import REPORTING_TIME, new_store
+from ticketlake.queries.sql_parts import (
     CURRENT_VERSIONS,
     DAYS_OPEN,
     IS_FINISHED,
     IS_OPEN,
     NOW,
-    REPORTING_TIME,
     RESOLUTION_CENTIHOURS,
     TICKET_COLUMNS,
-    new_store,
     sql_hours,
 )
 from ticketlake.sources.dataset import Dataset

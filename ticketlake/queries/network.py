@@ -5,16 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import customers, dealers, trends, vehicles
-from ticketlake.queries.common import (
-    BREACHED,
-    IS_OPEN,
-    NOW,
-    PERIOD_DAYS,
-    REPORTING_TIME,
-    RESOLUTION_HOURS,
-    last_days,
-    sql_micros,
-)
+from ticketlake.queries.common import PERIOD_DAYS, REPORTING_TIME, last_days
+from ticketlake.queries.sql_parts import BREACHED, IS_OPEN, NOW, RESOLUTION_HOURS, sql_micros
 from ticketlake.sources.dataset import Dataset
 
 _SPIKE_BASELINE_WEEKS = 4

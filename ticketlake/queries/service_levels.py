@@ -4,19 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import resolution, sla, slices, trends
+from ticketlake.operators import business_hours, resolution, sla, slices, trends
 from ticketlake.plans import publish
-from ticketlake.queries.common import (
+from ticketlake.queries.common import PERIOD_DAYS, REPORTING_TIME, last_days, new_store
+from ticketlake.queries.sql_parts import (
     BREACHED,
     IS_WORKING,
     NOW,
-    PERIOD_DAYS,
-    REPORTING_TIME,
     RESOLUTION_CENTIHOURS,
     RESOLUTION_HOURS,
-    last_days,
-    new_store,
     sql_hours,
+    sql_micros,
+    sql_rounded,
     sql_whole_hours,
 )
 from ticketlake.sources.dataset import Dataset
@@ -101,6 +100,39 @@ FROM (
 """
 
 
+def business_hours_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many breaches remain if the clock stops at night and at weekends, in local time."""
+    data = Dataset(spark, data_dir)
+    zones = business_hours.standard_zones(spark)
+    return business_hours.breaches(data.tickets, data.sla_targets, zones)
+
+
+_OPEN_ON_DAY = sql_micros("greatest(since, day + to_hours(8))", "least(until, day + to_hours(18))")
+BUSINESS_HOURS_SLA_SQL = f"""
+WITH zones(market, zone) AS (VALUES {", ".join(map(str, business_hours.STANDARD_ZONES.items()))}),
+spans AS (
+    SELECT *, timezone(zone, timezone('UTC', created_at)) AS since,
+           timezone(zone, timezone('UTC', resolved_at)) AS until
+    FROM tickets JOIN sla_targets USING (severity) JOIN zones USING (market)
+    WHERE resolved_at >= created_at
+), summed AS (
+    SELECT *, (
+        SELECT coalesce(sum(greatest({_OPEN_ON_DAY}, 0)), 0)
+        FROM generate_series(since::DATE, until::DATE, INTERVAL 1 DAY) AS days(day)
+        WHERE isodow(day) <= 5
+    ) AS worked
+    FROM spans
+)
+SELECT market, severity, count(*) AS resolved,
+       avg({sql_hours("created_at", "resolved_at")}) AS avg_hours,
+       avg(worked / 3.6e9) AS avg_business_hours,
+       count(*) FILTER ({RESOLUTION_CENTIHOURS} > target_hours * 100) AS breached,
+       count(*) FILTER ({sql_rounded("worked", "36000000")} > target_hours * 100)
+           AS breached_business
+FROM summed GROUP BY market, severity
+"""
+
+
 def daily_backlog(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
     """The unresolved and the overdue tickets at the end of each day of the quarter."""
     data = Dataset(spark, data_dir)

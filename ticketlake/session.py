@@ -22,7 +22,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site costs several round trips to the JVM per column expression.
+    # Recording the Python call site costs several calls to the JVM per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more than the default hundred generated classes, and a stream needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,6 +8,7 @@ The next job finishes a swap that was cut short. A store takes one writer at a t
 Nothing that a change replaces is deleted: the former files stay under ``_changes``.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from ticketlake.sources.files import Folder, for_each_file
 from ticketlake.sources.literal import literal_table
 
+log = logging.getLogger(__name__)
+
 _PENDING = "_pending.json"
 _PROGRESS = "_progress.json"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -125,6 +128,7 @@ class Store:
         for_each_file(retire, swap["retire"])
         for_each_file(publish, swap["publish"])
         folder.move(_PENDING, f"{work}/done.json")
+        log.info("changed %s; what was replaced is in %s", folder.location, work)
 
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
         self.finish_change()

@@ -1,5 +1,6 @@
 """Running a stream so that each micro-batch changes a store exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -14,6 +15,8 @@ from ticketlake.session import configured
 from ticketlake.sources.files import Folder
 from ticketlake.sources.store import Change, Store
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 10_000
 
 # State is never evicted here, so it belongs on disk rather than on the executors' heaps.
@@ -64,12 +67,14 @@ def follow(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         position = f"stream-{store.folder.read_json(f'{checkpoint}/metadata')['id']}"
         if batch_id <= store.progress().get(position, -1):
+            log.info("%s: batch %d was applied before the last stop", job, batch_id)
             # The batch must still run, for Spark to commit its state.
             batch.write.format("noop").mode("overwrite").save()
             return
         with store.change() as change:
             apply(batch, change)
             change.progress[position] = batch_id
+        log.info("%s: applied batch %d", job, batch_id)
 
     store.finish_change()
     with running(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, job, every):
