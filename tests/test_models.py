@@ -109,6 +109,14 @@ def test_a_stored_model_scores_unseen_values_and_ignores_later_rows(spark, store
         Scorecard.load(store, "never trained")
 
 
+def test_a_flood_of_copies_does_not_overturn_the_model(spark):
+    flood = [ticket(dealer_id="a", created_at="2026-02-20 10:00:00", sla_breached=True)] * 20_000
+    model = predictors.train_breach_risk(frame(spark, planted_tickets() + flood), CUTOFF)
+    new = frame(spark, [ticket(ticket_id=name, dealer_id=name) for name in ("slow", "a")])
+    risk = dict(rows(predictors.breach_risk(model, new), "ticket_id", "breach_probability"))
+    assert risk["a"] < 0.25 and risk["slow"] > 0.75
+
+
 @pytest.mark.parametrize("logistic", [True, False])
 def test_the_solver_for_many_terms_finds_the_same_weights(spark, monkeypatch, logistic):
     def weights():

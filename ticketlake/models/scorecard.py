@@ -27,9 +27,13 @@ ONE_ROW_IN = 50_000
 
 # Newton's method needs few passes, but each task holds a matrix of all terms by all terms.
 _TERMS_FOR_NEWTON = 2_000
+_NEWTON_PASSES = 10
+
+# Rows with equal attributes may be mere copies, so together they never count for more than this.
+_MAX_ROWS_PER_CELL = 50
 
 # Each weight is pulled toward zero as if this many rows had shown no effect.
-_PRIOR_ROWS = 40
+_PRIOR_ROWS = 40.0
 _INTERCEPT = "intercept"
 _WEIGHTS = columns(term=TEXT, weight=DOUBLE)
 
@@ -95,11 +99,12 @@ def fit(
     """
     values = [value.alias(name) for name, value in attributes.items()]
     terms = F.array(*(term(name, F.col(name)) for name in attributes))
+    counts_as = F.count("*") / (1 + (F.count("*") - 1) / _MAX_ROWS_PER_CELL)
     cells = (
         rows.select(*values, label.cast("double").alias("label"))
         .where(F.col("label").isNotNull())
         .groupBy(*attributes)
-        .agg(F.count("*").alias("rows"), F.avg("label").alias("label"))
+        .agg(counts_as.alias("rows"), F.avg("label").alias("label"))
         .select(terms.alias("terms"), "rows", "label")
         .persist()
     )
@@ -128,7 +133,7 @@ def _fit_cells(cells: DataFrame, logistic: bool) -> Scorecard:
     return _centred(model.intercept, weights, frequencies, total)
 
 
-def _frequent_terms(cells: DataFrame, min_rows: float) -> dict[str, int]:
+def _frequent_terms(cells: DataFrame, min_rows: float) -> dict[str, float]:
     terms = cells.select(F.explode("terms").alias("term"), "rows")
     counts = terms.groupBy("term").agg(F.sum("rows").alias("rows"))
     return dict(sorted(counts.where(F.col("rows") >= min_rows).collect()))
@@ -140,8 +145,12 @@ def _linear_regression(cells: DataFrame, newton: bool) -> Model:
 
 def _logistic_regression(cells: DataFrame, newton: bool) -> Model:
     if newton:
-        return GeneralizedLinearRegression(family="binomial", weightCol="rows", tol=1e-2).fit(cells)
-    # This solver takes outcomes rather than rates, so each cell is split in two.
+        model = GeneralizedLinearRegression(
+            family="binomial", weightCol="rows", tol=1e-2, maxIter=_NEWTON_PASSES
+        ).fit(cells)
+        if model.summary.numIterations < _NEWTON_PASSES:
+            return model
+    # This solver is slower but cannot overshoot. It takes outcomes, so each cell is split in two.
     rows, rate = F.col("rows"), F.col("label")
     outcomes = [
         {"label": F.lit(1.0), "rows": rows * rate},
@@ -152,7 +161,7 @@ def _logistic_regression(cells: DataFrame, newton: bool) -> Model:
 
 
 def _centred(
-    intercept: float, weights: Mapping[str, float], frequencies: Mapping[str, int], total: int
+    intercept: float, weights: Mapping[str, float], frequencies: Mapping[str, float], total: float
 ) -> Scorecard:
     """Move each attribute's mean weight into the intercept."""
     attribute_of = {name: name.partition("=")[0] for name in weights}

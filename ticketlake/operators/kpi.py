@@ -161,11 +161,11 @@ def weekly_status(tickets: DataFrame) -> DataFrame:
 
 def open_critical_list(tickets: DataFrame, now: datetime | None = None) -> DataFrame:
     """The action list of critical tickets that are still open, the oldest first."""
-    # The id as a second sort key lets tickets of one instant spread over several tasks.
+    # The further sort keys let tickets of one instant, and even copies, spread over several tasks.
     return (
         tickets.where(lifecycle.is_open_critical())
         .select(*ACTION_LIST_FIELDS, lifecycle.days_open(now).alias("days_open"))
-        .orderBy(F.asc_nulls_last("created_at"), "ticket_id")
+        .orderBy(F.asc_nulls_last("created_at"), "ticket_id", F.spark_partition_id())
     )
 
 

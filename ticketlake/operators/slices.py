@@ -14,17 +14,17 @@ DASHBOARD_FILTERS = ("market", "severity", "category", "channel")
 HOTSPOT_ATTRIBUTES = ("dealer_id", "category", "channel", "model_series")
 
 
-def dashboard_cube(tickets: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
-    """The dashboard's measures for every combination of values of every subset of ``filters``.
+def dashboard_cube(tickets: DataFrame) -> DataFrame:
+    """The dashboard's measures for every combination of values of every subset of its filters.
 
     A cube with an exact distinct count copies each row once per subset. Here a customer is
     instead credited to just one of their cells in each group. That makes the customer counts add
     up like the other measures, so the cube is taken over the few cells rather than the tickets.
     """
-    sums = ["tickets", "breached", "hours", "timed"]
+    subset_ids = range(2 ** len(DASHBOARD_FILTERS))
     customer_cells = (
         tickets.withColumn("hours", lifecycle.resolution_hours())
-        .groupBy("customer_id", *filters)
+        .groupBy("customer_id", *DASHBOARD_FILTERS)
         .agg(
             F.count("*").alias("tickets"),
             count_where("sla_breached").alias("breached"),
@@ -32,30 +32,26 @@ def dashboard_cube(tickets: DataFrame, filters: Sequence[str] = DASHBOARD_FILTER
             F.count("hours").alias("timed"),
         )
     )
-    firsts = _first_cell_in_group(filters)
     cells = (
-        customer_cells.withColumns({f"first by {name}": flag for name, flag in firsts.items()})
-        .groupBy(*filters)
+        _with_credits(customer_cells)
+        .groupBy(*DASHBOARD_FILTERS)
         .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            *(count_where(f"first by {name}").alias(f"customers by {name}") for name in firsts),
+            *(F.sum(name).alias(name) for name in ("tickets", "breached", "hours", "timed")),
+            *(F.sum(F.getbit("credits", F.lit(n))).alias(f"customers_{n}") for n in subset_ids),
         )
     )
-    groups = [
-        {
-            "grouped_by": F.lit(_subset_name(subset)),
-            **_only(subset, filters),
-            "customers": F.col(f"customers by {_subset_name(subset)}"),
-        }
-        for subset in _subsets(filters, range(len(filters) + 1))
-    ]
+    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DASHBOARD_FILTERS))
+    customers = F.array(*(F.sum(f"customers_{n}") for n in subset_ids))
     return (
-        cells.select(*sums, one_row_each(groups))
-        .groupBy("grouped_by", *filters)
+        cells.cube(*DASHBOARD_FILTERS)
         .agg(
-            *(F.sum(name).alias(name) for name in ("tickets", "breached", "customers")),
+            F.when(names == "", "all").otherwise(names).alias("grouped_by"),
+            F.sum("tickets").alias("tickets"),
+            F.sum("breached").alias("breached"),
+            customers[F.grouping_id().cast("int")].alias("customers"),
             F.try_divide(F.sum("hours"), F.sum("timed")).alias("avg_res_hrs"),
         )
+        .select("grouped_by", *DASHBOARD_FILTERS, "tickets", "breached", "customers", "avg_res_hrs")
     )
 
 
@@ -78,7 +74,8 @@ def breach_hotspots(
     usual = cells.groupBy("severity").agg((F.sum("breached") / F.sum("tickets")).alias("rate"))
     slices = [
         {"is_complete": lifecycle.all_set(*subset), **_only(subset, attributes)}
-        for subset in _subsets(attributes, range(1, depth + 1))
+        for size in range(1, depth + 1)
+        for subset in combinations(attributes, size)
     ]
     return (
         lookup(cells, usual, ["severity"])
@@ -96,35 +93,36 @@ def breach_hotspots(
     )
 
 
-def _first_cell_in_group(filters: Sequence[str]) -> dict[str, Column]:
-    """Per subset of ``filters``, whether a cell is its customer's first with those values.
+def _with_credits(customer_cells: DataFrame) -> DataFrame:
+    """Add ``credits``: a bit per subset of filters, set in a customer's first cell of each group.
 
-    Sorting a customer's cells answers this for every leading part of the sort order at once, by
+    Sorting a customer's cells settles this for every leading part of the sort order at once, by
     a look at the cell before. Six orders cover the sixteen subsets of four filters.
     """
+    unsettled = set(range(2 ** len(DASHBOARD_FILTERS)))
 
-    def leading(order: Sequence[str]) -> list[tuple[str, ...]]:
-        sizes = range(len(order) + 1)
-        return [tuple(name for name in filters if name in order[:size]) for size in sizes]
+    def settled_by(order: Sequence[str]) -> dict[int, Sequence[str]]:
+        leading = {_grouping_id(order[:size]): order[:size] for size in range(len(order) + 1)}
+        return {number: subset for number, subset in leading.items() if number in unsettled}
 
-    firsts = {}
-    while len(firsts) < 2 ** len(filters):
-        order = max(permutations(filters), key=lambda order: len(leading(order) - firsts.keys()))
+    cells = customer_cells.withColumn("credits", F.lit(0))
+    while unsettled:
+        order = max(permutations(DASHBOARD_FILTERS), key=lambda order: len(settled_by(order)))
         window = Window.partitionBy("customer_id").orderBy(*order)
-        for subset in leading(order):
-            differs = F.row_number().over(window) == 1
+        credits = F.col("credits")
+        for number, subset in settled_by(order).items():
+            is_first = F.row_number().over(window) == 1
             for name in subset:
-                differs |= ~F.col(name).eqNullSafe(F.lag(name).over(window))
-            firsts.setdefault(subset, differs & F.col("customer_id").isNotNull())
-    return {_subset_name(subset): flag for subset, flag in firsts.items()}
-
-
-def _subset_name(subset: Sequence[str]) -> str:
-    return ",".join(subset) or "all"
+                is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(window))
+            credits += F.when(is_first & F.col("customer_id").isNotNull(), 1 << number).otherwise(0)
+            unsettled.remove(number)
+        cells = cells.withColumn("credits", credits)
+    return cells
 
 
-def _subsets(names: Sequence[str], sizes: range) -> list[tuple[str, ...]]:
-    return [subset for size in sizes for subset in combinations(names, size)]
+def _grouping_id(subset: Sequence[str]) -> int:
+    """Spark's number for a subset of the filters, which has a one for each that is left out."""
+    return int("".join("0" if name in subset else "1" for name in DASHBOARD_FILTERS), 2)
 
 
 def _only(subset: Sequence[str], names: Sequence[str]) -> dict[str, Column]:
