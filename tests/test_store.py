@@ -1,13 +1,16 @@
 """Staged changes take effect together, or not at all, wherever they are stopped."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, data_files, rows, stopping_at_move
+from tests.support import Stopped, data_files, local, rows, stopping_at_move
 from ticketlake.operators.incremental import PerTicketTable, add_counts
 from ticketlake.schema import LONG, TEXT, columns
+from ticketlake.sources.files import Folder
 from ticketlake.sources.literal import literal_table
-from ticketlake.sources.store import Store, Table, UnfinishedChange
+from ticketlake.sources.store import ConcurrentChange, Store, Table, UnfinishedChange
 
 COUNTS = Table("counts", columns(n=LONG, part=TEXT), partition="part")
 NOTES = Table("notes", columns(note=TEXT))
@@ -47,6 +50,34 @@ def test_a_stop_at_any_move_leaves_the_old_or_the_new_state(spark, tmp_path, mon
     assert 5 < move < 19
 
 
+@pytest.mark.parametrize("direction", ["out", "in"])
+def test_a_swap_recovers_from_a_half_copied_folder(spark, store, monkeypatch, direction):
+    move = Folder.move
+
+    def move_like_an_object_store(folder, source, target):
+        if COUNTS.name != (source if direction == "out" else target):
+            return move(folder, source, target)
+        source, target = local(folder.path(source)), local(folder.path(target))
+        shutil.copytree(source / "part=a", target / "part=a")
+        (source / "part=kept").rename(target / "part=kept")
+        raise Stopped
+
+    fill(store)
+    with monkeypatch.context() as patch, pytest.raises(Stopped), store.change() as change:
+        patch.setattr(Folder, "move", move_like_an_object_store)
+        change.replace(COUNTS, literal_table(spark, AFTER, COUNTS.schema))
+    store.finish_change()
+    assert sorted(rows(store.read(COUNTS))) == sorted(AFTER)
+
+
+def test_a_change_that_another_has_overtaken_is_refused(store):
+    fill(store)
+    with pytest.raises(ConcurrentChange), store.change() as change:
+        change.replace(COUNTS, store.read(COUNTS).limit(1))
+        rewrite(store)
+    assert set(rows(store.read(COUNTS))) == AFTER
+
+
 def test_an_error_in_the_block_changes_nothing(store):
     fill(store)
     with pytest.raises(Stopped), store.change() as change:

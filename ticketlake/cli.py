@@ -23,13 +23,15 @@ from ticketlake.session import build_session, tidy_run
 from ticketlake.sources import landing
 from ticketlake.sources.catalog import TicketCatalog
 from ticketlake.sources.curated import TICKETS, has_market_folders, read_tickets
-from ticketlake.sources.store import Store, UnfinishedChange
+from ticketlake.sources.store import ConcurrentChange, Store, UnfinishedChange
 from ticketlake.streaming import activity, alerts, contacts, current
 from ticketlake.streaming.ingest import ingest_landing
 from ticketlake.streaming.runner import read_feed
 
 Args = argparse.Namespace
 
+_REFUSALS = (load.UnreadableInput, maintenance.RowCountMismatch, UnfinishedChange, ConcurrentChange)
+
 _MODELS = {
     "breach_risk": (predictors.train_breach_risk, predictors.breach_risk),
     "resolution_time": (predictors.train_resolution_time, predictors.resolution_time),
@@ -110,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with tidy_run(spark):
             report = args.run(spark, args)
-    except (load.UnreadableInput, maintenance.RowCountMismatch, UnfinishedChange) as refusal:
+    except _REFUSALS as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
     if report is not None:
         print(json.dumps(asdict(report), ensure_ascii=False))

@@ -14,6 +14,7 @@ from ticketlake.sources.landing import FILE_ENDING
 
 BATCH_SIZE = 1000
 _FILES_WORTH_A_TASK = 10
+_ROWS_IN_ONE_SPLIT = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ def export_tickets(tickets: DataFrame, location: str, batch_size: int = BATCH_SI
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     *severities, everything = kpi.breach_by_severity(tickets).collect()
-    spread = _for_idle_cores(tickets, everything.total // batch_size)
+    spread = _for_idle_cores(tickets, everything.total, batch_size)
     files, pattern = write_raw(to_raw(spread), location, batch_size)
     return ExportReport(
         tickets=everything.total,
@@ -67,7 +68,8 @@ def read_export(spark: SparkSession, location: str, file_pattern: str) -> DataFr
     return spark.read.schema(RAW).json(location, pathGlobFilter=file_pattern, mode="FAILFAST")
 
 
-def _for_idle_cores(tickets: DataFrame, files: int) -> DataFrame:
-    """Deal out a table that has too few splits for the cores at hand; leave a large one alone."""
-    tasks = min(tickets.sparkSession.sparkContext.defaultParallelism, files // _FILES_WORTH_A_TASK)
-    return tickets.repartition(tasks) if tasks > 2 * tickets.rdd.getNumPartitions() else tickets
+def _for_idle_cores(tickets: DataFrame, total: int, batch_size: int) -> DataFrame:
+    """Deal out a table that is so small that one task would write all of its files."""
+    cores = tickets.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, total // (batch_size * _FILES_WORTH_A_TASK))
+    return tickets.repartition(tasks) if tasks > 1 and total < _ROWS_IN_ONE_SPLIT else tickets

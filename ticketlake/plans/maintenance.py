@@ -115,6 +115,7 @@ def _places(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         narrowed(rows, deliveries, "ticket_id")
         .groupBy("ticket_id", "file")
         .agg(F.max("updated_at").alias("stored_at"))
+        .join(deliveries.select("ticket_id").distinct(), "ticket_id", "left_semi")
     )
 
 

@@ -34,6 +34,10 @@ class UnfinishedChange(RuntimeError):
     """The tables are half swapped, so reading them could lose or double rows."""
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed the store meanwhile, so this job's change was not made."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table in a store: its folder name, its columns and its partition column."""
@@ -114,20 +118,31 @@ class Store:
                 self._swap(self.folder.read_json(_PENDING))
 
     def _swap(self, swap: dict) -> None:
+        """Move all that is old out of the way, and then all that is new into place.
+
+        An object store renames by copying file after file, so a stop can leave half a folder on
+        either side. Both phases therefore pick up from whatever they find.
+        """
         folder, work = self.folder, swap["work"]
+        attempt, cleared = f"{work}/attempt-{uuid.uuid4().hex}", f"{work}/cleared"
 
         def retire(name: str) -> None:
             if folder.exists(name):
-                folder.move(name, f"{work}/retired/{name}")
+                folder.move(name, f"{attempt}/{name}")
 
         def publish(name: str) -> None:
-            if folder.exists(f"{work}/staged/{name}"):
-                retire(name)
-                folder.move(f"{work}/staged/{name}", name)
-
-        for_each_file(retire, swap["retire"])
+            staged = f"{work}/staged/{name}"
+            if not folder.exists(name):
+                folder.move(staged, name)
+            elif not folder.is_file(name):
+                for entry in folder.entries(staged):
+                    publish(f"{name}/{entry.name}")
+
+        if not folder.exists(cleared):
+            for_each_file(retire, swap["retire"] + swap["publish"])
+            folder.create(cleared)
         for_each_file(publish, swap["publish"])
-        folder.move(_PENDING, f"{work}/done.json")
+        retire(_PENDING)
         log.info("changed %s; what was replaced is in %s", folder.location, work)
 
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
@@ -193,6 +208,8 @@ class Change:
 
     def commit(self) -> None:
         """Note the swap with one rename, after which it is certain to happen, and make it."""
+        if self.store.progress().get("revision", 0) != self.revision - 1:
+            raise ConcurrentChange(f"{self._folder.location} takes one writer at a time")
         self._folder.write_json(self._staging(_PROGRESS), self.progress)
         swap = {"work": self._work, "retire": self._retire, "publish": [*self._publish, _PROGRESS]}
         self._folder.write_json(f"{self._work}/swap.json", swap)
