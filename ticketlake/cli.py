@@ -26,7 +26,7 @@ from ticketlake.sources.curated import TICKETS, has_market_folders, read_tickets
 from ticketlake.sources.store import ConcurrentChange, Store, UnfinishedChange
 from ticketlake.streaming import activity, alerts, contacts, current
 from ticketlake.streaming.ingest import ingest_landing
-from ticketlake.streaming.runner import read_feed
+from ticketlake.streaming.runner import FILES_PER_BATCH, read_feed
 
 Args = argparse.Namespace
 
@@ -83,6 +83,7 @@ _ARGUMENTS = {
     "--now": dict(type=_moment, help="reporting time in ISO-8601; UTC unless it has an offset"),
     "--cutoff": dict(type=_moment, help="learn only from before this time (default: now)"),
     "--every": dict(type=_seconds, help="keep running, with a batch every so many seconds"),
+    "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="most files read at once"),
     "--batch-size": dict(type=int, default=export.BATCH_SIZE, help="tickets per file"),
     "--retention-days": dict(type=int, help="leave out files that landed this long ago"),
     "--target-mb": dict(type=int, default=128, help="file size to aim for"),
@@ -229,16 +230,16 @@ def _daily_mart(spark: SparkSession, args: Args) -> None:
     daily_mart.refresh(_read(spark, args.feed, schema.DELIVERY), Store(spark, args.store))
 
 
-@_command("ingest", "--landing", "--store", "--every")
+@_command("ingest", "--landing", "--store", "--every", "--files-per-batch")
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Append newly landed files to the curated table, each exactly once."""
-    ingest_landing(args.landing, Store(spark, args.store), args.every)
+    ingest_landing(args.landing, Store(spark, args.store), args.every, args.files_per_batch)
 
 
-@_command("follow", "job", "--feed", "--store", "--targets", "--every")
+@_command("follow", "job", "--feed", "--store", "--targets", "--every", "--files-per-batch")
 def _follow(spark: SparkSession, args: Args) -> None:
     """Keep a live table up to date with the change feed."""
-    feed, store = read_feed(spark, args.feed), Store(spark, args.store)
+    feed, store = read_feed(spark, args.feed, args.files_per_batch), Store(spark, args.store)
     if args.job in _FEED_JOBS:
         _FEED_JOBS[args.job](feed, store, every=args.every)
         return

@@ -30,7 +30,8 @@ class PerTicketTable:
         if among is None or not store.has(self._log):
             return self._newest(log).select(*self.schema.names)
         present = self._newest(narrowed(log, among, "ticket_id"))
-        return present.join(among, "ticket_id", "left_semi").select(*self.schema.names)
+        wanted = among.select("ticket_id").distinct()
+        return present.join(wanted, "ticket_id", "left_semi").select(*self.schema.names)
 
     def put(self, change: Change, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each ticket at most once."""

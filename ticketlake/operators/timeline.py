@@ -87,8 +87,11 @@ class SlicedTimeline(Timeline):
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         # Range bounds come from a sample, so the slices are fixed in writing before they are used.
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialise(ranges.withColumn("_slice", F.spark_partition_id()))
+        # Later steps of the same analysis keep them.
+        if "_slice" not in rows.columns:
+            ranges = rows.repartitionByRange(*self.keys, *self.order)
+            rows = ranges.withColumn("_slice", F.spark_partition_id())
+        return materialise(rows)
 
     def _per_slice(self) -> Timeline:
         return Timeline((*self.keys, "_slice"), self.order, self.descending)
@@ -104,7 +107,7 @@ class SlicedTimeline(Timeline):
 
     @staticmethod
     def _finish(rows: DataFrame, name: str, result: Column) -> DataFrame:
-        return rows.withColumn(name, result).drop("_slice", "_inside", "_carried")
+        return rows.withColumn(name, result).drop("_inside", "_carried")
 
 
 def per_key(
@@ -125,7 +128,7 @@ def per_key(
     result = analyse(ordinary.repartition(*keys), Timeline(keys, order))
     if hot is None:
         return result
-    return result.unionByName(analyse(rows.where(hot), SlicedTimeline(keys, order)))
+    return result.unionByName(analyse(rows.where(hot), SlicedTimeline(keys, order)).drop("_slice"))
 
 
 def _add(inside: Column, carried: Column) -> Column:

@@ -111,29 +111,28 @@ def breach_rate_change(tickets: DataFrame, first_day: date, last_day: date) -> D
     change in the overall rate (Kitagawa, 1955). They are null if either period has no tickets.
     """
     length = last_day - first_day + timedelta(days=1)
-    is_recent = utc_date("created_at") >= first_day
-    periods = {"before": ~is_recent, "recent": is_recent}
+    is_recent, breached = utc_date("created_at") >= first_day, F.col("sla_breached")
+    counted = {
+        "tickets_before": ~is_recent,
+        "tickets_recent": is_recent,
+        "breached_before": breached & ~is_recent,
+        "breached_recent": breached & is_recent,
+    }
     cells = materialise(
         tickets.where(_created_on(first_day - length, last_day))
         .groupBy("market", "severity")
-        .agg(
-            *(count_where(inside).alias(f"tickets_{name}") for name, inside in periods.items()),
-            *(
-                count_where(inside & F.col("sla_breached")).alias(f"breached_{name}")
-                for name, inside in periods.items()
-            ),
-        )
+        .agg(*(count_where(condition).alias(name) for name, condition in counted.items()))
     )
+    totals = overall(cells, F.struct(*(F.sum(name).alias(name) for name in counted)))
 
-    def total(name: str) -> Column:
-        return overall(cells, F.sum(name))
-
-    share = {p: F.try_divide(f"tickets_{p}", total(f"tickets_{p}")) for p in periods}
+    periods = ("before", "recent")
+    share = {p: F.try_divide(f"tickets_{p}", f"totals.tickets_{p}") for p in periods}
     rate = {p: F.try_divide(f"breached_{p}", f"tickets_{p}") for p in periods}
-    usual = sum(F.try_divide(total(f"breached_{p}"), total(f"tickets_{p}")) for p in periods) / 2
+    usual = sum(F.try_divide(f"totals.breached_{p}", f"totals.tickets_{p}") for p in periods) / 2
     # A group that occurs in one period only has changed the mix, not its rate.
-    before, recent = F.coalesce(*rate.values()), F.coalesce(*reversed(rate.values()))
-    return cells.select(
+    before = F.coalesce(rate["before"], rate["recent"])
+    recent = F.coalesce(rate["recent"], rate["before"])
+    return cells.withColumn("totals", totals).select(
         "market",
         "severity",
         *(f"tickets_{p}" for p in periods),

@@ -64,9 +64,10 @@ def upsert(deliveries: DataFrame, store: Store) -> UpsertReport:
         change.replace(REJECTED_DELIVERIES, checked.where(F.col("reason").isNotNull()))
         set_aside = change.staged(REJECTED_DELIVERIES).count()
 
-        accepted, stored = deliveries.where(refusal().isNull()), store.read(TICKETS)
-        places = materialise(_places(stored, accepted))
-        decided = materialise(_decide(accepted, places))
+        stored = store.read(TICKETS)
+        candidates = materialise(current_versions(deliveries.where(refusal().isNull())))
+        places = materialise(_places(stored, candidates))
+        decided = materialise(_decide(candidates, places))
         actions = Counter(dict(decided.groupBy("action").count().collect()))
         if actions["inserted"] or actions["replaced"]:
             applied = decided.where(F.col("action") != "left_alone").drop("action")
@@ -108,18 +109,18 @@ def check_row_counts(expected: dict[str, int], found: dict[str, int]) -> None:
         raise RowCountMismatch(f"expected and found rows differ: {wrong}")
 
 
-def _places(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _places(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The files that hold rows of each delivered ticket, with the ticket's last update there."""
     rows = stored.select("ticket_id", "updated_at", file_path().alias("file"))
     return (
-        narrowed(rows, deliveries, "ticket_id")
+        narrowed(rows, candidates, "ticket_id")
         .groupBy("ticket_id", "file")
         .agg(F.max("updated_at").alias("stored_at"))
-        .join(deliveries.select("ticket_id").distinct(), "ticket_id", "left_semi")
+        .join(candidates, "ticket_id", "left_semi")
     )
 
 
-def _decide(deliveries: DataFrame, places: DataFrame) -> DataFrame:
+def _decide(candidates: DataFrame, places: DataFrame) -> DataFrame:
     """Each delivered ticket's newest version, and what to do with it."""
     held = places.groupBy("ticket_id").agg(
         F.max("stored_at").alias("stored_at"), F.count("*").alias("files")
@@ -129,11 +130,8 @@ def _decide(deliveries: DataFrame, places: DataFrame) -> DataFrame:
         .when(F.col("stored_at") >= F.col("updated_at"), "left_alone")
         .otherwise("replaced")
     )
-    return (
-        current_versions(deliveries)
-        .join(held, "ticket_id", "left")
-        .select(*CURATED_FIELDS, action.alias("action"))
-    )
+    compared = candidates.join(held, "ticket_id", "left")
+    return compared.select(*CURATED_FIELDS, action.alias("action"))
 
 
 def _merge_files(store: Store, markets: dict[str, Row], target_bytes: int) -> dict[str, Row]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ticketlake.operators.landing_audit import rejected_lines
 from ticketlake.plans.load import REJECTED_LINES, loadable
+from ticketlake.session import run_together
 from ticketlake.sources import landing
 from ticketlake.sources.curated import TICKETS
 from ticketlake.sources.store import Change, Store
@@ -25,8 +26,11 @@ def ingest_landing(
 
     def append(lines: DataFrame, change: Change) -> None:
         with landing.parsed_once(lines) as parsed:
-            change.append(TICKETS, loadable(parsed))
-            change.append(REJECTED_LINES, rejected_lines(parsed))
+            run_together(
+                store.spark,
+                lambda: change.append(TICKETS, loadable(parsed)),
+                lambda: change.append(REJECTED_LINES, rejected_lines(parsed)),
+            )
 
     lines = landing.stream_lines(store.spark, landing_folder, files_per_batch)
     follow(lines, store, "ingest_landing", append, every)
