@@ -2,14 +2,15 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, frame, rows, ticket
+from tests.support import assert_same_rows, executed_plan, frame, records, rows, ticket
 from ticketlake.operators import dealers, skew
 from ticketlake.operators.components import connected_components
-from ticketlake.operators.timeline import SlicedTimeline, Timeline
+from ticketlake.operators.timeline import SlicedTimeline, Timeline, per_key
 from ticketlake.queries.registry import QUERIES
 from ticketlake.session import configured
 from ticketlake.sources.literal import literal_table
@@ -46,6 +47,20 @@ def test_sliced_timelines_equal_plain_windows(spark, lopsided, function, descend
         assert_same_rows(result(SlicedTimeline), result(Timeline))
 
 
+def test_a_hot_key_is_shared_out_over_several_tasks(spark, lopsided):
+    def analyse(part, timeline):
+        summed = timeline.running_sum(part, "so_far", F.col("value"))
+        ahead = timeline.following(summed, "next", F.col("so_far"))
+        return ahead.withColumn("task", F.spark_partition_id())
+
+    plain = per_key(lopsided, ["key"], ["place"], analyse)
+    with configured(spark, KEEP_PARTITIONS | {skew.HOT_KEY_SETTING: "100"}):
+        split = records(per_key(lopsided, ["key"], ["place"], analyse))
+    assert {row["place"]: row["next"] for row in split} == dict(rows(plain, "place", "next"))
+    per_task = Counter(row["task"] for row in split if row["key"] == "hot")
+    assert max(per_task.values()) < per_task.total() / 2
+
+
 def test_only_keys_above_the_threshold_are_hot(spark, lopsided):
     assert skew.hot_rows(lopsided, ["key"]) is None
     with configured(spark, {skew.HOT_KEY_SETTING: "100"}):

@@ -59,21 +59,22 @@ def upsert(deliveries: DataFrame, store: Store) -> UpsertReport:
     and only the files that lose a row are read in full and rewritten.
     """
     with store.change() as change:
-        store.folder.create(TICKETS.name)
         checked = deliveries.withColumn("reason", refusal())
         change.replace(REJECTED_DELIVERIES, checked.where(F.col("reason").isNotNull()))
         set_aside = change.staged(REJECTED_DELIVERIES).count()
 
+        store.folder.create(TICKETS.name)
         stored = store.read(TICKETS)
         candidates = materialise(current_versions(deliveries.where(refusal().isNull())))
         places = materialise(_places(stored, candidates))
         decided = materialise(_decide(candidates, places))
         actions = Counter(dict(decided.groupBy("action").count().collect()))
         if actions["inserted"] or actions["replaced"]:
-            applied = decided.where(F.col("action") != "left_alone").drop("action")
-            outdated = places.join(applied, "ticket_id", "left_semi").select("file").distinct()
+            replaced = decided.where(F.col("action") == "replaced").select("ticket_id")
+            outdated = places.join(replaced, "ticket_id", "left_semi").select("file").distinct()
             files = [row.file for row in outdated.collect()]
-            kept = stored.where(file_path().isin(files)).join(applied, "ticket_id", "left_anti")
+            kept = stored.where(file_path().isin(files)).join(replaced, "ticket_id", "left_anti")
+            applied = decided.where(F.col("action") != "left_alone").drop("action")
             change.replace_files(TICKETS, kept.unionByName(applied), files)
     return UpsertReport(actions["inserted"], actions["replaced"], actions["left_alone"], set_aside)
 
