@@ -61,10 +61,12 @@ def test_keeping_the_table_up_to_date(spark, run, data, tmp_path):
     run("ingest", "--landing", tmp_path / "nothing yet", *lake)
     run("follow", "open-backlog", *feed, *lake)
     run("follow", "sla-alerts", *feed, *lake)
+    run("follow", "sliding-breaches", *feed, *lake, "--targets", data / "sla_targets.parquet")
     run("status-history", *feed, *lake)
     for table in ("daily_kpis", "open_backlog", "sla_alerts", "status_history"):
         assert data_files(tmp_path / "lake" / table)
     assert "due_at" in run("live-table", "sla-alerts", *lake)
+    assert "P3" in run("live-table", "sliding-breaches", *lake)
 
 
 def test_training_scoring_and_querying(spark, run, data, tmp_path):

@@ -242,10 +242,8 @@ def _follow(spark: SparkSession, args: Args) -> None:
     feed, store = read_feed(spark, args.feed, args.files_per_batch), Store(spark, args.store)
     if args.job in _FEED_JOBS:
         _FEED_JOBS[args.job](feed, store, every=args.every)
-        return
-    given = args.targets and _read(spark, args.targets, schema.SLA_TARGET)
-    targets = given or standard_targets(spark)
-    _FEED_JOBS_WITH_TARGETS[args.job](feed, targets, store, every=args.every)
+    else:
+        _FEED_JOBS_WITH_TARGETS[args.job](feed, _targets(spark, args), store, every=args.every)
 
 
 @_command("live-table", "job", "--store", "--output")
@@ -285,6 +283,12 @@ def _registered(spark: SparkSession, args: Args) -> TicketCatalog:
     return catalog
 
 
+def _targets(spark: SparkSession, args: Args) -> DataFrame:
+    if args.targets:
+        return _read(spark, args.targets, schema.SLA_TARGET)
+    return standard_targets(spark)
+
+
 def _read(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     return spark.read.schema(columns).parquet(path)
 

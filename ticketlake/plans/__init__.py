@@ -1 +1 @@
-"""Batch jobs that read, compute and write. Each can be run again after a stop."""
+"""Batch jobs that read, compute and write. All but the export can safely be repeated."""
