@@ -95,8 +95,7 @@ def test_many_copies_of_one_arrival_are_split_across_tasks(spark):
         assert "skew=true" in executed_plan(dealers.queue_at_arrival(arrivals))
 
 
-@pytest.mark.parametrize("finish_below", [0, 100, 1000])
-def test_components_of_a_chain_a_star_and_random_links(spark, finish_below):
+def test_components_of_a_chain_a_star_and_random_links(spark):
     chance = random.Random(1)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     edges += [("hub", f"spoke{n}") for n in range(300)] + [("alone", "alone")]
@@ -107,10 +106,8 @@ def test_components_of_a_chain_a_star_and_random_links(spark, finish_below):
         groups |= dict.fromkeys(merged, merged)
 
     graph = literal_table(spark, edges, "a string, b string")
-    labels = dict(rows(connected_components(graph, finish_below)))
-    assert labels.keys() == groups.keys()
-    for node, group in groups.items():
-        assert {other for other in labels if labels[other] == labels[node]} == group
+    labels = rows(connected_components(graph))
+    assert sorted(labels) == sorted((node, min(group)) for node, group in groups.items())
 
 
 @pytest.mark.parametrize(

@@ -1,72 +1,48 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.grouping import one_row_each
 from ticketlake.session import materialise
 
-# What one task can hold in memory with ease, and joins faster than a further pass would.
-EDGES_FOR_ONE_TASK = 100_000
-
 
-def connected_components(edges: DataFrame, finish_below: int = EDGES_FOR_ONE_TASK) -> DataFrame:
-    """For every ``node`` of the edges ``(a, b)``, a node that stands for its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For every ``node`` that the edges ``(a, b)`` join to another, the least of its ``component``.
 
-    In each pass every node merges into the neighbour that comes first in a fresh pseudo-random
-    order. The graph shrinks by a constant factor per pass whatever its shape, so even a long
-    chain takes logarithmically many. Neighbours are only ever aggregated, never listed, and each
-    pass is written to the shared folder. The passes end once at most ``finish_below`` edges are
-    left, and one task joins those.
+    In each pass every node merges into the neighbour that comes first, until no edge is left. The
+    first pass takes nodes in their own order, which finishes cliques and stars around their least
+    node. Later ones take a fresh pseudo-random order, so the graph shrinks by a constant factor
+    whatever its shape and even a long chain needs logarithmically many. Neighbours are only ever
+    aggregated, never listed, and each pass is written to the shared folder.
     """
-    a, b = F.col("a"), F.col("b")
-    graph = materialise(edges.where(a != b).select("a", "b").distinct())
-    merges = []
-    while graph.count() > finish_below:
+    graph, merges = _simple_graph(edges), []
+    while not merges or not graph.isEmpty():
         merges.append(materialise(_first_neighbours(graph, seed=len(merges))))
-        merged = _relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]).where(a != b)
-        graph = materialise(
-            merged.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        )
-    components = materialise(_join_remainder(graph))
+        graph = _simple_graph(_relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]))
+    components = merges.pop()
+    if not merges:
+        return components
     for merge in reversed(merges):
         components = _relabel(merge, "component", components)
-    return components
+    components = materialise(components)
+    least = materialise(components.groupBy("component").agg(F.min("node").alias("least")))
+    return _relabel(components, "component", least)
 
 
-def _first_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+def _simple_graph(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")) for end in (a, b)))
-    return (
-        graph.select(first.alias("first"), one_row_each([{"node": a}, {"node": b}]))
-        .groupBy("node")
-        .agg(F.min("first")["name"].alias("component"))
-    )
-
+    ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    return materialise(ordered.distinct())
 
-def _join_remainder(graph: DataFrame) -> DataFrame:
-    """Label the nodes of a small graph with the least node of their component."""
 
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["a"], batch["b"]):
-                least, other = sorted(map(root, ends))
-                parent[other] = least
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
-
-    return graph.coalesce(1).mapInPandas(union_find, graph.toDF("node", "component").schema)
+def _first_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+    a, b = F.col("a"), F.col("b")
+    ends = graph.select(a, b, one_row_each([{"node": a}, {"node": b}])).groupBy("node")
+    if not seed:
+        return ends.agg(F.min(a).alias("component"))
+    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")) for end in (a, b)))
+    return ends.agg(F.min(first)["name"].alias("component"))
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
