@@ -1,5 +1,6 @@
 """What the licence scan knows: spellings, licence sentences, and rules over those sentences."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # A sentence is looked at only if it has one of these words.
@@ -30,6 +31,9 @@ SPELLINGS = (
     (r"\b([0-9])\.0\b", "$1"),
 )
 
+# A sentence that denies a licence is never taken for a known one.
+DENIAL = r"\b(?:not|never|no longer) (?:licensed|released|distributed|available|covered|in the)\b"
+
 
 class LicenseRule(NamedTuple):
     """A ``license`` applies where sentences with these names follow each other."""
@@ -63,7 +67,7 @@ SENTENCES = {
     "mit_name": rf"{_GRANTED}mit license\b|\blicense (?:identifier )?mit\b|\bmit licensed\b",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "above copyright notice and this permission notice shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_name_$1": rf"{_GRANTED}(?:bsd )?([234]) clause\b",
     "bsd_grant": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",
@@ -88,23 +92,21 @@ def _short(version: str) -> str:
     return version.removesuffix(".0")
 
 
-def _gnu_rules(family: str) -> list[LicenseRule]:
+def _gnu_rules(family: str) -> Iterator[LicenseRule]:
     name = f"{family.lower()}_name"
-    versioned = [
-        LicenseRule(f"{family}-{version}-{reach}", "copyleft", (name, f"gnu_version_{_short(version)}", *rest))
-        for version in _GNU_VERSIONS[family]
-        for reach, rest in (("or-later", ["or_later"]), ("only", []))
-    ]
-    return [*versioned, LicenseRule(family, "copyleft", (name,))]
+    for version in _GNU_VERSIONS[family]:
+        stated = (name, f"gnu_version_{_short(version)}")
+        yield LicenseRule(f"{family}-{version}-or-later", "copyleft", (*stated, "or_later"))
+        yield LicenseRule(f"{family}-{version}-only", "copyleft", stated)
+    yield LicenseRule(family, "copyleft", (name,))
 
 
-def _cc_rules(terms: str) -> list[LicenseRule]:
+def _cc_rules(terms: str) -> Iterator[LicenseRule]:
     name, category = f"cc_{terms.lower().replace('-', '_')}", _CC_TERMS[terms]
-    versioned = [
-        LicenseRule(f"CC-{terms}-{version}", category, (name, f"cc_version_{_short(version)}"))
-        for version in _CC_VERSIONS
-    ]
-    return [*versioned, LicenseRule(f"CC-{terms}", category, (name,))]
+    for version in _CC_VERSIONS:
+        stated = (name, f"cc_version_{_short(version)}")
+        yield LicenseRule(f"CC-{terms}-{version}", category, stated)
+    yield LicenseRule(f"CC-{terms}", category, (name,))
 
 
 _BSD = ("bsd_grant", "bsd_source", "bsd_binary")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketlake.llm.corpus import whole_text
 from ticketlake.llm.license_rules import (
     CATEGORIES,
+    DENIAL,
     LEGAL_WORDS,
     RULES,
     SENTENCES,
@@ -60,7 +61,10 @@ def _sentence_names(text: Column, known: Mapping[str, str]) -> Column:
             for name, pattern in known.items()
         )
         found = F.transform(F.array_compact(F.array(*fitting)), lambda n: F.translate(n, " ", "_"))
-        return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(F.lit([UNKNOWN])))
+        return let(
+            F.when(~normal.rlike(DENIAL), found),
+            lambda some: F.when(F.size(some) > 0, some).otherwise(F.lit([UNKNOWN])),
+        )
 
     legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(LEGAL_WORDS))
     return F.flatten(F.transform(legal, lambda sentence: let(_normalised(sentence), names)))
@@ -75,9 +79,10 @@ def _normalised(sentence: Column) -> Column:
 def _matching_rules(names: Column, rules: Sequence[LicenseRule]) -> Column:
     """The ``license`` and ``strictness`` of each rule that fires, from left to right."""
     outcomes = {}
-    for license, category, sentences in rules:
+    for name, category, sentences in rules:
         strictness = F.lit(CATEGORIES.index(category) + 1).alias("strictness")
-        outcomes.setdefault(" ".join(sentences), F.struct(F.lit(license).alias("license"), strictness))
+        outcome = F.struct(F.lit(name).alias("license"), strictness)
+        outcomes.setdefault(" ".join(sentences), outcome)
     in_order = rf"(?<!\S)(?:{'|'.join(map(re.escape, outcomes))})(?!\S)"
     outcome_of = F.map_from_arrays(F.lit(list(outcomes)), F.array(*outcomes.values()))
     fired = F.regexp_extract_all(F.array_join(names, " "), F.lit(in_order), 0)
