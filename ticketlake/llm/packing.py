@@ -11,12 +11,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.llm.arrays import expand, offsets_of
+from ticketlake.llm.arrays import expand, mix, offsets_of
 from ticketlake.llm.corpus import share, step, unused_name
 from ticketlake.llm.tokenizer import Tokenizer, map_texts, pack_ids
 
@@ -57,20 +56,24 @@ def pack(
     """Add a ``sequence_id`` and an ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
     A stream fills about ``stream_bins`` sequences, of which ``open_bins`` at most are open at a
-    time. Its longest pieces arrive first, and equal ones by id. Sequence ids have gaps. Other
-    columns are carried along, but earlier places are replaced; repeated rows are each placed.
-    A length that is null, below 1 or above ``capacity`` is an error.
+    time. It is fed in longest first and in mixed order, and the tighter layout is kept. Sequence
+    ids have gaps. Other columns are carried along, but earlier places are replaced; repeated rows
+    are each placed. A length that is null, below 1 or above ``capacity`` is an error.
     """
     pieces = step(pieces.drop("sequence_id", "offset"))
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     streams = max(1, math.ceil(tokens / (capacity * stream_bins)))
-    stream = unused_name(pieces, "stream")
+    stream, ties = unused_name(pieces, "stream"), [("doc_id", "ascending"), ("piece", "ascending")]
 
     def place(rows: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        arrival = pc.sort_indices(rows, order).to_numpy()
-        places = np.empty((len(rows), 2), np.int64)
-        places[arrival] = list(best_fit(rows["length"].take(arrival).to_pylist(), capacity, open_bins))
+        rows = rows.sort_by([("length", "descending"), *ties])
+        lengths = rows["length"].fill_null(0).to_numpy()
+        mixed = np.argsort(mix(np.arange(len(rows), dtype=np.uint64)))
+        longest_first, shuffled = (
+            np.array(list(best_fit(arriving.tolist(), capacity, open_bins)))
+            for arriving in (lengths, lengths[mixed])
+        )
+        places = min(longest_first, shuffled[np.argsort(mixed)], key=lambda p: p[:, 0].max())
         sequence_id = pa.array(places[:, 0] * streams + rows[stream][0].as_py())
         rows = rows.drop_columns(stream).append_column("sequence_id", sequence_id)
         return rows.append_column("offset", pa.array(places[:, 1]))
@@ -81,11 +84,13 @@ def pack(
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``packed_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id`` its ``packed_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "packed_ids")))
     joined = F.aggregate(parts["packed_ids"], F.lit(b""), lambda head, tail: F.concat(head, tail))
     return placed.groupBy("sequence_id").agg(
-        joined.alias("packed_ids"), parts["doc_id"].alias("doc_ids"), parts["length"].alias("lengths")
+        joined.alias("packed_ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["length"].alias("lengths"),
     )
 
 
@@ -109,7 +114,7 @@ def best_fit(lengths: Iterable[int], capacity: int, open_bins: int) -> Iterator[
         return with_room[room].pop(), room
 
     for length in lengths:
-        if not 0 < (length or 0) <= capacity:
+        if not 0 < length <= capacity:
             raise ValueError(f"a piece of {length} tokens does not suit sequences of {capacity}")
         if rooms >> length:
             chosen, room = take_tightest(length)
