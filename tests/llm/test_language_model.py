@@ -69,7 +69,8 @@ def test_the_sample_corpus(spark, sample_data):
 def test_scores_follow_the_formula_on_quantised_counts(spark, model, training_texts):
     def grams(text):
         padded = [None, *tokens(text)]
-        return [[tuple(padded[end - n : end]) for n in (1, 2, 3) if n <= end] for end in range(2, len(padded) + 1)]
+        for end in range(2, len(padded) + 1):
+            yield [tuple(padded[end - n : end]) for n in (1, 2, 3) if n <= end]
 
     counts = Counter(gram for text in training_texts for ending in grams(text) for gram in ending)
     stats = model.statistics

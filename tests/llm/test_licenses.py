@@ -13,7 +13,7 @@ BSD = """/* Copyright (c) 2020 Some One. All rights reserved.
  * 2. Redistributions in binary form must reproduce the above copyright
  *    notice in the documentation.
 """
-ENDORSEMENT = " * 3. Neither name may be used to endorse or promote\n * products without permission."
+ENDORSEMENT = " * 3. Neither name may be used to endorse or promote\n * products."
 EXTRA_CLAUSE = " * Redistribution on a Sunday needs a fee.\n * 2."
 GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
@@ -31,7 +31,7 @@ CASES = {
     MIT: (["MIT"], "permissive"),
     "// SPDX-License-Identifier: AGPL-3.0-only": (["AGPL-3.0-only"], "copyleft"),
     "Licence: GPLv3+": (["GPL-3.0-or-later"], "copyleft"),
-    "This is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
+    "Subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Shared under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence": (
         ["CC-BY-NC-SA-3.0"],
         "restricted",

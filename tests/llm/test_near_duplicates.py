@@ -70,7 +70,7 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
 
 
 def test_dropping_keeps_all_columns_and_rows_without_an_id(spark):
-    given = [(5, "A b", "x"), (5, "A b", "x"), (7, "a  B", "y"), (None, "a b", "z"), (8, None, None)]
+    given = [(5, "A b", "x")] * 2 + [(7, "a  B", "y"), (None, "a b", "z"), (8, None, None)]
     kept = drop_near_duplicates(literal_table(spark, given, "doc_id long, text string, a string"))
     assert Counter(rows(kept)) == Counter(given[:2] + given[3:])
 

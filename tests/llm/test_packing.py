@@ -77,7 +77,8 @@ def test_sequences_hold_every_id_of_every_text(spark):
 
 
 def test_the_layout_is_tight_and_does_not_depend_on_partitions(spark):
-    given = [(n, 0, (45, 55)[n % 2], "own", "old") for n in range(600)] + [(None, 0, 5, "own", "")] * 2
+    given = [(n, 0, (45, 55)[n % 2], "own", "old") for n in range(600)]
+    given += [(None, 0, 5, "own", "")] * 2
     pieces = literal_table(spark, given, PIECE)
     one, other = (records(pack(pieces.repartition(n), 100, 16, 100)) for n in (1, 7))
     assert sorted(one, key=str) == sorted(other, key=str)

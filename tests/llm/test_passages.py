@@ -71,7 +71,8 @@ def test_periodic_shared_and_barely_long_enough_texts(spark, keep_first, bucket_
     # Halves that would match only if a match could run on into the next document.
     texts += [prose(99, 20)[:30], prose(99, 20)[30:60], prose(99, 20)]
     options = {"min_bytes": 40, "keep_first": keep_first, "bucket_segments": bucket_segments}
-    assert cuts(cut_repeats(corpus(spark, texts), **options)) == cut_by_counting(texts, 40, keep_first)
+    found = cuts(cut_repeats(corpus(spark, texts), **options))
+    assert found == cut_by_counting(texts, 40, keep_first)
 
 
 def test_removal_keeps_the_first_copy_all_columns_and_whole_characters(spark):
@@ -84,7 +85,8 @@ def test_removal_keeps_the_first_copy_all_columns_and_whole_characters(spark):
 
 def test_a_repeated_row_is_no_copy_of_itself(spark):
     given = [(1, prose(1, 99))] * 2 + [(None, prose(1, 99))]
-    cleaned = remove_repeats(literal_table(spark, given, "doc_id long, text string"), keep_first=False)
+    documents = literal_table(spark, given, "doc_id long, text string")
+    cleaned = remove_repeats(documents, keep_first=False)
     assert Counter(rows(cleaned)) == Counter(given)
 
 

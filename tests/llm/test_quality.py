@@ -20,8 +20,9 @@ def base_columns(text):
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)})
-    symbols, failed = len(re.findall("[#*$%&|<>]", text)), len(words) < 50 or 2 * repeats > len(words)
+    repeats = len({at + n for at, w in enumerate(windows) if counts[w] > 1 for n in range(3)})
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 

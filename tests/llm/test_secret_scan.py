@@ -43,7 +43,7 @@ def test_the_sample_corpus(spark, sample_data):
 
 def test_base_rules_on_jumbled_odd_and_long_texts(spark):
     chance = random.Random(0)
-    parts = "token|PassWd|apikey|API_KEY|ſecret|=|:| |\"|'|AKIA|ZZZZ99|abcdef01|0123456789abcdef|😀|\n"
+    parts = "token|PassWd|apikey|API_KEY|ſecret|=|:| |\"|'|AKIA|ZZZZ99|abcd|0123456789abcdef|😀|\n"
     texts = ["".join(chance.choices(parts.split("|"), k=40)) for _ in range(300)]
     texts += ODD_TEXTS + ["token=secret: abcdefgh", "é token=12345678 " * 3000]
     assert spans(corpus(spark, texts), True) == [base_spans(text or "") for text in texts]
@@ -62,7 +62,8 @@ def test_incremental_entropy_equals_counting_each_window(spark):
 
 def test_random_tokens_are_found_and_look_alikes_let_through(spark):
     chance = random.Random(2)
-    tokens = ["".join(chance.choices(string.ascii_letters + string.digits, k=32)) for _ in range(200)]
+    alphabet = string.ascii_letters + string.digits
+    tokens = ["".join(chance.choices(alphabet, k=32)) for _ in range(200)]
     harmless = [
         "123e4567-e89b-42d3-a456-556642440000",
         "https://docs.site.org/api/v2/quick_jumping-foxes/2024/with_lazy_dogs",
@@ -71,7 +72,7 @@ def test_random_tokens_are_found_and_look_alikes_let_through(spark):
         "90817263545362718091827364",
         f"sha384-{RANDOM_TOKEN}",
         f"{RANDOM_TOKEN}EXAMPLE",
-        string.ascii_letters + string.digits,
+        alphabet,
     ]
     padded = "0" * 200 + RANDOM_TOKEN + "0" * 200
     found = spans(corpus(spark, [padded, *harmless, *tokens]), False)

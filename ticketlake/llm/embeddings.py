@@ -110,7 +110,8 @@ def _window_links(vectors: DataFrame, passes: range, search: Search) -> DataFram
         bounds = np.append(np.flatnonzero(changes(order)), len(ids))
         for low, high in zip(bounds, bounds[1:]):
             units = _units(rows[low:high])
-            root[low:high] = low + least_connected(high - low, *np.nonzero(units @ units.T >= threshold))
+            pairs = np.nonzero(units @ units.T >= threshold)
+            root[low:high] = low + least_connected(high - low, *pairs)
         joined = ids[root] != ids
         return pa.table({"a": ids[root][joined], "b": ids[joined]})
 
@@ -163,8 +164,10 @@ def _neighbour_counts(members: DataFrame, search: Search) -> DataFrame:
 
     def unit(vector: Column) -> Column:
         largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
-        scaled = let(largest, lambda top: F.transform(vector, lambda x: F.try_divide(x, top)))
-        return let(scaled, lambda v: let(F.sqrt(dot(v, v)), lambda n: F.transform(v, lambda x: x / n)))
+        return let(divided(vector, largest), lambda v: divided(v, F.sqrt(dot(v, v))))
+
+    def divided(vector: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(vector, lambda x: F.try_divide(x, by)))
 
     def dot(left: Column, right: Column) -> Column:
         return total(F.zip_with(left, right, lambda a, b: a * b))

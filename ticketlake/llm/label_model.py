@@ -32,7 +32,7 @@ class LabelModel:
 
 
 def fit(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Expectation-maximisation over the distinct rows of ``votes``, which occur ``counts`` times."""
+    """Expectation-maximisation over distinct rows of ``votes``, which occur ``counts`` times."""
     estimate = np.append(0.5, np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES))
     cast = counts @ np.abs(votes)
     for _ in range(_MAX_ROUNDS):

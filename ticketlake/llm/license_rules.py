@@ -46,7 +46,7 @@ class LicenseRule(NamedTuple):
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
-_GRANTED = r"(?:\bunder|\bterms of|\bgoverned by|\bsubject to|\blicense(?: identifier)?)\b.{0,40}?\b"
+_GRANTED = r"\b(?:under|terms of|governed by|subject to|license(?: identifier)?)\b.{0,40}?\b"
 _GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}
 _CC_TERMS = {
     "BY": "permissive",

@@ -30,7 +30,7 @@ class Statistics(NamedTuple):
     weights: Sequence[float]
 
 
-def hashed_ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def hashed_ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For n from 1 to ``order``: the texts' token offsets, which tokens end an n-gram, and those.
 
     Each text is followed by an end token, which is also the context of its first word.

@@ -6,6 +6,7 @@ boosted trees on their format and context, and reported if their calibrated prob
 threshold of their kind. The model is part of the expression, so nothing is shuffled.
 """
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,8 +77,9 @@ def train(
     return PiiModel(trees, slope, intercept, thresholds)
 
 
+@functools.lru_cache(maxsize=1)
 def default_model(spark: SparkSession) -> PiiModel:
-    """A model trained on the built-in examples, for want of labelled texts of one's own."""
+    """A model trained once per session on the built-in examples, for want of labelled texts."""
     return train(labelled_examples(spark))
 
 
@@ -109,13 +111,13 @@ def _spans(text: Column, model: PiiModel) -> Column:
 
     chosen = F.transform(
         F.filter(candidates(text), lambda span: span["base"] | model.accepts(span)),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind", "base"))),
+        lambda span: span.dropFields("value", "before", "after", "generator"),
     )
     return let(sorted_by(chosen, lambda s: [s["start"], -s["end"], ~s["base"]]), not_nested)
 
 
 def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
-    """Among equally cheap thresholds, the one nearest to what exact probabilities would call for."""
+    """Among equally cheap thresholds, the nearest to what exact probabilities call for."""
 
     def cost(limit: float) -> tuple[float, float]:
         errors = miss_cost * (chances[labels] < limit).sum() + (chances[~labels] >= limit).sum()

@@ -97,7 +97,7 @@ GENERATORS = (
 def candidates(text: Column) -> Column:
     """All generators' spans, which may overlap, with ``kind``, ``generator`` and ``base``."""
 
-    def proposed(number: int, generator: Generator) -> Column:
+    def proposed(found: Column, number: int, generator: Generator) -> Column:
         def labelled(span: Column) -> Column:
             return (
                 span.withField("kind", F.lit(generator.kind))
@@ -105,9 +105,12 @@ def candidates(text: Column) -> Column:
                 .withField("base", generator.certain(span["value"]))
             )
 
-        return F.transform(find(text, generator.pattern), labelled)
+        return F.transform(found[number], labelled)
 
-    return F.concat(*(proposed(*numbered) for numbered in enumerate(GENERATORS)))
+    return let(
+        find(text, [generator.pattern for generator in GENERATORS]),
+        lambda found: F.concat(*(proposed(found, *each) for each in enumerate(GENERATORS))),
+    )
 
 
 def features(span: Column) -> Column:

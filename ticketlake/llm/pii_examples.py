@@ -40,7 +40,7 @@ _AMBIGUOUS = {
     "ssn": "N########|### ## ####",
     None: "################|N##-N##-####|###-##-####|N###-####-####-####",
 }
-_WORDS = "the and of report morning maria lopez und heute jean pour river casa miller office".split()
+_WORDS = "the and of report morning maria lopez und heute jean pour river casa miller".split()
 
 _LABELLED = "array<struct<text: string, truth: array<struct<start: int, end: int, kind: string>>>>"
 
@@ -74,7 +74,8 @@ def _examples(count: int, chance: random.Random) -> Iterator[dict]:
 def _with_check_digits(kind: str, value: str) -> str:
     if kind == "iban":
         turned = value[4:].replace(" ", "") + value[:2] + "00"
-        return f"{value[:2]}{98 - int(''.join(str(int(c, 36)) for c in turned)) % 97:02}{value[4:]}"
+        remainder = int("".join(str(int(sign, 36)) for sign in turned)) % 97
+        return f"{value[:2]}{98 - remainder:02}{value[4:]}"
     digits = [int(sign) for sign in reversed(value[:-1]) if sign.isdigit()]
     checksum = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
     return value[:-1] + str(-checksum % 10)

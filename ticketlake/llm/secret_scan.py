@@ -31,10 +31,13 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
 )
 
+_WORD = r"[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])"
+_SEPARATOR = r"[_+/-]++(?:[A-Za-z]?[0-9]*+(?=[_+/-]|$))?"
+
 # Patterns of harmless strings that look random; a candidate that contains one is let through.
 ALLOW_LIST = (
     r"^[0-9_+/-]++$",  # numbers and dates
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[_+/-]++(?:[A-Za-z]?[0-9]*+(?=[_+/-]|$))?)++[0-9]*+$",  # words
+    rf"^(?:{_WORD}|{_SEPARATOR})++[0-9]*+$",  # words, identifiers and paths
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity hashes of web pages
     r"(?i)example|placeholder|changeme|redacted|x{8}",  # stand-ins
@@ -43,7 +46,8 @@ ALLOW_LIST = (
 
 BASE_KINDS = ("assign", "access", "hex")
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Z0-9+/_.=-]+)"""
+_TELLING_NAMES = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?i)({_TELLING_NAMES})["']? *+[:=] *+["']?([A-Z0-9+/_.=-]+)"""
 _MIN_ASSIGNED = 8
 _ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 _LONG_HEX = r"[0-9a-f]{32,}"
@@ -72,8 +76,8 @@ def redact_secrets(
     mask: str = "[SECRET]",
 ) -> DataFrame:
     """All rows and columns, with ``mask`` in ``text`` for each run of secrets. Nulls stay null."""
-    redacted = let(whole_text(), lambda text: replaced(text, _spans(text, classes, allow_list), mask))
-    return documents.withColumn("text", F.coalesce(redacted, "text"))
+    masked = let(whole_text(), lambda text: replaced(text, _spans(text, classes, allow_list), mask))
+    return documents.withColumn("text", F.coalesce(masked, "text"))
 
 
 def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
@@ -86,8 +90,9 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
     def counted(tally: Column, code: Column, change: int) -> Column:
         count = F.element_at(tally["counts"], code)
+        counts = F.transform(tally["counts"], lambda n, i: n + change * (i == code - 1).cast("int"))
         return F.struct(
-            F.transform(tally["counts"], lambda n, i: F.when(i == code - 1, n + change).otherwise(n)).alias("counts"),
+            counts.alias("counts"),
             (tally["sum"] - terms[count] + terms[count + change]).alias("sum"),
             tally["least"].alias("least"),
         )
@@ -117,21 +122,27 @@ def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)) >= _MIN_ASSIGNED
 
-    return F.concat(
-        of_kind(F.filter(find(text, _ASSIGNMENT), long_enough), "assign", base=True),
-        of_kind(find(text, _ACCESS_KEY), "access", base=True),
-        of_kind(find(text, _LONG_HEX), "hex", base=True),
-        *(of_kind(_random_runs(text, each, allow_list), each.kind, base=False) for each in classes),
-    )
-
+    def random_runs(runs: Column, characters: CharacterClass) -> Column:
+        kind, alphabet, window, min_bits = characters
+        suspect = F.filter(runs, lambda run: ~run.value.rlike(allowed))
+        high = F.filter(suspect, lambda run: peak_entropy(run.value, alphabet, window) >= min_bits)
+        return of_kind(high, kind, base=False)
+
+    def secrets(found: Column) -> Column:
+        return F.concat(
+            of_kind(F.filter(found[0], long_enough), "assign", base=True),
+            of_kind(found[1], "access", base=True),
+            of_kind(found[2], "hex", base=True),
+            *(random_runs(found[place], each) for place, each in enumerate(classes, 3)),
+        )
 
-def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
-    _, alphabet, window, min_bits = characters
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
-    letters = "".join(letter if letter.isalnum() else f"\\{letter}" for letter in alphabet)
+    runs = (f"[{_character_ranges(each.alphabet)}]{{{each.window},}}" for each in classes)
+    return let(find(text, [_ASSIGNMENT, _ACCESS_KEY, _LONG_HEX, *runs]), secrets)
 
-    def secret(run: Column) -> Column:
-        value = run["value"]
-        return ~value.rlike(allowed) & (peak_entropy(value, alphabet, window) >= min_bits)
 
-    return F.filter(find(text, f"[{letters}]{{{window},}}"), secret)
+def _character_ranges(alphabet: str) -> str:
+    """The alphabet as ranges of a character class, which match far faster than a list."""
+    codes = set(map(ord, alphabet))
+    firsts, lasts = (sorted(code for code in codes if code + step not in codes) for step in (-1, 1))
+    return "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in zip(firsts, lasts))

@@ -23,16 +23,23 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def find(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of ``pattern``, as spans in code points.
+def find(text: Column, patterns: Sequence[str]) -> Column:
+    """For each pattern, an array of its leftmost non-overlapping matches as spans in code points.
 
     Each also has the matched ``value``, and the nearest text ``before`` and ``after`` it that
     belongs to no other match.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
+    def cut_at(pattern: str) -> Column:
+        def with_gaps(values: Column) -> Column:
+            return F.when(F.size(values) > 0, F.array(values, F.split(text, pattern)))
+
+        return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+    def located(parts: Column) -> Column:
+        values, gaps = parts[0], parts[1]
         advances = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(
+        spans = F.transform(
             let(advances, _running_sum),
             lambda end, i: F.struct(
                 (end - F.length(values[i])).alias("start"),
@@ -42,12 +49,9 @@ def find(text: Column, pattern: str) -> Column:
                 F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
             ),
         )
+        return F.when(parts.isNotNull(), spans).otherwise(F.array())
 
-    def locate(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
-        return F.when(F.size(values) > 0, found).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return F.transform(F.array(*map(cut_at, patterns)), located)
 
 
 def of_kind(found: Column, kind: str, base: bool) -> Column:

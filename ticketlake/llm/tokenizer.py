@@ -1,7 +1,7 @@
 """Encoding texts to BPE token ids and decoding them, through a tokenization automaton.
 
 The merges of a ``tokenizer.json`` are compiled once and broadcast; the tables depend on the
-vocabulary alone, about 30 MB for 50,000 tokens. A task splits its texts into words, runs each
+vocabulary alone, about 20 MB for 50,000 tokens. A task splits its texts into words, runs each
 distinct word through the automaton, and lays the results out again.
 """
 
@@ -41,6 +41,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(_UNPRINTABLE, 256))
 
+_ID_LISTS = pa.list_(pa.int32())
 _SLICE_BYTES = 6 << 20
 _WORDS_AT_ONCE = 1 << 14
 
@@ -75,19 +76,21 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch[0], "text": tokenizer.decode(batch[1])})
 
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    return rows.select(F.col("doc_id").cast("long"), ids).mapInArrow(run, "doc_id long, text string")
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    encoded = rows.select(F.col("doc_id").cast("long"), ids)
+    return encoded.mapInArrow(run, "doc_id long, text string")
 
 
 def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``encode`` and ``decode`` in one pass: ``doc_id``, ``packed_ids`` and the ``decoded`` text."""
+    """``encode`` and ``decode`` in one pass: ``doc_id``, ``packed_ids`` and ``decoded``."""
 
     def both(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
         ids = tokenizer.encode(batch["text"])
         packed = pack_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
         return {"doc_id": batch["doc_id"], "packed_ids": packed, "decoded": tokenizer.decode(ids)}
 
-    return map_texts(documents, tokenizer_path, both, "doc_id long, packed_ids binary, decoded string")
+    schema = "doc_id long, packed_ids binary, decoded string"
+    return map_texts(documents, tokenizer_path, both, schema)
 
 
 def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -213,13 +216,13 @@ class Tokenizer:
                     parts.append(len(special) + len(words))
                     words.append(_bytes_of(word))
             offsets.append(len(parts))
-        special_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
+        special_ids = pa.array([[number] for number in self._special.values()], _ID_LISTS)
         ids = pa.concat_arrays([special_ids, self._encode_words(pa.array(words, pa.binary()))])
         return _regrouped(ids.take(pa.array(parts, pa.int64())), offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         coded = words.dictionary_encode()
-        encoded = [pa.array([], pa.list_(pa.int32()))]
+        encoded = [pa.array([], _ID_LISTS)]
         for first in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
             data, offsets = flat_bytes(coded.dictionary.slice(first, _WORDS_AT_ONCE))
             symbols = data.astype(np.int16)
