@@ -93,10 +93,11 @@ def test_a_stored_model_scores_unseen_values_and_ignores_later_rows(spark, store
     model = predictors.train_breach_risk(frame(spark, past), CUTOFF)
     model.save(store, "risk")
     stored = Scorecard.load(store, "risk")
-    assert stored == model
+    weights = dict(rows(model.weights))
+    assert (stored.intercept, dict(rows(stored.weights))) == (model.intercept, weights)
     later = [ticket(dealer_id="a", created_at=CUTOFF, sla_breached=True)] * 500
     retrained = predictors.train_breach_risk(frame(spark, past + later), CUTOFF)
-    assert retrained.weights == pytest.approx(model.weights)
+    assert dict(rows(retrained.weights)) == pytest.approx(weights)
 
     new = [ticket(ticket_id=name, dealer_id=name) for name in ("slow", "a", "unseen")]
     new.append(dict.fromkeys(schema.CURATED_FIELDS) | {"ticket_id": "blank"})
@@ -109,24 +110,27 @@ def test_a_stored_model_scores_unseen_values_and_ignores_later_rows(spark, store
         Scorecard.load(store, "never trained")
 
 
-def test_a_flood_of_copies_does_not_overturn_the_model(spark):
-    flood = [ticket(dealer_id="a", created_at="2026-02-20 10:00:00", sla_breached=True)] * 20_000
-    model = predictors.train_breach_risk(frame(spark, planted_tickets() + flood), CUTOFF)
-    new = frame(spark, [ticket(ticket_id=name, dealer_id=name) for name in ("slow", "a")])
-    risk = dict(rows(predictors.breach_risk(model, new), "ticket_id", "breach_probability"))
-    assert risk["a"] < 0.25 and risk["slow"] > 0.75
+@pytest.mark.parametrize("times, error", [(1, 0.06), (100, 0.002)])
+def test_predictions_approach_the_true_rates_although_one_profile_dominates(spark, times, error):
+    def past(dealer, count, rate):
+        created_at = "2026-02-20 10:00:00"
+        flags = (number < rate * count for number in range(count))
+        return [ticket(dealer_id=dealer, created_at=created_at, sla_breached=f) for f in flags]
 
+    rates = {"common": 0.1, "slow": 0.8, "fair": 0.4}
+    tickets = past("common", 5000, 0.1) + past("slow", 500, 0.8) + past("fair", 500, 0.4)
+    model = predictors.train_breach_risk(frame(spark, tickets).join(spark.range(times)), CUTOFF)
+    new = frame(spark, [past(name, 1, 0)[0] | {"ticket_id": name} for name in rates])
+    risk = dict(rows(predictors.breach_risk(model, new), "ticket_id", "breach_probability"))
+    assert risk == pytest.approx(rates, abs=error)
 
-@pytest.mark.parametrize("logistic", [True, False])
-def test_the_solver_for_many_terms_finds_the_same_weights(spark, monkeypatch, logistic):
-    def weights():
-        attributes = {name: F.col(name) for name in ("dealer_id", "channel")}
-        tickets = frame(spark, planted_tickets())
-        return scorecard.fit(tickets, attributes, F.col("sla_breached"), logistic).weights
 
-    by_newton = weights()
-    monkeypatch.setattr(scorecard, "_TERMS_FOR_NEWTON", 0)
-    assert weights() == pytest.approx(by_newton, abs=1e-3)
+def test_a_value_keeps_its_weight_however_large_the_table(spark):
+    number = F.col("id")
+    dealer = F.when(number == 0, "once").when(number <= 40, "small").otherwise("large")
+    model = scorecard.fit(spark.range(5_000_000), {"dealer": dealer}, number <= 40, logistic=False)
+    expected = {"dealer=once": 1 / 41, "dealer=small": 0.5, "dealer=large": 0}
+    assert dict(rows(model.weights)) == pytest.approx(expected, abs=1e-3)
 
 
 @pytest.mark.parametrize("count", [0, 3, 60])
@@ -175,6 +179,14 @@ def test_planted_oddities_are_the_most_unusual_tickets(spark):
     }
 
 
+@pytest.mark.parametrize("usual", [49_000, 200_000])
+def test_a_rare_category_is_as_surprising_as_it_is_rare_at_any_size(spark, usual):
+    rare = frame(spark, [ticket(ticket_id="rare", category=f"text {n}") for n in range(400)])
+    tickets = rare.union(frame(spark, [ticket()]).join(spark.range(usual)).drop("id"))
+    found = anomalies.unusual_tickets(tickets).where("ticket_id = 'rare'").first()
+    assert found.surprise == pytest.approx(math.log2(usual) * usual / (usual + 400))
+
+
 def traits_of(row):
     """The pairs of context and value by which a ticket is judged."""
     created, resolved = row["created_at"], row["resolved_at"]
@@ -212,7 +224,7 @@ def test_surprise_equals_a_count_by_hand(data):
 def test_explanations_are_the_largest_weights_looked_up_by_hand(spark, tangled_data):
     weights = {"severity=P1": 0.9, "severity": 0.4, "category=": 0.7, "category=Brakes": -0.3}
     weights |= {"channel=Hotline": 0.2, "market=DE": 0.35, "hour=0": 0.15, "model_year=2024": 0.05}
-    model = Scorecard(-0.62, weights)
+    model = Scorecard(-0.62, literal_table(spark, weights.items(), "term string, weight double"))
     names, latest = run_sql(tangled_data, f"FROM ({DEDUPLICATE_TICKETS_SQL}) WHERE {IS_OPEN}")
     expected = []
     for row in (dict(zip(names, values)) for values in latest):
@@ -320,9 +332,13 @@ def k_means_error(points, chance):
     return ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
 
 
-@pytest.mark.parametrize("seed_profiles", [2_000, 6])
-def test_segments_are_a_settled_k_means_solution(data, monkeypatch, seed_profiles):
-    monkeypatch.setattr(segments, "_SEED_PROFILES", seed_profiles)
+def test_segments_that_do_not_settle_are_an_error(large, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        segments.dealer_segments(large.tickets, large.field_values)
+
+
+def test_segments_are_a_settled_k_means_solution(data):
     found = segments.dealer_segments(data.tickets, data.field_values).toArrow().to_pandas()
     tickets = data.tickets.toArrow().to_pandas()
     channels = [value for name, value, _ in rows(data.field_values) if name == "channel"]
@@ -341,10 +357,9 @@ def test_segments_are_a_settled_k_means_solution(data, monkeypatch, seed_profile
     centres = np.array([points[found.segment == n].mean(axis=0) for n in (1, 2, 3, 4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) + 1 == found.segment).all()
-    if seed_profiles > len(points):
-        chance = np.random.default_rng(5)
-        best = min(k_means_error(points, chance) for _ in range(100))
-        assert distances.min(axis=1).sum() <= 1.05 * best
+    chance = np.random.default_rng(5)
+    best = min(k_means_error(points, chance) for _ in range(100))
+    assert distances.min(axis=1).sum() <= 1.05 * best
 
 
 def test_the_forecast_beats_the_flat_mean(spark, large):

@@ -1,16 +1,12 @@
 """How unusual each ticket is, measured by how rare its traits are in their context."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.clock import hours_between
-from ticketlake.operators import skew
-from ticketlake.operators.grouping import one_row_each
+from ticketlake.operators.grouping import one_row_each, with_group_totals
 from ticketlake.session import materialise
 
-# Categories that are rarer than this, such as pasted text, are counted as one.
-_ONE_TICKET_IN = 50_000
-
 
 def unusual_tickets(tickets: DataFrame) -> DataFrame:
     """Every ticket with its ``surprise`` in bits and the trait that adds most to it.
@@ -20,23 +16,16 @@ def unusual_tickets(tickets: DataFrame) -> DataFrame:
     common values, such as the dealer, weigh no more than others. The counts come from one scan
     and are kept under eight-byte hashes, so that Spark can broadcast them at a checked size.
     """
-    tickets = tickets.withColumn("issue", _category_or_rare(tickets))
     traits = _traits()
     keys = {name: F.xxhash64(F.lit(name), *map(_hashed, pair)) for name, pair in traits.items()}
     cases = [
         {"key": keys[name], "context": F.xxhash64(F.lit(name), _hashed(context))}
         for name, (context, _) in traits.items()
     ]
-    same_context = Window.partitionBy("context")
-    share = F.col("count") / F.sum("count").over(same_context)
-    bits = -F.log2("share")
-    rarity = materialise(
-        tickets.select(one_row_each(cases))
-        .groupBy("context", "key")
-        .count()
-        .withColumn("share", share)
-        .select("key", (bits - F.sum(bits * F.col("share")).over(same_context)).alias("bits"))
-    )
+    counts = materialise(tickets.select(one_row_each(cases)).groupBy("context", "key").count())
+    usual = (F.sum(F.col("count") * F.log2("count")) / F.sum("count")).alias("usual")
+    bits = (F.col("usual") - F.log2("count")).alias("bits")
+    rarity = materialise(with_group_totals(counts, "context", usual).select("key", bits))
 
     scored = tickets
     for name, key in keys.items():
@@ -56,15 +45,9 @@ def unusual_tickets(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _category_or_rare(tickets: DataFrame) -> Column:
-    """The category with free text left out, which would make the counts grow with the table."""
-    common, _ = skew.heavy_slots(tickets, ["category"], _ONE_TICKET_IN)
-    return F.when(skew.slot(["category"]).isin(common), F.col("category")).otherwise("(rare)")
-
-
 def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait as its context and its value."""
-    market, series, category = F.col("market"), F.col("model_series"), F.col("issue")
+    market, series, category = F.col("market"), F.col("model_series"), F.col("category")
     hours = hours_between("created_at", "resolved_at")
     doublings = F.when(hours < 0, -1).otherwise(F.floor(F.log2(hours + 1)))
     created_on = F.col("created_at").cast("date")

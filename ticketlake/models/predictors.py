@@ -41,11 +41,11 @@ def breach_explanations(
     """For each open ticket that is likely to breach, the attributes that raise its risk most.
 
     ``odds_factor`` is how many times a value multiplies the odds, against an average ticket.
-    A ticket is open if its latest row says so.
+    A ticket is open if its latest row says so. One that no attribute makes riskier has no row.
     """
     still_open = latest_tickets(tickets).where(lifecycle.is_open())
     strongest = F.slice(F.sort_array("parts", asc=False), 1, reasons)
-    raising = F.filter(strongest, lambda part, place: (part.weight > 0) | (place == 0))
+    raising = F.filter(strongest, lambda part: part.weight > 0)
     return (
         model.apply(still_open, _after_triage())
         .withColumn("breach_probability", _probability())

@@ -1,37 +1,25 @@
 """Additive models over categorical attributes: one weight per value, summed into a score.
 
-Such a model is a small table. It can be stored and read by anyone, applied without leaving
-Spark's generated code, and explained by pointing at the largest weights.
+Such a model is a table. It can be stored and read by anyone, applied without leaving Spark's
+generated code, and explained by pointing at the largest weights.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.grouping import one_row_each
+from ticketlake.models.newton import solve
+from ticketlake.operators.grouping import numbered
 from ticketlake.schema import DOUBLE, TEXT, columns
+from ticketlake.session import materialise
 from ticketlake.sources.literal import literal_table
 from ticketlake.sources.store import Store, Table
 
-# A value gets a weight if it has this many rows, and this part of all rows. An attribute thus has
-# at most ONE_ROW_IN weights, however large the table is and whatever free text it holds.
-MIN_ROWS_PER_TERM = 20
-ONE_ROW_IN = 50_000
-
-# Newton's method needs few passes, but each task holds a matrix of all terms by all terms.
-_TERMS_FOR_NEWTON = 2_000
-_NEWTON_PASSES = 10
-
-# Rows with equal attributes may be mere copies, so together they never count for more than this.
-_MAX_ROWS_PER_CELL = 50
-
 # Each weight is pulled toward zero as if this many rows had shown no effect.
 _PRIOR_ROWS = 40.0
 _INTERCEPT = "intercept"
@@ -40,39 +28,33 @@ _WEIGHTS = columns(term=TEXT, weight=DOUBLE)
 
 @dataclass(frozen=True)
 class Scorecard:
-    """An intercept and a weight per term, such as ``severity=P1``.
+    """An intercept, and a table with the ``weight`` of each ``term``, such as ``severity=P1``.
 
-    Weights are relative to the average training row, so a value that has none, being rare or
-    unseen, counts as average.
+    Weights are relative to the average training row, so an unseen value counts as average.
     """
 
     intercept: float
-    weights: Mapping[str, float]
+    weights: DataFrame
 
     def save(self, store: Store, name: str) -> None:
         """Store the model as a table of terms and weights, replacing an earlier one in one step."""
-        rows = [(_INTERCEPT, self.intercept), *self.weights.items()]
-        weights = literal_table(store.spark, rows, _WEIGHTS).coalesce(1)
+        intercept = literal_table(store.spark, [(_INTERCEPT, self.intercept)], _WEIGHTS)
         with store.change() as change:
-            change.replace(Table(name, _WEIGHTS), weights)
+            change.replace(Table(name, _WEIGHTS), self.weights.unionByName(intercept))
 
     @classmethod
     def load(cls, store: Store, name: str) -> "Scorecard":
         """Read a stored model."""
-        weights = dict(store.read(Table(name, _WEIGHTS)).collect())
-        if _INTERCEPT not in weights:
+        stored, is_intercept = store.read(Table(name, _WEIGHTS)), F.col("term") == _INTERCEPT
+        if not (intercept := stored.where(is_intercept).first()):
             raise FileNotFoundError(f"no model {name!r} in {store.folder.location}")
-        return cls(weights.pop(_INTERCEPT), weights)
+        return cls(intercept.weight, stored.where(~is_intercept))
 
     def apply(self, rows: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
-        """Add ``score`` and ``parts``, the list of each attribute's value and weight.
-
-        The weights are broadcast, as ``ONE_ROW_IN`` bounds their number.
-        """
-        weights = literal_table(rows.sparkSession, self.weights.items(), _WEIGHTS)
+        """Add ``score`` and ``parts``, the list of each attribute's value and weight."""
         scored, parts = rows, []
         for name, value in attributes.items():
-            table = F.broadcast(weights.toDF(f"_term_{name}", f"_weight_{name}"))
+            table = self.weights.toDF(f"_term_{name}", f"_weight_{name}")
             scored = scored.join(table, term(name, value) == F.col(f"_term_{name}"), "left")
             weight = F.coalesce(f"_weight_{name}", F.lit(0.0))
             parts.append((weight, F.lit(name), value.cast("string")))
@@ -94,79 +76,47 @@ def fit(
 ) -> Scorecard:
     """Fit a regression of ``label``: on the log odds if ``logistic``, else on its value.
 
-    Rows with equal attributes are folded into one weighted cell first, so the passes that follow
-    read an amount of data that stops growing with the table.
+    Every row counts once and every value gets a weight; the prior keeps that of a rare value
+    small. Rows with equal attributes are folded into one cell before the solver's passes.
     """
     values = [value.alias(name) for name, value in attributes.items()]
     terms = F.array(*(term(name, F.col(name)) for name in attributes))
-    counts_as = F.count("*") / (1 + (F.count("*") - 1) / _MAX_ROWS_PER_CELL)
-    cells = (
+    cells = materialise(
         rows.select(*values, label.cast("double").alias("label"))
         .where(F.col("label").isNotNull())
         .groupBy(*attributes)
-        .agg(counts_as.alias("rows"), F.avg("label").alias("label"))
+        .agg(F.count("*").cast("double").alias("rows"), F.avg("label").alias("label"))
         .select(terms.alias("terms"), "rows", "label")
-        .persist()
     )
-    try:
-        return _fit_cells(cells, logistic)
-    finally:
-        cells.unpersist()
-
-
-def _fit_cells(cells: DataFrame, logistic: bool) -> Scorecard:
-    total, label_sum = cells.agg(F.sum("rows"), F.sum(F.col("rows") * F.col("label"))).first()
-    total, label_sum = total or 0, label_sum or 0.0
-    frequencies = _frequent_terms(cells, max(MIN_ROWS_PER_TERM, total / ONE_ROW_IN))
-    if logistic and (not frequencies or label_sum in (0, total)):
-        return Scorecard(math.log((label_sum + 0.5) / (total - label_sum + 0.5)), {})
-    if not frequencies:
-        return Scorecard(label_sum / max(total, 1), {})
-
-    # The prior is given as rows, because each of Spark's solvers scales a penalty its own way.
-    prior = [([name], _PRIOR_ROWS, label_sum / total) for name in frequencies]
-    observed = cells.union(literal_table(cells.sparkSession, prior, cells.schema))
-    encoder = CountVectorizerModel.from_vocabulary(list(frequencies), "terms", "features")
-    regress = _logistic_regression if logistic else _linear_regression
-    model = regress(encoder.transform(observed), newton=len(frequencies) <= _TERMS_FOR_NEWTON)
-    weights = dict(zip(frequencies, model.coefficients.toArray().tolist()))
-    return _centred(model.intercept, weights, frequencies, total)
-
-
-def _frequent_terms(cells: DataFrame, min_rows: float) -> dict[str, float]:
-    terms = cells.select(F.explode("terms").alias("term"), "rows")
-    counts = terms.groupBy("term").agg(F.sum("rows").alias("rows"))
-    return dict(sorted(counts.where(F.col("rows") >= min_rows).collect()))
-
-
-def _linear_regression(cells: DataFrame, newton: bool) -> Model:
-    return LinearRegression(weightCol="rows", solver="normal" if newton else "l-bfgs").fit(cells)
-
-
-def _logistic_regression(cells: DataFrame, newton: bool) -> Model:
-    if newton:
-        model = GeneralizedLinearRegression(
-            family="binomial", weightCol="rows", tol=1e-2, maxIter=_NEWTON_PASSES
-        ).fit(cells)
-        if model.summary.numIterations < _NEWTON_PASSES:
-            return model
-    # This solver is slower but cannot overshoot. It takes outcomes, so each cell is split in two.
-    rows, rate = F.col("rows"), F.col("label")
-    outcomes = [
-        {"label": F.lit(1.0), "rows": rows * rate},
-        {"label": F.lit(0.0), "rows": rows * (1 - rate)},
-    ]
-    split = cells.select("features", one_row_each(outcomes)).where(rows > 0)
-    return LogisticRegression(weightCol="rows").fit(split)
-
-
-def _centred(
-    intercept: float, weights: Mapping[str, float], frequencies: Mapping[str, float], total: float
-) -> Scorecard:
+    sums = cells.agg(F.sum("rows"), F.sum(F.col("rows") * F.col("label"))).first()
+    total, label_sum = (value or 0 for value in sums)
+    if logistic:
+        average = math.log((label_sum + 0.5) / (total - label_sum + 0.5))
+    else:
+        average = label_sum / max(total, 1)
+    if not total:
+        return Scorecard(average, literal_table(rows.sparkSession, [], _WEIGHTS))
+
+    used = cells.select(F.explode("terms").alias("term"), "rows").groupBy("term")
+    vocabulary = materialise(numbered(used.agg((F.sum("rows") / total).alias("share"))))
+    observed = materialise(_with_numbers(cells, vocabulary, len(attributes)))
+    weights = solve(observed, vocabulary.count(), average, logistic, _PRIOR_ROWS)
+    solved = pa.table({"number": np.arange(len(weights)), "weight": weights})
+    return _centred(average, vocabulary.join(rows.sparkSession.createDataFrame(solved), "number"))
+
+
+def _with_numbers(cells: DataFrame, vocabulary: DataFrame, attributes: int) -> DataFrame:
+    names = [f"number_{place}" for place in range(attributes)]
+    for place, name in enumerate(names):
+        table = vocabulary.select("term", F.col("number").alias(name))
+        cells = cells.withColumn("term", F.col("terms")[place]).join(table, "term")
+    return cells.select(F.sort_array(F.array(*names)).alias("numbers"), "rows", "label")
+
+
+def _centred(intercept: float, weighted: DataFrame) -> Scorecard:
     """Move each attribute's mean weight into the intercept."""
-    attribute_of = {name: name.partition("=")[0] for name in weights}
-    means = dict.fromkeys(attribute_of.values(), 0.0)
-    for name, weight in weights.items():
-        means[attribute_of[name]] += weight * frequencies[name] / total
-    centred = {name: weight - means[attribute_of[name]] for name, weight in weights.items()}
-    return Scorecard(intercept + sum(means.values()), centred)
+    attribute = F.substring_index("term", "=", 1)
+    means = dict(weighted.groupBy(attribute).agg(F.sum(F.col("weight") * F.col("share"))).collect())
+    mean = F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values())))[attribute]
+    centred = weighted.select("term", (F.col("weight") - mean).alias("weight"))
+    return Scorecard(intercept + sum(means.values()), materialise(centred))

@@ -1,7 +1,10 @@
 """Peer groups of dealers, by k-means on their breach rate, open share and channel mix."""
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
@@ -9,9 +12,8 @@ from ticketlake.functions.numbers import count_where
 from ticketlake.operators.dealers import MIN_TICKETS_TO_COMPARE
 from ticketlake.session import materialise
 
-_SEED_PROFILES = 2_000
 _STARTS = 200
-_MAX_PASSES = 300
+_MAX_PASSES = 1_000
 
 
 def dealer_segments(
@@ -22,8 +24,8 @@ def dealer_segments(
 ) -> DataFrame:
     """Assign every dealer with at least ``min_tickets`` to one of ``segments`` peer groups.
 
-    k-means depends on its start. The best of many starts on a bounded number of profiles gives
-    the first centres, and Spark then iterates over all dealers until no centre moves.
+    k-means depends on its start, so each pass over the dealers moves the centres of many starts at
+    once. When none moves any more, the best is taken; it is an error if they never settle.
     """
     listed = field_values.where(F.col("field_name") == "channel").select("field_value")
     channels = sorted(row.field_value for row in listed.collect())
@@ -43,49 +45,57 @@ def dealer_segments(
     scaled = [F.col(name) / sd if sd else F.lit(0.0) for name, sd in zip(traits, deviations)]
     profiles = dealers.withColumn("profile", F.array(*scaled))
 
-    centres = _settle(profiles, _best_start(profiles, segments), len(traits))
+    starts = _random_starts(profiles, segments).reshape(_STARTS, -1, len(traits))
+    centres = _best_centres(profiles.select("profile"), starts) if starts.size else starts[0]
     return profiles.select(
         "dealer_id", "tickets", "breach_share", "open_share", _nearest(centres).alias("segment")
     )
 
 
-def _best_start(profiles: DataFrame, segments: int) -> np.ndarray:
-    distinct = profiles.groupBy("profile").count()
-    seeds = distinct.orderBy(F.xxhash64("profile")).limit(_SEED_PROFILES).collect()
-    points, weights = (np.array([seed[n] for seed in seeds], float) for n in (0, 1))
-    if len(points) <= segments:
-        return points
-    generator = np.random.default_rng(0)
-    starts = (generator.choice(points, segments, replace=False) for _ in range(_STARTS))
-    return min((_lloyd(points, weights, start) for start in starts), key=lambda run: run[0])[1]
+def _random_starts(profiles: DataFrame, segments: int) -> np.ndarray:
+    """For each start in turn, the distinct profiles that come first in an order of its own."""
+    order = Window.partitionBy("start").orderBy(F.xxhash64("start", "profile"))
+    drawn = (
+        profiles.select("profile")
+        .distinct()
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_STARTS))))
+        .select("start", F.row_number().over(order).alias("place"), "profile")
+        .where(F.col("place") <= segments)
+    )
+    return np.array([row.profile for row in sorted(drawn.collect())])
 
 
-def _lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The squared error and the centres that k-means reaches; infinite if a segment empties."""
-    for _ in range(_MAX_PASSES):
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        members = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        if not sizes.all():
-            return np.inf, centres
-        centres, before = members @ points / sizes, centres
-        if np.array_equal(centres, before):
-            break
-    return weights @ distances.min(axis=1), centres
-
-
-def _settle(profiles: DataFrame, centres: np.ndarray, width: int) -> np.ndarray:
-    mean = F.array(*(F.avg(F.col("profile")[n]) for n in range(width)))
+def _best_centres(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Run Lloyd's algorithm from all starts. One whose segment empties is given up."""
+    errors, moving = np.zeros(len(centres)), np.arange(len(centres))
     for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        for segment, centre in profiles.groupBy(_nearest(centres)).agg(mean).collect():
-            moved[segment - 1] = centre
-        if np.allclose(moved, centres, rtol=0, atol=1e-10):
-            break
-        centres = moved
-    return centres
+        sizes, squares, sums = np.split(_segment_totals(profiles, centres[moving]), [1, 2], axis=2)
+        complete = sizes.all(axis=(1, 2))
+        errors[moving] = np.where(complete, squares.sum(axis=(1, 2)), np.inf)
+        means = sums / np.maximum(sizes, 1)
+        moved = np.abs(means - centres[moving]).max(axis=(1, 2)) > 1e-10
+        centres[moving] = means
+        if not (moving := moving[moved & complete]).size:
+            return centres[errors.argmin()]
+    raise ArithmeticError(f"k-means did not settle in {_MAX_PASSES} passes")
+
+
+def _segment_totals(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per start and segment: its dealers, their squared distances, and their summed profiles."""
+    starts, segments, width = centres.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((starts, segments, width + 2))
+        for batch in batches:
+            points = batch["profile"].flatten().to_numpy().reshape(-1, width)
+            for total, own in zip(totals, centres):
+                distances = ((points[:, None] - own) ** 2).sum(axis=2)
+                members = distances.argmin(axis=1) == np.arange(segments)[:, None]
+                total += members @ np.c_[np.ones(len(points)), distances.min(axis=1), points]
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    summed = profiles.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total")
+    return summed.toArrow().sort_by("cell")[1].to_numpy().reshape(starts, segments, -1)
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -1,11 +1,13 @@
 """Small building blocks for grouped results."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.session import materialise
+from ticketlake.sources.literal import literal_table
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,6 +35,20 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.join(materialise(rows.groupBy(key).agg(*totals)), key, "left")
 
 
+def numbered(rows: DataFrame, first: int = 0) -> DataFrame:
+    """Add consecutive values of ``number``, in no particular order but the same at every read.
+
+    Each task numbers its own rows, and only the number of rows per task is gathered.
+    """
+    marks = {"_task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    marked = materialise(rows.withColumns(marks))
+    tasks = sorted(marked.groupBy("_task").agg(F.min("number"), F.count("*")).collect())
+    starts = accumulate((size for *_, size in tasks), initial=first)
+    shifts = [(task, start - least) for (task, least, _), start in zip(tasks, starts)]
+    shifted = marked.join(literal_table(rows.sparkSession, shifts, "_task int, _by long"), "_task")
+    return shifted.select(*rows.columns, (F.col("number") + F.col("_by")).alias("number"))
+
+
 def one_row_each(cases: Sequence[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per case, with the case's columns."""
     structs = [F.struct(*(value.alias(name) for name, value in case.items())) for case in cases]
