@@ -37,6 +37,15 @@ def step(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows that are to be joined to texts by ``doc_id``.
+
+    They grow with the corpus, so they are never broadcast. Each task hashes its part of them,
+    which spares it sorting the texts.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def share(key: Column | str, shares: Column | int) -> Column:
     """Deal rows out evenly by ``key``, the same way whenever a task is repeated."""
     return F.pmod(F.xxhash64(key), F.lit(shares)).cast("int")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import slices
-from ticketlake.llm.corpus import step, unused_name
+from ticketlake.llm.corpus import per_document, step, unused_name
 from ticketlake.llm.spans import between, let, merged
 from ticketlake.llm.suffixes import cut_segments, repeated_spans
 
@@ -76,7 +76,8 @@ def cut_repeats(documents: DataFrame, **options) -> DataFrame:
     Takes the options of ``find_repeats``. A null or short text has no span. The cuts are exact to
     the byte, so ``kept`` may hold parts of characters.
     """
-    rows = _as_bytes(documents).join(find_repeats(documents, **options), "doc_id", "left")
+    repeats = per_document(find_repeats(documents, **options))
+    rows = _as_bytes(documents).join(repeats, "doc_id", "left")
     spans = F.coalesce("spans", F.array())
     return rows.select(
         "doc_id",
@@ -93,7 +94,7 @@ def remove_repeats(documents: DataFrame, **options) -> DataFrame:
     without repeats, or a null, stays as it is; one that only repeats others becomes empty.
     """
     name = unused_name(documents, "spans")
-    repeats = find_repeats(documents, **options).withColumnRenamed("spans", name)
+    repeats = per_document(find_repeats(documents, **options).withColumnRenamed("spans", name))
 
     def whole_characters(piece: Column) -> Column:
         mended = F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
@@ -152,7 +153,8 @@ def _with_bytes(segments: DataFrame, content: DataFrame) -> DataFrame:
     def fetch(text: Column) -> Column:
         return F.transform("wanted", lambda s: s.withField("bytes", _cut(text, s.start, s.end)))
 
-    return wanted.join(content, "doc_id").select("doc_id", F.inline(let(F.col("text"), fetch)))
+    with_text = content.join(per_document(wanted), "doc_id")
+    return with_text.select("doc_id", F.inline(let(F.col("text"), fetch)))
 
 
 def _sorted_spans(segments: DataFrame, window: int, keep_first: bool) -> DataFrame:
