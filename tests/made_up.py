@@ -6,14 +6,14 @@ One ticket, one customer and one vehicle each hold about a third of the rows.
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
 from tests.support import NOW, write_lines
 from ticketlake.operators.sla import STANDARD_TARGET_HOURS
-from ticketlake.schema import FINISHED_STATUSES, TIMESTAMP_FIELDS, WORKING_STATUSES
+from ticketlake.schema import FINISHED_STATUSES, MARKET_CALENDAR, TIMESTAMP_FIELDS, WORKING_STATUSES
 
 _ALLOWED = {
     "severity": ["P1", "P2", "P3", "P4"],
@@ -44,6 +44,15 @@ _TIMESTAMP_FORMS = [
 ]
 _UNREADABLE_TIMESTAMPS = ["", "n/a", "2026-02-30T10:00:00", "2026-01-05", " 2026-01-05 10:00:00"]
 
+CALENDARS = [
+    dict(zip(MARKET_CALENDAR.names, row))
+    for row in [
+        ("DE", "Europe/Berlin", 480, 1080, [1, 2, 3, 4, 5], [date(2026, 3, n) for n in (8, 10)]),
+        ("JP", "Asia/Tokyo", 480, 1080, [1, 2, 3, 4, 5], []),
+        ("US", "America/New_York", 0, 1440, [7, 1, 2, 3, 4, 5], [date(2026, 3, 30)]),
+    ]
+]
+
 
 def tangled_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Rows for every table of a dataset."""
@@ -58,6 +67,8 @@ def tangled_tables(seed: int = 7) -> dict[str, list[dict]]:
         "tickets_raw": raw + raw[:10],
         "landing_lines": _landed_lines(chance, tickets),
         "ticket_updates": _deliveries(chance, tickets),
+        "market_calendars": CALENDARS,
+        "legacy_tickets": [_in_nanoseconds(chance, ticket) for ticket in tickets],
         "sla_targets": [
             {"severity": severity, "target_hours": hours}
             for severity, hours in STANDARD_TARGET_HOURS.items()
@@ -116,6 +127,14 @@ def _raw(chance, ticket):
     return row | {name: None for name in ("market", "model_year") if chance.random() < 0.04}
 
 
+def _in_nanoseconds(chance, ticket):
+    def since_1970(moment):
+        micros = (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        return chance.choice([1, 1, -1]) * (1000 * micros + chance.choice([0, 1, 999]))
+
+    return ticket | {name: ticket[name] and since_1970(ticket[name]) for name in TIMESTAMP_FIELDS}
+
+
 def _deliveries(chance, tickets):
     versions = []
     for ticket in tickets[:500]:
@@ -153,7 +172,7 @@ def _landed_lines(chance, tickets):
         broken = ["", " \t", "null", whole[:40], f"[{whole}]", whole + "x"]
         return chance.choice([whole] * 20 + broken)
 
-    names = ["a.jsonl", "b+c 1%.jsonl", "d.jsonl", "e.JSONL", "f.jsonl.tmp", "sub/g.jsonl"]
+    names = ["a.jsonl", "_b+c 1%.jsonl", "d:1.jsonl", "e.JSONL", "f.jsonl.tmp", "sub/g.jsonl"]
     lines = [
         {
             "file_name": name,
@@ -164,5 +183,5 @@ def _landed_lines(chance, tickets):
         for number, name in enumerate(names)
         for line_no in range(1, 81)
     ]
-    again = {"file_name": "again.jsonl", "landed_at": NOW}
-    return lines + [line | again for line in lines if line["file_name"] == "d.jsonl"]
+    again = {"file_name": ".again:2.jsonl", "landed_at": NOW}
+    return lines + [line | again for line in lines if line["file_name"] == "d:1.jsonl"]

@@ -25,6 +25,11 @@ TABLES = {
     "ticket_updates": schema.DELIVERY,
     "sla_targets": schema.SLA_TARGET,
     "field_values": schema.FIELD_VALUE,
+    "market_calendars": schema.MARKET_CALENDAR,
+    "legacy_tickets": schema.columns(
+        **{field.name: field.dataType for field in schema.CURATED}
+        | dict.fromkeys(schema.TIMESTAMP_FIELDS, schema.LONG)
+    ),
 }
 
 # All tickets, dealers, customers and vehicles in the tests are made up.

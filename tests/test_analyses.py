@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tests.made_up import CALENDARS
 from tests.support import delivery, frame, rows, ticket
 from ticketlake import schema
 from ticketlake.operators import business_hours, history, labels, sla, trends
@@ -64,10 +65,12 @@ def test_an_escalation_is_timed_from_the_first_rating_to_the_first_higher_one(sp
         ("DE", "2026-03-27 16:00", "2026-03-30 07:30", 2.5),  # The weekend that summer time starts.
         ("DE", "2026-03-21 10:00", "2026-03-22 15:00", 0),
         ("JP", "2026-03-01 22:00", "2026-03-09 00:00", 51),  # Sunday in UTC is Monday in Tokyo.
+        ("DE", "2026-03-06 16:00", "2026-03-11 08:00", 12),  # Holidays on a Sunday and a Tuesday.
+        ("ZZ", "2026-03-02 10:00", "2026-03-02 11:00", None),  # No calendar, but still reported.
     ],
 )
 def test_business_hours_are_local(spark, market, created_at, resolved_at, hours):
     tickets = frame(spark, [ticket(market=market, created_at=created_at, resolved_at=resolved_at)])
-    targets, zones = sla.standard_targets(spark), business_hours.standard_zones(spark)
-    found = business_hours.breaches(tickets, targets, zones)
+    calendars = frame(spark, CALENDARS, schema.MARKET_CALENDAR)
+    found = business_hours.breaches(tickets, sla.standard_targets(spark), calendars)
     assert rows(found, "avg_business_hours") == [(hours,)]

@@ -1,75 +1,68 @@
-"""SLAs measured in the hours during which a market's workshops are open."""
+"""SLAs measured in the hours during which a market's service desk is open."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
 from ticketlake.functions.clock import MICROS_PER_HOUR, centihours, micros_between
 from ticketlake.functions.numbers import count_where, quotient
 from ticketlake.operators.sla import with_target
-from ticketlake.sources.literal import literal_table
 
-# The time zone of each market; for one that has several, that of its largest city.
-STANDARD_ZONES = {
-    "AE": "Asia/Dubai",
-    "AU": "Australia/Sydney",
-    "CN": "Asia/Shanghai",
-    "DE": "Europe/Berlin",
-    "FR": "Europe/Paris",
-    "GB": "Europe/London",
-    "IT": "Europe/Rome",
-    "JP": "Asia/Tokyo",
-    "KR": "Asia/Seoul",
-    "US": "America/New_York",
-}
-_WORKDAYS = 5
+_MICROS_PER_MINUTE = MICROS_PER_HOUR // 60
 
 
-def standard_zones(spark: SparkSession) -> DataFrame:
-    """The standard time zones as a table, for networks that keep none of their own."""
-    return literal_table(spark, STANDARD_ZONES.items(), "market string, zone string")
-
-
-def breaches(
-    tickets: DataFrame, targets: DataFrame, zones: DataFrame, opens: int = 8, closes: int = 18
-) -> DataFrame:
+def breaches(tickets: DataFrame, targets: DataFrame, calendars: DataFrame) -> DataFrame:
     """Per market and severity, resolution times and breaches by the clock and in business hours.
 
-    Business hours run from ``opens`` to ``closes`` o'clock local time, Monday to Friday. Only
-    tickets that have a target and a zone, and were not resolved before their creation, count.
+    Tickets count if they have a target and were not resolved before their creation. Business hours
+    are read off the local clock. A market without a calendar has null business measures.
     """
-
-    def reading(name: str) -> Column:
-        local = F.convert_timezone(F.lit("UTC"), F.col("zone"), name)
-        return _business_clock(local, opens, closes)
-
     elapsed, worked = F.col("elapsed"), F.col("worked")
+    late = lifecycle.exceeds_target(centihours(worked))
+    closed_workdays = F.filter(F.array_distinct("holidays"), _is_workday)
+    # Where the clocks go back, a later moment can show an earlier time.
+    span = F.greatest(_business_clock("resolved_at") - _business_clock("created_at"), F.lit(0))
     return (
         with_target(tickets.where(F.col("resolved_at") >= F.col("created_at")), targets, "inner")
-        .join(zones, "market")
+        .join(calendars.withColumn("holidays", closed_workdays), "market", "left")
         .withColumn("elapsed", micros_between("created_at", "resolved_at"))
-        .withColumn("worked", reading("resolved_at") - reading("created_at"))
+        .withColumn("worked", F.when(F.col("time_zone").isNotNull(), span))
         .groupBy("market", "severity")
         .agg(
             F.count("*").alias("resolved"),
             F.avg(elapsed / MICROS_PER_HOUR).alias("avg_hours"),
             F.avg(worked / MICROS_PER_HOUR).alias("avg_business_hours"),
             count_where(lifecycle.exceeds_target(centihours(elapsed))).alias("breached"),
-            count_where(lifecycle.exceeds_target(centihours(worked))).alias("breached_business"),
+            F.when(F.count(worked) > 0, count_where(late)).alias("breached_business"),
         )
     )
 
 
-def _business_clock(local: Column, opens: int, closes: int) -> Column:
-    """The microseconds shown at ``local`` by a clock that runs during business hours only.
+def _is_workday(day: Column) -> Column:
+    return F.array_contains("working_days", F.weekday(day) + 1)
+
+
+def _business_clock(name: str) -> Column:
+    """The microseconds shown at a timestamp by a clock that runs during business hours only.
 
     Any span is the difference of two readings, so no ticket is walked through day by day.
     """
-    day = local.cast("date")
-    weekday, workday = F.weekday(day), F.lit((closes - opens) * MICROS_PER_HOUR)
-    first_monday = F.lit("0001-01-01").cast("date")
-    weeks_before = quotient(F.datediff(day, first_monday), F.lit(7))
-    workdays_before = weeks_before * _WORKDAYS + F.least(weekday, F.lit(_WORKDAYS))
-    since_opening = micros_between(day.cast("timestamp_ntz"), local) - opens * MICROS_PER_HOUR
-    today = F.least(F.greatest(since_opening, F.lit(0)), workday)
-    return workdays_before * workday + F.when(weekday < _WORKDAYS, today).otherwise(0)
+    local = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), name)
+    day, first_monday = local.cast("date"), F.lit("0001-01-01").cast("date")
+
+    def open_days_before(day: Column) -> Column:
+        return (
+            quotient(F.datediff(day, first_monday), F.lit(7)) * F.size("working_days")
+            + F.size(F.filter("working_days", lambda weekday: weekday <= F.weekday(day)))
+            - F.size(F.filter("holidays", lambda holiday: holiday < day))
+        )
+
+    opens, closes = (
+        F.col(minute).cast("long") * _MICROS_PER_MINUTE
+        for minute in ("opens_minute", "closes_minute")
+    )
+    time_of_day = micros_between(day.cast("timestamp_ntz"), local)
+    is_open = _is_workday(day) & ~F.array_contains("holidays", day)
+    today = F.when(is_open, F.least(F.greatest(time_of_day, opens), closes) - opens).otherwise(0)
+    # As the element of an array, the day is worked out once rather than once per holiday.
+    return F.transform(F.array(day), open_days_before)[0] * (closes - opens) + today

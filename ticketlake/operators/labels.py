@@ -1,5 +1,7 @@
 """Putting right the labels that are an allowed value in all but case, spacing or Unicode form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from ticketlake.schema import LABEL_FIELDS
 from ticketlake.session import materialise
 
 
-def repairs(tickets: DataFrame, field_values: DataFrame) -> DataFrame:
+def repairs(
+    tickets: DataFrame, field_values: DataFrame, fields: Sequence[str] = LABEL_FIELDS
+) -> DataFrame:
     """Each misspelt label, the allowed value that it stands for, and its number of rows.
 
     A label that fits several allowed values, or none, is left alone. Only the distinct labels are
@@ -20,7 +24,7 @@ def repairs(tickets: DataFrame, field_values: DataFrame) -> DataFrame:
         .where(F.col("candidates") == 1)
     )
     return (
-        value_counts(tickets, LABEL_FIELDS)
+        value_counts(tickets, fields)
         .withColumn("spelling", _spelling())
         .join(unambiguous, ["field_name", "spelling"])
         .where(F.col("field_value") != F.col("repaired_value"))
@@ -28,10 +32,12 @@ def repairs(tickets: DataFrame, field_values: DataFrame) -> DataFrame:
     )
 
 
-def repair(tickets: DataFrame, field_values: DataFrame) -> DataFrame:
+def repair(
+    tickets: DataFrame, field_values: DataFrame, fields: Sequence[str] = LABEL_FIELDS
+) -> DataFrame:
     """The same tickets with their misspelt labels replaced by the allowed ones."""
-    found = materialise(repairs(tickets, field_values))
-    for name in LABEL_FIELDS:
+    found = materialise(repairs(tickets, field_values, fields))
+    for name in fields:
         of_field = found.where(F.col("field_name") == name).select("field_value", "repaired_value")
         tickets = (
             tickets.join(of_field, F.col(name) == F.col("field_value"), "left")

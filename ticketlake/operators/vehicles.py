@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ticketlake.functions import lifecycle
 from ticketlake.functions.clock import instant, utc, week_start
 from ticketlake.functions.numbers import count_where
-from ticketlake.operators.grouping import one_row_each, overall
+from ticketlake.operators import labels
+from ticketlake.operators.grouping import lookup, one_row_each, overall
 from ticketlake.operators.timeline import Timeline, per_key
 from ticketlake.session import materialise
 
@@ -77,15 +78,17 @@ def return_cohorts(tickets: DataFrame) -> DataFrame:
     )
 
 
-def identity_conflicts(tickets: DataFrame) -> DataFrame:
+def identity_conflicts(tickets: DataFrame, field_values: DataFrame) -> DataFrame:
     """The vehicle ids that occur with several models, and the model that most tickets name.
 
     Six characters of a VIN are not unique. These ids are either shared by different vehicles or
-    were entered wrongly, and they blur every analysis that follows a vehicle.
+    were entered wrongly, and they blur every analysis that follows a vehicle. Misspelt series are
+    repaired first, so one model written in two ways is no conflict.
     """
     usual = F.max(F.struct("count", "model_series", "model_year"))
     return (
-        tickets.where(lifecycle.all_set("vin_last6", "model_series"))
+        labels.repair(tickets, field_values, ["model_series"])
+        .where(lifecycle.all_set("vin_last6", "model_series"))
         .groupBy("vin_last6", "model_series", "model_year")
         .count()
         .groupBy("vin_last6")
@@ -108,10 +111,13 @@ def issue_lift(tickets: DataFrame) -> DataFrame:
             F.count("*").alias("tickets"), F.count_distinct("vin_last6").alias("vehicles")
         )
     )
-    volume = F.sum("tickets")
-    share = F.col("tickets") / volume.over(Window.partitionBy("model_series", "model_year"))
-    usual_share = volume.over(Window.partitionBy("category")) / overall(cells, volume)
-    return cells.withColumns({"share": share, "lift": share / usual_share})
+    volume, model = F.sum("tickets"), ["model_series", "model_year"]
+    of_model = materialise(cells.groupBy(*model).agg(volume.alias("of_model")))
+    of_category = cells.groupBy("category").agg(volume.alias("of_category"))
+    share = F.col("tickets") / F.col("of_model")
+    lift = share / (F.col("of_category") / overall(cells, volume))
+    with_totals = lookup(cells, of_model, model).join(of_category, "category")
+    return with_totals.select(*cells.columns, share.alias("share"), lift.alias("lift"))
 
 
 def category_associations(

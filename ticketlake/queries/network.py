@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import customers, dealers, trends, vehicles
 from ticketlake.queries.common import PERIOD_DAYS, REPORTING_TIME, last_days
+from ticketlake.queries.data_quality import REPAIRED_TICKETS_SQL
 from ticketlake.queries.sql_parts import BREACHED, IS_OPEN, NOW, RESOLUTION_HOURS, sql_micros
 from ticketlake.sources.dataset import Dataset
 
@@ -114,15 +115,16 @@ FROM visits JOIN cohorts USING (cohort_week) GROUP BY 1, 2
 
 def vehicle_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle ids under which more than one model has been reported."""
-    return vehicles.identity_conflicts(Dataset(spark, data_dir).tickets)
+    data = Dataset(spark, data_dir)
+    return vehicles.identity_conflicts(data.tickets, data.field_values)
 
 
-VEHICLE_IDENTITY_CONFLICTS_SQL = """
+VEHICLE_IDENTITY_CONFLICTS_SQL = f"""
 SELECT vin_last6, count(*) OVER vehicle AS models, (sum(n) OVER vehicle)::BIGINT AS tickets,
        model_series AS usual_series, model_year AS usual_year,
        n / sum(n) OVER vehicle AS usual_share
 FROM (
-    SELECT vin_last6, model_series, model_year, count(*) AS n FROM tickets
+    SELECT vin_last6, model_series, model_year, count(*) AS n FROM ({REPAIRED_TICKETS_SQL})
     WHERE vin_last6 IS NOT NULL AND model_series IS NOT NULL GROUP BY ALL
 )
 WINDOW vehicle AS (PARTITION BY vin_last6)

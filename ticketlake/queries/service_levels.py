@@ -101,33 +101,34 @@ FROM (
 
 
 def business_hours_sla(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many breaches remain if the clock stops at night and at weekends, in local time."""
+    """How many breaches remain if the clock stops whenever the market's service desk is closed."""
     data = Dataset(spark, data_dir)
-    zones = business_hours.standard_zones(spark)
-    return business_hours.breaches(data.tickets, data.sla_targets, zones)
+    return business_hours.breaches(data.tickets, data.sla_targets, data.market_calendars)
 
 
-_OPEN_ON_DAY = sql_micros("greatest(since, day + to_hours(8))", "least(until, day + to_hours(18))")
+_OPEN_ON_DAY = sql_micros(
+    "greatest(since, day + to_minutes(opens_minute))",
+    "least(until, day + to_minutes(closes_minute))",
+)
 BUSINESS_HOURS_SLA_SQL = f"""
-WITH zones(market, zone) AS (VALUES {", ".join(map(str, business_hours.STANDARD_ZONES.items()))}),
-spans AS (
-    SELECT *, timezone(zone, timezone('UTC', created_at)) AS since,
-           timezone(zone, timezone('UTC', resolved_at)) AS until
-    FROM tickets JOIN sla_targets USING (severity) JOIN zones USING (market)
+WITH spans AS (
+    SELECT *, timezone(time_zone, timezone('UTC', created_at)) AS since,
+           timezone(time_zone, timezone('UTC', resolved_at)) AS until
+    FROM tickets JOIN sla_targets USING (severity) LEFT JOIN market_calendars USING (market)
     WHERE resolved_at >= created_at
 ), summed AS (
-    SELECT *, (
+    SELECT *, if(time_zone IS NULL, NULL, (
         SELECT coalesce(sum(greatest({_OPEN_ON_DAY}, 0)), 0)
         FROM generate_series(since::DATE, until::DATE, INTERVAL 1 DAY) AS days(day)
-        WHERE isodow(day) <= 5
-    ) AS worked
+        WHERE list_contains(working_days, isodow(day)) AND NOT list_contains(holidays, day::DATE)
+    )) AS worked
     FROM spans
 )
 SELECT market, severity, count(*) AS resolved,
        avg({sql_hours("created_at", "resolved_at")}) AS avg_hours,
        avg(worked / 3.6e9) AS avg_business_hours,
        count(*) FILTER ({RESOLUTION_CENTIHOURS} > target_hours * 100) AS breached,
-       count(*) FILTER ({sql_rounded("worked", "36000000")} > target_hours * 100)
+       sum(({sql_rounded("worked", "36000000")} > target_hours * 100)::INT)::BIGINT
            AS breached_business
 FROM summed GROUP BY market, severity
 """

@@ -61,6 +61,16 @@ LANDED_LINE = columns(file_name=TEXT, line_no=INT, landed_at=TIMESTAMP, raw_line
 SLA_TARGET = columns(severity=TEXT, target_hours=INT)
 FIELD_VALUE = columns(field_name=TEXT, field_value=TEXT, expected_share=DOUBLE)
 
+# When a market's service desk is open: minutes after local midnight, and weekdays from Monday = 1.
+MARKET_CALENDAR = columns(
+    market=TEXT,
+    time_zone=TEXT,
+    opens_minute=INT,
+    closes_minute=INT,
+    working_days=types.ArrayType(INT),
+    holidays=types.ArrayType(DATE),
+)
+
 # Severities from critical to low, and the statuses of a ticket's life cycle.
 SEVERITIES = ("P1", "P2", "P3", "P4")
 CRITICAL = "P1"

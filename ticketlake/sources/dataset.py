@@ -52,5 +52,10 @@ class Dataset:
         """The allowed values of the enumerated fields and their planned shares."""
         return self._read("field_values", schema.FIELD_VALUE)
 
+    @property
+    def market_calendars(self) -> DataFrame:
+        """Each market's time zone, opening hours and holidays."""
+        return self._read("market_calendars", schema.MARKET_CALENDAR)
+
     def _read(self, name: str, columns: StructType) -> DataFrame:
         return self.spark.read.schema(columns).parquet(self.path(name))
