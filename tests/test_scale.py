@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ticketlake.operators.timeline import SlicedTimeline, Timeline, per_key
 from ticketlake.queries.registry import QUERIES
 from ticketlake.session import configured
 from ticketlake.sources.literal import literal_table
+from ticketlake.streaming import contacts
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -149,9 +151,21 @@ def test_totals_reuse_the_counts_instead_of_scanning_again(plan):
     assert plan("kpi_breach_by_severity").count("FileScan") == 1
 
 
-def test_the_cube_sorts_six_times_but_shuffles_by_customer_once(plan):
-    assert len(re.findall(r"Sort \[customer_id", cube := plan("dashboard_cube"))) == 6
-    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, \d+\)", cube)) == 1
+def test_the_cube_never_brings_a_whole_customer_to_one_task(plan):
+    assert "Window" not in (cube := plan("dashboard_cube"))
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, \d+\)", cube)
+
+
+def test_tickets_of_one_instant_are_not_compared_with_each_other(spark):
+    # Comparing them would take ten billion steps.
+    seconds = F.make_dt_interval(secs=(F.col("id") == 0).cast("int"))
+    flood = spark.range(100_001).select(
+        F.lit("012340").alias("vin_last6"),
+        F.col("id").cast("string").alias("ticket_id"),
+        (F.lit("2026-03-10").cast("timestamp_ntz") + seconds).alias("created_at"),
+        F.lit(True).alias("is_new"),
+    )
+    assert contacts.new_pairs(flood, timedelta(days=7)).count() == 100_000
 
 
 def test_a_line_is_parsed_once(plan):

@@ -4,9 +4,11 @@ Keys are counted by hash slot rather than one by one. Each task then sends at mo
 slot, whatever the number of keys, and a slot's count is an upper bound for every key in it.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ _HOT_KEY_ROWS = 50_000
 _BROADCAST_KEYS = 2_000_000
 _SLOTS = 65_536
 _TIMES_AVERAGE = 4
-_SALTS = 64
+_LEAST_SALTS = 64
 
 
 def slot(keys: Sequence[str]) -> Column:
@@ -63,18 +65,21 @@ def salted_join(
 
     Adaptive execution splits partitions that are large going in; this is for joins that are large
     coming out. A crowded key's left rows are dealt out by the column ``spread_by``, and its right
-    rows are copied to every share.
+    rows are copied to every share. The larger the key, the more shares, up to one per task.
     """
     crowded = left.groupBy(*keys).count().where(F.col("count") > above)
-    slots = crowded.agg(F.collect_set(slot(keys))).collect()[0][0]
-    if not slots:
+    sizes = dict(crowded.groupBy(slot(keys)).agg(F.max("count")).collect())
+    if not sizes:
         return left.join(right, list(keys))
-    shares = F.when(slot(keys).isin(slots), _SALTS).otherwise(1)
+    # A fixed number of tasks keeps the small shares from being merged back into one.
+    tasks = max(_LEAST_SALTS, _setting(left, "spark.sql.shuffle.partitions", _LEAST_SALTS))
+    by_slot = np.ones(_SLOTS, np.int32)
+    by_slot[list(sizes)] = np.clip(np.array(list(sizes.values())) // above, _LEAST_SALTS, tasks)
+    listed = F.from_json(F.lit(json.dumps(by_slot.tolist())), "array<int>")
+    shares = listed[slot(keys).cast("int")]
     dealt = left.withColumn("salt", F.pmod(F.hash(spread_by), shares))
     copied = right.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     salted = [*keys, "salt"]
-    # A fixed number of tasks keeps the small shares from being merged back into one.
-    tasks = max(_SALTS, _setting(left, "spark.sql.shuffle.partitions", _SALTS))
     return dealt.repartition(tasks, *salted).join(copied.hint("merge"), salted).drop("salt")
 
 

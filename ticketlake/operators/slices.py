@@ -1,9 +1,9 @@
 """Ticket measures cut by many combinations of attributes at once."""
 
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
@@ -17,11 +17,9 @@ HOTSPOT_ATTRIBUTES = ("dealer_id", "category", "channel", "model_series")
 def dashboard_cube(tickets: DataFrame) -> DataFrame:
     """The dashboard's measures for every combination of values of every subset of its filters.
 
-    A cube with an exact distinct count copies each row once per subset. Here a customer is
-    instead credited to just one of their cells in each group. That makes the customer counts add
-    up like the other measures, so the cube is taken over the few cells rather than the tickets.
+    A customer's rows are folded into cells before these are copied to the subsets. Every shuffle
+    is by customer and cell together, so a fleet's tickets spread over all tasks.
     """
-    subset_ids = range(2 ** len(DASHBOARD_FILTERS))
     customer_cells = (
         tickets.withColumn("hours", lifecycle.resolution_hours())
         .groupBy("customer_id", *DASHBOARD_FILTERS)
@@ -32,23 +30,14 @@ def dashboard_cube(tickets: DataFrame) -> DataFrame:
             F.count("hours").alias("timed"),
         )
     )
-    cells = (
-        _with_credits(customer_cells)
-        .groupBy(*DASHBOARD_FILTERS)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("tickets", "breached", "hours", "timed")),
-            *(F.sum(F.getbit("credits", F.lit(n))).alias(f"customers_{n}") for n in subset_ids),
-        )
-    )
     names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DASHBOARD_FILTERS))
-    customers = F.array(*(F.sum(f"customers_{n}") for n in subset_ids))
     return (
-        cells.cube(*DASHBOARD_FILTERS)
+        customer_cells.cube(*DASHBOARD_FILTERS)
         .agg(
             F.when(names == "", "all").otherwise(names).alias("grouped_by"),
             F.sum("tickets").alias("tickets"),
             F.sum("breached").alias("breached"),
-            customers[F.grouping_id().cast("int")].alias("customers"),
+            F.count_distinct("customer_id").alias("customers"),
             F.try_divide(F.sum("hours"), F.sum("timed")).alias("avg_res_hrs"),
         )
         .select("grouped_by", *DASHBOARD_FILTERS, "tickets", "breached", "customers", "avg_res_hrs")
@@ -93,37 +82,5 @@ def breach_hotspots(
     )
 
 
-def _with_credits(customer_cells: DataFrame) -> DataFrame:
-    """Add ``credits``: a bit per subset of filters, set in a customer's first cell of each group.
-
-    Sorting a customer's cells settles this for every leading part of the sort order at once, by
-    a look at the cell before. Six orders cover the sixteen subsets of four filters.
-    """
-    unsettled = set(range(2 ** len(DASHBOARD_FILTERS)))
-
-    def settled_by(order: Sequence[str]) -> dict[int, Sequence[str]]:
-        leading = {_grouping_id(order[:size]): order[:size] for size in range(len(order) + 1)}
-        return {number: subset for number, subset in leading.items() if number in unsettled}
-
-    cells = customer_cells.withColumn("credits", F.lit(0))
-    while unsettled:
-        order = max(permutations(DASHBOARD_FILTERS), key=lambda order: len(settled_by(order)))
-        window = Window.partitionBy("customer_id").orderBy(*order)
-        credits = F.col("credits")
-        for number, subset in settled_by(order).items():
-            is_first = F.row_number().over(window) == 1
-            for name in subset:
-                is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(window))
-            credits += F.when(is_first & F.col("customer_id").isNotNull(), 1 << number).otherwise(0)
-            unsettled.remove(number)
-        cells = cells.withColumn("credits", credits)
-    return cells
-
-
-def _grouping_id(subset: Sequence[str]) -> int:
-    """Spark's number for a subset of the filters, which has a one for each that is left out."""
-    return int("".join("0" if name in subset else "1" for name in DASHBOARD_FILTERS), 2)
-
-
 def _only(subset: Sequence[str], names: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(name) if name in subset else F.lit(None).cast("string") for name in names}

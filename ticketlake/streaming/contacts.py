@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ticketlake.functions import lifecycle
 from ticketlake.functions.clock import hour_start, hours_between, instant, week_start, whole_hours
@@ -27,11 +26,9 @@ PAIRS = Table(
     ),
 )
 
-# A ticket normally has one creation time. An id that a source reuses can have any number, which
-# are kept together by the hour so that they are not all compared with each other.
 CONTACTS = Table(
     "contacts",
-    columns(vin_last6=TEXT, ticket_id=TEXT, hour=TIMESTAMP, times=ArrayType(TIMESTAMP), week=DATE),
+    columns(vin_last6=TEXT, ticket_id=TEXT, created_at=TIMESTAMP, week=DATE),
     partition="week",
 )
 
@@ -49,56 +46,71 @@ def keep_repeat_contacts(
     """
 
     def pair_up(batch: DataFrame, change: Change) -> None:
-        by_hour = batch.groupBy("vin_last6", "ticket_id", hour_start("created_at").alias("hour"))
-        with settled(by_hour.agg(F.collect_list("created_at").alias("times")), store) as new:
-            pairs = _close_pairs(new, new, within)
+        with settled(batch, store) as new:
+            contacts = new.withColumn("is_new", F.lit(True))
             if store.has(CONTACTS):
                 nearby = in_partitions(CONTACTS, _weeks_within_reach(new, within))
                 known = narrowed(store.read(CONTACTS).where(nearby), new, "vin_last6")
-                pairs = pairs.union(_close_pairs(known, new, within))
-                pairs = pairs.union(_close_pairs(new, known, within))
-            change.append(PAIRS, pairs)
-            change.append(CONTACTS, new.withColumn("week", week_start("hour")))
+                contacts = contacts.union(known.select(*new.columns, F.lit(False)))
+            change.append(PAIRS, new_pairs(contacts, within))
+            change.append(CONTACTS, new.withColumn("week", week_start("created_at")))
 
     fields = ["vin_last6", "ticket_id", "created_at"]
     contacts = first_seen(feed.where(lifecycle.all_set(*fields)).select(*fields))
     follow(contacts, store, "repeat_contacts", pair_up, every)
 
 
-def _close_pairs(earlier: DataFrame, later: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs of one vehicle in which a contact of ``later`` follows one of ``earlier`` closely.
+def new_pairs(contacts: DataFrame, within: timedelta) -> DataFrame:
+    """The close pairs of one vehicle's contacts of which at least one ``is_new``.
 
-    Only neighbouring stretches of time are compared, and busy vehicles are salted.
+    The work follows the number of pairs. Instants are paired rather than tickets, so tickets of
+    one instant never meet. A reused id can own any number of instants; these are bundled by the
+    hour, so that they are not all compared with each other either.
     """
+    owner = F.when(F.min("ticket_id") == F.max("ticket_id"), F.min("ticket_id"))
+    bundles = (
+        contacts.groupBy("vin_last6", "created_at", "is_new")
+        .agg(owner.alias("owner"))
+        .groupBy("vin_last6", "owner", "is_new", hour_start("created_at").alias("hour"))
+        .agg(F.collect_list("created_at").alias("times"))
+    )
+    pairs = _close_instants(bundles, within)
+    for side in ("earlier", "later"):
+        renamed = {name: f"{side}_{name}" for name in ("ticket_id", "created_at", "is_new")}
+        keys = ["vin_last6", f"{side}_created_at", f"{side}_is_new"]
+        pairs = salted_join(contacts.withColumnsRenamed(renamed), pairs, keys, f"{side}_ticket_id")
+    gap = hours_between("earlier_created_at", "later_created_at")
+    different = F.col("earlier_ticket_id") != F.col("later_ticket_id")
+    return pairs.where(different).withColumn("gap_hours", gap).select(*PAIRS.schema.names)
+
+
+def _close_instants(bundles: DataFrame, within: timedelta) -> DataFrame:
+    """Only neighbouring stretches of time are compared, and busy vehicles are salted."""
     stretch_hours = math.ceil(within / timedelta(hours=1))
     stretch = quotient(whole_hours(instant(datetime.min), "hour"), F.lit(stretch_hours))
     with_previous = F.explode(F.array(stretch - 1, stretch))
-    contact = F.struct("ticket_id", "times")
+    bundle = F.struct("owner", "is_new", "times")
     candidates = salted_join(
-        earlier.select("vin_last6", stretch.alias("stretch"), contact.alias("earlier")),
-        later.select("vin_last6", with_previous.alias("stretch"), contact.alias("later")),
+        bundles.select("vin_last6", stretch.alias("stretch"), bundle.alias("earlier")),
+        bundles.select("vin_last6", with_previous.alias("stretch"), bundle.alias("later")),
         ["vin_last6", "stretch"],
-        spread_by="earlier.ticket_id",
+        spread_by="earlier",
     )
+    earlier, later = F.col("earlier"), F.col("later")
+    same_owner = (earlier.owner == later.owner).eqNullSafe(True)
     gap = F.col("later_created_at") - F.col("earlier_created_at")
     return (
-        candidates.where(F.col("earlier.ticket_id") != F.col("later.ticket_id"))
-        .withColumn("earlier_created_at", F.explode("earlier.times"))
-        .withColumn("later_created_at", F.explode("later.times"))
+        candidates.where(~same_owner & (earlier.is_new | later.is_new))
+        .withColumns({"earlier_is_new": earlier.is_new, "later_is_new": later.is_new})
+        .withColumn("earlier_created_at", F.explode(earlier.times))
+        .withColumn("later_created_at", F.explode(later.times))
         .where((gap > F.lit(timedelta(0))) & (gap <= F.lit(within)))
-        .select(
-            "vin_last6",
-            F.col("earlier.ticket_id").alias("earlier_ticket_id"),
-            "earlier_created_at",
-            F.col("later.ticket_id").alias("later_ticket_id"),
-            "later_created_at",
-            hours_between("earlier_created_at", "later_created_at").alias("gap_hours"),
-        )
+        .drop("stretch", "earlier", "later")
     )
 
 
 def _weeks_within_reach(contacts: DataFrame, within: timedelta) -> list[date]:
-    since, until = F.array_min("times") - F.lit(within), F.array_max("times") + F.lit(within)
+    since, until = F.col("created_at") - F.lit(within), F.col("created_at") + F.lit(within)
     spans = contacts.select(since.alias("since"), until.alias("until"))
     weeks = F.sequence(week_start("since"), week_start("until"), F.expr("INTERVAL 7 DAYS"))
     return [week for (week,) in spans.select(F.explode(weeks)).distinct().collect()]
