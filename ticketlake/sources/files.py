@@ -6,8 +6,16 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Hadoop's checksum layer for local files cannot open a name that has a colon.
+WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Entry(NamedTuple):
@@ -25,7 +33,10 @@ class Folder:
         self._jvm = spark._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._new_path(str(location))
-        self._storage = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for name, value in WITHOUT_LOCAL_CHECKSUMS.items():
+            self._settings.set(name, value)
+        self._storage = root.getFileSystem(self._settings)
         qualified = self._storage.makeQualified(root)
         self.location: str = qualified.toString()
         self.url_path: str = qualified.toUri().getRawPath()
@@ -55,6 +66,16 @@ class Folder:
             if not child.startswith(("_", ".")):
                 yield Entry(child, status.isDirectory(), status.getLen())
 
+    def count(self, pattern: str) -> int:
+        """How many names directly in the folder match a glob pattern."""
+        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(self._storage.listStatus(self._at(""), matching))
+
+    def find(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern."""
+        found = self._storage.globStatus(self._at(pattern))
+        return sorted(status.getPath().toString() for status in found)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         destination = self._at(target)
@@ -64,15 +85,38 @@ class Folder:
         if not self._storage.rename(self._at(source), destination):
             raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
 
+    def copy_hidden_files(self, ending: str, target: "Folder") -> int:
+        """Copy the files with this ending that Spark would skip, and return how many there are.
+
+        In ``target`` they get percent-encoded names and keep their times. Those already there are
+        not copied again, and none appears before it is complete.
+        """
+        hadoop = self._jvm.org.apache.hadoop.fs
+        listed = self._storage.listStatus(self._at(""), hadoop.GlobFilter(f"[_.]*{ending}"))
+        bare = [self._storage.getFileStatus(self._at(ending))] if self.exists(ending) else []
+        files = [status for status in (*listed, *bare) if status.isFile()]
+        for status in files:
+            name = status.getPath().getName()
+            visible = f"%{ord(name[0]):X}{quote(name[1:])}"
+            if not target.exists(visible):
+                part = target._at(f"_{visible}")
+                hadoop.FileUtil.copy(
+                    self._storage, status.getPath(), target._storage, part, False, self._settings
+                )
+                target._storage.setTimes(part, status.getModificationTime(), -1)
+                target.move(f"_{visible}", visible)
+        return len(files)
+
     @contextmanager
-    def scratch(self, purpose: str) -> Iterator[str]:
-        """The name of a new hidden subfolder that lasts as long as the block."""
+    def scratch(self, purpose: str, needed: Callable[[], bool] = bool) -> Iterator[str]:
+        """The name of a new hidden subfolder, removed after the block unless still ``needed``."""
         name = f"_{purpose}-{uuid.uuid4().hex}"
         self.create(name)
         try:
             yield name
         finally:
-            self._storage.delete(self._at(name), True)
+            if not needed():
+                self._storage.delete(self._at(name), True)
 
     def write_json(self, name: str, content: dict) -> None:
         """Write a small new JSON file."""
@@ -98,3 +142,8 @@ def for_each_file(operation: Callable[..., None], *names: Iterable[str]) -> None
     """Call ``operation`` for each of the names, several at a time, as storage is slow to answer."""
     with ThreadPoolExecutor(max_workers=16) as pool:
         list(pool.map(operation, *names))
+
+
+def percent_decoded(name: Column) -> Column:
+    """Part of a URL as plain text, in which a plus stays a plus; null if it is malformed."""
+    return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -1,6 +1,7 @@
 """Continuous loading of the landing folder."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from ticketlake.plans.load import REJECTED_LINES, loadable
 from ticketlake.session import run_together
 from ticketlake.sources import landing
 from ticketlake.sources.curated import TICKETS
+from ticketlake.sources.files import Folder
 from ticketlake.sources.store import Change, Store
 from ticketlake.streaming.runner import FILES_PER_BATCH, follow
 
@@ -32,5 +34,8 @@ def ingest_landing(
                 lambda: change.append(REJECTED_LINES, rejected_lines(parsed)),
             )
 
-    lines = landing.stream_lines(store.spark, landing_folder, files_per_batch)
-    follow(lines, store, "ingest_landing", append, every)
+    folder = Folder(store.spark, landing_folder)
+    copies = Folder(store.spark, store.folder.path("hidden_landing_files"))
+    lines = landing.stream_lines(store.spark, folder, copies, files_per_batch)
+    look_for_hidden = partial(folder.copy_hidden_files, landing.FILE_ENDING, copies)
+    follow(lines, store, "ingest_landing", append, every, look_for_hidden)

@@ -1,6 +1,7 @@
 """Running a stream so that each micro-batch changes a store exactly once."""
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -56,11 +57,12 @@ def follow(
     job: str,
     apply: Callable[[DataFrame, Change], None],
     every: timedelta | None = None,
+    prepare: Callable[[], object] = lambda: None,
 ) -> None:
     """Call ``apply`` with the new or updated rows of each batch and a change to stage writes in.
 
     The batch number is committed together with the writes. If Spark repeats a batch after a stop,
-    the store knows whether it was applied.
+    the store knows whether it was applied. ``prepare`` is called first and then at every interval.
     """
     checkpoint = checkpoint_name(job)
 
@@ -77,8 +79,11 @@ def follow(
         log.info("%s: applied batch %d", job, batch_id)
 
     store.finish_change()
-    with running(stream.writeStream.outputMode("update").foreachBatch(on_batch), store, job, every):
-        pass
+    prepare()
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    with running(writer, store, job, every) as query:
+        while every and not query.awaitTermination(math.ceil(every.total_seconds())):
+            prepare()
 
 
 @contextmanager
