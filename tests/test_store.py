@@ -104,18 +104,37 @@ def test_counts_that_cancel_out_leave_their_partition_untouched(store):
     assert {path.parent.name for path in untouched} == {"part=kept", "part=b%2Fc"}
 
 
-def test_a_per_ticket_table_keeps_its_rows_when_it_is_folded(store):
-    table = PerTicketTable("scores", columns(ticket_id=TEXT, score=LONG), fold_every=3)
+def test_only_finished_revisions_beyond_those_kept_have_expired(store):
+    fill(store)
+    for _ in range(3):
+        rewrite(store)
+    with store.change() as change:
+        change.replace(NOTES, store.read(NOTES))
+        expired = store.expired_revisions(keep=1)
+        assert [local(folder).name[:8] for folder in expired] == ["00000001", "00000002"]
+        for folder in expired:
+            shutil.rmtree(local(folder))
+    assert set(rows(store.read(COUNTS))) == AFTER and store.read(NOTES).count() == 3
+
+
+def test_a_per_ticket_table_is_plain_parquet_and_a_change_opens_only_its_bucket(store):
+    table = PerTicketTable("scores", columns(ticket_id=TEXT, score=LONG))
 
     def sync(*scores):
         with store.change() as change:
             table.sync(change, literal_table(store.spark, scores, table.schema), F.col("score") > 0)
 
+    def plain(*names):
+        return sorted(rows(store.spark.read.parquet(store.folder.path("scores")), *names))
+
     sync(("a", 1), ("b", 1), ("c", 1), ("never listed", 0))
     sync(("a", 2), ("b", None))
-    assert sorted(rows(table.read(store))) == [("a", 2), ("c", 1)]
-    with store.change() as change:
-        change.progress["another job"] = "has no bearing on when this table is folded"
+    assert sorted(rows(table.read(store))) == plain("ticket_id", "score") == [("a", 2), ("c", 1)]
     sync(("b", 3), ("c", 0))
-    assert sorted(rows(table.read(store))) == [("a", 2), ("b", 3)]
-    assert store.spark.read.parquet(store.folder.path("scores")).count() == 2
+    assert sorted(rows(table.read(store))) == plain("ticket_id", "score") == [("a", 2), ("b", 3)]
+
+    files = dict(plain("ticket_id", "_metadata.file_path"))
+    local(files["b"]).write_bytes(b"deliberately corrupted for the test")
+    sync(("a", 4))
+    wanted = literal_table(store.spark, [("a",)], "ticket_id string")
+    assert rows(table.read(store, among=wanted)) == [("a", 4)]

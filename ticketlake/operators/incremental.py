@@ -7,62 +7,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.operators.grouping import greatest_row
-from ticketlake.operators.skew import narrowed
-from ticketlake.schema import BOOLEAN, LONG, columns
+from ticketlake.schema import INT, columns
 from ticketlake.sources.store import Change, Store, Table, in_partitions
 
+BUCKETS_SETTING = "spark.ticketlake.liveBuckets"
+
+_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class PerTicketTable:
-    """One row per ``ticket_id``. Changes are appended, and readers take each ticket's newest.
+    """A plain Parquet table with one row per ``ticket_id``, partitioned by a hash of that id.
 
-    One write in ``fold_every`` rewrites the table without its outdated rows.
+    A change reads and rewrites only the buckets of its tickets. Their number is taken from the
+    setting ``spark.ticketlake.liveBuckets`` at the first write, and then kept.
     """
 
     name: str
     schema: StructType
-    fold_every: int = 50
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
-        """The present rows, or only those of the tickets in ``among``."""
-        log = store.read(self._log)
-        if among is None or not store.has(self._log):
-            return self._newest(log).select(*self.schema.names)
-        present = self._newest(narrowed(log, among, "ticket_id"))
-        wanted = among.select("ticket_id").distinct()
-        return present.join(wanted, "ticket_id", "left_semi").select(*self.schema.names)
+        """All rows, or only those of the tickets in ``among``."""
+        rows = store.read(self._table)
+        if among is not None and store.has(self._table):
+            wanted = self._bucketed(among.select("ticket_id"), store.progress())
+            rows = rows.where(in_partitions(self._table, _buckets_of(wanted)))
+            rows = rows.join(wanted.distinct(), "ticket_id", "left_semi")
+        return rows.select(*self.schema.names)
 
     def put(self, change: Change, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each ticket at most once."""
-        self._append(change, rows.withColumn("removed", F.lit(False)))
+        self.sync(change, rows, F.lit(True))
 
     def sync(self, change: Change, rows: DataFrame, belongs: Column) -> None:
         """Insert or replace the ``rows`` for which ``belongs`` is true, and remove the others."""
-        marked = rows.withColumn("removed", ~belongs.eqNullSafe(True))
-        leaving = marked.where("removed")
-        listed = self.read(change.store, among=leaving)
-        removals = leaving.join(listed, "ticket_id", "left_semi")
-        self._append(change, marked.where("NOT removed").unionByName(removals))
+        store, table = change.store, self._table
+        buckets = int(store.spark.conf.get(BUCKETS_SETTING, str(_BUCKETS)))
+        change.progress.setdefault(f"buckets-{self.name}", buckets)
+        rows = self._bucketed(rows, change.progress)
+        result, changed = rows.where(belongs).select(*table.schema.names), []
+        if store.has(table):
+            stored = store.read(table).where(in_partitions(table, _buckets_of(rows)))
+            outdated = stored.join(rows, "ticket_id", "left_semi")
+            changed = _buckets_of(result.unionByName(outdated))
+            kept = stored.where(in_partitions(table, changed)).join(rows, "ticket_id", "left_anti")
+            result = result.unionByName(kept)
+        change.replace_partitions(table, result, covering=changed)
 
     @property
-    def _log(self) -> Table:
-        return Table(self.name, columns(*self.schema, revision=LONG, removed=BOOLEAN))
-
-    def _append(self, change: Change, rows: DataFrame) -> None:
-        log = self._log
-        entries = rows.withColumn("revision", F.lit(change.revision).cast("long"))
-        counter = f"writes-{self.name}"
-        change.progress[counter] = change.progress.get(counter, 0) + 1
-        if change.progress[counter] % self.fold_every:
-            change.append(log, entries)
-        else:
-            everything = change.store.read(log).unionByName(entries.select(*log.schema.names))
-            change.replace(log, self._newest(everything))
+    def _table(self) -> Table:
+        return Table(self.name, columns(*self.schema, bucket=INT), partition="bucket")
 
-    @staticmethod
-    def _newest(log: DataFrame) -> DataFrame:
-        return greatest_row(log, ["ticket_id"], ["revision"]).where("NOT removed")
+    def _bucketed(self, rows: DataFrame, progress: dict) -> DataFrame:
+        buckets = F.lit(progress[f"buckets-{self.name}"])
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("ticket_id"), buckets).cast("int"))
 
 
 def add_counts(change: Change, table: Table, deltas: DataFrame, measures: Sequence[str]) -> None:
@@ -91,3 +89,7 @@ def add_counts(change: Change, table: Table, deltas: DataFrame, measures: Sequen
         change.replace_partitions(table, totals, covering=touched, rebalance=False)
     finally:
         deltas.unpersist()
+
+
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return rows.agg(F.collect_set("bucket")).first()[0]

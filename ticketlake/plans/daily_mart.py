@@ -1,6 +1,6 @@
 """The daily KPI table, kept up to date from new deliveries alone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from ticketlake.schema import DATE, LONG, TEXT, columns, ticket_columns
 from ticketlake.session import materialise
 from ticketlake.sources.store import Store, Table
 
+OVERLAP = timedelta(days=1)
+
 _MEASURES = ("tickets", "open_tickets", "breached")
 _COUNTS = columns(ticket_date=DATE, market=TEXT, tickets=LONG, open_tickets=LONG, breached=LONG)
 
@@ -24,20 +26,28 @@ _COUNTED = PerTicketTable(
 )
 
 
-def refresh(deliveries: DataFrame, store: Store, received_before: datetime | None = None) -> None:
+def refresh(
+    deliveries: DataFrame,
+    store: Store,
+    received_before: datetime | None = None,
+    overlap: timedelta = OVERLAP,
+) -> None:
     """Apply the deliveries received since the last refresh, and before ``received_before``.
 
     The store remembers what each ticket has contributed. A newer version takes that back and adds
     its own, so earlier days are corrected and only days whose counts change are rewritten. The
     counts, the contributions and the feed position are committed together.
+
+    A delivery can show up in the feed after later ones. The last ``overlap`` before the position
+    is therefore read again; a delivery that was already counted changes nothing.
     """
     with store.change() as change:
         new = deliveries
         if received_before:
             new = new.where(F.col("received_at") < instant(received_before))
-        # The last instant is read again, as more may have come in it. Repeats change nothing.
         if read_until := change.progress.get("feed_read_until"):
-            new = new.where(F.col("received_at") >= instant(datetime.fromisoformat(read_until)))
+            since = datetime.fromisoformat(read_until) - overlap
+            new = new.where(F.col("received_at") >= instant(since))
         last_received = new.agg(F.max("received_at")).first()[0]
         if last_received is None:
             return
@@ -56,7 +66,7 @@ def refresh(deliveries: DataFrame, store: Store, received_before: datetime | Non
         deltas = changed.select(one_row_each([added, taken_back]))
         add_counts(change, DAILY_KPIS, deltas.where(F.col("tickets").isNotNull()), _MEASURES)
         _COUNTED.put(change, changed)
-        change.progress["feed_read_until"] = last_received.isoformat()
+        change.progress["feed_read_until"] = max(last_received.isoformat(), read_until or "")
 
 
 def _contributions(deliveries: DataFrame) -> DataFrame:

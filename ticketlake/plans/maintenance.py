@@ -73,7 +73,7 @@ def upsert(deliveries: DataFrame, store: Store) -> UpsertReport:
             replaced = decided.where(F.col("action") == "replaced").select("ticket_id")
             outdated = places.join(replaced, "ticket_id", "left_semi").select("file").distinct()
             files = [row.file for row in outdated.collect()]
-            kept = stored.where(file_path().isin(files)).join(replaced, "ticket_id", "left_anti")
+            kept = store.read_files(TICKETS, files).join(replaced, "ticket_id", "left_anti")
             applied = decided.where(F.col("action") != "left_alone").drop("action")
             change.replace_files(TICKETS, kept.unionByName(applied), files)
     return UpsertReport(actions["inserted"], actions["replaced"], actions["left_alone"], set_aside)

@@ -9,13 +9,18 @@ from ticketlake.schema import CURATED, CURATED_FIELDS, TICKET_FIELDS, TIMESTAMP_
 from ticketlake.sources.files import Folder
 from ticketlake.sources.store import Store, Table
 
+# A market becomes a folder name, which most file systems limit in length.
+_FOLDER_NAME_BYTES = 255
+_ESCAPED_IN_FOLDER_NAMES = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+
 
 class TicketTable(Table):
     """A table of tickets that is partitioned by market."""
 
-    def read_from(self, spark: SparkSession, path: str) -> DataFrame:
+    def read_from(self, spark: SparkSession, path: str, *files: str) -> DataFrame:
         # Stored tickets always have a market, so the folder for "no value" holds the empty one.
-        return super().read_from(spark, path).withColumn("market", F.coalesce("market", F.lit("")))
+        rows = super().read_from(spark, path, *files)
+        return rows.withColumn("market", F.coalesce("market", F.lit("")))
 
 
 TICKETS = TicketTable("tickets", CURATED, partition="market")
@@ -56,14 +61,15 @@ def to_raw(tickets: DataFrame) -> DataFrame:
 
 
 def conform(tickets: DataFrame) -> DataFrame:
-    """Tickets in the curated types; their timestamps may be zoned, or nanoseconds since 1970."""
+    """Tickets in the curated types; times may be zoned, or nanoseconds, which are rounded down."""
     kinds = dict(tickets.dtypes)
 
     def column(name: str) -> Column:
         if kinds[name] == "timestamp":
             return as_utc(F.col(name))
         if kinds[name] == "bigint" and name in TIMESTAMP_FIELDS:
-            return from_epoch_micros(quotient(F.col(name), F.lit(1000)))
+            before_1970 = (F.col(name) % 1000 < 0).cast("int")
+            return from_epoch_micros(quotient(F.col(name), F.lit(1000)) - before_1970)
         return F.col(name).cast(CURATED[name].dataType)
 
     return tickets.select(*(column(name).alias(name) for name in CURATED_FIELDS))
@@ -71,6 +77,10 @@ def conform(tickets: DataFrame) -> DataFrame:
 
 def refusal() -> Column:
     """Why the curated table cannot take a ticket; null if it can."""
-    return F.when(F.col("model_year").isNull(), "bad_model_year").when(
-        F.coalesce("market", F.lit("")) == "", "no_market"
+    escaped = F.regexp_replace("market", _ESCAPED_IN_FOLDER_NAMES, "%xx")
+    too_long = F.octet_length(F.concat(F.lit("market="), escaped)) > _FOLDER_NAME_BYTES
+    return (
+        F.when(F.col("model_year").isNull(), "bad_model_year")
+        .when(F.coalesce("market", F.lit("")) == "", "no_market")
+        .when(too_long, "market_too_long")
     )

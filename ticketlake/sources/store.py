@@ -5,12 +5,13 @@ A job that rewrites what it reads cannot: a stop would destroy its own input. Su
 its output next to the tables, notes which folders are to be swapped, and only then swaps them.
 The next job finishes a swap that was cut short. A store takes one writer at a time.
 
-Nothing that a change replaces is deleted: the former files stay under ``_changes``.
+Nothing that a change replaces is deleted: the former files stay under ``_changes``, and
+``Store.expired_revisions`` names the folders there that are safe to remove.
 """
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -25,9 +26,10 @@ from ticketlake.sources.literal import literal_table
 
 log = logging.getLogger(__name__)
 
+_CHANGES = "_changes"
 _PENDING = "_pending.json"
 _PROGRESS = "_progress.json"
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnfinishedChange(RuntimeError):
@@ -46,9 +48,11 @@ class Table:
     schema: StructType
     partition: str | None = None
 
-    def read_from(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table's files at ``path`` with the declared schema."""
-        return spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+    def read_from(self, spark: SparkSession, path: str, *files: str) -> DataFrame:
+        """Read the table at ``path``, or only some of its ``files``, with the declared schema."""
+        reader = spark.read.schema(self.schema)
+        rows = reader.option("basePath", path).parquet(*files) if files else reader.parquet(path)
+        return rows.select(*self.schema.names)
 
     def writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         """A Snappy Parquet writer for ``rows``.
@@ -86,6 +90,28 @@ class Store:
             return literal_table(self.spark, [], table.schema)
         return table.read_from(self.spark, self.path(table))
 
+    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files, given as ``file_path()`` gives them."""
+        if not files:
+            return literal_table(self.spark, [], table.schema)
+        return table.read_from(self.spark, self.path(table), *map(unquote, files))
+
+    def expired_revisions(self, keep: int) -> list[str]:
+        """The folders under ``_changes`` of all finished changes but the last ``keep``.
+
+        No reader or job needs them. A change that is being staged or swapped is never listed.
+        """
+        self.require_whole()
+        last = self.progress().get("revision", 0) - max(keep, 0)
+        names = sorted(entry.name for entry in self.folder.entries(_CHANGES))
+        return [self.folder.path(f"{_CHANGES}/{name}") for name in names if int(name[:8]) <= last]
+
+    def replaced_copies(self, table: Table) -> list[str]:
+        """The folders that hold former rows of a table, put aside by changes or left by a stop."""
+        rows = f"{table.name}/[!_.]*"
+        found = self.folder.find(f"{_CHANGES}/*/*/{rows}") + self.folder.find(f"_rewrite-*/{rows}")
+        return sorted({path.rpartition("/")[0] for path in found})
+
     def require_whole(self) -> None:
         """Fail if a swap is under way or was cut short."""
         if self.folder.exists(_PENDING):
@@ -99,6 +125,22 @@ class Store:
         """Replace the partitions that occur in ``rows`` and leave all others as they are."""
         self._overwrite(table, rows, "dynamic")
 
+    def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        """``overwrite_partitions`` for rows that are read from the table; no old file is kept.
+
+        The rows are copied aside first, and a stop is made good from that copy.
+        """
+        with self.folder.scratch("rewrite", needed=lambda: self.folder.exists(_PENDING)) as work:
+            table.writer(rows).save(self.folder.path(f"{work}/{table.name}"))
+            described = [table.name, table.schema.jsonValue(), table.partition]
+            self.begin_swap({"work": work, "rewrite": described, "retire": [], "publish": []})
+
+    def begin_swap(self, swap: dict) -> None:
+        """Note a swap with one rename, after which it is certain to happen, and make it."""
+        self.folder.write_json(f"{swap['work']}/swap.json", swap)
+        self.folder.move(f"{swap['work']}/swap.json", _PENDING)
+        self.finish_change()
+
     def progress(self) -> dict:
         """The notes that were committed with the last change, such as how far a feed was read."""
         self.finish_change()
@@ -138,17 +180,24 @@ class Store:
                 for entry in folder.entries(staged):
                     publish(f"{name}/{entry.name}")
 
+        if "rewrite" in swap:
+            name, fields, partition = swap["rewrite"]
+            table = Table(name, StructType.fromJson(fields), partition)
+            copy = table.read_from(self.spark, folder.path(f"{work}/{name}"))
+            self._write(table.writer(copy, rebalance=False), table, "dynamic")
         if not folder.exists(cleared):
             for_each_file(retire, swap["retire"] + swap["publish"])
             folder.create(cleared)
         for_each_file(publish, swap["publish"])
         retire(_PENDING)
-        log.info("changed %s; what was replaced is in %s", folder.location, work)
+        log.info("changed %s through %s", folder.location, work)
 
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
         self.finish_change()
-        writer = table.writer(rows).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").save(self.path(table))
+        self._write(table.writer(rows), table, scope)
+
+    def _write(self, writer: DataFrameWriter, table: Table, scope: str) -> None:
+        writer.option("partitionOverwriteMode", scope).mode("overwrite").save(self.path(table))
 
 
 class Change:
@@ -163,7 +212,7 @@ class Change:
         self.progress = store.progress()
         self.revision = self.progress["revision"] = self.progress.get("revision", 0) + 1
         self._folder = store.folder
-        self._work = f"_changes/{self.revision:08d}-{uuid.uuid4().hex}"
+        self._work = f"{_CHANGES}/{self.revision:08d}-{uuid.uuid4().hex}"
         self._publish: list[str] = []
         self._retire: list[str] = []
 
@@ -178,7 +227,7 @@ class Change:
         """Replace the partitions that occur in ``rows``, and empty the rest of ``covering``."""
         staged = self._stage(table, table.writer(rows, rebalance))
         written = {entry.name for entry in self._folder.entries(staged)}
-        covered = {_NO_VALUE if value in (None, "") else str(value) for value in covering}
+        covered = {NO_VALUE if value in (None, "") else str(value) for value in covering}
         self._publish += [f"{table.name}/{name}" for name in written]
         self._retire += [
             f"{table.name}/{entry.name}"
@@ -207,14 +256,12 @@ class Change:
         return table.read_from(self.store.spark, self._folder.path(self._staging(table.name)))
 
     def commit(self) -> None:
-        """Note the swap with one rename, after which it is certain to happen, and make it."""
+        """Put all that was staged in place."""
         if self.store.progress().get("revision", 0) != self.revision - 1:
             raise ConcurrentChange(f"{self._folder.location} takes one writer at a time")
         self._folder.write_json(self._staging(_PROGRESS), self.progress)
         swap = {"work": self._work, "retire": self._retire, "publish": [*self._publish, _PROGRESS]}
-        self._folder.write_json(f"{self._work}/swap.json", swap)
-        self._folder.move(f"{self._work}/swap.json", _PENDING)
-        self.store.finish_change()
+        self.store.begin_swap(swap)
 
     def _staging(self, name: str) -> str:
         return f"{self._work}/staged/{name}"

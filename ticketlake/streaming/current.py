@@ -30,8 +30,12 @@ def keep_versions(feed: DataFrame, store: Store, every: timedelta | None = None)
 
 def keep_current(feed: DataFrame, store: Store, every: timedelta | None = None) -> None:
     """Keep each ticket's newest version. One that arrives late never replaces a newer one."""
-    current = current_versions(feed.select(*CURRENT.schema.names))
-    follow(current, store, "current", lambda rows, change: CURRENT.put(change, rows), every)
+
+    def upsert(batch: DataFrame, change: Change) -> None:
+        with settled(batch, store) as changed:
+            CURRENT.put(change, changed)
+
+    follow(current_versions(feed.select(*CURRENT.schema.names)), store, "current", upsert, every)
 
 
 def keep_open_backlog(feed: DataFrame, store: Store, every: timedelta | None = None) -> None:
