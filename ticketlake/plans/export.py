@@ -4,17 +4,29 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.functions.clock import utc
 from ticketlake.operators import kpi
 from ticketlake.schema import RAW
+from ticketlake.session import run_together
 from ticketlake.sources.curated import to_raw
-from ticketlake.sources.files import Folder, for_each_file
+from ticketlake.sources.files import Folder
 from ticketlake.sources.landing import FILE_ENDING
 
 BATCH_SIZE = 1000
-_FILES_WORTH_A_TASK = 10
-_ROWS_IN_ONE_SPLIT = 2_000_000
+
+# Only the CSV writer takes a file ending, so it is given one unquoted column of JSON text. Under
+# the second commit algorithm, each task moves its own finished files into place.
+_LINE_FILES = {
+    "extension": FILE_ENDING.lstrip("."),
+    "sep": "\t",
+    "quote": "",
+    "escapeQuotes": "false",
+    "compression": "none",
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -32,9 +44,11 @@ def export_tickets(tickets: DataFrame, location: str, batch_size: int = BATCH_SI
     """Write typed tickets in the raw format, ``batch_size`` per file, next to any earlier files."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    *severities, everything = kpi.breach_by_severity(tickets).collect()
-    spread = _for_idle_cores(tickets, everything.total, batch_size)
-    files, pattern = write_raw(to_raw(spread), location, batch_size)
+    (files, pattern), (*severities, everything) = run_together(
+        tickets.sparkSession,
+        lambda: write_raw(to_raw(tickets), location, batch_size),
+        lambda: kpi.breach_by_severity(tickets).collect(),
+    )
     return ExportReport(
         tickets=everything.total,
         files=files,
@@ -45,31 +59,20 @@ def export_tickets(tickets: DataFrame, location: str, batch_size: int = BATCH_SI
 
 
 def write_raw(raw: DataFrame, location: str, batch_size: int = BATCH_SIZE) -> tuple[int, str]:
-    """Write raw tickets as ``tickets_<time>_<run>_<number>.jsonl``; return the count and pattern.
+    """Write raw tickets as ``tickets_<time>_<run>-*.jsonl``; return the count and that pattern.
 
-    Executors write into a hidden subfolder. Only complete files are then renamed into the
-    landing folder, so a load that runs meanwhile never sees half a file.
+    The executors name the files and show only complete ones, so a load that runs meanwhile never
+    sees half a file. A folder takes one export at a time.
     """
     folder = Folder(raw.sparkSession, location)
     prefix = f"tickets_{utc():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-    with folder.scratch("export") as scratch:
-        parts = f"{scratch}/parts"
-        raw.select(*RAW.names).write.option("maxRecordsPerFile", batch_size).json(
-            folder.path(parts), encoding="UTF-8", compression="none", ignoreNullFields=False
-        )
-        written = [f"{parts}/{entry.name}" for entry in folder.entries(parts) if entry.size]
-        names = (f"{prefix}_{number:06d}{FILE_ENDING}" for number in range(len(written)))
-        for_each_file(folder.move, written, names)
-    return len(written), f"{prefix}_*{FILE_ENDING}"
+    lines = raw.select(F.to_json(F.struct(*RAW.names), {"ignoreNullFields": "false"}))
+    options = _LINE_FILES | {"mapreduce.output.basename": prefix, "maxRecordsPerFile": batch_size}
+    lines.write.options(**options).csv(folder.location, mode="append")
+    pattern = f"{prefix}-*{FILE_ENDING}"
+    return folder.count(pattern), pattern
 
 
 def read_export(spark: SparkSession, location: str, file_pattern: str) -> DataFrame:
     """The raw tickets that one export wrote."""
     return spark.read.schema(RAW).json(location, pathGlobFilter=file_pattern, mode="FAILFAST")
-
-
-def _for_idle_cores(tickets: DataFrame, total: int, batch_size: int) -> DataFrame:
-    """Deal out a table that is so small that one task would write all of its files."""
-    cores = tickets.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, total // (batch_size * _FILES_WORTH_A_TASK))
-    return tickets.repartition(tasks) if tasks > 1 and total < _ROWS_IN_ONE_SPLIT else tickets
