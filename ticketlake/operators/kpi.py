@@ -6,12 +6,12 @@ Where a KPI depends on the time, ``now`` defaults to the current time.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
 from ticketlake.functions.clock import instant, utc, utc_date, week_start
-from ticketlake.functions.numbers import count_where, percentage, ratio_to_tenths
+from ticketlake.functions.numbers import count_where, percentage, ratio_to_tenths, sum_where
 from ticketlake.operators.grouping import overall
 from ticketlake.operators.quantiles import histogram_quantiles
 from ticketlake.schema import SEVERITIES
@@ -19,6 +19,8 @@ from ticketlake.schema import SEVERITIES
 # The age buckets of open tickets, each with the most complete days that it takes.
 _AGE_BUCKETS = {"0-1 day": 1, "2-3 days": 3, "4-7 days": 7}
 _OLDEST_BUCKET = "7+ days"
+_RECENT_DAYS = 30
+_STANDS_FOR = "_stands_for"
 
 ACTION_LIST_FIELDS = ("ticket_id", "created_at", "category", "market", "dealer_id", "model_series")
 
@@ -35,16 +37,33 @@ def enrich(tickets: DataFrame, now: datetime | None = None) -> DataFrame:
     )
 
 
+def tally(tickets: DataFrame, now: datetime | None = None) -> DataFrame:
+    """One row for all tickets that the counting KPIs cannot tell apart at ``now``.
+
+    The KPIs by date, week, market and severity give the same result on this small table as on the
+    tickets, and so can share one scan.
+    """
+    recent = F.col("created_at") >= instant(utc(now) - timedelta(days=_RECENT_DAYS))
+    kept = ("market", "severity", "status", "sla_breached")
+    return (
+        tickets.groupBy(*kept, utc_date("created_at").alias("day"), recent.alias("recent"))
+        .agg(F.min("created_at").alias("created_at"), F.count("*").alias(_STANDS_FOR))
+        .drop("day", "recent")
+    )
+
+
 def volume_by_date(tickets: DataFrame) -> DataFrame:
     """Tickets per creation date; days without tickets are absent."""
     return (
         tickets.groupBy(utc_date("created_at").alias("ticket_date"))
-        .agg(F.count("*").alias("ticket_count"))
+        .agg(_tickets(tickets).alias("ticket_count"))
         .orderBy(F.asc_nulls_last("ticket_date"))
     )
 
 
-def daily_volume(tickets: DataFrame, now: datetime | None = None, days: int = 30) -> DataFrame:
+def daily_volume(
+    tickets: DataFrame, now: datetime | None = None, days: int = _RECENT_DAYS
+) -> DataFrame:
     """Tickets per creation date, from ``days`` days before ``now`` on."""
     since = instant(utc(now) - timedelta(days=days))
     return volume_by_date(tickets.where(F.col("created_at") >= since))
@@ -52,7 +71,7 @@ def daily_volume(tickets: DataFrame, now: datetime | None = None, days: int = 30
 
 def severity_share(tickets: DataFrame) -> DataFrame:
     """Number and percentage of tickets per severity."""
-    counts = tickets.groupBy("severity").agg(F.count("*").alias("cnt"))
+    counts = tickets.groupBy("severity").agg(_tickets(tickets).alias("cnt"))
     return (
         counts.withColumn("all_tickets", overall(counts, F.sum("cnt")))
         .select("severity", "cnt", percentage(F.col("cnt"), F.col("all_tickets")).alias("pct"))
@@ -63,7 +82,7 @@ def severity_share(tickets: DataFrame) -> DataFrame:
 def breach_by_severity(tickets: DataFrame) -> DataFrame:
     """SLA breach rate by the stored flag, per severity and then for all tickets."""
     counts = tickets.groupBy("severity").agg(
-        F.count("*").alias("total"), count_where("sla_breached").alias("breached")
+        _tickets(tickets).alias("total"), _breaches(tickets).alias("breached")
     )
     everything = counts.agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("total", "breached"))
@@ -100,7 +119,7 @@ def market_volume(tickets: DataFrame) -> DataFrame:
     """Tickets and SLA breaches per market, the busiest first."""
     return (
         tickets.groupBy("market")
-        .agg(F.count("*").alias("tickets"), count_where("sla_breached").alias("sla_breaches"))
+        .agg(_tickets(tickets).alias("tickets"), _breaches(tickets).alias("sla_breaches"))
         .orderBy(F.desc("tickets"), "market")
     )
 
@@ -136,7 +155,7 @@ def market_severity(tickets: DataFrame) -> DataFrame:
     """Tickets per market and severity, one row per cell of the heat map."""
     return (
         tickets.groupBy("market", "severity")
-        .agg(F.count("*").alias("cnt"))
+        .agg(_tickets(tickets).alias("cnt"))
         .orderBy("market", F.asc_nulls_last("severity"))
     )
 
@@ -153,7 +172,7 @@ def weekly_status(tickets: DataFrame) -> DataFrame:
     """Tickets per creation week, starting on Monday, and present status."""
     return (
         tickets.groupBy(week_start("created_at").alias("week_start"), "status")
-        .agg(F.count("*").alias("cnt"))
+        .agg(_tickets(tickets).alias("cnt"))
         .withColumn("week_start", F.col("week_start").cast("timestamp_ntz"))
         .orderBy(F.asc_nulls_last("week_start"), F.asc_nulls_last("status"))
     )
@@ -179,3 +198,12 @@ def headline_tiles(tickets: DataFrame) -> DataFrame:
         F.count("hours").alias("resolved"),
         F.avg("hours").alias("avg_resolution_hours"),
     )
+
+
+def _tickets(rows: DataFrame) -> Column:
+    return F.sum(_STANDS_FOR) if _STANDS_FOR in rows.columns else F.count("*")
+
+
+def _breaches(rows: DataFrame) -> Column:
+    flag = F.col("sla_breached")
+    return sum_where(flag, _STANDS_FOR) if _STANDS_FOR in rows.columns else count_where(flag)

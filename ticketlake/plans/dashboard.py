@@ -36,12 +36,13 @@ VISUALS = {
 def refresh(tickets: DataFrame, store: Store, now: datetime | None = None) -> None:
     """Snapshot the enriched tickets and rebuild every visual's dataset from that snapshot.
 
-    Readers keep seeing the previous refresh until all of the new one is written.
+    The snapshot is as large as the table, so it is overwritten and only ever stored once. Readers
+    of the visuals keep seeing the previous refresh until all of the new ones are written.
     """
     now = utc(now)
+    store.overwrite(SNAPSHOT, kpi.enrich(tickets, now))
     with store.change() as change:
-        change.replace(SNAPSHOT, kpi.enrich(tickets, now))
-        replace_all(change, visuals(change.staged(SNAPSHOT), now))
+        replace_all(change, visuals(store.read(SNAPSHOT), now))
         change.progress["as_of"] = now.isoformat()
 
 
@@ -78,18 +79,19 @@ def visuals(enriched: DataFrame, now: datetime | None = None) -> dict[str, DataF
 
 
 def kpi_datasets(tickets: DataFrame, now: datetime | None = None) -> dict[str, DataFrame]:
-    """The ten standard KPI reports, under the names of their tables."""
+    """The ten standard KPI reports under the names of their tables, from five narrow scans."""
     now = utc(now)
+    tally = materialise(kpi.tally(tickets, now))
     return {
-        "kpi_daily_volume": kpi.daily_volume(tickets, now),
-        "kpi_severity_share": kpi.severity_share(tickets),
-        "kpi_breach_by_severity": kpi.breach_by_severity(tickets),
+        "kpi_daily_volume": kpi.daily_volume(tally, now),
+        "kpi_severity_share": kpi.severity_share(tally),
+        "kpi_breach_by_severity": kpi.breach_by_severity(tally),
         "kpi_resolution_by_severity": kpi.resolution_by_severity(tickets),
-        "kpi_market_volume": kpi.market_volume(tickets),
+        "kpi_market_volume": kpi.market_volume(tally),
         "kpi_top_categories": kpi.top_categories(tickets),
         "kpi_open_age_buckets": kpi.open_age_buckets(tickets, now),
-        "kpi_market_severity": kpi.market_severity(tickets),
-        "kpi_weekly_status": kpi.weekly_status(tickets),
+        "kpi_market_severity": kpi.market_severity(tally),
+        "kpi_weekly_status": kpi.weekly_status(tally),
         "kpi_open_p1_list": kpi.open_critical_list(tickets, now),
     }
 

@@ -3,12 +3,14 @@
 import logging
 from dataclasses import asdict
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
 from ticketlake.functions.numbers import count_where
+from ticketlake.operators.grouping import one_row_each
 from ticketlake.plans import dashboard, load
 from ticketlake.plans.maintenance import check_row_counts
 from ticketlake.sources import landing
@@ -18,25 +20,73 @@ from ticketlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_KPI_COLUMNS = "kpi_columns"
+_NUMBERS = ("int", "bigint", "double")
+
 
 def landing_to_dashboard(
-    landing_folder: str, store: Store, catalog: TicketCatalog, now: datetime | None = None
+    landing_folder: str,
+    store: Store,
+    catalog: TicketCatalog,
+    now: datetime | None = None,
+    strict: bool = False,
 ) -> load.LoadReport:
     """Run every step, or pick up after a stop.
 
     The load is the costly step. It is skipped if the landed files are those of the last load and
     the table still has the rows that it wrote. The KPI datasets are replaced only if the view
-    shows exactly the rows that were loaded.
+    shows exactly the rows that were loaded. With ``strict``, one unreadable line raises
+    ``UnreadableInput`` before the table, the catalog or a dataset is changed.
     """
-    report = _load_unless_done(landing_folder, store)
-    catalog.register(landing_folder, store.path(TICKETS), now, store.folder.path("database"))
-    enriched = catalog.enriched()
-    check_row_counts(report.rows_per_market, rows_per_market(enriched))
-    with store.change() as change:
-        dashboard.replace_all(change, dashboard.kpi_datasets(enriched, now))
+    report = _load_unless_done(landing_folder, store, strict)
+    register(store, catalog, landing_folder, now)
+    check_row_counts(report.rows_per_market, rows_per_market(catalog.enriched()))
+    _store_kpis(store, catalog, now)
     return report
 
 
+def publish_kpis(store: Store, catalog: TicketCatalog, now: datetime | None = None) -> None:
+    """Register the curated table and its view, and store and register the ten KPI datasets."""
+    store.finish_change()
+    register(store, catalog, now=now)
+    _store_kpis(store, catalog, now)
+
+
+def register(
+    store: Store,
+    catalog: TicketCatalog,
+    landing_folder: str | None = None,
+    now: datetime | None = None,
+) -> None:
+    """Give names in the catalog to the tickets, their view, and the KPI datasets stored so far."""
+    store.require_whole()
+    catalog.register(landing_folder, store.path(TICKETS), now, store.folder.path("database"))
+    _register_kpis(store, catalog)
+
+
+def kpi_profile(store: Store, catalog: TicketCatalog) -> DataFrame:
+    """The check after publishing: each KPI column's rows, distinct values and sum, read by name.
+
+    Percentiles are left out, since other tools may only approximate them.
+    """
+
+    def profile(name: str) -> DataFrame:
+        dataset = catalog.table(name).drop("median_res_hrs", "p95_res_hrs")
+        cases = [
+            {
+                "dataset_name": F.lit(name),
+                "column_name": F.lit(column),
+                "row_count": F.count("*"),
+                "distinct_count": F.count_distinct(column),
+                "column_sum": (F.sum(column) if kind in _NUMBERS else F.lit(None)).cast("double"),
+            }
+            for column, kind in dataset.dtypes
+        ]
+        return dataset.select(one_row_each(cases))
+
+    return reduce(DataFrame.union, map(profile, store.progress()[_KPI_COLUMNS]))
+
+
 def service_summary(enriched: DataFrame) -> DataFrame:
     """Volume, breaches, open tickets and mean resolution hours per market and severity."""
     return enriched.groupBy("market", "severity").agg(
@@ -47,15 +97,31 @@ def service_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _load_unless_done(landing_folder: str, store: Store) -> load.LoadReport:
+def _store_kpis(store: Store, catalog: TicketCatalog, now: datetime | None) -> None:
+    datasets = dashboard.kpi_datasets(catalog.enriched(), now)
+    with store.change() as change:
+        dashboard.replace_all(change, datasets)
+        change.progress[_KPI_COLUMNS] = {
+            name: ", ".join(map(" ".join, rows.dtypes)) for name, rows in datasets.items()
+        }
+    _register_kpis(store, catalog)
+
+
+def _register_kpis(store: Store, catalog: TicketCatalog) -> None:
+    for name, column_list in store.progress().get(_KPI_COLUMNS, {}).items():
+        catalog.register_dataset(name, column_list, store.folder.path(name))
+
+
+def _load_unless_done(landing_folder: str, store: Store, strict: bool) -> load.LoadReport:
     files = landing.fingerprint(store.spark, landing_folder)
     last = store.progress().get("load")
     if last and last["files"] == files:
         report = load.LoadReport(**last["report"])
-        if report.rows_per_market.items() <= rows_per_market(store.read(TICKETS)).items():
+        intact = report.rows_per_market.items() <= rows_per_market(store.read(TICKETS)).items()
+        if intact and not (strict and report.skipped.keys() & landing.UNREADABLE):
             log.info("the files in %s are already loaded", landing_folder)
             return report
-    report = load.curate(landing.read_lines(store.spark, landing_folder), store)
+    report = load.curate(landing.read_lines(store.spark, landing_folder), store, strict)
     with store.change() as change:
         change.progress["load"] = {"files": files, "report": asdict(report)}
     return report

@@ -1,25 +1,29 @@
 """Loads from raw input into the curated table.
 
 A load replaces the markets that it brings and leaves all others alone, so running it again
-gives the same table. What it cannot load goes to a quarantine, which each load replaces.
+gives the same table. Lines that it cannot load go to a quarantine, in place of earlier
+ones from files of the same names.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import landing_audit
-from ticketlake.schema import BOOLEAN, INT, LONG, RAW, TEXT, columns
+from ticketlake.schema import BOOLEAN, CURATED, INT, LONG, RAW, TEXT, columns
 from ticketlake.session import configured, run_together
 from ticketlake.sources import landing
 from ticketlake.sources.curated import TICKETS, conform, from_raw, refusal, rows_per_market
-from ticketlake.sources.store import Store, Table
+from ticketlake.sources.files import percent_decoded
+from ticketlake.sources.store import NO_VALUE, Store, Table, file_path, in_partitions
 
 REJECTED_LINES = Table(
     "rejected_lines", columns(file_name=TEXT, line_no=INT, reason=TEXT, raw_line=TEXT)
 )
 REJECTED_ROWS = Table("rejected_rows", columns(*RAW, reason=TEXT))
+REJECTED_IMPORTS = Table("rejected_imports", columns(*CURATED, reason=TEXT))
 FILE_VERDICTS = Table(
     "file_verdicts",
     columns(
@@ -33,15 +37,20 @@ FILE_VERDICTS = Table(
 )
 REFUSED_FILES = Table("refused_files", columns(file_name=TEXT, bad_lines=LONG, first_bad_line=INT))
 
-# Spark refuses nanosecond timestamps, and would read a market "01" as the number 1.
-_FOREIGN_PARQUET = {
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
-    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-}
+_NANOSECONDS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
+_LINES_NAMED = 20
 
 
 class UnreadableInput(ValueError):
-    """A strict load met lines that it cannot read, and wrote nothing."""
+    """A strict load met ``bad_lines`` that it cannot read, and wrote nothing.
+
+    ``first`` holds the file, line number and reason of the first few.
+    """
+
+    def __init__(self, bad_lines: int, first: list[tuple[str, int, str]]):
+        places = "".join(f"\n  {file}:{line_no}: {reason}" for file, line_no, reason in first)
+        super().__init__(f"{bad_lines} lines cannot be read; nothing was written{places}")
+        self.bad_lines, self.first = bad_lines, first
 
 
 @dataclass(frozen=True)
@@ -54,18 +63,24 @@ class LoadReport:
     skipped: dict[str, int] = field(default_factory=dict)
 
 
-def curate(lines: DataFrame, store: Store, strict: bool = False) -> LoadReport:
+def curate(
+    lines: DataFrame, store: Store, strict: bool = False, keep_history: bool = False
+) -> LoadReport:
     """Load landed lines, as ``landing.read_lines`` gives them. Without lines, nothing is written.
 
     With ``strict``, a single unreadable line fails the load before it writes anything. A line
-    that only lacks a market is dropped and counted in either mode.
+    that only lacks a market is dropped and counted in either mode. With ``keep_history``, stored
+    rows that the lines do not bring again stay, so that tickets outlive their expired files.
     """
     with landing.parsed_once(lines) as parsed:
         report = _summarise(landing_audit.load_report(parsed))
         unreadable = sum(report.skipped.get(outcome, 0) for outcome in landing.UNREADABLE)
         if strict and unreadable:
-            raise UnreadableInput(f"{unreadable} lines cannot be read; nothing was written")
-        if report.files_read:
+            raise UnreadableInput(unreadable, _first_unreadable(parsed))
+        if report.files_read and keep_history:
+            quarantine(parsed, store)
+            _add_to_history(loadable(parsed), store, report.rows_per_market)
+        elif report.files_read:
             run_together(
                 store.spark,
                 lambda: quarantine(parsed, store),
@@ -101,16 +116,33 @@ def replace_markets(raw: DataFrame, store: Store) -> LoadReport:
 
 
 def import_table(path: str, store: Store) -> LoadReport:
-    """Copy in the markets of a curated table that another tool, such as pandas, has written."""
-    with configured(store.spark, _FOREIGN_PARQUET), store.change() as change:
-        change.replace_partitions(TICKETS, conform(store.spark.read.parquet(path)))
+    """Copy in the markets of a curated table that another tool, such as pandas, has written.
+
+    Its timestamps may be zoned or in nanoseconds. Rows that the curated table cannot take, such as
+    those in a folder ``market=``, are set aside. The source is only read.
+    """
+    if not store.spark.read.load(path, "binaryFile", recursiveFileLookup=True).count():
+        return LoadReport()
+    with configured(store.spark, _NANOSECONDS), store.change() as change:
+        checked = conform(_read_foreign(store.spark, path)).withColumn("reason", refusal())
+        change.replace(REJECTED_IMPORTS, checked.where(F.col("reason").isNotNull()))
+        change.replace_partitions(TICKETS, checked.where(F.col("reason").isNull()))
+        skipped = dict(change.staged(REJECTED_IMPORTS).groupBy("reason").count().collect())
         loaded = rows_per_market(change.staged(TICKETS))
-    return _report(loaded, skipped={})
+    return _report(loaded, skipped)
 
 
 def quarantine(parsed: DataFrame, store: Store) -> DataFrame:
-    """Store the lines that cannot be loaded in place of the last ones, and return them."""
-    store.overwrite(REJECTED_LINES, landing_audit.rejected_lines(parsed))
+    """Store the lines that cannot be loaded, keep those of other files, and return them all."""
+    rejected = landing_audit.rejected_lines(parsed)
+    store.finish_change()
+    if store.has(REJECTED_LINES):
+        files = parsed.select("file_name").distinct()
+        with store.change() as change:
+            others = store.read(REJECTED_LINES).join(files, "file_name", "left_anti")
+            change.replace(REJECTED_LINES, others.unionByName(rejected))
+    else:
+        store.overwrite(REJECTED_LINES, rejected)
     return store.read(REJECTED_LINES)
 
 
@@ -119,6 +151,29 @@ def loadable(parsed: DataFrame) -> DataFrame:
     return from_raw(parsed.where(F.col("outcome") == landing.WRITTEN))
 
 
+def _add_to_history(tickets: DataFrame, store: Store, markets: Iterable[str]) -> None:
+    """Each distinct row ends up as often as the store or ``tickets`` has it, whichever is more."""
+    with store.change() as change:
+        stored = store.read(TICKETS).where(in_partitions(TICKETS, markets))
+        change.append(TICKETS, tickets.exceptAll(stored))
+
+
+def _first_unreadable(parsed: DataFrame) -> list[tuple[str, int, str]]:
+    rejected = landing_audit.rejected_lines(parsed).drop("raw_line")
+    unreadable = rejected.where(F.col("reason").isin(*landing.UNREADABLE))
+    return list(map(tuple, unreadable.orderBy("file_name", "line_no").take(_LINES_NAMED)))
+
+
+def _read_foreign(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's own discovery refuses a folder ``market=``, so the market is read off the path."""
+    rows = spark.read.parquet(path, recursiveFileLookup=True)
+    if "market" in rows.columns:
+        return rows
+    folder = percent_decoded(F.regexp_extract(file_path(), "/market=([^/]*)/[^/]*$", 1))
+    market = F.when(folder != NO_VALUE, F.coalesce(percent_decoded(folder), folder))
+    return rows.withColumn("market", market)
+
+
 def _summarise(outcomes: DataFrame) -> LoadReport:
     files_read, loaded, skipped = 0, {}, {}
     for outcome, market, lines, files in outcomes.collect():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.clock import utc
 from ticketlake.schema import CURATED, RAW
-from ticketlake.sources.files import Folder
+from ticketlake.sources.files import WITHOUT_LOCAL_CHECKSUMS, Folder
 from ticketlake.sources.landing import FILE_ENDING
 
 _ENRICHED_VIEW = """
@@ -26,7 +26,7 @@ _CURRENT_UTC = "convert_timezone('UTC', localtimestamp())"
 
 @dataclass(frozen=True)
 class TicketCatalog:
-    """A database with two external tables and the enriched view. Registering changes no data."""
+    """A database of external tables and the enriched view. Registering changes no data."""
 
     spark: SparkSession
     database: str
@@ -52,7 +52,7 @@ class TicketCatalog:
 
     def register(
         self,
-        raw_folder: str,
+        raw_folder: str | None,
         curated_folder: str,
         now: datetime | None = None,
         database_folder: str | None = None,
@@ -60,14 +60,15 @@ class TicketCatalog:
         """Create whatever is missing, discover the markets and replace the view.
 
         The view measures ages at ``now``, or at the time of each query if that is not given.
+        Without a ``raw_folder`` there is no raw table.
         """
         place = f"LOCATION {_quoted(database_folder)}" if database_folder else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {place}")
-        self._external_table(
-            self.raw_table,
-            f"({RAW.toDDL()}) USING json OPTIONS (pathGlobFilter '*{FILE_ENDING}')",
-            raw_folder,
-        )
+        if raw_folder:
+            options = {"pathGlobFilter": f"*{FILE_ENDING}", **WITHOUT_LOCAL_CHECKSUMS}
+            listed = ", ".join(f"'{name}' '{value}'" for name, value in options.items())
+            definition = f"({RAW.toDDL()}) USING json OPTIONS ({listed})"
+            self._external_table(self.raw_table, definition, raw_folder)
         self._external_table(
             self.curated_table,
             f"({CURATED.toDDL()}) USING parquet OPTIONS (compression 'snappy') "
@@ -87,7 +88,18 @@ class TicketCatalog:
     def refresh(self) -> None:
         """Pick up the market folders and files that came or went since the last look."""
         self.spark.sql(f"REPAIR TABLE {self.curated_table} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.raw_table)
+        if self.spark.catalog.tableExists(self.raw_table):
+            self.spark.catalog.refreshTable(self.raw_table)
+
+    def register_dataset(self, name: str, column_list: str, folder: str) -> None:
+        """Make the Parquet files that are now in ``folder`` the table ``name``."""
+        table = f"`{self.database}`.{name}"
+        self._external_table(table, f"({column_list}) USING parquet", folder)
+        self.spark.catalog.refreshTable(table)
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of a table of this database."""
+        return self.spark.table(f"`{self.database}`.{name}")
 
     def enriched(self) -> DataFrame:
         """The rows of the enriched view."""
