@@ -27,7 +27,7 @@ from tests.support import (
 from ticketlake import schema
 from ticketlake.functions.clock import utc
 from ticketlake.operators import kpi
-from ticketlake.plans import dashboard, export, flow, load
+from ticketlake.plans import dashboard, export, flow, load, replay
 from ticketlake.plans.maintenance import RowCountMismatch
 from ticketlake.queries.loading import REJECTED_LINES_SQL, STRICT_LOAD_GATE_SQL
 from ticketlake.queries.sql_parts import PARSED_LINES, TYPED_FROM_RAW
@@ -72,6 +72,11 @@ def test_export_writes_batches_of_complete_objects(spark, folder):
     assert report.tickets_per_severity == {"P3": 7}
 
 
+def test_an_export_leaves_naming_the_files_to_its_tasks(spark, folder, monkeypatch):
+    with stopping_at_move(monkeypatch, 1):
+        assert export.export_tickets(frame(spark, [ticket()] * 20), folder, 1).files == 20
+
+
 def test_exports_add_up_and_load_back_unchanged(spark, store, folder):
     tickets = frame(spark, [ticket(category=' "a"\r\nb\\ '), ticket(market="01", created_at=None)])
     export.export_tickets(tickets, folder)
@@ -113,6 +118,50 @@ def test_a_load_replaces_only_the_markets_it_brings(store, tmp_path):
     assert report.skipped == {"no_market": 1}
 
 
+def test_the_quarantine_takes_endless_markets_and_keeps_other_files(store, tmp_path):
+    longest = "é" * 124
+    markets = (longest, longest + "x", "/" * 83)
+    write_lines(tmp_path / "first/a.jsonl", [line(market=market) for market in markets])
+    write_lines(tmp_path / "second/b.jsonl", [line(), line(market=None)])
+    for name in ("first", "second", "second"):
+        curate(store, tmp_path / name)
+    assert sorted(rows(store.read(TICKETS), "market")) == [("DE",), (longest,)]
+    assert sorted(rows(store.read(load.REJECTED_LINES).drop("raw_line"))) == [
+        ("a.jsonl", 2, "market_too_long"),
+        ("a.jsonl", 3, "market_too_long"),
+        ("b.jsonl", 2, "no_market"),
+    ]
+
+
+def test_tickets_can_outlive_their_files(store, tmp_path):
+    write_lines(tmp_path / "before/expired.jsonl", [line(ticket_id="old")])
+    for name in ("before", "after"):
+        write_lines(tmp_path / name / "recent.jsonl", [line(ticket_id="twice")] * 2)
+    write_lines(tmp_path / "after/new.jsonl", [line(ticket_id="new")])
+    for name in ("before", "after", "after"):
+        curate(store, tmp_path / name, keep_history=True)
+    found = sorted(rows(store.read(TICKETS), "ticket_id"))
+    assert found == [("new",), ("old",), ("twice",), ("twice",)]
+
+
+@pytest.mark.parametrize("move", [1, 4])
+def test_a_replay_loads_what_can_be_mended_once(store, folder, monkeypatch, move):
+    known = [line(), line(vin_last6="mixed"), line(vin_last6="mixed", model_year=2020)]
+    mendable = line(ticket_id="mended", market="", model_year="?", dealer_id="DLR-FR-008")
+    hopeless = [line(market=None, dealer_id="DLR-FR-009")]
+    hopeless += [line(vin_last6="mixed", model_year=None), "{"]
+    write_lines(folder / "a.jsonl", [*known, mendable, mendable, *hopeless])
+    curate(store, folder)
+    with pytest.raises(Stopped), stopping_at_move(monkeypatch, move):
+        replay.replay_quarantine(store)
+    replay.replay_quarantine(store)
+    mended = frame(store.spark, [ticket(ticket_id="mended", market="FR", dealer_id="DLR-FR-008")])
+    assert rows(read_market(store, "FR")) == rows(mended) * 2
+    assert store.read(TICKETS).count() == 5
+    left = rows(store.read(load.REJECTED_LINES), "line_no", "raw_line")
+    assert sorted(left) == list(enumerate(hopeless, 6))
+
+
 def test_a_strict_load_fails_before_writing(store, folder):
     write_lines(folder / "a.jsonl", [line(), line(market=None), ""])
     write_lines(folder / "b.jsonl", [line(model_year=None)])
@@ -135,7 +184,7 @@ def test_the_gate_writes_nothing_of_a_refused_file(spark, store, tangled_folder,
     assert_matches_sql(verdicts, tangled_data, STRICT_LOAD_GATE_SQL)
     assert_matches_sql(store.read(TICKETS), tangled_data, f"{LOADED_SQL} AND file_name = 'a.jsonl'")
     refused = rows(store.read(load.REFUSED_FILES), "file_name")
-    assert sorted(refused) == [("again.jsonl",), ("b+c 1%.jsonl",), ("d.jsonl",)]
+    assert sorted(refused) == [(".again:2.jsonl",), ("_b+c 1%.jsonl",), ("d:1.jsonl",)]
 
 
 def test_a_delivery_replaces_its_markets_and_quarantines_the_rest(spark, store):
@@ -240,3 +289,29 @@ def test_the_flow_loads_again_if_the_table_has_changed(spark, store, folder, cat
     store.overwrite_partitions(TICKETS, frame(spark, [ticket()] * 2))
     flow.landing_to_dashboard(folder, store, catalog, NOW)
     assert catalog.enriched().count() == 1
+
+
+def test_a_strict_flow_names_the_bad_line_and_publishes_only_a_clean_rerun(store, folder, catalog):
+    def published():
+        both = "FROM kpi_market_volume SEMI JOIN tickets_enriched USING (market)"
+        return sorted(rows(catalog.sql(f"SELECT market, tickets {both}")))
+
+    store.overwrite(TICKETS, frame(store.spark, [ticket(), ticket(market="US")]))
+    flow.publish_kpis(store, catalog, NOW)
+    files = data_files(store.folder.location)
+    write_lines(folder / "a.jsonl", [line(), line(), line(market="FR"), line(model_year=None)])
+    with pytest.raises(load.UnreadableInput, match="a.jsonl:4: bad_model_year"):
+        flow.landing_to_dashboard(folder, store, catalog, NOW, strict=True)
+    assert data_files(store.folder.location) == files
+    assert published() == [("DE", 1), ("US", 1)]
+    write_lines(folder / "a.jsonl", [line(), line(), line(market="FR")])
+    flow.landing_to_dashboard(folder, store, catalog, NOW, strict=True)
+    assert published() == [("DE", 2), ("FR", 1), ("US", 1)]
+
+
+def test_beside_the_tally_only_four_kpi_datasets_read_the_tickets(spark, tangled_data):
+    tickets = Dataset(spark, tangled_data).tickets
+    midday = NOW - timedelta(hours=13)
+    datasets = dashboard.kpi_datasets(tickets, midday)
+    assert sum(each.inputFiles() == tickets.inputFiles() for each in datasets.values()) == 4
+    assert rows(datasets["kpi_daily_volume"]) == rows(kpi.daily_volume(tickets, midday))

@@ -3,6 +3,7 @@
 import math
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -14,13 +15,14 @@ from tests.support import (
     delivery,
     frame,
     local,
+    records,
     rows,
     stopping_at_move,
     ticket,
     write_table,
 )
 from ticketlake import schema
-from ticketlake.plans import daily_mart, dashboard, maintenance, publish
+from ticketlake.plans import daily_mart, dashboard, erasure, maintenance, publish, star
 from ticketlake.queries.change_feed import INCREMENTAL_DAILY_MART_SQL
 from ticketlake.queries.data_quality import DEDUPLICATE_TICKETS_SQL, UPSERT_TICKETS_SQL
 from ticketlake.sources.curated import TICKETS
@@ -198,3 +200,63 @@ def test_the_daily_mart_counts_nothing_twice_after_stops(store, data, monkeypatc
             daily_mart.refresh(data.ticket_updates, store, NOW - timedelta(days=days_ago))
     daily_mart.refresh(data.ticket_updates, store)
     assert_matches_sql(store.read(daily_mart.DAILY_KPIS), data.folder, INCREMENTAL_DAILY_MART_SQL)
+
+
+def test_the_daily_mart_counts_a_delivery_that_shows_up_behind_its_position(spark, store):
+    first, straggler = delivery(1, NOW), delivery(2, NOW - timedelta(seconds=5), ticket_id="t2")
+    daily_mart.refresh(feed(spark, first), store)
+    daily_mart.refresh(feed(spark, first, straggler), store)
+    assert rows(store.read(daily_mart.DAILY_KPIS), "tickets") == [(2,)]
+
+
+@pytest.mark.parametrize("move", [1, 2])
+def test_erased_ids_are_in_no_file_of_the_store_even_after_a_stop(spark, store, monkeypatch, move):
+    limit = NOW - timedelta(days=30)
+
+    def old(customer, **fields):
+        closed = {"created_at": limit, "updated_at": None, "status": "Closed"} | fields
+        return ticket(customer_id=customer, vin_last6=f"vin of {customer}", **closed)
+
+    kept = [old("back"), old("back", market="US", resolved_at=limit + timedelta(microseconds=1))]
+    kept += [old("waiting", status="Escalated"), old(None, status="Open")]
+    due = [old("gone"), old("gone", market="", status=None), old(None)]
+    store.overwrite(TICKETS, frame(spark, kept + due))
+    untouched = data_files(f"{store.path(TICKETS)}/market=US")
+    with pytest.raises(Stopped), stopping_at_move(monkeypatch, move):
+        erasure.erase_inactive(store, NOW)
+    erasure.erase_inactive(store, NOW)
+
+    erased = [row | {"customer_id": None, "vin_last6": None} for row in due]
+    assert_same_rows(rows(store.read(TICKETS)), rows(frame(spark, kept + erased)))
+    for path in data_files(store.folder.location):
+        assert "gone" not in str(pq.ParquetFile(path).read().to_pylist())
+    assert data_files(f"{store.path(TICKETS)}/market=US") == untouched
+    assert erasure.erase_inactive(store, NOW).rows_erased == {}
+
+
+def test_an_erasure_points_out_the_copies_that_earlier_jobs_put_aside(spark, store):
+    store.overwrite(TICKETS, frame(spark, [ticket(status="Closed")] * 2))
+    maintenance.deduplicate(store.read(TICKETS), store)
+    report = erasure.erase_inactive(store, NOW, retention_days=1)
+    assert report.rows_erased == {"DE": 1}
+    assert spark.read.parquet(*report.older_copies).count() == 2
+
+
+def test_the_star_schema_keeps_its_keys_and_doubles_nothing(spark, store, data, monkeypatch):
+    def members(key):
+        return {tuple(row[:-1]): row[-1] for row in rows(store.read(star.DIMENSIONS[key]))}
+
+    tickets = records(data.tickets)
+    star.extend(frame(spark, tickets[:100]), store, "first")
+    before = {key: members(key) for key in star.DIMENSIONS}
+    with pytest.raises(Stopped), stopping_at_move(monkeypatch, 4):
+        star.extend(frame(spark, tickets[100:]), store, "second")
+    star.extend(frame(spark, tickets[100:]), store, "second")
+
+    for key, earlier in before.items():
+        now = members(key)
+        assert len(set(now.values())) == store.read(star.DIMENSIONS[key]).count()
+        assert earlier.items() < now.items()
+        assert min(now[member] for member in now.keys() - earlier) > max(earlier.values())
+    joined = star.joined(store).drop(*star.DIMENSIONS)
+    assert_same_rows(rows(joined), rows(data.tickets, *joined.columns))

@@ -17,7 +17,18 @@ from ticketlake.models import predictors
 from ticketlake.models.scorecard import Scorecard
 from ticketlake.operators import labels
 from ticketlake.operators.sla import standard_targets
-from ticketlake.plans import daily_mart, dashboard, export, flow, load, maintenance, publish
+from ticketlake.plans import (
+    daily_mart,
+    dashboard,
+    erasure,
+    export,
+    flow,
+    load,
+    maintenance,
+    publish,
+    replay,
+    star,
+)
 from ticketlake.queries.registry import QUERIES
 from ticketlake.session import build_session, tidy_run
 from ticketlake.sources import landing
@@ -69,6 +80,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _ARGUMENTS = {
     "--landing": dict(required=True, help="folder of *.jsonl files"),
     "--store": dict(required=True, help="folder that holds the job's tables"),
@@ -85,11 +100,16 @@ _ARGUMENTS = {
     "--every": dict(type=_seconds, help="keep running, with a batch every so many seconds"),
     "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="most files read at once"),
     "--batch-size": dict(type=int, default=export.BATCH_SIZE, help="tickets per file"),
-    "--retention-days": dict(type=int, help="leave out files that landed this long ago"),
+    "--retention-days": dict(type=int, help="skip files this old; implies --keep-history"),
+    "--keep-history": dict(action="store_true", help="keep stored rows that the files lack"),
+    "--inactive-days": dict(type=int, default=erasure.RETENTION_DAYS, help="retention period"),
+    "--overlap-hours": dict(type=_hours, default=daily_mart.OVERLAP, help="feed to read again"),
+    "--load-name": dict(required=True, help="a load that repeats this name adds nothing"),
+    "--keep": dict(type=int, default=3, help="how many of the latest revisions to leave out"),
     "--target-mb": dict(type=int, default=128, help="file size to aim for"),
     "--strict": dict(action="store_true", help="fail, writing nothing, if a line is unreadable"),
     "--repair-labels": dict(action="store_true", help="first put misspelt labels right"),
-    "statement": dict(help="a query on tickets_raw, tickets or tickets_enriched"),
+    "statement": dict(help="a query on tickets_raw, tickets, tickets_enriched or kpi_*"),
     "model": dict(choices=_MODELS),
     "job": dict(choices=_LIVE_TABLES),
     "name": dict(choices=QUERIES, metavar="NAME", help="one of: %(choices)s"),
@@ -133,13 +153,22 @@ def _export(spark: SparkSession, args: Args) -> export.ExportReport:
     return export.export_tickets(read_tickets(spark, args.table), args.landing, args.batch_size)
 
 
-@_command("curate", "--landing", "--store", "--strict", "--retention-days", "--now")
+@_command(
+    "curate", "--landing", "--store", "--strict", "--keep-history", "--retention-days", "--now"
+)
 def _curate(spark: SparkSession, args: Args) -> load.LoadReport:
     """Load a landing folder into the curated table."""
     days = args.retention_days
     cutoff = None if days is None else landing.expiry_cutoff(args.now, days)
     lines = landing.read_lines(spark, args.landing, cutoff)
-    return load.curate(lines, Store(spark, args.store), args.strict)
+    keep_history = args.keep_history or cutoff is not None
+    return load.curate(lines, Store(spark, args.store), args.strict, keep_history)
+
+
+@_command("replay", "--store", "--output")
+def _replay(spark: SparkSession, args: Args) -> None:
+    """Load the quarantined lines whose market or model year can be worked out."""
+    _deliver(replay.replay_quarantine(Store(spark, args.store)), args.output)
 
 
 @_command("curate-whole-files", "--landing", "--store")
@@ -169,7 +198,7 @@ def _register(spark: SparkSession, args: Args) -> None:
 
 @_command("sql", "statement", "--landing", "--store", "--database", "--now", "--output")
 def _sql(spark: SparkSession, args: Args) -> None:
-    """Register the tables and the view, and run a SQL query on them."""
+    """Register the tables, the view and the stored KPI datasets, and run a SQL query on them."""
     _deliver(_registered(spark, args).sql(args.statement), args.output)
 
 
@@ -179,11 +208,23 @@ def _dashboard(spark: SparkSession, args: Args) -> None:
     dashboard.refresh(read_tickets(spark, args.table), Store(spark, args.store), args.now)
 
 
-@_command("run", "--landing", "--store", "--database", "--now")
+@_command("publish-kpis", "--store", "--database", "--now")
+def _publish_kpis(spark: SparkSession, args: Args) -> None:
+    """Store the ten KPI datasets and register them beside the enriched view."""
+    flow.publish_kpis(Store(spark, args.store), TicketCatalog(spark, args.database), args.now)
+
+
+@_command("star-schema", "--table", "--store", "--load-name")
+def _star_schema(spark: SparkSession, args: Args) -> None:
+    """Add tickets to the fact table and its dealer, vehicle and issue dimensions."""
+    star.extend(read_tickets(spark, args.table), Store(spark, args.store), args.load_name)
+
+
+@_command("run", "--landing", "--store", "--database", "--now", "--strict")
 def _run(spark: SparkSession, args: Args) -> load.LoadReport:
     """Run the whole flow from landed files to KPI datasets."""
     store, catalog = Store(spark, args.store), TicketCatalog(spark, args.database)
-    return flow.landing_to_dashboard(args.landing, store, catalog, args.now)
+    return flow.landing_to_dashboard(args.landing, store, catalog, args.now, args.strict)
 
 
 @_command("upsert", "--feed", "--store")
@@ -200,6 +241,19 @@ def _deduplicate(spark: SparkSession, args: Args) -> None:
     maintenance.deduplicate(store.read(TICKETS), store)
 
 
+@_command("erase", "--store", "--inactive-days", "--now")
+def _erase(spark: SparkSession, args: Args) -> erasure.ErasureReport:
+    """Erase the customer and vehicle ids of inactive customers from the curated table."""
+    return erasure.erase_inactive(Store(spark, args.store), args.now, args.inactive_days)
+
+
+@_command("expired-revisions", "--store", "--keep")
+def _expired_revisions(spark: SparkSession, args: Args) -> None:
+    """List the folders of replaced files that can be removed, one per line."""
+    for folder in Store(spark, args.store).expired_revisions(args.keep):
+        print(folder)
+
+
 @_command("compact", "--store", "--target-mb")
 def _compact(spark: SparkSession, args: Args) -> maintenance.CompactionReport:
     """Merge the curated table's small files."""
@@ -224,10 +278,11 @@ def _status_history(spark: SparkSession, args: Args) -> None:
     publish.publish_status_history(feed, Store(spark, args.store))
 
 
-@_command("daily-mart", "--feed", "--store")
+@_command("daily-mart", "--feed", "--store", "--overlap-hours")
 def _daily_mart(spark: SparkSession, args: Args) -> None:
     """Bring the daily KPI table up to date with new deliveries."""
-    daily_mart.refresh(_read(spark, args.feed, schema.DELIVERY), Store(spark, args.store))
+    feed = _read(spark, args.feed, schema.DELIVERY)
+    daily_mart.refresh(feed, Store(spark, args.store), overlap=args.overlap_hours)
 
 
 @_command("ingest", "--landing", "--store", "--every", "--files-per-batch")
@@ -277,9 +332,8 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 
 def _registered(spark: SparkSession, args: Args) -> TicketCatalog:
-    store, catalog = Store(spark, args.store), TicketCatalog(spark, args.database)
-    store.require_whole()
-    catalog.register(args.landing, store.path(TICKETS), args.now, store.folder.path("database"))
+    catalog = TicketCatalog(spark, args.database)
+    flow.register(Store(spark, args.store), catalog, args.landing, args.now)
     return catalog
 
 

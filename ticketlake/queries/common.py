@@ -1,10 +1,12 @@
 """The period that the named queries report on, and the place where they write."""
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from ticketlake.session import new_folder
+from ticketlake.sources.catalog import TicketCatalog
 from ticketlake.sources.store import Store
 
 # Queries report on the quarter that ends at this moment unless they are given another.
@@ -17,6 +19,17 @@ def last_days(now: datetime, days: int = PERIOD_DAYS) -> tuple[date, date]:
     return now.date() - timedelta(days=days), now.date() - timedelta(days=1)
 
 
+def latest_month(now: datetime) -> datetime:
+    """The start of the month that holds the day before ``now``."""
+    yesterday = now - timedelta(days=1)
+    return datetime(yesterday.year, yesterday.month, 1)
+
+
 def new_store(spark: SparkSession, purpose: str) -> Store:
     """An empty store in the shared folder."""
     return Store(spark, new_folder(spark, purpose))
+
+
+def new_catalog(spark: SparkSession) -> TicketCatalog:
+    """A database that no other run uses."""
+    return TicketCatalog(spark, f"tickets_{uuid.uuid4().hex}")

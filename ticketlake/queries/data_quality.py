@@ -6,12 +6,13 @@ from string import ascii_letters, digits
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import labels, quality, sampling
-from ticketlake.plans import maintenance, publish
+from ticketlake.plans import erasure, maintenance, publish
 from ticketlake.queries.common import REPORTING_TIME, new_store
 from ticketlake.queries.sql_parts import (
     CURATED_COLUMNS,
     CURRENT_VERSIONS,
     IS_FINISHED,
+    IS_OPEN,
     IS_WORKING,
     NEWEST_FIRST,
     NOW,
@@ -261,6 +262,27 @@ QUALIFY ticket_id IS NULL OR row_number() OVER (PARTITION BY ticket_id ORDER BY
 """
 
 
+def erase_inactive_customers(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """The curated table without the ids of customers who have been inactive for 30 days."""
+    store = new_store(spark, "curated")
+    store.overwrite(TICKETS, Dataset(spark, data_dir).tickets)
+    erasure.erase_inactive(store, now)
+    return store.read(TICKETS)
+
+
+_RECENT = " OR ".join(f"{name} > {NOW} - INTERVAL 30 DAY" for name in TIMESTAMP_FIELDS)
+ERASE_INACTIVE_CUSTOMERS_SQL = f"""
+SELECT * EXCLUDE (live, stays) REPLACE (
+    if(stays, customer_id, NULL) AS customer_id, if(stays, vin_last6, NULL) AS vin_last6
+) FROM (
+    SELECT *, if(customer_id IS NULL, live, bool_or(live) OVER (PARTITION BY customer_id)) AS stays
+    FROM (SELECT *, coalesce({IS_OPEN} OR {_RECENT}, false) AS live FROM tickets)
+)
+"""
+
+
 def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after the change feed has been merged into it."""
     data, store = Dataset(spark, data_dir), new_store(spark, "curated")

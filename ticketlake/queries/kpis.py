@@ -3,10 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketlake.functions.clock import instant
 from ticketlake.operators import kpi, slices
-from ticketlake.plans import dashboard
-from ticketlake.queries.common import REPORTING_TIME, new_store
+from ticketlake.plans import dashboard, flow, star
+from ticketlake.queries.common import REPORTING_TIME, latest_month, new_catalog, new_store
 from ticketlake.queries.sql_parts import (
     BREACHED,
     DAYS_OPEN,
@@ -17,6 +19,7 @@ from ticketlake.queries.sql_parts import (
     sql_rounded,
     sql_whole_hours,
 )
+from ticketlake.sources.curated import TICKETS
 from ticketlake.sources.dataset import Dataset
 
 
@@ -223,3 +226,53 @@ SELECT coalesce(nullif(concat_ws(',',
        count(DISTINCT customer_id) AS customers, avg({RESOLUTION_HOURS}) AS avg_res_hrs
 FROM tickets GROUP BY CUBE (market, severity, category, channel) HAVING count(*) > 0
 """
+
+
+def publish_kpi_catalog(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Store the ten KPI datasets under names in the catalog, and profile them through those."""
+    store, catalog = new_store(spark, "published"), new_catalog(spark)
+    store.overwrite(TICKETS, Dataset(spark, data_dir).tickets)
+    flow.publish_kpis(store, catalog, now)
+    return flow.kpi_profile(store, catalog)
+
+
+# Each dataset's SQL, its labels and its numbers.
+_PROFILED = {
+    "kpi_daily_volume": (KPI_DAILY_VOLUME_SQL, "ticket_date", "ticket_count"),
+    "kpi_severity_share": (KPI_SEVERITY_SHARE_SQL, "severity", "cnt pct"),
+    "kpi_breach_by_severity": (
+        KPI_BREACH_BY_SEVERITY_SQL,
+        "is_overall severity",
+        "total breached breach_pct",
+    ),
+    "kpi_resolution_by_severity": (KPI_RESOLUTION_BY_SEVERITY_SQL, "severity", "avg_res_hrs"),
+    "kpi_market_volume": (KPI_MARKET_VOLUME_SQL, "market", "tickets sla_breaches"),
+    "kpi_top_categories": (KPI_TOP_CATEGORIES_SQL, "category", "cnt"),
+    "kpi_open_age_buckets": (KPI_OPEN_AGE_BUCKETS_SQL, "age_bucket", "open_tickets"),
+    "kpi_market_severity": (KPI_MARKET_SEVERITY_SQL, "market severity", "cnt"),
+    "kpi_weekly_status": (KPI_WEEKLY_STATUS_SQL, "week_start status", "cnt"),
+    "kpi_open_p1_list": (KPI_OPEN_P1_LIST_SQL, " ".join(kpi.ACTION_LIST_FIELDS), "days_open"),
+}
+PUBLISH_KPI_CATALOG_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{dataset}' AS dataset_name, '{name}' AS column_name, count(*) AS row_count,
+           count(DISTINCT {name}) AS distinct_count,
+           {f"sum({name})" if name in numbers.split() else "NULL"}::DOUBLE AS column_sum
+    FROM ({sql})
+    """
+    for dataset, (sql, labels, numbers) in _PROFILED.items()
+    for name in f"{labels} {numbers}".split()
+)
+
+
+def ticket_star_schema(
+    spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Build facts and dimensions up to the latest month, add the other tickets, and join them."""
+    tickets, store = Dataset(spark, data_dir).tickets, new_store(spark, "star")
+    earlier = (F.col("created_at") < instant(latest_month(now))).eqNullSafe(True)
+    star.extend(tickets.where(earlier), store, "history")
+    star.extend(tickets.where(~earlier), store, "latest month")
+    return star.joined(store)

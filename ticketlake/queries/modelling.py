@@ -1,7 +1,7 @@
 """Queries that fit a model. The tests check them against a direct solution or held-out rows."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from ticketlake.functions.clock import instant
 from ticketlake.models import adjustment, anomalies, predictors, segments
 from ticketlake.models.scorecard import Scorecard
 from ticketlake.operators import trends
-from ticketlake.queries.common import REPORTING_TIME, last_days, new_store
+from ticketlake.queries.common import REPORTING_TIME, last_days, latest_month, new_store
 from ticketlake.sources.dataset import Dataset
 
 _FORECAST_DAYS = 14
@@ -46,7 +46,7 @@ def breach_explanations(
 ) -> DataFrame:
     """Why the breach model rates each of the riskiest open tickets as it does."""
     tickets = Dataset(spark, data_dir).tickets
-    model = predictors.train_breach_risk(tickets, _latest_month(now))
+    model = predictors.train_breach_risk(tickets, latest_month(now))
     return predictors.breach_explanations(model, tickets)
 
 
@@ -83,12 +83,6 @@ def dealer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.dealer_segments(data.tickets, data.field_values)
 
 
-def _latest_month(now: datetime) -> datetime:
-    """The start of the month that holds the day before ``now``."""
-    yesterday = now - timedelta(days=1)
-    return datetime(yesterday.year, yesterday.month, 1)
-
-
 def _train_and_score(
     spark: SparkSession,
     data_dir: str,
@@ -96,7 +90,7 @@ def _train_and_score(
     train: Callable[[DataFrame, datetime], Scorecard],
     score: Callable[[Scorecard, DataFrame], DataFrame],
 ) -> DataFrame:
-    tickets, cutoff = Dataset(spark, data_dir).tickets, _latest_month(now)
+    tickets, cutoff = Dataset(spark, data_dir).tickets, latest_month(now)
     store = new_store(spark, "models")
     train(tickets, cutoff).save(store, score.__name__)
     recent = tickets.where(F.col("created_at") >= instant(cutoff))
