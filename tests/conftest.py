@@ -41,6 +41,8 @@ def store(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample datasets, one per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
