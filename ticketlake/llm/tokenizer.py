@@ -55,7 +55,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per row ``doc_id`` and ``ids``; a null or empty text has none.
 
     No special token is added, but one that is written out in a text gets its id. Truncation and
-    padding are not applied. Only the driver reads ``tokenizer_path``.
+    padding are not applied. Executors need no access to ``tokenizer_path``.
     """
 
     def encoded(tokenizer: Tokenizer, batch: pa.RecordBatch) -> dict:
