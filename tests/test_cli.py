@@ -38,6 +38,11 @@ def test_from_export_to_dashboard(spark, run, data, tmp_path):
     assert "enriched" in run("register", *landing, *lake, *database)
     count = "SELECT count(*) AS n FROM tickets_enriched"
     assert f"|{exported['tickets']}|" in run("sql", count, *landing, *lake, *database)
+    run("publish-kpis", *lake, *database, "--now", "2026-04-01")
+    total = "SELECT sum(tickets) AS n FROM kpi_market_volume"
+    elsewhere = ["--database", f"test_{uuid.uuid4().hex}"]
+    assert f"|{exported['tickets']}|" in run("sql", total, *landing, *lake, *elsewhere)
+    assert "recovered" in run("replay", *lake)
     assert "true" in run("curate-whole-files", *landing, *lake)
 
     table = ["--table", tmp_path / "lake/tickets"]
@@ -57,13 +62,16 @@ def test_keeping_the_table_up_to_date(spark, run, data, tmp_path):
     assert json.loads(run("upsert", *feed, *lake))["inserted"] > 0
     run("deduplicate", *lake)
     assert set(json.loads(run("compact", *lake))["files_after"].values()) == {1}
-    run("daily-mart", *feed, *lake)
+    assert json.loads(run("erase", *lake, "--now", "2026-04-01"))["rows_erased"]
+    assert run("expired-revisions", *lake, "--keep", 1).count("/_changes/") >= 1
+    run("star-schema", "--table", data / "tickets.parquet", *lake, "--load-name", "all")
+    run("daily-mart", *feed, *lake, "--overlap-hours", 2)
     run("ingest", "--landing", tmp_path / "nothing yet", *lake)
     run("follow", "open-backlog", *feed, *lake)
     run("follow", "sla-alerts", *feed, *lake)
     run("follow", "sliding-breaches", *feed, *lake, "--targets", data / "sla_targets.parquet")
     run("status-history", *feed, *lake)
-    for table in ("daily_kpis", "open_backlog", "sla_alerts", "status_history"):
+    for table in ("daily_kpis", "open_backlog", "sla_alerts", "status_history", "fact_tickets"):
         assert data_files(tmp_path / "lake" / table)
     assert "due_at" in run("live-table", "sla-alerts", *lake)
     assert "P3" in run("live-table", "sliding-breaches", *lake)
@@ -78,10 +86,11 @@ def test_training_scoring_and_querying(spark, run, data, tmp_path):
     assert min(rows(spark.read.parquet(output), "ticket_date")) == (date(2026, 3, 30),)
 
 
-def test_a_refused_load_fails_the_command_with_its_reason(run, tmp_path, capsys):
+@pytest.mark.parametrize("command", ["curate", "run"])
+def test_a_refused_load_fails_the_command_with_its_reason(run, tmp_path, capsys, command):
     write_lines(tmp_path / "raw/a.jsonl", ["deliberately broken for the test"])
     with pytest.raises(SystemExit, match="1"):
-        run("curate", "--landing", tmp_path / "raw", "--store", tmp_path / "lake", "--strict")
+        run(command, "--landing", tmp_path / "raw", "--store", tmp_path / "lake", "--strict")
     assert "nothing was written" in capsys.readouterr().err
 
 

@@ -1,7 +1,7 @@
 """Ridge regression on categorical terms by Newton's method, in a handful of passes over the data.
 
 Tasks add up the loss, its gradient and its sparse Hessian, which has an entry for each two terms
-that occur together. The driver holds only those sums, and takes a step by conjugate gradients.
+that occur together. Only those sums are gathered, to take a step by conjugate gradients.
 """
 
 from collections.abc import Iterator
