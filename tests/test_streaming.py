@@ -106,8 +106,9 @@ def test_shuffled_batches_with_stops(spark, store, folder, tangled_data, monkeyp
 
 def test_landed_files_are_loaded_once_each(store, folder, tangled_data, monkeypatch):
     made_up.write_landing_folder(folder)
-    for move in (1, 3):
-        with pytest.raises(StreamingQueryException), stopping_at_move(monkeypatch, move):
+    # The first stop comes between the copies of two hidden files, the others around a batch's swap.
+    for move, stop in [(2, Stopped), (2, StreamingQueryException), (3, StreamingQueryException)]:
+        with pytest.raises(stop), stopping_at_move(monkeypatch, move):
             ingest_landing(folder, store, files_per_batch=2)
     ingest_landing(folder, store, files_per_batch=2)
     assert_matches_sql(store.read(TICKETS), tangled_data, LOADED_SQL)
