@@ -5,10 +5,3 @@ read and may have any name. A null text counts as empty. Operators that look at
 time give one row per input row. Those that compare documents identify them by ``doc_id``: rows
 that repeat an id are taken for one document, and a row without an id is compared with nothing.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so that executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
