@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.support import (
     NOW,
+    Stopped,
     assert_matches_sql,
     data_files,
     delivery,
