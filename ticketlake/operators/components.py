@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from ticketlake.operators.grouping import one_row_each
 from ticketlake.session import materialise
 
+_PASSES_IN_ORDER = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that the edges ``(a, b)`` join to another, the least of its ``component``.
 
     In each pass every node merges into the neighbour that comes first, until no edge is left. The
-    first pass takes nodes in their own order, which finishes cliques and stars around their least
-    node. Later ones take a fresh pseudo-random order, so the graph shrinks by a constant factor
-    whatever its shape and even a long chain needs logarithmically many. Neighbours are only ever
+    first passes take nodes in their own order, which finishes stars and other shallow graphs.
+    Later ones take a fresh pseudo-random order, so the graph shrinks by a constant factor whatever
+    its shape and even a long chain needs logarithmically many. Neighbours are only ever
     aggregated, never listed, and each pass is written to the shared folder.
     """
-    graph, merges = _simple_graph(edges), []
-    while not merges or not graph.isEmpty():
-        merges.append(materialise(_first_neighbours(graph, seed=len(merges))))
-        graph = _simple_graph(_relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]))
-    components = merges.pop()
-    if not merges:
-        return components
-    for merge in reversed(merges):
+    graph, merges = materialise(_simple_graph(edges)), []
+    while (size := graph.count()) or not merges:
+        merges.append(materialise(_first_neighbours(graph, seed=len(merges)), at_most=2 * size))
+        merged = _relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1])
+        graph = materialise(_simple_graph(merged), at_most=size)
+    components = merges[-1]
+    for merge in reversed(merges[:-1]):
         components = _relabel(merge, "component", components)
+    if len(merges) <= _PASSES_IN_ORDER:
+        return components
     components = materialise(components)
     least = materialise(components.groupBy("component").agg(F.min("node").alias("least")))
     return _relabel(components, "component", least)
@@ -33,13 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simple_graph(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return materialise(ordered.distinct())
+    return ordered.distinct()
 
 
 def _first_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     ends = graph.select(a, b, one_row_each([{"node": a}, {"node": b}])).groupBy("node")
-    if not seed:
+    if seed < _PASSES_IN_ORDER:
         return ends.agg(F.min(a).alias("component"))
     first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")) for end in (a, b)))
     return ends.agg(F.min(first)["name"].alias("component"))

@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER_SETTING = "spark.ticketlake.runFolder"
+_NARROW_ROWS_PER_FILE = 250_000
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -86,13 +87,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage, survives the loss of executors, and tells the planner the true size:
     a join broadcasts the result only if it is small, and otherwise shuffles it in a way that
     lets adaptive execution split skewed partitions.
+
+    Narrow rows that number ``at_most`` so many are gathered into few files first. That costs less
+    than a tiny file per shuffle partition.
     """
+    if at_most is not None:
+        rows = rows.repartition(at_most // _NARROW_ROWS_PER_FILE + 2)
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
