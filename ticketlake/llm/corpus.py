@@ -31,10 +31,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def step(rows: DataFrame) -> DataFrame:
+def step(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files behind them, and read them."""
     with configured(rows.sparkSession, _FREE_SHUFFLES):
-        return materialise(rows)
+        return materialise(rows, at_most)
 
 
 def per_document(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import changes, least_connected, mix, slices
-from ticketlake.llm.corpus import share, step, texts
+from ticketlake.llm.corpus import per_document, share, step, texts
 from ticketlake.llm.darts import signatures
 from ticketlake.llm.shingles import shingles, similar_pairs
 from ticketlake.llm.tiles import TILE, tiles
@@ -72,7 +72,8 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``duplicate_classes`` keeps, with all their columns."""
     duplicates = step(_duplicates(documents, similarity).select("doc_id"))
-    return documents.join(duplicates, documents["doc_id"] == duplicates["doc_id"], "left_anti")
+    same_id = documents["doc_id"] == duplicates["doc_id"]
+    return documents.join(per_document(duplicates), same_id, "left_anti")
 
 
 def sketches(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -114,9 +115,10 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     links = _verified_links(_candidate_groups(originals, similarity), content, similarity)
     classes = connected_components(links).toDF("original", "class_id")
+    original_ids = originals.select(*same_shingles, F.col("doc_id").alias("original"))
     return (
-        sketched.join(originals.select(*same_shingles, F.col("doc_id").alias("original")), same_shingles)
-        .join(step(classes), "original", "left")
+        sketched.join(original_ids, same_shingles)
+        .join(step(classes, originals.count()), "original", "left")
         .select("doc_id", F.coalesce("class_id", "original").alias("class_id"))
         .where(F.col("doc_id") != F.col("class_id"))
         .distinct()
@@ -131,19 +133,21 @@ def _candidate_groups(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     quote a common passage out of each other's groups.
     """
     entries = sketched.select("doc_id", "shingles", F.explode("buckets").alias("bucket"))
-    shared = step(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    documents = sketched.count()
+    at_most = documents * similarity.bands
+    shared = step(entries.groupBy("bucket").count().where(F.col("count") > 1), at_most)
     document = Window.partitionBy("doc_id")
-    members = step(
-        entries.join(shared, "bucket")
+    ranked = (
+        entries.join(shared.hint("shuffle_hash"), "bucket")
         .withColumn("centrality", F.sum("count").over(document))
         .withColumn("place", F.row_number().over(document.orderBy(F.desc("count"), "bucket")))
-        .where(F.col("place") >= similarity.sure_bands())
-        .drop("count", "place")
     )
-    leaders = step(members.groupBy("bucket").agg(F.min("doc_id").alias("a")))
+    staying = ranked.where(F.col("place") >= similarity.sure_bands())
+    members = step(staying.drop("count", "place"), at_most)
+    leaders = step(members.groupBy("bucket").agg(F.min("doc_id").alias("a")), at_most)
     ties = members.join(leaders, "bucket").select("a", F.col("doc_id").alias("b"))
     groups = connected_components(ties).toDF("doc_id", "group")
-    return step(members.drop("bucket").distinct().join(groups, "doc_id"))
+    return step(members.drop("bucket").distinct().join(groups, "doc_id"), documents)
 
 
 def _verified_links(members: DataFrame, content: DataFrame, similarity: Similarity) -> DataFrame:
@@ -151,7 +155,8 @@ def _verified_links(members: DataFrame, content: DataFrame, similarity: Similari
     words, threshold, block_cost = similarity.words, similarity.threshold, similarity.block_shingles
     least_cost = F.lit(block_cost / similarity.block_documents)
     cost = F.least(F.greatest("shingles", least_cost), F.lit(block_cost))
-    members = members.withColumn("cost", cost)
+    members, at_most = members.withColumn("cost", cost), members.count()
+    content = step(content.join(per_document(members), "doc_id", "left_semi"))
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
@@ -162,21 +167,21 @@ def _verified_links(members: DataFrame, content: DataFrame, similarity: Similari
 
     def compared(rows: DataFrame, *keys: str) -> DataFrame:
         together = rows.select(*keys, "doc_id", "central").join(content, "doc_id").groupBy(*keys)
-        return step(together.applyInArrow(compare, "a long, b long, central boolean"))
+        return step(together.applyInArrow(compare, "a long, b long, central boolean"), at_most)
 
     groups = members.groupBy("group").agg(
         F.ceil(F.sum("cost") / block_cost).cast("int").alias("blocks"),
         F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"),
     )
     blocks, central = F.col("blocks"), F.col("doc_id") == F.col("centre")
-    sized = members.join(step(groups), "group")
-    own = F.when(central, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(share("doc_id", blocks)))
-    dealt = sized.withColumn("central", central).withColumn("block", F.explode(own))
+    sized = members.join(step(groups, at_most), "group")
+    every_block, own_block = F.sequence(F.lit(0), blocks - 1), F.array(share("doc_id", blocks))
+    block = F.explode(F.when(central, every_block).otherwise(own_block))
+    dealt = sized.withColumn("central", central).withColumn("block", block)
     links = compared(dealt, "group", "block")
 
     tied = links.select(F.col("b").alias("doc_id"), F.col("central").alias("settled")).distinct()
-    divided = sized.where(blocks > 1).join(tied, "doc_id").select("group", "doc_id", "cost", "settled")
-    divided = step(divided)
+    divided = step(sized.where(blocks > 1).join(tied, "doc_id"), at_most)
     if not divided.where(~F.col("settled")).isEmpty():
         rest = tiles(divided, "doc_id", block_cost).withColumn("central", F.lit(False))
         links = links.union(compared(rest, *TILE))
