@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import NOW, assert_same_rows, delivery, rows, ticket, write_dataset
 from ticketlake.queries.registry import QUERIES
+from ticketlake.schema import WAITING
 
 START = datetime(2026, 1, 5)  # A Monday.
 HOUR, DAY, TICK = timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
@@ -135,3 +136,49 @@ def test_an_auditor_can_redraw_the_sample_from_the_ids(expect):
     tickets.append(ticket(ticket_id="still open"))
     expected = [(number, name, 2.0) for number, name in enumerate(ids[:25], 1)]
     expect("audit_sample", "draw_no ticket_id weight", expected, tickets=tickets)
+
+
+# By the hour: opened, waiting (twice reported), resolved, reopened, closed.
+STEPS = [(0, "Open"), (1, WAITING), (3, WAITING), (5, "Resolved"), (6, "Open"), (8, "Closed")]
+ONE_LIFE = {
+    "ticket_status_history": (
+        "period_no status valid_to",
+        [
+            (1, "Open", START + HOUR),
+            (2, WAITING, START + 5 * HOUR),
+            (3, "Resolved", START + 6 * HOUR),
+            (4, "Open", START + 8 * HOUR),
+            (5, "Closed", None),
+        ],
+    ),
+    "status_transitions": (
+        "",
+        [
+            ("Open", WAITING, 1, 0.5, 1.0),
+            (WAITING, "Resolved", 1, 1.0, 4.0),
+            ("Resolved", "Open", 1, 1.0, 1.0),
+            ("Open", "Closed", 1, 0.5, 2.0),
+        ],
+    ),
+    "reopen_rates": ("finished reopened", [(1, 1)]),
+    "first_response_times": ("responded within_hour avg_response_hours", [(1, 1, 1.0)]),
+    "sla_net_of_waiting": ("", [("t1", "P1", 8.0, 4.0, 4.0, False)]),
+}
+
+
+@pytest.mark.parametrize("name", ONE_LIFE)
+def test_the_life_of_one_ticket(expect, name):
+    steps = ((START + hours * HOUR, status) for hours, status in STEPS)
+    feed = life(*steps, severity="P1", resolved_at=START + 8 * HOUR)
+    targets = [{"severity": "P1", "target_hours": 4}]
+    expect(name, *ONE_LIFE[name], ticket_updates=feed, sla_targets=targets)
+
+
+def test_a_delivery_is_late_after_more_than_3600_whole_seconds(expect):
+    second = timedelta(seconds=1)
+    feed = [
+        delivery(1, START + HOUR, updated_at=START + HOUR),
+        delivery(2, START + HOUR + second - TICK, updated_at=START),
+        delivery(3, START + HOUR + second, updated_at=START),
+    ]
+    expect("feed_lateness", "", [(START.date(), "DE", 3, 1, 2, 1, 3601)], ticket_updates=feed)
