@@ -54,8 +54,9 @@ def find_repeats(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (cut_segments(batch, min_bytes, anchor) for batch in slices(batches, 2 << 20))
 
-    segments, offsets, found = step(content.mapInArrow(cut, _SEGMENT)), min_bytes - anchor + 1, []
+    segments, offsets, found = content.mapInArrow(cut, _SEGMENT), min_bytes - anchor + 1, []
     while True:
+        segments = _with_shared_anchor(segments)
         distinct = _fold_copies(segments)
         found.append(_copied_spans(segments, distinct, keep_first))
         contested = step(_with_bytes(distinct.where(F.col("rivals") > 1), content))
@@ -64,7 +65,7 @@ def find_repeats(
         if contested.where(crowded).isEmpty():
             break
         offsets = -(-offsets // _SPLIT_WAYS)
-        segments = step(_split(contested.where(crowded), min_bytes, offsets))
+        segments = _split(contested.where(crowded), min_bytes, offsets)
     spans = reduce(DataFrame.unionByName, found).groupBy("doc_id")
     gathered = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return step(gathered.select("doc_id", merged(F.col("spans")).alias("spans")))
@@ -121,17 +122,18 @@ def _cut(content: Column, start: Column, end: Column) -> Column:
     return F.substring(content, start + 1, end - start)
 
 
-def _fold_copies(segments: DataFrame) -> DataFrame:
-    """The first copy of each segment, whether it is ``copied``, and its anchor's ``rivals``.
-
-    Most anchors occur once; their segments hold no repeat and are left out.
-    """
+def _with_shared_anchor(segments: DataFrame) -> DataFrame:
+    """Most anchors occur once; their segments hold no repeat and are left out."""
+    segments = step(segments)
     shared = segments.groupBy("key").count().where(F.col("count") > 1).select("key")
+    return step(segments.join(step(shared).hint("shuffle_hash"), "key"))
+
+
+def _fold_copies(segments: DataFrame) -> DataFrame:
+    """The first copy of each segment, whether it is ``copied``, and its anchor's ``rivals``."""
     place = F.struct("doc_id", "start", "end", "lead")
-    folded = (
-        segments.join(step(shared), "key")
-        .groupBy("key", "digest")
-        .agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("copied"))
+    folded = segments.groupBy("key", "digest").agg(
+        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("copied")
     )
     distinct = step(folded.select("key", "digest", "first.*", "copied"))
     return distinct.join(step(distinct.groupBy("key").agg(F.count("*").alias("rivals"))), "key")
