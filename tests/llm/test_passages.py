@@ -85,6 +85,7 @@ def test_removal_keeps_the_first_copy_all_columns_and_whole_characters(spark):
 
 def test_a_repeated_row_is_no_copy_of_itself(spark):
     given = [(1, prose(1, 99))] * 2 + [(None, prose(1, 99))]
+    given += [(n, f"{prose(n, 70)}|{prose(1, 99)[n : n + 250]}|") for n in range(2, 400, 60)]
     documents = literal_table(spark, given, "doc_id long, text string")
     cleaned = remove_repeats(documents, keep_first=False)
     assert Counter(rows(cleaned)) == Counter(given)

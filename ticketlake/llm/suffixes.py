@@ -54,6 +54,9 @@ def repeated_spans(segments: pa.Table, window: int, keep_first: bool) -> pa.Reco
     A window repeats if its longest previous factor is at least as long as itself or, unless the
     first copy is kept, if its longest next factor is.
     """
+    # A row that repeats another brings its segments a second time, which makes no copy.
+    new_key, new_digest = (changes(segments[name].to_numpy()) for name in ("key", "digest"))
+    segments = segments.filter(new_key | new_digest)
     doc_id, start, lead = (segments[name].to_numpy() for name in ("doc_id", "start", "lead"))
     position = np.lexsort((start, doc_id)).argsort()
     repeats = np.zeros((len(segments), lead.max() + 3), np.int8)
