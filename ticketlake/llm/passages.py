@@ -29,6 +29,7 @@ BUCKET_SEGMENTS = 8192
 
 _SEGMENT = "key long, digest long, doc_id long, start int, end int, lead int"
 _SPAN = "doc_id long, start int, end int"
+_PLACE = ["doc_id", "start"]
 _SPLIT_WAYS = 8
 _SEGMENTS_AT_ONCE = 8192
 
@@ -55,17 +56,23 @@ def find_repeats(
         return (cut_segments(batch, min_bytes, anchor) for batch in slices(batches, 2 << 20))
 
     segments, offsets, found = content.mapInArrow(cut, _SEGMENT), min_bytes - anchor + 1, []
+    parts = None
     while True:
         segments = _with_shared_anchor(segments)
         distinct = _fold_copies(segments)
         found.append(_copied_spans(segments, distinct, keep_first))
-        contested = step(_with_bytes(distinct.where(F.col("rivals") > 1), content))
+        wanted = distinct.where(F.col("rivals") > 1)
+        if parts is None:
+            contested = step(_with_bytes(wanted, content))
+        else:
+            contested = step(wanted.join(parts.select(*_PLACE, "bytes"), _PLACE))
         crowded = F.col("rivals") > bucket_segments
         found.append(_sorted_spans(contested.where(~crowded), min_bytes, keep_first))
         if contested.where(crowded).isEmpty():
             break
         offsets = -(-offsets // _SPLIT_WAYS)
-        segments = _split(contested.where(crowded), min_bytes, offsets)
+        parts = _split(contested.where(crowded), min_bytes, offsets)
+        segments = parts.drop("bytes")
     spans = reduce(DataFrame.unionByName, found).groupBy("doc_id")
     gathered = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return step(gathered.select("doc_id", merged(F.col("spans")).alias("spans")))
@@ -200,4 +207,5 @@ def _split(segments: DataFrame, window: int, offsets: int) -> DataFrame:
         (F.col("start") + first).alias("start"),
         (F.col("start") + end).alias("end"),
         (anchored - first).alias("lead"),
+        _cut(content, first, end).alias("bytes"),
     )
