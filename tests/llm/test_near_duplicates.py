@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, column, corpus, least_reachable, prose, sample_texts
 from tests.support import rows
-from ticketlake.llm import queries
+from ticketlake.llm import near_duplicates, queries
 from ticketlake.llm.darts import signatures
 from ticketlake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from ticketlake.sources.literal import literal_table
@@ -69,6 +69,35 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert column(found, "class_id") == classes_by_all_pairs(texts)
 
 
+def revisions(seed, count):
+    """Each text is near the next few, and unlike all that lie farther along."""
+    words = prose(seed, 60 + 3 * count).split()
+    return [" ".join(words[3 * n : 3 * n + 60]) for n in range(count)]
+
+
+def test_a_sprawling_group_with_two_crowds_loses_no_link(spark):
+    chain = revisions(1, 300)
+    texts = [text for n, text in enumerate(chain) if n % 60 not in (30, 31)]
+    texts += [f"{edited(chain[end], n, n % 2)} v{n}" for end in (0, -1) for n in range(20)]
+    texts += [edited(prose(2, 150), seed, 1 + seed % 5) for seed in range(20)]
+    random.Random(0).shuffle(texts)
+    found = duplicate_classes(corpus(spark, texts), Similarity(block_documents=4))
+    assert column(found, "class_id") == classes_by_all_pairs(texts)
+
+
+def test_a_long_chain_is_not_compared_with_itself_as_a_whole(spark, monkeypatch):
+    compare, copies = near_duplicates._compared, []
+
+    def counting(members, *arguments):
+        copies.append(members.count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counting)
+    texts, similarity = revisions(1, 2500), Similarity(block_documents=32)
+    assert set(column(duplicate_classes(corpus(spark, texts), similarity), "class_id")) == {0}
+    assert sum(copies) < similarity.bands * len(texts)
+
+
 def test_dropping_keeps_all_columns_and_rows_without_an_id(spark):
     given = [(5, "A b", "x")] * 2 + [(7, "a  B", "y"), (None, "a b", "z"), (8, None, None)]
     kept = drop_near_duplicates(literal_table(spark, given, "doc_id long, text string, a string"))

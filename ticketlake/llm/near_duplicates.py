@@ -4,12 +4,14 @@
 2. Documents that share a band of their signatures form a bucket, and buckets that share a document
    form a group of candidates. Each member is tied to one other, so no pairs are listed.
 3. The texts of a group are compared exactly, in blocks. Every block also gets the group's most
-   central document, which settles even a huge group of near copies in one pass. Members that this
-   does not tie to the centre are then compared with the whole group, tile by tile.
+   central document, which settles even a huge group of near copies in one pass.
+4. A group that sprawls far beyond its centre, such as a long chain of revisions, is taken apart
+   into its buckets again, and step 3 is repeated for each of them.
+5. Members that are still not tied to a centre are compared with their group, tile by tile.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -36,7 +38,7 @@ class Similarity:
     ``words`` words reaches ``threshold``; a shingle weighs as much as it occurs. A pair right at
     the threshold escapes the bands with a probability of at most ``miss_rate``. A block that is
     compared holds about ``block_documents`` documents or ``block_shingles`` shingles at most;
-    these two change no result.
+    the miss rate holds whatever these two are.
     """
 
     words: int = 5
@@ -113,7 +115,7 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     originals = sketched.groupBy(*same_shingles, "shingles", "buckets")
     originals = step(originals.agg(F.min("doc_id").alias("doc_id")))
 
-    links = _verified_links(_candidate_groups(originals, similarity), content, similarity)
+    links = _verified_links(_shared_buckets(originals, similarity), content, similarity)
     classes = connected_components(links).toDF("original", "class_id")
     original_ids = originals.select(*same_shingles, F.col("doc_id").alias("original"))
     return (
@@ -125,16 +127,17 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _candidate_groups(sketched: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``group``, ``shingles`` and ``centrality`` of each document with candidates.
+def _shared_buckets(sketched: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``bucket`` in which a ``doc_id`` seeks partners, with its ``centrality`` and ``cost``.
 
     A linked pair shares n bands or more, so each document can leave its n - 1 most crowded buckets
     and still meet the other in the emptiest that they share. This keeps documents that merely
     quote a common passage out of each other's groups.
     """
+    least_cost = F.lit(similarity.block_shingles / similarity.block_documents)
+    cost = F.least(F.greatest("shingles", least_cost), F.lit(similarity.block_shingles))
     entries = sketched.select("doc_id", "shingles", F.explode("buckets").alias("bucket"))
-    documents = sketched.count()
-    at_most = documents * similarity.bands
+    at_most = sketched.count() * similarity.bands
     shared = step(entries.groupBy("bucket").count().where(F.col("count") > 1), at_most)
     document = Window.partitionBy("doc_id")
     ranked = (
@@ -143,34 +146,61 @@ def _candidate_groups(sketched: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("place", F.row_number().over(document.orderBy(F.desc("count"), "bucket")))
     )
     staying = ranked.where(F.col("place") >= similarity.sure_bands())
-    members = step(staying.drop("count", "place"), at_most)
-    leaders = step(members.groupBy("bucket").agg(F.min("doc_id").alias("a")), at_most)
-    ties = members.join(leaders, "bucket").select("a", F.col("doc_id").alias("b"))
+    return step(staying.select("bucket", "doc_id", "centrality", cost.alias("cost")), at_most)
+
+
+def _connected_groups(buckets: DataFrame) -> DataFrame:
+    """Each document of ``buckets`` once, with the ``group`` that a chain of buckets joins it to."""
+    at_most = buckets.count()
+    leaders = step(buckets.groupBy("bucket").agg(F.min("doc_id").alias("a")), at_most)
+    ties = buckets.join(leaders, "bucket").select("a", F.col("doc_id").alias("b"))
     groups = connected_components(ties).toDF("doc_id", "group")
-    return step(members.drop("bucket").distinct().join(groups, "doc_id"), documents)
+    return step(buckets.drop("bucket").distinct().join(groups, "doc_id"), at_most)
+
+
+def _bucket_groups(buckets: DataFrame, members: DataFrame) -> DataFrame:
+    """A ``group`` for each bucket with an unsettled member; buckets of equal members are one."""
+    entries = step(buckets.join(members.select("doc_id", "settled"), "doc_id"))
+    named = entries.groupBy("bucket").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("group"),
+        (~F.every("settled") & (F.count("*") > 1)).alias("open"),
+    )
+    grouped = step(entries.join(step(named.where("open")), "bucket"))
+    return step(grouped.select("doc_id", "centrality", "cost", "group").distinct())
 
 
-def _verified_links(members: DataFrame, content: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges ``(a, b)`` that span the classes within the groups, at most one per row compared."""
-    words, threshold, block_cost = similarity.words, similarity.threshold, similarity.block_shingles
-    least_cost = F.lit(block_cost / similarity.block_documents)
-    cost = F.least(F.greatest("shingles", least_cost), F.lit(block_cost))
-    members, at_most = members.withColumn("cost", cost), members.count()
+def _verified_links(buckets: DataFrame, content: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges ``(a, b)`` that span the classes among candidates, at most one per row compared."""
+    members, block_cost = _connected_groups(buckets), similarity.block_shingles
     content = step(content.join(per_document(members), "doc_id", "left_semi"))
+    links, rest = _links_to_centres(members, content, similarity)
+
+    # Tiles copy a text once per block of unsettled members, buckets at most once per band.
+    unsettled = rest.where(~F.col("settled")).groupBy("group").agg(F.sum("cost").alias("cost"))
+    sprawling = unsettled.where(F.col("cost") > similarity.bands * block_cost).select("group")
+    if not sprawling.isEmpty():
+        sprawling = step(sprawling)
+        regrouped = _bucket_groups(buckets, step(rest.join(sprawling, "group")))
+        more_links, more_rest = _links_to_centres(regrouped, content, similarity)
+        links = links.union(more_links)
+        rest = step(rest.join(sprawling, "group", "left_anti")).unionByName(more_rest)
+
+    if not rest.where(~F.col("settled")).isEmpty():
+        tiled = tiles(rest, "doc_id", block_cost).withColumn("central", F.lit(False))
+        links = links.union(step(_compared(tiled, TILE, content, similarity), rest.count()))
+    return links
 
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        root = least_connected(len(ids), *similar_pairs(rows["text"], words, threshold))
-        central = np.isin(root, root[rows["central"].to_numpy()])
-        return pa.table({"a": ids[root], "b": ids, "central": central})
 
-    def compared(rows: DataFrame, *keys: str) -> DataFrame:
-        together = rows.select(*keys, "doc_id", "central").join(content, "doc_id").groupBy(*keys)
-        return step(together.applyInArrow(compare, "a long, b long, central boolean"), at_most)
+def _links_to_centres(
+    members: DataFrame, content: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Compare each group in blocks that all hold its centre.
 
+    Gives the links, and the members of groups of several blocks, ``settled`` if tied to the centre.
+    """
+    at_most = members.count()
     groups = members.groupBy("group").agg(
-        F.ceil(F.sum("cost") / block_cost).cast("int").alias("blocks"),
+        F.ceil(F.sum("cost") / similarity.block_shingles).cast("int").alias("blocks"),
         F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"),
     )
     blocks, central = F.col("blocks"), F.col("doc_id") == F.col("centre")
@@ -178,11 +208,24 @@ def _verified_links(members: DataFrame, content: DataFrame, similarity: Similari
     every_block, own_block = F.sequence(F.lit(0), blocks - 1), F.array(share("doc_id", blocks))
     block = F.explode(F.when(central, every_block).otherwise(own_block))
     dealt = sized.withColumn("central", central).withColumn("block", block)
-    links = compared(dealt, "group", "block")
+    links = step(_compared(dealt, ("group", "block"), content, similarity), at_most)
 
-    tied = links.select(F.col("b").alias("doc_id"), F.col("central").alias("settled")).distinct()
-    divided = step(sized.where(blocks > 1).join(tied, "doc_id"), at_most)
-    if not divided.where(~F.col("settled")).isEmpty():
-        rest = tiles(divided, "doc_id", block_cost).withColumn("central", F.lit(False))
-        links = links.union(compared(rest, *TILE))
-    return links
+    tied = links.select("group", F.col("b").alias("doc_id"), F.col("central").alias("settled"))
+    return links, step(sized.where(blocks > 1).join(tied.distinct(), ["group", "doc_id"]), at_most)
+
+
+def _compared(
+    members: DataFrame, keys: Sequence[str], content: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Among members with equal ``keys``, tie each ``b`` to the least ``a`` that links lead to."""
+    words, threshold = similarity.words, similarity.threshold
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        ids = rows["doc_id"].to_numpy()
+        root = least_connected(len(ids), *similar_pairs(rows["text"], words, threshold))
+        central = np.isin(root, root[rows["central"].to_numpy()])
+        return pa.table({"group": rows["group"], "a": ids[root], "b": ids, "central": central})
+
+    together = members.select(*keys, "doc_id", "central").join(content, "doc_id").groupBy(*keys)
+    return together.applyInArrow(compare, "group long, a long, b long, central boolean")
