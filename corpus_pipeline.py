@@ -2,10 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept.
 All but the last return the columns of ``docs``. Null and blank texts leave in the first stage, but
-every stage also takes them, as it does an empty table; see each operator for the result.
+every stage also takes them, as it does an empty table; see each operator for the result. A stage
+that edits texts brings ``n_chars`` up to date, if ``docs`` has that column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.llm import near_duplicates, packing, passages, quality, secret_scan
 from ticketlake.llm.corpus import read_table, step
@@ -28,12 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every later copy of a passage out of the texts; the first copy and all rows stay."""
-    return passages.remove_repeats(docs, min_bytes=PASSAGE_BYTES)
+    return _remeasured(passages.remove_repeats(docs, min_bytes=PASSAGE_BYTES))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in the texts; all rows stay."""
-    return secret_scan.redact_secrets(docs)
+    return _remeasured(secret_scan.redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = step(stage(spark, docs, sf_dir))
     return docs
+
+
+def _remeasured(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
