@@ -3,6 +3,7 @@
 import struct
 
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, corpus, prose
@@ -32,6 +33,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len({sequence_id for *_, sequence_id in packed}) == 1
 
 
+def test_stages_that_edit_texts_keep_their_lengths_true(spark):
+    texts = [prose(0, 80), f"naïve {prose(0, 80)} end", "so password=hunter2hunter2", None]
+    docs = corpus(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    for stage in (corpus_pipeline.remove_repeated_passages, corpus_pipeline.redact_secrets):
+        edited = stage(spark, docs, "")
+        lengths = dict(rows(edited, "text", "n_chars"))
+        assert edited.dtypes == docs.dtypes and lengths.keys() != set(texts)
+        assert lengths == {text: text and len(text) for text in lengths}
+
+
 def test_an_empty_table_keeps_its_columns_up_to_the_last_stage(spark):
     docs = documents = corpus(spark, [])
     for _, stage in corpus_pipeline.STAGES:
