@@ -53,7 +53,7 @@ JOBS = {
     "hourly activity": (
         activity.keep_hourly_activity,
         {
-            live.STREAM_HOURLY_ACTIVITY_SQL: lambda store: store.read(activity.HOURLY_ACTIVITY),
+            live.STREAM_HOURLY_ACTIVITY_SQL: activity.hourly_activity,
             TOO_LATE_SQL: lambda store: store.read(activity.TOO_LATE),
         },
     ),
@@ -168,3 +168,18 @@ def test_new_contacts_are_paired_without_opening_distant_weeks(spark, store, fol
     contact(3, "2026-03-15 23:00:00")
     contacts.keep_repeat_contacts(read_feed(spark, folder), store)
     assert rows(store.read(contacts.PAIRS), "earlier_ticket_id", "gap_hours") == [("t2", 168)]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [("hourly activity", activity.HOURLY_ACTIVITY), ("sliding breaches", activity.PERIOD_COUNTS)],
+)
+def test_live_counts_leave_untouched_weeks_as_they_are(spark, store, folder, job, table):
+    def resolve(number, moment):
+        times = dict.fromkeys(["created_at", "updated_at", "resolved_at", "received_at"], moment)
+        arrive(folder, number, [delivery(number, ticket_id=f"t{number}", severity="P1", **times)])
+        JOBS[job][0](read_feed(spark, folder), store)
+        return data_files(store.path(table))
+
+    january = resolve(1, "2026-01-07 10:00:00")
+    assert january and january.items() < resolve(2, "2026-03-11 10:00:00").items()

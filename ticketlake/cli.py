@@ -65,7 +65,7 @@ _LIVE_TABLES = {
     "current": current.CURRENT.read,
     "open-backlog": lambda store: store.read(current.OPEN_COUNTS),
     "action-list": current.action_list,
-    "hourly-activity": lambda store: store.read(activity.HOURLY_ACTIVITY),
+    "hourly-activity": activity.hourly_activity,
     "repeat-contacts": lambda store: store.read(contacts.PAIRS),
     "sliding-breaches": activity.sliding_breach_rates,
     "sla-alerts": alerts.ALERTS.read,

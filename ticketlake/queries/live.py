@@ -73,7 +73,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counts of tickets changed, opened and finished in each hour."""
     store = new_store(spark, "hourly-activity")
     activity.keep_hourly_activity(_feed(spark, data_dir), store)
-    return store.read(activity.HOURLY_ACTIVITY)
+    return activity.hourly_activity(store)
 
 
 STREAM_HOURLY_ACTIVITY_SQL = """

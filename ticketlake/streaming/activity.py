@@ -1,4 +1,7 @@
-"""Live counts over time. Each event counts once, in the period in which it happened."""
+"""Live counts over time. Each event counts once, in the period in which it happened.
+
+The tables are partitioned by week, so a batch rewrites only the weeks that it adds to.
+"""
 
 from datetime import timedelta
 
@@ -6,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import lifecycle
-from ticketlake.functions.clock import hour_start, plus_hours
+from ticketlake.functions.clock import hour_start, plus_hours, week_start
 from ticketlake.operators.grouping import one_row_each
 from ticketlake.operators.incremental import add_counts
 from ticketlake.operators.sla import with_target
-from ticketlake.schema import DELIVERY, LONG, TEXT, TIMESTAMP, columns
+from ticketlake.schema import DATE, DELIVERY, LONG, TEXT, TIMESTAMP, columns
 from ticketlake.sources.store import Change, Store, Table
 from ticketlake.streaming.runner import first_seen, follow, running
 
@@ -18,12 +21,14 @@ _PERIOD_HOURS, _STEP_HOURS = 24, 6
 
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
-    columns(hour_start=TIMESTAMP, market=TEXT, changes=LONG, opened=LONG, finished=LONG),
+    columns(hour_start=TIMESTAMP, market=TEXT, changes=LONG, opened=LONG, finished=LONG, week=DATE),
+    partition="week",
 )
 TOO_LATE = Table("too_late", DELIVERY)
-_PERIOD_COUNTS = Table(
+PERIOD_COUNTS = Table(
     "sliding_breaches",
-    columns(period_start=TIMESTAMP, severity=TEXT, resolved=LONG, breached=LONG),
+    columns(period_start=TIMESTAMP, severity=TEXT, resolved=LONG, breached=LONG, week=DATE),
+    partition="week",
 )
 
 
@@ -60,7 +65,8 @@ def keep_hourly_activity(
 
     def count(new: DataFrame, change: Change) -> None:
         ones = {kind: (F.col("kind") == kind).cast("long") for kind in kinds}
-        deltas = new.withColumns({"hour_start": hour_start("moment"), **ones})
+        times = {"hour_start": hour_start("moment"), "week": week_start("moment")}
+        deltas = new.withColumns(times | ones)
         add_counts(change, HOURLY_ACTIVITY, deltas, list(kinds))
 
     side_output = feed.where(too_late).writeStream.format("parquet")
@@ -68,6 +74,11 @@ def keep_hourly_activity(
         follow(first_seen(events), store, "hourly_activity", count, every)
 
 
+def hourly_activity(store: Store) -> DataFrame:
+    """The stored counts per hour and market."""
+    return store.read(HOURLY_ACTIVITY).drop("week")
+
+
 def keep_sliding_breaches(
     feed: DataFrame, targets: DataFrame, store: Store, every: timedelta | None = None
 ) -> None:
@@ -84,8 +95,9 @@ def keep_sliding_breaches(
             .agg(F.count("*").alias("resolved"), F.sum(breached.cast("int")).alias("breached"))
             .withColumn("hours_back", hours_back)
             .withColumn("period_start", plus_hours("last_start", -F.col("hours_back")))
+            .withColumn("week", week_start("period_start"))
         )
-        add_counts(change, _PERIOD_COUNTS, deltas, ["resolved", "breached"])
+        add_counts(change, PERIOD_COUNTS, deltas, ["resolved", "breached"])
 
     resolutions = first_seen(feed.where(lifecycle.all_set(*fields)).select(*fields))
     follow(resolutions, store, "sliding_breaches", count, every)
@@ -94,4 +106,4 @@ def keep_sliding_breaches(
 def sliding_breach_rates(store: Store) -> DataFrame:
     """The stored counts per period and severity, with their breach rate."""
     breach_rate = F.col("breached") / F.col("resolved")
-    return store.read(_PERIOD_COUNTS).withColumn("breach_rate", breach_rate)
+    return store.read(PERIOD_COUNTS).drop("week").withColumn("breach_rate", breach_rate)
