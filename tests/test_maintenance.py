@@ -127,6 +127,16 @@ def test_each_market_is_compacted_by_a_task_of_its_own(store):
     assert len(task_numbers) == 3
 
 
+def test_many_markets_are_compacted_a_few_at_a_time(store):
+    markets = [f"M{number}" for number in range(5)]
+    for market in markets:
+        fragment(store, market, files=3)
+    before = rows(store.read(TICKETS))
+    assert maintenance.compact(store, markets_per_change=2).files_after == dict.fromkeys(markets, 1)
+    assert store.progress()["revision"] == 3
+    assert_same_rows(rows(store.read(TICKETS)), before)
+
+
 def test_compaction_goes_by_the_size_of_the_merged_files(store):
     fragment(store, "DE", 40, rows_each=200)
     target = 30_000

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ticketlake.sources.curated import TICKETS, refusal
 from ticketlake.sources.store import Store, Table, file_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MARKETS_PER_CHANGE = 32
 
 # Left to itself, Spark runs a union of one-task parts as a single task.
 _KEEP_TASKS_APART = {"spark.sql.unionOutputPartitioning": "false"}
@@ -79,11 +81,16 @@ def upsert(deliveries: DataFrame, store: Store) -> UpsertReport:
     return UpsertReport(actions["inserted"], actions["replaced"], actions["left_alone"], set_aside)
 
 
-def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+def compact(
+    store: Store,
+    target_bytes: int = TARGET_FILE_BYTES,
+    markets_per_change: int = MARKETS_PER_CHANGE,
+) -> CompactionReport:
     """Merge small files until no market has more than twice the files that its size calls for.
 
     Files are merged without a shuffle, and swapped in only once their rows have been counted.
-    Merged files compress better than their parts, so a market may need a second pass.
+    Merged files compress better than their parts, so a market may need a second pass. Each market
+    is a branch of the plan, so they are taken ``markets_per_change`` at a time.
     """
 
     def too_many(layout: Row) -> bool:
@@ -93,12 +100,12 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> CompactionRe
     before = after = _layout(store.read(TICKETS)) if store.has(TICKETS) else {}
     crowded = {market: layout for market, layout in before.items() if too_many(layout)}
     while crowded:
-        merged = _merge_files(store, crowded, target_bytes)
-        after = after | merged
+        taken = dict(islice(crowded.items(), markets_per_change))
+        after = after | _merge_files(store, taken, target_bytes)
         crowded = {
-            market: layout
-            for market, layout in merged.items()
-            if too_many(layout) and layout.files < crowded[market].files
+            market: after[market]
+            for market, former in crowded.items()
+            if market not in taken or too_many(after[market]) and after[market].files < former.files
         }
     return CompactionReport(_measure(before, "files"), _measure(after, "files"))
 
