@@ -12,7 +12,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_id, column, corpus, sample_texts
 from tests.support import assert_same_rows, rows
 from ticketlake.llm import bloom, queries
-from ticketlake.llm.language_model import score, train
+from ticketlake.llm.language_model import LanguageModel, score, train
 
 
 def tokens(text):
@@ -109,6 +109,14 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, trai
     assert_same_rows([row[:4] for row in broadcast], expected)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model"))
+    documents = corpus(spark, [*ODD_TEXTS, chain_text(0)])
+    assert (loaded.statistics, loaded.size) == (model.statistics, model.size)
+    assert by_id(score(documents, loaded)) == by_id(score(documents, model))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
 def test_empty_tables(spark, model, broadcast_bytes):
     assert rows(score(corpus(spark, []), model, broadcast_bytes)) == []

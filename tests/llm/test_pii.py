@@ -92,6 +92,7 @@ def test_redaction_goes_by_format_and_context(spark, model):
         "Pay 4111 1111 1111 1111 12/27 now": "Pay [PII] 12/27 now",
         "His SSN is 219-09-9999.": "His SSN is [PII].",
         "IBAN: DE89 3704 0044 0532 0130 00, thanks": "IBAN: [PII], thanks",
+        "Build 7F3ADE89370400440532013000 is out.": None,
         "From 1914-1918, about 16 000 000 people died; look at page 12 on 2024-03-01.": None,
         None: None,
     }
@@ -101,6 +102,11 @@ def test_redaction_goes_by_format_and_context(spark, model):
     assert column(redacted, "text") == [masked or text for text, masked in cases.items()]
 
 
+def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    assert pii.PiiModel.load(spark, str(tmp_path / "model")) == model
+
+
 def test_trees_learn_an_interaction_and_give_the_same_margins_in_sql(spark):
     features = np.random.default_rng(0).integers(0, 6, (400, 3)).astype(float)
     labels = (features[:, 0] > 1) ^ (features[:, 2] > 3)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import binaries, offsets_of, slices
@@ -36,10 +36,12 @@ from ticketlake.llm.ngrams import (
     scores,
     word_counts,
 )
+from ticketlake.sources.files import Folder
 
 BROADCAST_BYTES = 160 << 20
 SHARD_TEXT_BYTES = 4 << 20
 
+_SHARDS_FOLDER, _SUMMARY_FILE = "shards", "summary.json"
 _COUNTS = "shard long, n long, keys binary, counts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -52,6 +54,21 @@ class LanguageModel:
     statistics: Statistics
     size: int
 
+    def save(self, path: str) -> None:
+        """Write the model to a folder that holds none yet; ``load`` refuses a half-written one."""
+        folder = Folder(self.shards.sparkSession, path)
+        self.shards.write.parquet(folder.path(_SHARDS_FOLDER))
+        folder.write_json(_SUMMARY_FILE, self.statistics._asdict() | {"size": self.size})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        folder = Folder(spark, path)
+        summary = folder.read_json(_SUMMARY_FILE)
+        size, scale = summary.pop("size"), Scale(*summary.pop("scale"))
+        shards = spark.read.parquet(folder.path(_SHARDS_FOLDER))
+        return cls(shards, Statistics(scale=scale, **summary), size)
+
 
 def train(
     documents: DataFrame,

@@ -7,7 +7,7 @@ threshold of their kind. The model is part of the expression, so nothing is shuf
 """
 
 import functools
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,12 @@ from ticketlake.llm.corpus import whole_text
 from ticketlake.llm.pii_candidates import KINDS, candidates, features
 from ticketlake.llm.pii_examples import labelled_examples
 from ticketlake.llm.spans import let, replaced, sorted_by
+from ticketlake.sources.files import Folder
 
 MAX_TRAINING_SPANS = 100_000
 
+_MODEL_FILE = "model.json"
+
 
 @dataclass(frozen=True)
 class PiiModel:
@@ -38,6 +41,17 @@ class PiiModel:
         least = (F.when(span["kind"] == kind, limit) for kind, limit in self.thresholds.items())
         return chance >= F.coalesce(*least)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder that holds none yet."""
+        Folder(spark, path).write_json(_MODEL_FILE, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PiiModel":
+        """The model that ``save`` wrote."""
+        saved = Folder(spark, path).read_json(_MODEL_FILE)
+        trees = saved.pop("trees")
+        return cls(BoostedTrees(tuple(trees["trees"]), trees["depth"]), **saved)
+
 
 def train(
     labelled: DataFrame, max_spans: int = MAX_TRAINING_SPANS, miss_cost: float = 2.0

@@ -90,7 +90,7 @@ GENERATORS = (
     Generator("card", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
     Generator("phone", r"[(0-9](?<![0-9+].)[0-9]{1,5}\)?(?:[ ./-]?[0-9]{2,8}+){1,5}(?![0-9])"),
     Generator("ssn", r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
-    Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+    Generator("iban", r"[A-Z]{2}(?<!\w{3})[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
 )
 
 
