@@ -1,8 +1,9 @@
-"""The command that applies one corpus operator."""
+"""The command that applies one corpus operator. Texts and the phone number are made up."""
 
 from tests.llm.support import column, corpus
 from tests.support import rows
 from ticketlake.llm.__main__ import main
+from ticketlake.llm.pii_examples import labelled_examples
 
 
 def test_encoding_decoding_and_packing_from_folder_to_folder(spark, tmp_path):
@@ -13,3 +14,23 @@ def test_encoding_decoding_and_packing_from_folder_to_folder(spark, tmp_path):
     assert column(spark.read.parquet(decoded), "text") == ["hello</w> world</w>", ""]
     main(["pack", texts, packed, "--capacity", "4"])
     assert rows(spark.read.parquet(packed), "doc_ids", "lengths") == [([0, 1], [3, 1])]
+
+
+def test_models_outlive_the_run_that_trained_them(spark, tmp_path):
+    texts, labelled, words, spans, scored, redacted = (str(tmp_path / name) for name in "abcdef")
+    corpus(spark, ["Call (415) 555-0132 now", None]).write.parquet(texts)
+    main(["train-language-model", texts, words])
+    main(["score", texts, scored, "--model", words])
+    assert column(spark.read.parquet(scored), "n_known") == [5, 1]
+    labelled_examples(spark, 600).write.parquet(labelled)
+    main(["train-pii", labelled, spans])
+    main(["redact-pii", texts, redacted, "--model", spans])
+    assert column(spark.read.parquet(redacted), "text") == ["Call [PII] now", None]
+
+
+def test_filtering_by_licence(spark, tmp_path):
+    texts, kept = (str(tmp_path / name) for name in "ab")
+    notices = ["All rights reserved.", "Released under the MIT License.", None]
+    corpus(spark, notices).write.parquet(texts)
+    main(["filter-licenses", texts, kept, "--refuse", "proprietary", "none"])
+    assert column(spark.read.parquet(kept), "doc_id") == [1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import least_reachable
 from tests.support import rows
 from ticketlake.llm import queries
-from ticketlake.llm.embeddings import Search, duplicate_vectors
+from ticketlake.llm.embeddings import Search, drop_duplicate_vectors, duplicate_vectors
 from ticketlake.session import configured
 from ticketlake.sources.literal import literal_table
 
@@ -63,6 +63,14 @@ def test_vectors_without_a_direction_or_of_another_length(spark):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_dropping_keeps_all_columns_and_unusable_rows(spark):
+    given = [(1, [1.0, 0.0], "a"), (2, [1.0, 0.1], "b"), (3, None, "c"), (None, [1.0, 0.0], "d")]
+    table = literal_table(spark, given, f"{VECTOR}, kept string")
+    kept = drop_duplicate_vectors(table)
+    assert kept.dtypes == table.dtypes
+    assert sorted(rows(kept, "kept")) == [("a",), ("c",), ("d",)]
+
+
 def test_more_vectors_get_more_passes():
     assert Search().passes(0) < Search().passes(10**5) < Search().passes(10**10) < 200
 

@@ -1,9 +1,11 @@
 """Licence recognition on hand-made notices; the copyright holders are made up."""
 
+import pytest
+
 from tests.llm.support import ODD_TEXTS, assert_stays_in_one_jvm_stage, by_id, corpus, sample_texts
 from tests.support import rows
 from ticketlake.llm import queries
-from ticketlake.llm.licenses import find_licenses
+from ticketlake.llm.licenses import drop_refused, find_licenses
 
 BSD = """/* Copyright (c) 2020 Some One. All rights reserved.
  *
@@ -53,6 +55,19 @@ def test_notices_and_odd_texts(spark):
     assert found == [*CASES.values(), *[([], "none")] * len(ODD_TEXTS)]
 
 
+@pytest.mark.parametrize("refused", [(), ("restricted", "proprietary"), ("none", "unknown")])
+def test_dropping_goes_by_category_and_keeps_all_columns(spark, refused):
+    documents = corpus(spark, [*CASES, *ODD_TEXTS])
+    categories = [category for _, category in CASES.values()] + ["none"] * len(ODD_TEXTS)
+    expected = [row for row, kind in zip(by_id(documents), categories) if kind not in refused]
+    assert by_id(drop_refused(documents, refused)) == expected
+
+
+def test_a_misspelt_category_is_an_error(spark):
+    with pytest.raises(ValueError, match="propietary"):
+        drop_refused(corpus(spark, []), ["propietary"])
+
+
 def test_the_sample_corpus(spark, sample_data):
     stated = {
         "General Public License, version 3": "GPL-3.0-only",

@@ -31,8 +31,18 @@ def _pack(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 
 def _score(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
-    training = documents.sparkSession.read.parquet(args.train_on or args.input)
-    return language_model.score(documents, language_model.train(training))
+    spark = documents.sparkSession
+    if args.model:
+        model = language_model.LanguageModel.load(spark, args.model)
+    else:
+        model = language_model.train(spark.read.parquet(args.train_on or args.input))
+    return language_model.score(documents, model)
+
+
+def _redact_pii(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
+    spark = documents.sparkSession
+    model = pii.PiiModel.load(spark, args.model) if args.model else pii.default_model(spark)
+    return pii.redact_pii(documents, model)
 
 
 _OPERATORS = {
@@ -40,31 +50,44 @@ _OPERATORS = {
     "drop-duplicates": lambda rows, _: near_duplicates.drop_near_duplicates(rows),
     "remove-repeats": lambda rows, args: passages.remove_repeats(rows, min_bytes=args.min_bytes),
     "redact-secrets": lambda rows, _: secret_scan.redact_secrets(rows),
-    "redact-pii": lambda rows, _: pii.redact_pii(rows, pii.default_model(rows.sparkSession)),
+    "redact-pii": _redact_pii,
     "find-licenses": lambda rows, _: licenses.find_licenses(rows),
+    "filter-licenses": lambda rows, args: licenses.drop_refused(rows, args.refuse),
     "score": _score,
     "encode": lambda rows, args: tokenizer.encode(rows, _tokenizer(args)),
     "decode": lambda rows, args: tokenizer.decode(rows, _tokenizer(args)),
     "pack": _pack,
     "duplicate-vectors": lambda rows, _: embeddings.duplicate_vectors(rows),
+    "drop-duplicate-vectors": lambda rows, _: embeddings.drop_duplicate_vectors(rows),
+}
+_TRAINERS = {
+    "train-language-model": lambda rows, path: language_model.train(rows).save(path),
+    "train-pii": lambda rows, path: pii.train(rows).save(rows.sparkSession, path),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the operator that the arguments name."""
     parser = argparse.ArgumentParser(prog="ticketlake.llm", description="Prepare a text corpus.")
-    parser.add_argument("operator", choices=_OPERATORS)
+    parser.add_argument("operator", choices=[*_OPERATORS, *_TRAINERS])
     parser.add_argument("input", help="Parquet table to read")
     parser.add_argument("output", help="new folder to write")
     parser.add_argument("--tokenizer", help=f"tokenizer file (default: $TOKENIZER_DIR/{TOKENIZER})")
     parser.add_argument("--end-id", type=int, default=END_OF_DOCUMENT, help="id after a document")
     parser.add_argument("--capacity", type=int, default=packing.CAPACITY, help="ids per sequence")
     parser.add_argument("--min-bytes", type=int, default=passages.MIN_BYTES, help="shortest repeat")
-    parser.add_argument("--train-on", help="documents for the language model (default: the input)")
+    parser.add_argument("--refuse", nargs="+", default=licenses.REFUSED, help="licence categories")
+    model = parser.add_mutually_exclusive_group()
+    model.add_argument("--train-on", help="documents for the language model (default: the input)")
+    model.add_argument("--model", help="folder that train-language-model or train-pii wrote")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     with tidy_run(spark):
-        _OPERATORS[args.operator](spark.read.parquet(args.input), args).write.parquet(args.output)
+        rows = spark.read.parquet(args.input)
+        if args.operator in _TRAINERS:
+            _TRAINERS[args.operator](rows, args.output)
+        else:
+            _OPERATORS[args.operator](rows, args).write.parquet(args.output)
 
 
 if __name__ == "__main__":

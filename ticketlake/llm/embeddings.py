@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import changes, least_connected
-from ticketlake.llm.corpus import step
+from ticketlake.llm.corpus import per_document, step
 from ticketlake.llm.spans import let, total
 from ticketlake.llm.tiles import TILE, tiles
 from ticketlake.operators.components import connected_components
@@ -82,6 +82,13 @@ def duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataF
     return linked.union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id", F.lit(True)))
 
 
+def drop_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
+    """The rows that ``duplicate_vectors`` keeps, with all their columns."""
+    duplicates = step(duplicate_vectors(embeddings, search).where(~F.col("kept")).select("vec_id"))
+    same_id = embeddings["vec_id"] == duplicates["vec_id"]
+    return embeddings.join(per_document(duplicates), same_id, "left_anti")
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))

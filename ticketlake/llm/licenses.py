@@ -25,6 +25,8 @@ from ticketlake.llm.license_rules import (
 from ticketlake.llm.spans import let
 
 UNKNOWN = "unknown"
+NO_NOTICE = "none"
+REFUSED = ("restricted", "proprietary")
 
 # A line break alone ends no sentence, since licence headers are wrapped.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[\s#*/;-]{0,40}?\n|:\s*+(?=[#*/\s]*+(?:1\.|redistrib))"
@@ -44,16 +46,36 @@ def find_licenses(
     names = let(F.lower(whole_text()), lambda text: _sentence_names(text, sentences))
     named = documents.select(F.col("doc_id").cast("long"), names.alias("sentences"))
     matched = named.withColumn("found", _matching_rules(F.col("sentences"), rules))
-    strictest = F.try_element_at(F.lit(list(CATEGORIES)), F.array_max("found.strictness"))
-    undecided = F.when(F.size("sentences") > 0, UNKNOWN).otherwise("none")
     return matched.select(
         "doc_id",
         F.array_distinct("found.license").alias("licenses"),
-        F.coalesce(strictest, undecided).alias("category"),
+        _category(F.col("sentences"), F.col("found")).alias("category"),
         "sentences",
     )
 
 
+def drop_refused(
+    documents: DataFrame,
+    refused: Sequence[str] = REFUSED,
+    sentences: Mapping[str, str] = SENTENCES,
+    rules: Sequence[LicenseRule] = RULES,
+) -> DataFrame:
+    """The rows, with all their columns, to which ``find_licenses`` gives no ``refused`` category.
+
+    It is an error to refuse a category that does not exist, since that would let everything pass.
+    """
+    if misspelt := set(refused) - {*CATEGORIES, UNKNOWN, NO_NOTICE}:
+        raise ValueError(f"no such licence category: {', '.join(sorted(misspelt))}")
+    names = let(F.lower(whole_text()), lambda text: _sentence_names(text, sentences))
+    category = let(names, lambda named: _category(named, _matching_rules(named, rules)))
+    return documents.where(~category.isin(list(refused)))
+
+
+def _category(names: Column, found: Column) -> Column:
+    strictest = F.try_element_at(F.lit(list(CATEGORIES)), F.array_max(found["strictness"]))
+    return F.coalesce(strictest, F.when(F.size(names) > 0, UNKNOWN).otherwise(NO_NOTICE))
+
+
 def _sentence_names(text: Column, known: Mapping[str, str]) -> Column:
     def names(normal: Column) -> Column:
         fitting = (
