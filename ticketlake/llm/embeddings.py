@@ -28,7 +28,8 @@ from ticketlake.llm.spans import let, total
 from ticketlake.llm.tiles import TILE, tiles
 from ticketlake.operators.components import connected_components
 
-_PASSES_PER_SORT = 6
+# A sort holds one copy of the vectors per pass on the executors' disks.
+_PASSES_PER_SORT = 3
 
 
 @dataclass(frozen=True)
