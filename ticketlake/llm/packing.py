@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,14 +67,15 @@ def pack(
     stream, ties = unused_name(pieces, "stream"), [("doc_id", "ascending"), ("piece", "ascending")]
 
     def place(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), *ties])
+        def layout(arrival: np.ndarray) -> np.ndarray:
+            places = np.empty((len(arrival), 2), np.int64)
+            places[arrival] = list(best_fit(lengths[arrival].tolist(), capacity, open_bins))
+            return places
+
         lengths = rows["length"].fill_null(0).to_numpy()
-        mixed = np.argsort(mix(np.arange(len(rows), dtype=np.uint64)))
-        longest_first, shuffled = (
-            np.array(list(best_fit(arriving.tolist(), capacity, open_bins)))
-            for arriving in (lengths, lengths[mixed])
-        )
-        places = min(longest_first, shuffled[np.argsort(mixed)], key=lambda p: p[:, 0].max())
+        longest_first = pc.sort_indices(rows, [("length", "descending"), *ties]).to_numpy()
+        mixed = longest_first[np.argsort(mix(np.arange(len(rows), dtype=np.uint64)))]
+        places = min(layout(longest_first), layout(mixed), key=lambda found: found[:, 0].max())
         sequence_id = pa.array(places[:, 0] * streams + rows[stream][0].as_py())
         rows = rows.drop_columns(stream).append_column("sequence_id", sequence_id)
         return rows.append_column("offset", pa.array(places[:, 1]))
