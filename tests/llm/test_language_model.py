@@ -77,7 +77,7 @@ def test_scores_follow_the_formula_on_quantised_counts(spark, model, training_te
 
     def stored(gram):
         exact = counts[gram]
-        return exact if len(gram) == 1 else exact > 1 and 1 << exact.bit_length() - 1
+        return exact if len(gram) == 1 else exact > 0 and 1 << exact.bit_length() - 1
 
     def log_chance(word, *longer):
         chance = (counts[word] + 0.1) / (stats.tokens + 0.1 * (stats.types + 1))
@@ -92,6 +92,15 @@ def test_scores_follow_the_formula_on_quantised_counts(spark, model, training_te
     assert column(score(corpus(spark, texts), model), "score") == pytest.approx(expected, rel=0.03)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_ngrams_seen_once_count(spark, broadcast_bytes):
+    model = train(corpus(spark, ["a b c", "d b e", *["f g h i j k"] * 5]))
+    # The first two differ only in a trigram, the last two only in bigrams.
+    texts = corpus(spark, ["a b c", "a b e", "f a b j", "f b a j"])
+    trigram, no_trigram, bigram, no_bigram = column(score(texts, model, broadcast_bytes), "score")
+    assert trigram > no_trigram + 0.1 and bigram > no_bigram + 0.1
+
+
 def test_unseen_fluent_text_beats_word_counts_and_jumbled_text_does_not(spark, model):
     fluent = chain_text(-5000)
     jumbled = " ".join(random.Random(0).sample(fluent.split(), 61))

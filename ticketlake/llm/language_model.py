@@ -16,6 +16,7 @@ costs a shard no more than a rare one. The number of shards grows with the corpu
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import binaries, offsets_of, slices
+from ticketlake.llm.arrays import binaries, changes, offsets_of, slices
 from ticketlake.llm.bloom import Scale, build
 from ticketlake.llm.corpus import share, step, texts
 from ticketlake.llm.ngrams import (
@@ -73,15 +74,15 @@ class LanguageModel:
 def train(
     documents: DataFrame,
     order: int = 3,
-    min_count: int = 2,
+    min_count: int = 1,
     base: float = 2.0,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
 ) -> LanguageModel:
     """Count the n-grams up to ``order`` in every row, a repeated row each time.
 
-    All words are kept. A longer n-gram is stored if it occurs ``min_count`` times, with its count
-    rounded down on a scale whose steps have the ratio ``base``. A null text is an end alone. The
-    model of no rows gives every token the probability one.
+    All words are kept, and so are all longer n-grams unless ``min_count`` is raised. Their counts
+    are rounded down on a scale whose steps have the ratio ``base``. A null text is an end alone.
+    The model of no rows gives every token the probability one.
     """
     if order < 1 or min_count < 1 or base <= 1:
         raise ValueError("order and min_count must be at least 1, and base more than 1")
@@ -162,13 +163,26 @@ def _score_by_broadcast(content: DataFrame, stored: DataFrame, model: Statistics
 
 
 def _score_by_shuffle(content: DataFrame, stored: DataFrame, model: Statistics) -> DataFrame:
-    """Blocks of texts ask the shards for their distinct n-grams, and are scored on the answers."""
+    """Blocks of texts ask the shards for their distinct n-grams, and are scored on the answers.
 
-    def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        orders = enumerate(hashed_ngrams(rows["text"], len(model.weights) + 1), 1)
-        asked = [_keys_by_shard(np.unique(grams), n, model.shards)[0] for n, (*_, grams) in orders]
-        asked = pa.Table.from_batches(asked)
-        return asked.append_column("block", pa.repeat(key[0], len(asked)))
+    To spare the executors' disks, one order is asked at a time and filters answer with levels.
+    """
+    floors = model.scale.floors()
+    level_type = np.min_scalar_type(len(floors))
+    block = share(F.struct("doc_id", "text"), _parts(content, SHARD_TEXT_BYTES))
+
+    def answered(n: int) -> DataFrame:
+        def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            *_, (_, _, grams) = hashed_ngrams(rows["text"], n)
+            grams.sort()
+            asked = pa.table(_keys_by_shard(grams[changes(grams)], n, model.shards)[0])
+            return asked.append_column("block", pa.repeat(key[0], len(asked)))
+
+        asked = content.withColumn("block", block).groupBy("block")
+        asked = asked.applyInArrow(ask, "shard long, n long, keys binary, block int")
+        shards = stored.where(F.col("n") == n).groupBy("shard", "n")
+        met = asked.groupBy("shard", "n").cogroup(shards)
+        return step(met.applyInArrow(answer, "shard long, n long, block int, counts binary"))
 
     def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, shard: pa.Table) -> pa.Table:
         n = key[1].as_py()
@@ -180,20 +194,18 @@ def _score_by_shuffle(content: DataFrame, stored: DataFrame, model: Statistics)
             words = numbers(shard["counts"], np.uint64) if len(shard) else np.zeros(1, np.uint64)
             whole = np.array([0, len(words)])
             counts = filter_counts(words, whole, keys.astype(np.uint64), model.scale)
+            counts = np.searchsorted(floors, counts).astype(level_type)
         offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)
         return asked.drop_columns("keys").append_column("counts", binaries(counts, offsets))
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
         def counts_of(n: int, _: np.ndarray) -> np.ndarray:
-            return numbers(answers.filter(pc.field("n") == n).sort_by("shard")["counts"], np.int64)
+            packed = answers.filter(pc.field("n") == n).sort_by("shard")["counts"]
+            return numbers(packed, np.int64) if n == 1 else floors[numbers(packed, level_type)]
 
         return pa.table({"doc_id": rows["doc_id"]} | scores(rows["text"], model, counts_of))
 
-    block = share(F.struct("doc_id", "text"), _parts(content, SHARD_TEXT_BYTES))
-    asked = content.withColumn("block", block).groupBy("block")
-    asked = asked.applyInArrow(ask, "shard long, n long, keys binary, block int")
-    answers = asked.groupBy("shard", "n").cogroup(stored.groupBy("shard", "n"))
-    answers = step(answers.applyInArrow(answer, "shard long, n long, block int, counts binary"))
+    answers = reduce(DataFrame.union, map(answered, range(1, len(model.weights) + 2)))
     blocks = content.withColumn("block", block).groupBy("block")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
 
