@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import least_reachable
@@ -52,6 +53,25 @@ def test_clusters_larger_than_window_and_block_and_a_chain(spark):
     assert sorted(found) == by_all_pairs(vectors)
 
 
+@pytest.mark.parametrize("block_vectors", [1024, 48])
+def test_pairs_inside_a_topic_that_holds_a_third_of_the_rows(spark, block_vectors):
+    chance = np.random.default_rng(0)
+
+    def turned(units, cosine):
+        aside = chance.normal(size=units.shape)
+        aside -= units * (aside * units).sum(axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+    centre = np.full((700, 64), 1 / 8)
+    topic = turned(centre, math.sqrt(0.88))
+    parts = [topic, turned(topic[:300], 0.955), turned(centre[:20], 0.99)]
+    vectors = chance.permutation(np.vstack([*parts, chance.normal(size=(2000, 64))])).tolist()
+    table = spark.createDataFrame(enumerate(vectors), VECTOR)
+    found = rows(duplicate_vectors(table, Search(window=4, block_vectors=block_vectors)))
+    assert sorted(found) == by_all_pairs(vectors)
+
+
 def test_vectors_without_a_direction_or_of_another_length(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     vectors = [[1.0, 1.0], [1e38, 1e38], [1.0, 1.0, 0.0], [1e-40, 1e-40, 0.0], [-1.0, -1.0]]

@@ -2,7 +2,9 @@
 
 1. Equal vectors are folded into one that remembers how many it stands for.
 2. Each pass sorts the vectors by the signs of random projections, and compares every vector with
-   a window of its neighbours in that order. The verified pairs of all passes form components.
+   a window of its neighbours in that order. Vectors with the same leading signs form a *run*. A
+   run longer than the window is *crowded*, and is also compared in full, tile by tile. So all
+   pairs within a run meet, wherever the vectors lie. The verified pairs form components.
 3. A cluster may be larger than any window, so links are then counted exactly within components.
    Vectors within half the threshold angle of their component's centre are all linked to each
    other and need no comparison. The others are compared with the whole component, tile by tile.
@@ -30,15 +32,21 @@ from ticketlake.operators.components import connected_components
 
 # A sort holds one copy of the vectors per pass on the executors' disks.
 _PASSES_PER_SORT = 3
+# The tiles of a run are compared a few rows at a time, so they can be larger and copy less.
+_BLOCKS_PER_RUN_BLOCK = 8
+_ROWS_AT_ONCE = 128
+
+_RUN = ["order", "run"]
 
 
 @dataclass(frozen=True)
 class Search:
     """Vectors are linked at a cosine of ``threshold`` or more, in double precision.
 
-    Each is compared with ``window`` neighbours or more on either side. There are enough passes
-    for a lone pair right at the threshold to be missed with about the probability ``miss_rate``,
-    if the other vectors are spread evenly. ``block_vectors`` bounds a tile and changes no result.
+    Each is compared with its whole run, and with ``window`` neighbours on either side. There are
+    enough passes for a lone pair right at the threshold to be missed with at most the probability
+    ``miss_rate``, wherever the other vectors lie. ``block_vectors`` sets the size of the tiles and
+    changes no result.
     """
 
     threshold: float = 0.95
@@ -46,10 +54,13 @@ class Search:
     miss_rate: float = 1e-3
     block_vectors: int = 1024
 
+    def signs(self, vectors: int) -> float:
+        """How many signs single out a quarter of a window among evenly spread vectors."""
+        return math.log2(max(vectors / self.window, 1)) + 2
+
     def passes(self, vectors: int) -> int:
-        """How often to sort: a pair meets if it agrees in the signs that single out a window."""
-        signs = math.log2(max(vectors / self.window, 1)) + 2
-        meets = min((1 - math.acos(self.threshold) / math.pi) ** signs, 0.9)
+        """How often to sort: a pair meets if it agrees in the signs that make a run."""
+        meets = min((1 - math.acos(self.threshold) / math.pi) ** self.signs(vectors), 0.9)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
 
 
@@ -66,9 +77,7 @@ def duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataF
     folded = rows.where(usable).groupBy("embedding")
     vectors = step(folded.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
-    passes = range(search.passes(vectors.count()))
-    sorts = (passes[first : first + _PASSES_PER_SORT] for first in passes[::_PASSES_PER_SORT])
-    links = reduce(DataFrame.union, (_window_links(vectors, some, search) for some in sorts))
+    links = _links(vectors, search)
     members = step(vectors.join(connected_components(links).toDF("id", "group"), "id"))
     counted = step(vectors.join(_neighbour_counts(members, search), "id", "left"))
 
@@ -95,23 +104,80 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _window_links(vectors: DataFrame, passes: range, search: Search) -> DataFrame:
-    """Edges ``(a, b)`` that span the pairs which the given passes verify."""
-    window, threshold = search.window, search.threshold
-    stored = vectors.schema["embedding"].dataType.simpleString()
+def _links(vectors: DataFrame, search: Search) -> DataFrame:
+    """Edges ``(a, b)`` that span the pairs which any pass verifies."""
+    count = vectors.count()
+    passes, signs = range(search.passes(count)), int(search.signs(count))
+    runs = _projected(vectors, passes, signs, ["id"]).groupBy(*_RUN).count()
+    crowded = runs.where(F.col("count") > search.window)
+    crowded = step(crowded.withColumn("group", F.monotonically_increasing_id()))
+    longest = dict(crowded.groupBy(F.shiftright("order", 32)).max("count").collect())
+
+    links = []
+    for first in passes[::_PASSES_PER_SORT]:
+        some = passes[first : first + _PASSES_PER_SORT]
+        projected = _projected(vectors, some, signs, ["id", "embedding"])
+        if length := max(longest.get(number, 0) for number in some):
+            members = projected.join(crowded, _RUN).select("id", "embedding", "group")
+            links.append(_run_links(members, vectors, length, search))
+        links.append(_window_links(projected.join(crowded, _RUN, "left"), search))
+    return reduce(DataFrame.union, links)
+
+
+def _projected(vectors: DataFrame, passes: range, leading: int, columns: list[str]) -> DataFrame:
+    """Per vector and pass its ``columns``, ``order``, ``signs`` and ``leading`` ones as ``run``."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["embedding"].value_lengths().to_numpy()
             for size in np.unique(sizes):
                 rows = batch.filter(sizes == size)
-                units = _units(rows)
+                units, rows = _units(rows), rows.select(columns)
                 for number in passes:
                     planes = np.random.default_rng([number, size]).standard_normal((size, 64))
                     signs = np.packbits(units @ planes > 0).view(">i8").astype(np.int64)
                     order = np.full(len(rows), number << 32 | int(size))
                     yield rows.append_column("order", order).append_column("signs", signs)
 
+    schema = f"{vectors.select(columns).schema.toDDL()}, order long, signs long"
+    projected = vectors.select("id", "embedding").mapInArrow(project, schema)
+    return projected.withColumn("run", F.shiftright("signs", 64 - leading))
+
+
+def _run_links(members: DataFrame, vectors: DataFrame, longest: int, search: Search) -> DataFrame:
+    """Edges ``(a, b)`` that span all linked pairs in each ``group`` of up to ``longest`` rows."""
+    threshold, block_vectors = search.threshold, _BLOCKS_PER_RUN_BLOCK * search.block_vectors
+
+    def forest(rows: pa.Table) -> pa.Table:
+        ids, units, block = rows["id"].to_numpy(), _units(rows), rows["block"].to_numpy()
+        low, high = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
+        root, others = np.arange(len(ids)), units[high].T
+        for first in range(0, len(low), _ROWS_AT_ONCE):
+            some = low[first : first + _ROWS_AT_ONCE]
+            near = units[some] @ others >= threshold
+            left, right = np.nonzero(near & (root[some, None] != root[high]))
+            root = least_connected(len(ids), root[some[left]], root[high[right]])[root]
+        joined = ids[root] != ids
+        return pa.table({"a": ids[root][joined], "b": ids[joined]})
+
+    if longest <= block_vectors:
+        whole = members.withColumns(dict.fromkeys(("block", "low", "high"), F.lit(0)))
+        return step(whole.groupBy("group").applyInArrow(forest, "a long, b long"))
+
+    marked = step(_with_settled(members, threshold).select("id", "group", "settled"))
+    settled = marked.where("settled")
+    hubs = step(settled.groupBy("group").agg(F.min("id").alias("hub")))
+    stars = settled.join(hubs, "group").select("hub", "id")
+    filled = marked.join(vectors.select("id", "embedding"), "id").withColumn("cost", F.lit(1))
+    tiled = tiles(filled, "id", block_vectors).groupBy(*TILE)
+    return step(tiled.applyInArrow(forest, "a long, b long").union(stars))
+
+
+def _window_links(projected: DataFrame, search: Search) -> DataFrame:
+    """Edges ``(a, b)`` that span the linked neighbours; only crowded runs have a ``group``."""
+    window, threshold = search.window, search.threshold
+    stored = projected.schema["embedding"].dataType.simpleString()
+
     def forest(rows: pa.Table) -> pa.Table:
         ids, order = rows["id"].to_numpy(), rows["order"].to_numpy()
         root = np.arange(len(ids))
@@ -144,13 +210,13 @@ def _window_links(vectors: DataFrame, passes: range, search: Search) -> DataFram
         return forest(rows.sort_by("order"))
 
     placed = f"id long, embedding {stored}, order long"
-    keys = ("order", "signs", F.xxhash64("order", "id"))
+    within_run = (F.col("signs"), F.xxhash64("order", "id"))
+    # Only a crowded run may be cut: a seam does not reach across a partition shorter than a window.
+    cuts = (F.when(F.col("group").isNotNull(), key) for key in within_run)
     swept = step(
-        vectors.select("id", "embedding")
-        .mapInArrow(project, f"{placed}, signs long")
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .drop("signs")
+        projected.repartitionByRange(*_RUN, *cuts)
+        .sortWithinPartitions("order", *within_run)
+        .select("id", "embedding", "order")
         .mapInArrow(sweep, f"a long, b long, {placed}, seam long")
     )
     seams = swept.where(F.col("seam").isNotNull()).groupBy("seam")
@@ -170,6 +236,18 @@ def _neighbour_counts(members: DataFrame, search: Search) -> DataFrame:
         found = pa.array((near | near.T) @ rows["copies"].to_numpy())
         return rows.select(["id", "group"]).append_column("neighbours", found)
 
+    members = step(_with_settled(members, threshold))
+    cores = members.where("settled").groupBy("group").agg(F.sum("copies").alias("core"))
+    known = F.when(F.col("settled"), F.col("core")).otherwise(F.col("copies"))
+    uncompared = members.join(step(cores), "group", "left").select("id", "group", known)
+    tiled = tiles(members.withColumn("cost", F.lit(1)), "id", search.block_vectors).groupBy(*TILE)
+    counts = tiled.applyInArrow(compare, "id long, group long, neighbours long").union(uncompared)
+    return counts.groupBy("id", "group").agg(F.sum("neighbours").alias("neighbours"))
+
+
+def _with_settled(members: DataFrame, threshold: float) -> DataFrame:
+    """Mark as ``settled`` the members so near their group's centre that all of them are linked."""
+
     def unit(vector: Column) -> Column:
         largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
         return let(divided(vector, largest), lambda v: divided(v, F.sqrt(dot(v, v))))
@@ -186,14 +264,7 @@ def _neighbour_counts(members: DataFrame, search: Search) -> DataFrame:
     # The cosine of half the threshold angle, and a little more for rounding.
     inner = dot(unit(F.col("embedding")), F.col("centre")) > math.sqrt((1 + threshold) / 2) + 1e-9
     members = members.join(step(centres), "group")
-    members = step(members.withColumn("settled", F.coalesce(inner, F.lit(False))).drop("centre"))
-
-    cores = members.where("settled").groupBy("group").agg(F.sum("copies").alias("core"))
-    known = F.when(F.col("settled"), F.col("core")).otherwise(F.col("copies"))
-    uncompared = members.join(step(cores), "group", "left").select("id", "group", known)
-    tiled = tiles(members.withColumn("cost", F.lit(1)), "id", search.block_vectors).groupBy(*TILE)
-    counts = tiled.applyInArrow(compare, "id long, group long, neighbours long").union(uncompared)
-    return counts.groupBy("id", "group").agg(F.sum("neighbours").alias("neighbours"))
+    return members.withColumn("settled", F.coalesce(inner, F.lit(False))).drop("centre")
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
