@@ -14,8 +14,9 @@ from ticketlake.llm.corpus import read_table, step
 from ticketlake.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from ticketlake.llm.tokenizer import tokenizer_file
 
-# Fifty words of five bytes, the space included: passages of over fifty words are longer than this.
+# A repeat is a passage if it has this many bytes or, however short they are, this many words.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every later copy of a passage out of the texts; the first copy and all rows stay."""
-    return _remeasured(passages.remove_repeats(docs, min_bytes=PASSAGE_BYTES))
+    cut = passages.remove_repeats(docs, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    return _remeasured(cut)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repeated passages against a table of every window."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -75,6 +76,22 @@ def test_periodic_shared_and_barely_long_enough_texts(spark, keep_first, bucket_
     assert found == cut_by_counting(texts, 40, keep_first)
 
 
+def test_repeats_with_enough_words_or_enough_bytes(spark):
+    chance, parts = random.Random(3), ["a ", "b ", "é\n", "ab", " ", "abbabaabab"]
+    texts = ["", *("".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(120))]
+    seen, expected = set(), []
+    for content in map(str.encode, texts):
+        gone = bytearray(len(content))
+        for start, end in itertools.combinations(range(len(content) + 1), 2):
+            piece = content[start:end]
+            if piece in seen and (len(piece) >= 24 or len(piece.split()) >= 5):
+                gone[start:end] = b"x" * len(piece)
+            seen.add(piece)
+        expected.append([match.span() for match in re.finditer(b"x+", gone)])
+    found = cuts(cut_repeats(corpus(spark, texts), min_bytes=24, min_words=5))
+    assert [spans for spans, _ in found] == expected
+
+
 def test_removal_keeps_the_first_copy_all_columns_and_whole_characters(spark):
     passage = prose(1, 30)
     documents = corpus(spark, [f"ä{passage}é", f"xĤ{passage}èy", f"ä{passage}é", None, "other"])

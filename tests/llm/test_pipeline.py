@@ -1,12 +1,13 @@
 """The corpus pipeline from end to end. The texts and the credential are made up."""
 
+import string
 import struct
 
 import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, corpus, prose
+from tests.llm.support import ODD_TEXTS, column, corpus, prose
 from tests.support import rows
 from ticketlake.llm import queries
 from ticketlake.llm.corpus import step
@@ -33,6 +34,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len({sequence_id for *_, sequence_id in packed}) == 1
 
 
+def test_a_passage_of_51_short_words_is_cut_and_one_of_50_stays(spark):
+    letters = " ".join(string.ascii_letters[:51])
+    numbers, fifty = (" ".join(map(str, some)) for some in (range(100, 151), range(200, 250)))
+    texts = [text for words in (letters, numbers, fifty) for text in (words, f"so <{words}> on")]
+    cut = corpus_pipeline.remove_repeated_passages(spark, corpus(spark, texts), "")
+    assert column(cut, "text") == [letters, "so <> on", numbers, "so <> on", *texts[4:]]
+
+
 def test_stages_that_edit_texts_keep_their_lengths_true(spark):
     texts = [prose(0, 80), f"naïve {prose(0, 80)} end", "so password=hunter2hunter2", None]
     docs = corpus(spark, texts).withColumn("n_chars", F.length("text").cast("long"))

@@ -9,6 +9,8 @@ A suffix array of the whole corpus would be many times its size. Only suffixes t
 3. Where an anchor has several different segments, their bytes are fetched and their suffixes
    sorted. A bucket that is too large for that is split by a longer anchor, and again if need be,
    until the anchor is the whole window and step 2 leaves one segment.
+
+Passages that have enough words but are shorter than a window are hashed whole, and join at step 2.
 """
 
 from collections.abc import Iterator
@@ -22,13 +24,14 @@ from pyspark.sql import functions as F
 from ticketlake.llm.arrays import slices
 from ticketlake.llm.corpus import per_document, step, unused_name
 from ticketlake.llm.spans import between, let, merged
-from ticketlake.llm.suffixes import cut_segments, repeated_spans
+from ticketlake.llm.suffixes import cut_segments, cut_word_runs, repeated_spans
 
 MIN_BYTES = 400
 BUCKET_SEGMENTS = 8192
 
 _SEGMENT = "key long, digest long, doc_id long, start int, end int, lead int"
 _SPAN = "doc_id long, start int, end int"
+_WORD_RUN = f"key long, digest long, {_SPAN}, before binary, after binary"
 _PLACE = ["doc_id", "start"]
 _SPLIT_WAYS = 8
 _SEGMENTS_AT_ONCE = 8192
@@ -39,6 +42,7 @@ def find_repeats(
     min_bytes: int = MIN_BYTES,
     keep_first: bool = True,
     bucket_segments: int = BUCKET_SEGMENTS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """The ``spans`` of UTF-8 bytes to remove, for each ``doc_id`` that has any.
 
@@ -46,9 +50,13 @@ def find_repeats(
     document with a smaller id, or before it in its own. Without ``keep_first`` any other place
     counts. Copies may overlap, never cross documents, and are judged on the input. Spans are
     maximal and in order. ``bucket_segments`` bounds a task's memory and changes no result.
+
+    With ``min_words``, a shorter string counts too if ASCII white space splits it into that many.
     """
     if min_bytes < 8 or bucket_segments < 1:
         raise ValueError("min_bytes must be at least 8 and bucket_segments at least 1")
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
     anchor = max(8, min_bytes // 4)
     content = _as_bytes(documents).where(F.col("doc_id").isNotNull())
 
@@ -56,6 +64,8 @@ def find_repeats(
         return (cut_segments(batch, min_bytes, anchor) for batch in slices(batches, 2 << 20))
 
     segments, offsets, found = content.mapInArrow(cut, _SEGMENT), min_bytes - anchor + 1, []
+    if min_words:
+        segments = segments.unionByName(_short_passages(content, min_words, min_bytes))
     parts = None
     while True:
         segments = _with_shared_anchor(segments)
@@ -129,6 +139,30 @@ def _cut(content: Column, start: Column, end: Column) -> Column:
     return F.substring(content, start + 1, end - start)
 
 
+def _short_passages(content: DataFrame, words: int, window: int) -> DataFrame:
+    """The shortest string of so many words from or up to each byte, as its own segment and anchor.
+
+    Only runs of words that occur twice are lengthened, byte by byte, into their outer words.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (cut_word_runs(batch, words, window) for batch in slices(batches, 2 << 20))
+
+    runs = _with_shared_anchor(content.mapInArrow(cut, _WORD_RUN))
+    reach = F.col("reach")
+    back, on = F.least(reach, F.lit(0)), F.greatest(reach, F.lit(0))
+    added = (reach, F.substring("before", back, -back), F.substring("after", 1, on))
+    reaches = F.explode(F.sequence(-F.length("before"), F.length("after")))
+    return runs.withColumn("reach", reaches).select(
+        F.xxhash64("key", *added).alias("key"),
+        F.xxhash64("digest", *added).alias("digest"),
+        "doc_id",
+        (F.col("start") + back).alias("start"),
+        (F.col("end") + on).alias("end"),
+        F.lit(0).alias("lead"),
+    )
+
+
 def _with_shared_anchor(segments: DataFrame) -> DataFrame:
     """Most anchors occur once; their segments hold no repeat and are left out."""
     segments = step(segments)

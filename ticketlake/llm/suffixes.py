@@ -48,6 +48,48 @@ def cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBa
     )
 
 
+def cut_word_runs(batch: pa.RecordBatch, words: int, window: int) -> pa.RecordBatch:
+    """The stretches of each ``text`` that touch so many ``words`` and are shorter than a window.
+
+    A stretch reaches from the last byte of one word to the first of another, and is known by two
+    hashes. ``before`` and ``after`` hold the rest of those words and the white space beyond them,
+    as far as a window would reach. Words are separated by ASCII white space.
+    """
+    data, offsets = flat_bytes(batch["text"])
+    filled = (data != 32) & (data - 9 > 4)
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = filled[:-1] & filled[1:]
+    joined[offsets] = False
+    starts, ends = np.flatnonzero(filled & ~joined[:-1]), np.flatnonzero(filled & ~joined[1:]) + 1
+
+    end = starts[words - 1 :] + 1
+    first = np.flatnonzero(end - ends[: len(end)] + 1 < window)
+    row = np.searchsorted(offsets, starts[first], "right") - 1
+    inside = end[first] <= offsets[row + 1]
+    first, row = first[inside], row[inside]
+    start, end = ends[first] - 1, end[first]
+    low = np.max([np.append(0, ends)[first], offsets[row], end - window], axis=0)
+    following = np.append(starts, len(data))[first + words]
+    high = np.min([following, offsets[row + 1], start + window], axis=0)
+    content = data.tobytes()
+
+    def pieces(lows: np.ndarray, highs: np.ndarray) -> Iterator[bytes]:
+        return (content[a:b] for a, b in zip(lows.tolist(), highs.tolist()))
+
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces(start, end))), np.int64)
+    return pa.record_batch(
+        {
+            "key": hashes[::2],
+            "digest": hashes[1::2],
+            "doc_id": batch["doc_id"].take(row),
+            "start": (start - offsets[row]).astype(np.int32),
+            "end": (end - offsets[row]).astype(np.int32),
+            "before": pa.array(pieces(low, start), pa.binary()),
+            "after": pa.array(pieces(end, high), pa.binary()),
+        }
+    )
+
+
 def repeated_spans(segments: pa.Table, window: int, keep_first: bool) -> pa.RecordBatch:
     """The spans of the windows that repeat among segments with the same ``key``.
 
