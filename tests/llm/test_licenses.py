@@ -5,6 +5,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, assert_stays_in_one_jvm_stage, by_id, corpus, sample_texts
 from tests.support import rows
 from ticketlake.llm import queries
+from ticketlake.llm.license_rules import SENTENCES
 from ticketlake.llm.licenses import drop_refused, find_licenses
 
 BSD = """/* Copyright (c) 2020 Some One. All rights reserved.
@@ -43,6 +44,41 @@ CASES = {
     "This code is not licensed under the MIT License.": ([], "unknown"),
     "She lost her driving licence. Er kam mit Freunden.": ([], "unknown"),
     "license under " * 5000: ([], "unknown"),
+    "Released under Apache-2.0.": (["Apache-2.0"], "permissive"),
+    "Distributed under the terms of MPL 2.0": (["MPL-2.0"], "copyleft"),
+    "Available under BSD 3-Clause": (["BSD-3-Clause"], "permissive"),
+    "A simple example (c) under 2 replies.": ([], "none"),
+}
+
+MINIMAL_SENTENCES = {
+    "copyright": ["Copyright 2020", "© 2020", "(C) 2020"],
+    "all_rights_reserved": [
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ],
+    "mit_name": ["MIT-licensed"],
+    "mit_grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy"],
+    "mit_notice": ["above copyright notice and this permission notice shall be included"],
+    "isc_grant": ["Permission to use, copy, modify, and distribute this software for any"],
+    "bsd_name_$1": ["under BSD-2-Clause", "under the 3-clause terms"],
+    "bsd_grant": ["Redistribution and use in source and binary forms"],
+    "bsd_source": ["Redistributions of source code must retain"],
+    "bsd_binary": ["Redistributions in binary form must reproduce"],
+    "bsd_endorsement": ["be used to endorse or promote products"],
+    "apache_name_$1": ["under Apache v2", "under _Apache 1.1_"],
+    "mpl_name_$1": ["under MPL 1.1", "under MPLv2"],
+    "epl_name_$1": ["under EPL-1.0", "under EPLv2"],
+    "$1_name": ["under LGPL"],
+    "gnu_version_$1": ["GPLv3"],
+    "or_later": ["GPL-2.0+"],
+    "cc_$1": ["under CC_BY", "under CC Attribution", "under Creative\n * Commons Attribution"],
+    "cc_version_$1": ["CC\nBY 4.0", "CreativeCommons BY 3.0"],
+    "cc_zero": ["CC0", "CC Zero", "CC-Zero"],
+    "unlicense": ["free and unencumbered software released into the public\n# domain"],
+    "public_domain": ["is in the public-domain"],
+    "no_warranty": ["without any warranty"],
 }
 
 
@@ -55,6 +91,14 @@ def test_notices_and_odd_texts(spark):
     assert found == [*CASES.values(), *[([], "none")] * len(ODD_TEXTS)]
 
 
+def test_every_known_sentence_gets_past_the_legal_words(spark):
+    assert MINIMAL_SENTENCES.keys() == SENTENCES.keys()
+    given = {text: name for name, texts in MINIMAL_SENTENCES.items() for text in texts}
+    found = by_id(find_licenses(corpus(spark, list(given))))
+    for (text, name), row in zip(given.items(), found, strict=True):
+        assert name.replace("$1", "") in " ".join(row["sentences"]), text
+
+
 @pytest.mark.parametrize("refused", [(), ("restricted", "proprietary"), ("none", "unknown")])
 def test_dropping_goes_by_category_and_keeps_all_columns(spark, refused):
     documents = corpus(spark, [*CASES, *ODD_TEXTS])

@@ -3,10 +3,14 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# A sentence is looked at only if it has one of these words.
+# A sentence is looked at only if it has one of these words. They are sought before it is
+# normalised, so they must admit every known sentence however it is punctuated or wrapped.
 LEGAL_WORDS = (
     r"licen[sc]|lizenz|copyright|©|rights|rechte|droits|derechos|permission|redistribut|warrant"
-    r"|public domain|creative commons|\bcc[ -]?(?:by|0)|gpl|endorse|later version|either version"
+    r"|public[\W_]+domain|creative[\W_]*commons|\bcc[ -]?(?:by|0)|gpl|endorse|later version"
+    r"|either version|\(c\)[\W_]*[0-9]{4}"
+    r"|(?<![a-z0-9])(?:apache|[me]plv?|bsd|[234][\W_]+clause|cc[\W_]*(?:by|0|zero|attribution))"
+    r"(?![a-z])"
 )
 
 # Rewrites, in order, that bring a lower-cased sentence to its normal form.
