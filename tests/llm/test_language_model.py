@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, column, corpus, sample_texts
-from tests.support import assert_same_rows, rows
-from ticketlake.llm import bloom, queries
+from tests.support import assert_same_rows, executed_plan, rows
+from ticketlake.llm import bloom, language_model, queries
+from ticketlake.llm.corpus import step
 from ticketlake.llm.language_model import LanguageModel, score, train
 
 
@@ -43,6 +44,19 @@ def model(spark, training_texts):
     return train(corpus(spark, training_texts), shard_text_bytes=4000)
 
 
+@pytest.fixture
+def step_plans(monkeypatch):
+    """The plan of each step, after which its shuffle files are freed."""
+    plans = []
+
+    def noted(result):
+        plans.append(executed_plan(result))
+        return step(result)
+
+    monkeypatch.setattr(language_model, "step", noted)
+    return plans
+
+
 def test_the_filter_never_reads_too_low_and_seldom_too_high():
     scale, keys = bloom.Scale(2, 2.0), np.arange(40_000, dtype=np.uint32)
     counts = np.append(np.random.default_rng(0).zipf(1.6, 20_000), np.zeros(20_000, np.int64))
@@ -118,6 +132,32 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, trai
     assert_same_rows([row[:4] for row in broadcast], expected)
 
 
+def test_training_shuffles_one_order_at_a_time(spark, step_plans):
+    train(corpus(spark, ["a b c"]), order=3)
+    assert len(step_plans) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_many_blocks_go_in_waves_that_shuffle_each_text_once(
+    spark, model, step_plans, monkeypatch, broadcast_bytes
+):
+    documents = step(corpus(spark, [*ODD_TEXTS, *map(chain_text, range(130, 170))]))
+    documents = step(documents.union(documents))
+    expected = sorted(rows(score(documents, model)))
+    step_plans.clear()
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 100)
+    assert sorted(rows(score(documents, model, broadcast_bytes))) == expected
+    assert len(step_plans) == 3
+    assert all(re.search(r"ReusedExchange \[[^]]*text#", plan) for plan in step_plans)
+
+
+def test_a_model_of_words_alone_gives_the_base_score(spark):
+    documents = corpus(spark, ODD_TEXTS)
+    scored = score(documents, train(documents, order=1))
+    assert column(scored, "score") == column(scored, "base_score")
+    assert column(scored, "n_known") == [len(tokens(text)) for text in ODD_TEXTS]
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     model.save(str(tmp_path / "model"))
     loaded = LanguageModel.load(spark, str(tmp_path / "model"))

@@ -10,17 +10,19 @@ An order's weight is a leave-one-out estimate from the corpus: the share of its
 stored context that the filter would still know without them.
 
 Tasks count their own texts first and send each shard one packed row per order, so a frequent word
-costs a shard no more than a rare one. The number of shards grows with the corpus.
+costs a shard no more than a rare one. The number of shards grows with the corpus, and the filters
+never leave them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,11 @@ from ticketlake.sources.files import Folder
 BROADCAST_BYTES = 160 << 20
 SHARD_TEXT_BYTES = 4 << 20
 
+_WAVES = 3
 _SHARDS_FOLDER, _SUMMARY_FILE = "shards", "summary.json"
 _COUNTS = "shard long, n long, keys binary, counts binary"
+_PROBES = "shard long, n long, keys binary, block int"
+_ANSWERS = "shard long, n long, block int, counts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -89,12 +94,12 @@ def train(
     content, scale = texts(documents).select("text"), Scale(min_count, base)
     shards = _parts(content, shard_text_bytes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SHARD_TEXT_BYTES):
-            for n, (_, _, grams) in enumerate(hashed_ngrams(batch["text"], order), 1):
-                distinct, counts = np.unique(grams, return_counts=True)
-                rows, offsets = _keys_by_shard(distinct, n, shards)
-                yield rows.append_column("counts", binaries(counts.astype(np.uint32), offsets))
+            *_, (_, _, grams) = hashed_ngrams(batch["text"], n)
+            distinct, counts = np.unique(grams, return_counts=True)
+            rows, offsets = _keys_by_shard(distinct, n, shards)
+            yield rows.append_column("counts", binaries(counts.astype(np.uint32), offsets))
 
     def store(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         shard, n = (value.as_py() for value in key)
@@ -112,8 +117,13 @@ def train(
         }
         return pa.Table.from_pylist([row])
 
-    counted = content.mapInArrow(count, _COUNTS).groupBy("shard", "n")
-    stored = step(counted.applyInArrow(store, f"{_COUNTS}, types long, total long, foreseen long"))
+    def stored_order(n: int) -> DataFrame:
+        counted = content.mapInArrow(partial(count, n), _COUNTS).groupBy("shard", "n")
+        columns = f"{_COUNTS}, types long, total long, foreseen long"
+        return step(counted.applyInArrow(store, columns))
+
+    # One order's shuffle files are freed before those of the next are written.
+    stored = reduce(DataFrame.union, map(stored_order, range(1, order + 1)))
     sized = stored.withColumn("size", F.length("keys") + F.length("counts"))
     sums = np.zeros((order + 1, 4), np.int64)
     for n, *values in sized.groupBy("n").sum("types", "total", "foreseen", "size").collect():
@@ -129,60 +139,62 @@ def score(
     """Per row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     The scores are log10 probabilities of the whole text, by words alone and by the model; a null
-    text is scored as an end alone. A model of up to ``broadcast_bytes`` is broadcast. A larger one
-    stays in its shards and the probes travel to them, which gives the same scores.
-    """
-    scoring = _score_by_broadcast if model.size <= broadcast_bytes else _score_by_shuffle
-    return scoring(texts(documents), model.shards, model.statistics)
-
-
-def _score_by_broadcast(content: DataFrame, stored: DataFrame, model: Statistics) -> DataFrame:
-    def gathered(n: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = sorted(stored.where(F.col("n") == n).select("shard", "keys", "counts").collect())
-        if n == 1:
-            counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.int64)
-            keys = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint64)
-            return keys, counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        filters = dict.fromkeys(range(model.shards), bytes(8)) | {r.shard: r.counts for r in rows}
-        sizes = [len(words) // 8 for words in filters.values()]
-        return np.frombuffer(b"".join(filters.values()), np.uint64), offsets_of(sizes)
-
-    orders = range(1, len(model.weights) + 2)
-    tables = content.sparkSession.sparkContext.broadcast({n: gathered(n) for n in orders})
-
-    def counts_of(n: int, grams: np.ndarray) -> np.ndarray:
-        if n == 1:
-            return word_counts(*tables.value[n], grams)
-        return filter_counts(*tables.value[n], grams, model.scale)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
-            yield pa.record_batch({"doc_id": batch[0]} | scores(batch["text"], model, counts_of))
-
-    return content.mapInArrow(run, _SCORES)
-
+    text is scored as an end alone. Blocks of texts ask the shards for their distinct n-grams, and
+    are scored on the answers. Word counts of up to ``broadcast_bytes`` are broadcast instead of
+    asked for, which gives the same scores.
 
-def _score_by_shuffle(content: DataFrame, stored: DataFrame, model: Statistics) -> DataFrame:
-    """Blocks of texts ask the shards for their distinct n-grams, and are scored on the answers.
+    To spare the executors' disks the blocks go in a few waves, each of which frees its shuffle
+    files before the next begins.
+    """
+    content, context = texts(documents), documents.sparkSession.sparkContext
+    blocks = _parts(content, SHARD_TEXT_BYTES)
+    waves = min(_WAVES, math.ceil(blocks / context.defaultParallelism))
+    copies = math.ceil(blocks / waves / model.statistics.shards)
+    content = content.withColumn("block", share(F.struct("doc_id", "text"), blocks))
+    vocabulary = _vocabulary(model.shards, broadcast_bytes)
+
+    def scored(wave: int) -> DataFrame:
+        rows = content.where(F.col("block") % waves == wave)
+        return step(_score_blocks(rows, model.shards, model.statistics, vocabulary, copies))
+
+    return reduce(DataFrame.union, map(scored, range(waves)))
+
+
+def _vocabulary(stored: DataFrame, at_most: int) -> Broadcast | None:
+    """The sorted hashes of the words and their counts, unless they take over ``at_most`` bytes."""
+    words = stored.where(F.col("n") == 1).select("shard", "keys", "counts")
+    if (words.agg(F.sum(F.length("keys") + F.length("counts"))).first()[0] or 0) > at_most:
+        return None
+    rows = sorted(words.collect())
+    keys = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint64)
+    counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.int64)
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return stored.sparkSession.sparkContext.broadcast((keys, counts))
+
+
+def _score_blocks(
+    content: DataFrame,
+    stored: DataFrame,
+    model: Statistics,
+    vocabulary: Broadcast | None,
+    copies: int,
+) -> DataFrame:
+    """One shuffle of the texts serves both asking and scoring. Filters answer with levels.
 
-    To spare the executors' disks, one order is asked at a time and filters answer with levels.
+    The blocks are dealt over ``copies`` of each shard, so that a small model's few shards are not
+    swamped by a large corpus.
     """
     floors = model.scale.floors()
     level_type = np.min_scalar_type(len(floors))
-    block = share(F.struct("doc_id", "text"), _parts(content, SHARD_TEXT_BYTES))
-
-    def answered(n: int) -> DataFrame:
-        def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            *_, (_, _, grams) = hashed_ngrams(rows["text"], n)
-            grams.sort()
-            asked = pa.table(_keys_by_shard(grams[changes(grams)], n, model.shards)[0])
-            return asked.append_column("block", pa.repeat(key[0], len(asked)))
+    lowest = 1 if vocabulary is None else 2
 
-        asked = content.withColumn("block", block).groupBy("block")
-        asked = asked.applyInArrow(ask, "shard long, n long, keys binary, block int")
-        shards = stored.where(F.col("n") == n).groupBy("shard", "n")
-        met = asked.groupBy("shard", "n").cogroup(shards)
-        return step(met.applyInArrow(answer, "shard long, n long, block int, counts binary"))
+    def ask(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        probes = []
+        for n, (_, _, grams) in enumerate(hashed_ngrams(rows["text"], len(model.weights) + 1), 1):
+            grams = np.sort(grams) if n >= lowest else grams[:0]
+            probes.append(_keys_by_shard(grams[changes(grams)], n, model.shards)[0])
+        asked = pa.Table.from_batches(probes)
+        return asked.append_column("block", pa.repeat(key[0], len(asked)))
 
     def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, shard: pa.Table) -> pa.Table:
         n = key[1].as_py()
@@ -196,18 +208,25 @@ def _score_by_shuffle(content: DataFrame, stored: DataFrame, model: Statistics)
             counts = filter_counts(words, whole, keys.astype(np.uint64), model.scale)
             counts = np.searchsorted(floors, counts).astype(level_type)
         offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)
-        return asked.drop_columns("keys").append_column("counts", binaries(counts, offsets))
+        askers = asked.select(["shard", "n", "block"])
+        return askers.append_column("counts", binaries(counts, offsets))
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        def counts_of(n: int, _: np.ndarray) -> np.ndarray:
+        def counts_of(n: int, grams: np.ndarray) -> np.ndarray:
+            if n < lowest:
+                return word_counts(*vocabulary.value, grams)
             packed = answers.filter(pc.field("n") == n).sort_by("shard")["counts"]
             return numbers(packed, np.int64) if n == 1 else floors[numbers(packed, level_type)]
 
         return pa.table({"doc_id": rows["doc_id"]} | scores(rows["text"], model, counts_of))
 
-    answers = reduce(DataFrame.union, map(answered, range(1, len(model.weights) + 2)))
-    blocks = content.withColumn("block", block).groupBy("block")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
+    blocks, place = content.repartition("block"), ("shard", "n", "copy")
+    asked = blocks.toDF(*blocks.columns).groupBy("block").applyInArrow(ask, _PROBES)
+    asked = asked.withColumn("copy", share("block", copies))
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    shards = stored.where(F.col("n") >= lowest).withColumn("copy", every_copy)
+    answers = asked.groupBy(*place).cogroup(shards.groupBy(*place)).applyInArrow(answer, _ANSWERS)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
 
 
 def _parts(content: DataFrame, text_bytes: int) -> int:
