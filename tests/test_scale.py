@@ -63,6 +63,18 @@ def test_a_hot_key_is_shared_out_over_several_tasks(spark, lopsided):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, lopsided):
+    def analyse(part, timeline):
+        summed = timeline.running_sum(part, "so_far", F.col("value"))
+        return summed.withColumn("task", F.spark_partition_id())
+
+    plain = per_key(lopsided, ["key"], ["place"], analyse)
+    with configured(spark, {skew.HOT_KEY_SETTING: "100", skew.TASK_ROWS_SETTING: "50"}):
+        sized = records(per_key(lopsided, ["key"], ["place"], analyse))
+    assert {row["place"]: row["so_far"] for row in sized} == dict(rows(plain, "place", "so_far"))
+    assert max(Counter(row["task"] for row in sized).values()) <= 300
+
+
 def test_only_keys_above_the_threshold_are_hot(spark, lopsided):
     assert skew.hot_rows(lopsided, ["key"]) is None
     with configured(spark, {skew.HOT_KEY_SETTING: "100"}):

@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.operators.skew import hot_rows
+from ticketlake.functions.numbers import count_where
+from ticketlake.operators.skew import hot_rows, spread
 from ticketlake.session import materialise
 
 
@@ -60,13 +61,17 @@ class Timeline:
         return Window.partitionBy(*self.keys).orderBy(*map(direction, order))
 
 
+@dataclass(frozen=True)
 class SlicedTimeline(Timeline):
     """The same results for keys of any size.
 
     Range partitioning cuts the rows into even, ordered slices. Each slice is scanned on its own
     and then corrected by what the key's earlier slices carry over, one value per slice.
+    The number of slices follows ``size``, the number of rows to expect.
     """
 
+    size: int = 0
+
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         sliced = self._slice(rows)
         boxed = F.struct(value.alias("value"))
@@ -89,7 +94,7 @@ class SlicedTimeline(Timeline):
         # Range bounds come from a sample, so the slices are fixed in writing before they are used.
         # Later steps of the same analysis keep them.
         if "_slice" not in rows.columns:
-            ranges = rows.repartitionByRange(*self.keys, *self.order)
+            ranges = spread(rows, [*self.keys, *self.order], self.size, by_range=True)
             rows = ranges.withColumn("_slice", F.spark_partition_id())
         return materialise(rows)
 
@@ -103,7 +108,7 @@ class SlicedTimeline(Timeline):
             .agg(summary.alias("_summary"))
             .select(*place, carried.alias("_carried"))
         )
-        return sliced.join(carries, place)
+        return spread(sliced, place, self.size).join(carries, place)
 
     @staticmethod
     def _finish(rows: DataFrame, name: str, result: Column) -> DataFrame:
@@ -120,15 +125,17 @@ def per_key(
 
     The keys must not be null. Ordinary keys arrive partitioned by key, so that grouping and
     windows inside ``analyse`` need no further shuffle. Hot keys arrive as they are, so that
-    grouping folds their copies before anything is shuffled.
+    grouping folds their copies before anything is shuffled. Either way the number of tasks grows
+    with the rows, so that a task's memory does not.
     """
     keys, order = tuple(keys), tuple(order)
     hot = hot_rows(rows, keys)
-    ordinary = rows if hot is None else rows.where(~hot)
-    result = analyse(ordinary.repartition(*keys), Timeline(keys, order))
     if hot is None:
-        return result
-    return result.unionByName(analyse(rows.where(hot), SlicedTimeline(keys, order)).drop("_slice"))
+        return analyse(spread(rows, keys, rows.count()), Timeline(keys, order))
+    ordinary_size, hot_size = rows.agg(count_where(~hot), count_where(hot)).first()
+    ordinary = analyse(spread(rows.where(~hot), keys, ordinary_size), Timeline(keys, order))
+    sliced = analyse(rows.where(hot), SlicedTimeline(keys, order, size=hot_size))
+    return ordinary.unionByName(sliced.drop("_slice"))
 
 
 def _add(inside: Column, carried: Column) -> Column:
