@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions import lifecycle
 from ticketlake.functions.numbers import count_where
 from ticketlake.operators.grouping import lookup, one_row_each
+from ticketlake.operators.skew import spread
 
 DASHBOARD_FILTERS = ("market", "severity", "category", "channel")
 HOTSPOT_ATTRIBUTES = ("dealer_id", "category", "channel", "model_series")
@@ -17,12 +18,12 @@ HOTSPOT_ATTRIBUTES = ("dealer_id", "category", "channel", "model_series")
 def dashboard_cube(tickets: DataFrame) -> DataFrame:
     """The dashboard's measures for every combination of values of every subset of its filters.
 
-    A customer's rows are folded into cells before these are copied to the subsets. Every shuffle
-    is by customer and cell together, so a fleet's tickets spread over all tasks.
+    Measures that add up are folded into cells before these are copied to the subsets. Customers
+    do not add up and are counted apart.
     """
-    customer_cells = (
+    cells = (
         tickets.withColumn("hours", lifecycle.resolution_hours())
-        .groupBy("customer_id", *DASHBOARD_FILTERS)
+        .groupBy(*DASHBOARD_FILTERS)
         .agg(
             F.count("*").alias("tickets"),
             count_where("sla_breached").alias("breached"),
@@ -30,17 +31,18 @@ def dashboard_cube(tickets: DataFrame) -> DataFrame:
             F.count("hours").alias("timed"),
         )
     )
-    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DASHBOARD_FILTERS))
+    names = F.concat_ws(",", *(F.when(_in_subset(name), name) for name in DASHBOARD_FILTERS))
     return (
-        customer_cells.cube(*DASHBOARD_FILTERS)
+        _copied_to_subsets(cells, F.lit(0), F.lit(2 ** len(DASHBOARD_FILTERS) - 1))
+        .unionByName(_customers_per_subset(tickets), allowMissingColumns=True)
+        .withColumn("grouped_by", F.when(names == "", "all").otherwise(names))
+        .groupBy("grouped_by", *DASHBOARD_FILTERS)
         .agg(
-            F.when(names == "", "all").otherwise(names).alias("grouped_by"),
             F.sum("tickets").alias("tickets"),
             F.sum("breached").alias("breached"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
             F.try_divide(F.sum("hours"), F.sum("timed")).alias("avg_res_hrs"),
         )
-        .select("grouped_by", *DASHBOARD_FILTERS, "tickets", "breached", "customers", "avg_res_hrs")
     )
 
 
@@ -82,5 +84,36 @@ def breach_hotspots(
     )
 
 
+def _customers_per_subset(tickets: DataFrame) -> DataFrame:
+    """The exact number of ``customers`` for each combination of values of each ``subset``.
+
+    A customer's rows are first folded into cells, so a fleet has no more rows than the result.
+    Subsets with the same last filter form a family. A cell is shuffled once per family, by
+    customer and the value of that filter, and copied to the family's subsets only within the task.
+    """
+    cell, size = ["customer_id", *DASHBOARD_FILTERS], tickets.count()
+    cells = tickets.where(F.col("customer_id").isNotNull()).select(*cell).distinct()
+    families = [
+        {"first": F.lit(2**n // 2), "value": last, **_only(DASHBOARD_FILTERS[:n], DASHBOARD_FILTERS)}
+        for n, last in enumerate([F.lit(""), *map(F.col, DASHBOARD_FILTERS)])
+    ]
+    copies = spread(cells, cell, size).select("customer_id", one_row_each(families))
+    dealt = spread(copies, ["customer_id", "first", "value"], size * len(families))
+    first = F.col("first")
+    members = _copied_to_subsets(dealt, first, F.greatest(first, 2 * first - 1)).distinct()
+    return members.groupBy("subset", *DASHBOARD_FILTERS).agg(F.count("*").alias("customers"))
+
+
+def _copied_to_subsets(cells: DataFrame, first: Column, last: Column) -> DataFrame:
+    """A copy for each ``subset`` in a range, with the filters outside it null."""
+    copies = cells.withColumn("subset", F.explode(F.sequence(first, last)))
+    return copies.withColumns({f: F.when(_in_subset(f), F.col(f)) for f in DASHBOARD_FILTERS})
+
+
+def _in_subset(name: str) -> Column:
+    """A ``subset`` is a number with one bit per filter."""
+    return F.col("subset").bitwiseAND(1 << DASHBOARD_FILTERS.index(name)) > 0
+
+
 def _only(subset: Sequence[str], names: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(name) if name in subset else F.lit(None).cast("string") for name in names}
