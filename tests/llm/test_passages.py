@@ -13,7 +13,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_id, column, corpus, prose, sample_texts
 from tests.support import rows
 from ticketlake.llm import queries
-from ticketlake.llm.passages import cut_repeats, remove_repeats
+from ticketlake.llm.passages import cut_repeats, find_word_repeats, remove_repeats
 from ticketlake.llm.suffixes import longest_previous_factors
 from ticketlake.sources.literal import literal_table
 
@@ -35,6 +35,22 @@ def cut_by_counting(texts, size, keep_first):
     return results
 
 
+def word_spans_by_counting(texts, size, keep_first):
+    """Each text's maximal runs of words that lie in a repeated passage of ``size`` words."""
+    contents = [tuple((text or "").encode().split()) for text in texts]
+    counts = Counter(c[at : at + size] for c in contents for at in range(len(c) - size + 1))
+    seen, results = set(), []
+    for content in contents:
+        covered = bytearray(len(content))
+        for at in range(len(content) - size + 1):
+            if counts[window := content[at : at + size]] > 1:
+                if window in seen or not keep_first:
+                    covered[at : at + size] = b"x" * size
+                seen.add(window)
+        results.append([match.span() for match in re.finditer(b"x+", covered)])
+    return results
+
+
 def cuts(result):
     return [([tuple(s.values()) for s in row["spans"]], row["kept"]) for row in by_id(result)]
 
@@ -53,14 +69,35 @@ def test_longest_previous_factors():
 
 def test_the_sample_corpus(spark, sample_data):
     texts = sample_texts(sample_data)
+    in_words = [
+        (sum(end - start for start, end in spans), len(spans), bool(spans))
+        for spans in word_spans_by_counting(texts, 51, keep_first=False)
+    ]
     expected = [
-        (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *in_words[n])
         for n, (spans, kept) in enumerate(cut_by_counting(texts, 400, keep_first=False))
         for size in [len(texts[n].encode())]
     ]
     assert sorted(rows(queries.repeated_passages(spark, str(sample_data / "sf0.001")))) == expected
 
 
+def test_a_passage_of_51_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    passage, shorter = (" ".join(f"{c}{n}" for n in range(k)) for c, k in [("a", 51), ("b", 50)])
+    texts = [f"one {passage} two", passage.replace(" ", "\n"), f"x {shorter}", f"y {shorter}", None]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    in_words = [(51, 1, True)] * 2 + [(0, 0, False)] * 3
+    assert sorted(rows(report)) == [
+        (n, len(content), 0, 0, hashlib.sha256(content).hexdigest(), *in_words[n])
+        for n, content in enumerate((text or "").encode() for text in texts)
+    ]
+    assert report.dtypes[5:] == [
+        ("n_passage_words", "bigint"),
+        ("n_passages", "bigint"),
+        ("has_repeated_passage", "boolean"),
+    ]
+
+
 @pytest.mark.parametrize("keep_first, bucket_segments", [(True, 3), (False, 3), (True, 8192)])
 def test_periodic_shared_and_barely_long_enough_texts(spark, keep_first, bucket_segments):
     chance, passage = random.Random(1), "".join(random.Random(2).choices("klmnopqrs", k=300))
@@ -92,6 +129,25 @@ def test_repeats_with_enough_words_or_enough_bytes(spark):
     assert [spans for spans, _ in found] == expected
 
 
+@pytest.mark.parametrize("size, keep_first, bucket_segments", [(3, True, 8192), (9, False, 3)])
+def test_repeats_counted_in_words(spark, size, keep_first, bucket_segments):
+    chance = random.Random(4)
+    blocks = [prose(n, chance.randint(1, 2 * size)) for n in range(12)]
+    texts = ODD_TEXTS + ["a " * size, "b " * (size + 1), "c d " * 300]
+    texts += [" \n".join(chance.choices(blocks, k=chance.randrange(5))) for _ in range(40)]
+    # So many different neighbours that the codes of some begin or end alike.
+    texts += [f"p{n} {prose(20 + n % 2, size - n % 2)}\tq{n}" for n in range(400)]
+    found = find_word_repeats(corpus(spark, texts), size, keep_first, bucket_segments)
+    spans = {row["doc_id"]: [tuple(s.values()) for s in row["word_spans"]] for row in by_id(found)}
+    expected = word_spans_by_counting(texts, size, keep_first)
+    assert spans == {n: runs for n, runs in enumerate(expected) if runs}
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " " * 500, " " * 500]])
+def test_no_words_repeat_where_there_are_none(spark, texts):
+    assert rows(find_word_repeats(corpus(spark, texts))) == []
+
+
 def test_removal_keeps_the_first_copy_all_columns_and_whole_characters(spark):
     passage = prose(1, 30)
     documents = corpus(spark, [f"ä{passage}é", f"xĤ{passage}èy", f"ä{passage}é", None, "other"])

@@ -11,6 +11,7 @@ A suffix array of the whole corpus would be many times its size. Only suffixes t
    until the anchor is the whole window and step 2 leaves one segment.
 
 Passages that have enough words but are shorter than a window are hashed whole, and join at step 2.
+To find repeats by their words alone, the same steps run over texts with a code for each word.
 """
 
 from collections.abc import Iterator
@@ -24,9 +25,16 @@ from pyspark.sql import functions as F
 from ticketlake.llm.arrays import slices
 from ticketlake.llm.corpus import per_document, step, unused_name
 from ticketlake.llm.spans import between, let, merged
-from ticketlake.llm.suffixes import cut_segments, cut_word_runs, repeated_spans
+from ticketlake.llm.suffixes import (
+    CODE_BYTES,
+    code_words,
+    cut_segments,
+    cut_word_runs,
+    repeated_spans,
+)
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 BUCKET_SEGMENTS = 8192
 
 _SEGMENT = "key long, digest long, doc_id long, start int, end int, lead int"
@@ -88,6 +96,34 @@ def find_repeats(
     return step(gathered.select("doc_id", merged(F.col("spans")).alias("spans")))
 
 
+def find_word_repeats(
+    documents: DataFrame,
+    min_words: int = MIN_WORDS,
+    keep_first: bool = True,
+    bucket_segments: int = BUCKET_SEGMENTS,
+) -> DataFrame:
+    """The ``word_spans`` that repeated passages cover, for each ``doc_id`` that has any.
+
+    This is ``find_repeats`` with words in place of bytes: a passage has ``min_words``, however
+    short they are and whatever ASCII white space divides them, and spans count words from 0.
+    """
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(code_words, slices(batches, 2 << 20))
+
+    def whole_words(span: Column) -> Column:
+        # The codes of different words can agree in their outer bytes, so round inwards.
+        bounds = F.ceil(span["start"] / CODE_BYTES), F.floor(span["end"] / CODE_BYTES)
+        start, end = (bound.cast("int") for bound in bounds)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    coded = _as_bytes(documents).mapInArrow(code, "doc_id long, text binary")
+    found = find_repeats(coded, min_words * CODE_BYTES, keep_first, bucket_segments)
+    return found.select("doc_id", F.transform("spans", whole_words).alias("word_spans"))
+
+
 def cut_repeats(documents: DataFrame, **options) -> DataFrame:
     """Per row ``doc_id``, ``n_bytes``, the removed ``spans``, and the ``kept`` bytes.
 

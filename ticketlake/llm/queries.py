@@ -18,7 +18,7 @@ from ticketlake.llm import (
     secret_scan,
     tokenizer,
 )
-from ticketlake.llm.corpus import read_table
+from ticketlake.llm.corpus import per_document, read_table
 from ticketlake.llm.spans import total
 
 TOKENIZER = "word_bpe_49k.json"
@@ -31,15 +31,28 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without any 400 bytes that occur twice in the corpus."""
-    cut = passages.cut_repeats(read_table(spark, data_dir, "documents"), keep_first=False)
-    removed = total(F.transform("spans", lambda span: span["end"] - span["start"]))
-    return cut.select(
+    """What is left of each document without any 400 bytes that occur twice in the corpus.
+
+    The last three columns report the passages of over 50 words that occur twice. Those of under
+    400 bytes are among them, but stay in the text.
+    """
+
+    def covered(spans: Column | str) -> Column:
+        return total(F.transform(spans, lambda span: span["end"] - span["start"])).cast("long")
+
+    documents = read_table(spark, data_dir, "documents")
+    cut = passages.cut_repeats(documents, keep_first=False)
+    in_words = per_document(passages.find_word_repeats(documents, keep_first=False))
+    word_spans = F.coalesce("word_spans", F.array())
+    return cut.join(in_words, "doc_id", "left").select(
         "doc_id",
         "n_bytes",
-        removed.cast("long").alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered(word_spans).alias("n_passage_words"),
+        F.size(word_spans).cast("long").alias("n_passages"),
+        (F.size(word_spans) > 0).alias("has_repeated_passage"),
     )
 
 

@@ -13,11 +13,29 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ticketlake.llm.arrays import GOLDEN, binaries, changes, flat_bytes, octets
+from ticketlake.llm.arrays import (
+    GOLDEN,
+    binaries,
+    changes,
+    flat_bytes,
+    hashed_words,
+    octets,
+    offsets_of,
+)
+
+CODE_BYTES = 6
 
 _WINDOWS_AT_ONCE = 1 << 16
 
 
+def code_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each ``text`` as a hash of ``CODE_BYTES`` per word, so that a window holds so many words."""
+    hashes, counts = hashed_words(batch["text"])
+    codes = hashes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].ravel()
+    coded = binaries(codes, offsets_of(counts) * CODE_BYTES)
+    return pa.record_batch({"doc_id": batch["doc_id"], "text": coded})
+
+
 def cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
     """The segments of each ``text``, with a hash of the anchor (``key``) and one of all bytes.
 
